@@ -1,7 +1,8 @@
 """The one place that names a lake's databases and folders."""
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 BRONZE, SILVER, GOLD, CONTROL = LAYERS = ("bronze", "silver", "gold", "control")
 
@@ -14,11 +15,15 @@ class LakeConfig:
         name: Prefix of the four databases, as in ``racing_silver``.
         root: Folder or URI that holds the tables, one subfolder per layer.
         landing: Folder or URI in which each batch arrives as a subfolder.
+        expected_bytes: By entity name, the size that its bronze table is expected to reach. It
+            decides how the tables made from it are laid out when they are created. An entity that
+            is not listed is expected to stay as large as it is at that moment.
     """
 
     name: str
     root: str
     landing: str
+    expected_bytes: Mapping[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.name):

@@ -1,13 +1,16 @@
 """A lake: four layers of tables and the landing zone that feeds them."""
 
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.config import LAYERS, LakeConfig
+from gridlake.config import BRONZE, LAYERS, LakeConfig
 from gridlake.schema import LEDGER, Entity, TableSpec
 from gridlake.scratch import scratch_path
+from gridlake.sources import filesystem
 from gridlake.sources.landing import LandingZone
+from gridlake.sources.layout import Layout
 from gridlake.sources.tables import Table, create_database
 
 
@@ -25,10 +28,12 @@ class Lake:
         self._tables: dict[str, Table] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(
+        cls, spark: SparkSession, expected_bytes: Mapping[str, int] | None = None
+    ) -> "Lake":
         """An empty lake for replays and trials. Its files last until the application ends."""
-        root = scratch_path(spark, "lake")
-        return cls(spark, LakeConfig(f"scratch_{uuid4().hex}", root, f"{root}/landing")).set_up()
+        name, root = f"scratch_{uuid4().hex}", scratch_path(spark, "lake")
+        return cls(spark, LakeConfig(name, root, f"{root}/landing", expected_bytes or {})).set_up()
 
     def set_up(self) -> "Lake":
         """Create the layers and the ledger where they are missing. Existing data is left alone."""
@@ -42,5 +47,14 @@ class Lake:
         return self[entity.bronze].read()
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        table = Table(self.spark, self.config, spec)
+        table = Table(self.spark, self.config, spec, self._new_layout)
         return self._tables.setdefault(table.name, table)
+
+    def _new_layout(self, spec: TableSpec) -> Layout:
+        size = sum(map(self._expected_bytes, spec.grows_with))
+        return Layout.for_size(spec, size, self.spark.sparkContext.defaultParallelism)
+
+    def _expected_bytes(self, entity_name: str) -> int:
+        if entity_name in self.config.expected_bytes:
+            return self.config.expected_bytes[entity_name]
+        return filesystem.size(self.spark, f"{self.config.folder(BRONZE)}/{entity_name}")

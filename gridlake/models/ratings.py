@@ -19,7 +19,7 @@ def season_ratings(race_facts: DataFrame) -> DataFrame:
     with the ratings from its start, so seasons follow one another, but all duels within one are
     scored in parallel.
     """
-    duels = materialize(_duels(race_facts).hint("rebalance", "season"), partition_by=["season"])
+    duels = materialize(_duels(race_facts), partition_by=["season"])
     seasons = sorted(season for (season,) in duels.select("season").distinct().collect())
 
     rating = F.lit(INITIAL_RATING).alias("rating")

@@ -28,25 +28,27 @@ def merge(
             these columns, compared one after the other.
     """
     accepted = f"{_struct('new', guard)} >= {_struct('old', guard)}" if guard else "true"
-    action = F.expr(
-        f"""
-        CASE WHEN old._present IS NULL THEN '{INSERTED}'
-             WHEN new._present IS NULL THEN '{UNTOUCHED}'
-             WHEN {accepted} THEN '{UPDATED}'
-             ELSE '{STALE}' END
-        """
-    )
+    verdicts = {
+        "_inserts": F.expr("old._present IS NULL"),
+        "_writes": F.expr(f"old._present IS NULL OR (new._present IS NOT NULL AND {accepted})"),
+    }
+    action = f"""
+        CASE WHEN _inserts THEN '{INSERTED}'
+             WHEN _writes THEN '{UPDATED}'
+             WHEN new._present THEN '{STALE}'
+             ELSE '{UNTOUCHED}' END AS {ACTION}
+    """
 
     def merged(name: str) -> str:
-        taken_by = f"'{INSERTED}', '{UPDATED}'" if name in update else f"'{INSERTED}'"
-        return f"if({ACTION} IN ({taken_by}), new.`{name}`, old.`{name}`) AS `{name}`"
+        takes_new = "_writes" if name in update else "_inserts"
+        return f"if({takes_new}, new.`{name}`, old.`{name}`) AS `{name}`"
 
     old = stored.withColumn("_present", F.lit(True)).alias("old")
     new = incoming.withColumn("_present", F.lit(True)).alias("new")
     same_key = F.expr(" AND ".join(f"old.`{name}` = new.`{name}`" for name in key))
     passed = [f"new.`{name}`" for name in incoming.columns if name not in stored.columns]
-    joined = old.join(new, same_key, "full").withColumn(ACTION, action)
-    return joined.selectExpr(*map(merged, stored.columns), *passed, ACTION)
+    joined = old.join(new, same_key, "full").withColumns(verdicts)
+    return joined.selectExpr(*map(merged, stored.columns), *passed, action)
 
 
 def _struct(side: str, columns: Sequence[str]) -> str:

@@ -14,7 +14,6 @@ from gridlake.operators.joins import union_all
 from gridlake.schema import LINEAGE, Entity, FileFormat, TableSpec
 from gridlake.scratch import cached
 from gridlake.sources.formats import MALFORMED, json_fields
-from gridlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +53,7 @@ def ingest(lake: Lake, entity: Entity, batch_id: str, at: datetime | None = None
             verdict, total = REFUSED_MALFORMED, 0
         else:
             verdict = ACCEPTED
-            _replace_batch(lake[entity.bronze], batch_id, with_ingestion_time(records, at), total)
+            lake[entity.bronze].replace({"batch_id": batch_id}, with_ingestion_time(records, at))
     return _reported(Load(entity.name, batch_id, verdict, total, malformed, first_bad_file))
 
 
@@ -71,9 +70,9 @@ def rescue(lake: Lake, entity: Entity, batch_id: str, at: datetime | None = None
     with cached(lake.landing.read(entity, batch_id)) as records:
         total, malformed, first_bad_file = _inspect(records)
         sound, set_aside = split_malformed(with_ingestion_time(records, at))
-        loaded = total - malformed
-        _replace_batch(lake[quarantine_of(entity)], batch_id, set_aside, malformed)
-        _replace_batch(lake[entity.bronze], batch_id, sound, loaded)
+        lake[quarantine_of(entity)].replace({"batch_id": batch_id}, set_aside)
+        lake[entity.bronze].replace({"batch_id": batch_id}, sound)
+    loaded = total - malformed
     return _reported(Load(entity.name, batch_id, ACCEPTED, loaded, malformed, first_bad_file))
 
 
@@ -106,13 +105,6 @@ def _inspect(records: DataFrame) -> tuple[int, int, str | None]:
     return tuple(records.agg(F.count("*"), F.count_if(MALFORMED), first_bad_file).first())
 
 
-def _replace_batch(table: Table, batch_id: str, rows: DataFrame, row_count: int) -> None:
-    if row_count:
-        table.replace_partitions(rows)
-    else:
-        table.clear([(batch_id,)])
-
-
 def _reported(load: Load) -> Load:
     log.log(logging.WARNING if load.refused else logging.INFO, "%s", load)
     return load

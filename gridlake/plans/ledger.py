@@ -114,4 +114,4 @@ def _close(lake: Lake, batch_id: str, status: str, at: datetime | None) -> None:
     is_open = (F.col("batch_id") == batch_id) & (F.col("status") == IN_PROGRESS)
     changes = {"status": F.lit(status), "updated_timestamp": clock(at)}
     closed = {name: F.when(is_open, new).otherwise(F.col(name)) for name, new in changes.items()}
-    lake[LEDGER].replace_partitions(lake[LEDGER].read().withColumns(closed))
+    lake[LEDGER].overwrite(lake[LEDGER].read().withColumns(closed))

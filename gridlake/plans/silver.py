@@ -48,16 +48,11 @@ def merge_batch(
     bronze = lake.bronze(entity) if bronze is None else bronze
     batch = bronze.filter(F.col("batch_id") == batch_id)
 
-    # One pass over the key columns counts the rejects and finds the partitions to rewrite.
-    partition_by = entity.silver.partition_by
-    checked = renamed(batch, entity).withColumn("is_valid", is_valid(entity))
-    tallies = checked.groupBy("is_valid", *partition_by).count().collect()
-    raw = sum(tally["count"] for tally in tallies)
-    valid = sum(tally["count"] for tally in tallies if tally.is_valid)
-    touched = {tuple(tally[name] for name in partition_by) for tally in tallies if tally.is_valid}
-
-    winners = current_rows(batch, entity)
-    outcome = upsert(lake[entity.silver], winners, guard=["batch_id"], partitions=touched, at=at)
+    # This pass reads only the key columns, and spares an empty batch the rewrite.
+    raw, valid = renamed(batch, entity).agg(F.count("*"), F.count_if(is_valid(entity))).first()
+    outcome = MergeCounts()
+    if valid:
+        outcome = upsert(lake[entity.silver], current_rows(batch, entity), guard=["batch_id"], at=at)
     report = Merge(entity.name, batch_id, raw, raw - valid, valid - outcome.offered, outcome)
     log.info("%s", report)
     return report

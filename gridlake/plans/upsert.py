@@ -1,5 +1,6 @@
 """The write that silver and gold share: insert new keys, update known ones, keep audit times."""
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -7,10 +8,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.concurrency import run_for_each
 from gridlake.functions.clock import clock
 from gridlake.operators.merge import ACTION, INSERTED, STALE, UPDATED, merge
 from gridlake.schema import AUDIT
-from gridlake.sources.tables import Partition, Table
+from gridlake.scratch import materialize
+from gridlake.sources.tables import Partition, Table, in_partition
 
 
 @dataclass(frozen=True)
@@ -34,20 +37,19 @@ def upsert(
     update: Collection[str] | None = None,
     guard: Sequence[str] = (),
     delete_when: Column | None = None,
-    partitions: Collection[Partition] | None = None,
     at: datetime | None = None,
 ) -> MergeCounts:
     """Merge ``rows``, which have one row per key, into ``table``; create it if it is missing.
 
-    Only the partitions that the rows fall into are read and rewritten. An insert sets both audit
-    times; an update moves ``updated_timestamp`` alone. Repeating an upsert changes nothing else.
+    Only the partitions that the rows fall into are rewritten, each by a job of its own, and on the
+    table's own key no stored row is shuffled. An insert sets both audit times; an update moves
+    ``updated_timestamp`` alone. Repeating an upsert, whole or cut short, changes nothing else.
 
     Args:
         key: The columns to match on; by default the table's key.
         update: The columns that a match overwrites; by default all.
         guard: A row is ignored if it is lower than the stored one in these columns.
         delete_when: A condition on ``rows``. Where it holds, the key is removed, not written.
-        partitions: The partitions of ``rows``, if the caller knows them. This saves a pass.
         at: The time to record; by default the present.
     """
     key = key or table.spec.key
@@ -58,19 +60,21 @@ def upsert(
     if unknown := set(update) - set(table.spec.columns):
         raise ValueError(f"{table.name} has no columns {sorted(unknown)}")
 
-    if partitions is None:
-        partitions = table.partitions_of(rows)
-    if not partitions:
-        table.create()
-        return MergeCounts()
-
-    update = {*update, "updated_timestamp"}
-    merged = merge(table.read(partitions), with_audit_times(rows, at), key, update, guard)
-    counts = [F.count_if(F.col(ACTION) == name).alias(name) for name in (INSERTED, UPDATED, STALE)]
-    if delete_when is None:
-        return MergeCounts(**table.replace_partitions(merged, counts))
-    deleted = F.col(ACTION).isin(INSERTED, UPDATED) & delete_when.eqNullSafe(True)
-    return MergeCounts(**table.overwrite(merged.filter(~deleted), partitions, counts))
+    stored, incoming = table.read(), with_audit_times(rows, at)
+    if partition_by := table.create().partition_by:
+        incoming = materialize(incoming, partition_by)
+
+    def merge_into(partition: Partition) -> Counter:
+        old, new = in_partition(stored, partition), in_partition(incoming, partition)
+        merged = merge(old, table.bucketed(new), key, {*update, "updated_timestamp"}, guard)
+        if delete_when is not None:
+            is_accepted = F.col(ACTION).isin(INSERTED, UPDATED)
+            merged = merged.filter(~(is_accepted & delete_when.eqNullSafe(True)))
+        counts = [F.expr(f"count_if({ACTION} = '{a}') AS {a}") for a in (INSERTED, UPDATED, STALE)]
+        return Counter(table.replace(partition, merged, counts))
+
+    outcomes = run_for_each(table.spark, table.partitions_of(incoming), merge_into)
+    return MergeCounts(**sum(outcomes, Counter()))
 
 
 def with_audit_times(rows: DataFrame, at: datetime | None = None) -> DataFrame:

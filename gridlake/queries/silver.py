@@ -87,6 +87,6 @@ def upsert_listed_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged(archive: Archive, entity: Entity) -> DataFrame:
-    lake = Lake.scratch(archive.spark)
+    lake = Lake.scratch(archive.spark, archive.sizes())
     replay.merge_all_batches(lake, archive, [entity])
     return lake[entity.silver].read()

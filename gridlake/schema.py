@@ -1,7 +1,7 @@
-"""What the lake holds: the six delivered entities and the layout of every stored table."""
+"""What the lake holds: the six delivered entities and the definition of every stored table."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 from functools import cached_property
 
@@ -21,10 +21,13 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """The layout of a stored table.
+    """The definition of a stored table.
 
-    A table with a ``key`` has one row per key. Its partition columns must be part of the key, so
-    that an update never moves a row to another partition.
+    Attributes:
+        key: If given, the table has one row per key, and is bucketed by it.
+        partition_by: With a key, these must be part of it, so that an update never moves a row to
+            another partition, and they are used only if the table is large.
+        grows_with: The names of the entities by whose size the table's own is estimated.
     """
 
     layer: str
@@ -32,6 +35,7 @@ class TableSpec:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    grows_with: tuple[str, ...] = ()
 
     def types_of(self, *names: str) -> dict[str, str]:
         """Some of the columns, for a table that is derived from this one."""
@@ -92,7 +96,7 @@ class Entity:
         types = {field.silver: "string" if field.clean else field.type for field in self.fields}
         columns = {name: types[name] for name in self.key + self.values} | LINEAGE | AUDIT
         partition_by = ("season",) if "season" in self.key else ()
-        return TableSpec(SILVER, self.name, columns, self.key, partition_by)
+        return TableSpec(SILVER, self.name, columns, self.key, partition_by, (self.name,))
 
 
 RACE_KEY = ("season", "round")
@@ -191,7 +195,7 @@ OUTCOME = tuple(name for name in RESULTS.values if name not in ("race_date", "ra
 
 def _dimension_with_region(entity: Entity) -> TableSpec:
     columns = entity.silver.types_of(*entity.key, *entity.values) | {"nationality_region": "string"}
-    return TableSpec(GOLD, f"dim_{entity.name}", columns | AUDIT, entity.key)
+    return replace(entity.silver, layer=GOLD, name=f"dim_{entity.name}", columns=columns | AUDIT)
 
 
 REGIONS = TableSpec(GOLD, "ref_nationality_region", {"nationality": "string", "region": "string"})
@@ -206,6 +210,7 @@ DIM_RACES = TableSpec(
     | AUDIT,
     key=RACE_KEY,
     partition_by=("season",),
+    grows_with=(RACES.name,),
 )
 
 FACTS = TableSpec(
@@ -218,6 +223,7 @@ FACTS = TableSpec(
     | AUDIT,
     key=FACT_KEY,
     partition_by=("season",),
+    grows_with=(RESULTS.name, SPRINTS.name),
 )
 
 LEDGER = TableSpec(CONTROL, "batch_control", {"batch_id": "string", "status": "string"} | AUDIT)

@@ -27,10 +27,13 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to scratch now and read them back.
 
     This cuts the lineage, saves computing rows that are read twice, and gives the optimizer their
-    true size, so that it broadcasts them only if they are small.
+    true size, so that it broadcasts them only if they are small. With ``partition_by``, each value
+    of those columns can be read without the others.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
     rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 

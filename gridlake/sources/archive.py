@@ -38,6 +38,10 @@ class Archive:
     def bronze(self, entity: Entity) -> DataFrame:
         return self._read(f"raw_{entity.name}", ddl(entity.bronze.columns))
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes that each entity's loaded rows take, by entity name."""
+        return {e.name: filesystem.size(self.spark, self._path(f"raw_{e.name}")) for e in ENTITIES}
+
     def landing_records(self, *entities: Entity) -> DataFrame:
         """The records of all landing files, or only of the given entities' files."""
         schema = "record_no bigint, batch_id string, file_name string, body string"
@@ -59,7 +63,10 @@ class Archive:
         return self._read("nationality_regions", ddl(REGIONS.columns))
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(table))
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
 
 
 def restore_folders(landing: LandingZone, folders: DataFrame) -> None:

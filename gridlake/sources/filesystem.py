@@ -1,6 +1,7 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can read."""
 
 import re
+from contextlib import closing
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -45,6 +46,25 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(Entry(s.getPath().getName(), s.isDirectory()) for s in system.listStatus(target))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder; 0 if it does not exist."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength() if system.exists(target) else 0
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, target = _resolve(spark, path)
+    with closing(system.open(target)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, and make its folder if need be."""
+    system, target = _resolve(spark, path)
+    with closing(system.create(target, False)) as stream:
+        stream.write(text.encode())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, target = _resolve(spark, path)
     if not system.mkdirs(target):

@@ -1,0 +1,52 @@
+"""How a table's rows are spread over folders and files.
+
+A table with a key is bucketed by it. An upsert then shuffles only the incoming rows: each task
+reads one stored file, merges its share of the batch into it and writes one file. Keys are unique,
+so buckets are even however many rows one season, team or driver has.
+"""
+
+import json
+from dataclasses import asdict, dataclass
+from math import ceil
+
+from gridlake.schema import TableSpec
+
+MB = 2**20
+
+# A bucket is sorted by one task, and its rows take some twenty times their stored size in memory.
+BUCKET_BYTES = 32 * MB
+# To keep all cores busy, buckets may be as small as this.
+SMALL_BUCKET_BYTES = MB // 4
+# Spark's default for ``spark.sql.sources.bucketing.maxBuckets``.
+MAX_BUCKETS = 100_000
+
+# Below this size, a folder per season costs more in small files than skipping seasons saves.
+PARTITIONED_FROM_BYTES = 4096 * MB
+TYPICAL_SEASONS = 30
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A folder per value of ``partition_by``, and in each a file per bucket; 0 for no buckets."""
+
+    partition_by: tuple[str, ...] = ()
+    buckets: int = 0
+
+    @classmethod
+    def for_size(cls, spec: TableSpec, size: int, cores: int) -> "Layout":
+        """The layout for a table that is expected to take ``size`` bytes."""
+        if not spec.key:
+            return cls(spec.partition_by)
+        partition_by = spec.partition_by if size >= PARTITIONED_FROM_BYTES else ()
+        per_folder = size / TYPICAL_SEASONS if partition_by else size
+        full_waves = cores * ceil(per_folder / BUCKET_BYTES / cores)
+        worth_a_task = ceil(per_folder / SMALL_BUCKET_BYTES)
+        return cls(partition_by, max(1, min(full_waves, worth_a_task, MAX_BUCKETS)))
+
+    @classmethod
+    def from_json(cls, text: str) -> "Layout":
+        fields = json.loads(text)
+        return cls(tuple(fields["partition_by"]), fields["buckets"])
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))

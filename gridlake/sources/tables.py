@@ -1,6 +1,6 @@
 """Parquet tables in the session's catalog, written with ``INSERT`` and ``INSERT OVERWRITE``."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from threading import RLock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from gridlake.config import LakeConfig
 from gridlake.schema import TableSpec, ddl
 from gridlake.sources import filesystem
+from gridlake.sources.layout import Layout
 
-# The values of a table's partition columns. A table without any has the one partition ``()``.
-Partition = tuple
+# The value of each partition column. A table without any has the one partition ``{}``.
+Partition = Mapping[str, object]
 
 # Only a partitioned table keeps its old files until the job that overwrites them has succeeded.
 # A table without partition columns gets this constant one, so that it can be rewritten from
@@ -24,47 +25,61 @@ def create_database(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
 
 
+def in_partition(rows: DataFrame, partition: Partition) -> DataFrame:
+    for name, value in partition.items():
+        rows = rows.filter(F.col(name).eqNullSafe(value))
+    return rows
+
+
 class Table:
-    """One table of a lake. It is created by its first write and reads as empty until then."""
+    """One table of a lake. It is created by its first write and reads as empty until then.
+
+    Its layout is chosen then, by ``new_layout``, and noted beside its files. A catalog that does not
+    know the table, such as the in-memory one of a new session, learns it from that note.
+    """
 
-    def __init__(self, spark: SparkSession, config: LakeConfig, spec: TableSpec):
+    def __init__(
+        self,
+        spark: SparkSession,
+        config: LakeConfig,
+        spec: TableSpec,
+        new_layout: Callable[[TableSpec], Layout],
+    ):
         self.spark = spark
         self.spec = spec
         self.name = f"{config.database(spec.layer)}.{spec.name}"
         self.location = f"{config.folder(spec.layer)}/{spec.name}"
-        self._partition_by = spec.partition_by or (_WHOLE,)
-        self._data_columns = [name for name in spec.columns if name not in spec.partition_by]
+        self._layout_note = f"{self.location}/_layout.json"
+        self._new_layout = new_layout
+        self._layout: Layout | None = None
         self._lock = RLock()
 
     def exists(self) -> bool:
-        """Whether the table was ever written. Files that the catalog lacks are registered."""
         with self._lock:
-            if self.spark.catalog.tableExists(self.name):
-                return True
-            if not filesystem.exists(self.spark, self.location):
-                return False
-            self._register()
-            self.spark.catalog.recoverPartitions(self.name)
-            return True
-
-    def create(self) -> None:
-        """Create the table without rows, unless it exists."""
+            if self._layout is None and filesystem.exists(self.spark, self._layout_note):
+                layout = Layout.from_json(filesystem.read_text(self.spark, self._layout_note))
+                self._register(layout)
+                self.spark.catalog.recoverPartitions(self.name)
+                self._layout = layout
+            return self._layout is not None
+
+    def create(self) -> Layout:
+        """Create the table without rows, unless it exists, and return its layout."""
         with self._lock:
             if not self.exists():
-                filesystem.make_folder(self.spark, self.location)
-                self._register()
-
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The stored rows; with ``partitions``, those whose partition values occur there."""
+                layout = self._new_layout(self.spec)
+                filesystem.write_text(self.spark, self._layout_note, layout.to_json())
+                self._register(layout)
+                self._layout = layout
+            return self._layout
+
+    def read(self) -> DataFrame:
+        """The stored rows. Read again after a write: earlier frames may name replaced files."""
         if not self.exists():
             nulls = (f"cast(NULL AS {kind}) `{name}`" for name, kind in self.spec.columns.items())
-            return self.spark.range(1).limit(0).selectExpr(*nulls)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name)
-        if partitions is not None:
-            for place, name in enumerate(self.spec.partition_by):
-                rows = rows.filter(F.col(name).isin([values[place] for values in partitions]))
-        return rows.selectExpr(*_quoted(self.spec.columns))
+        return self.spark.sql(f"SELECT {_listed(self.spec.columns)} FROM {self.name}")
 
     def read_stream(self, **options: str) -> DataFrame:
         """The rows of every file that is or will be written to the table, as a stream."""
@@ -72,86 +87,94 @@ class Table:
         reader = self.spark.readStream.schema(ddl(self.spec.columns)).options(**options)
         return reader.parquet(self.location)
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` fall into. Only their names leave the executors."""
-        if not self.spec.partition_by:
-            return set() if rows.isEmpty() else {()}
-        return set(map(tuple, rows.select(*self.spec.partition_by).distinct().collect()))
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that ``rows`` would be written to. Only their names leave the executors."""
+        columns = self.create().partition_by
+        if not columns:
+            return [{}]
+        return [values.asDict() for values in rows.select(*columns).distinct().collect()]
 
-    def append(self, rows: DataFrame) -> None:
-        self._insert(self._arranged(rows), overwrite=False)
+    def bucketed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with one task per bucket: ready to join the table, or to fill one file each."""
+        buckets = self.create().buckets
+        return rows.repartition(buckets, *self.spec.key) if buckets else rows
 
-    def replace_partitions(self, rows: DataFrame, metrics: Sequence[Column] = ()) -> dict:
-        """Replace the partitions that ``rows`` fall into, and leave all others untouched.
+    def append(self, rows: DataFrame) -> None:
+        self._insert(self.bucketed(rows), overwrite=False)
 
-        ``rows`` may be computed from this table. ``metrics`` are aggregates over them, which are
-        taken by the writing tasks at no extra pass and returned by name.
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may be computed from this table, its whole content."""
+        if not self.exists():
+            self.replace_partitions(rows)
+        elif not self._layout.partition_by:
+            self.replace({}, self.bucketed(rows))
+        else:
+            before, after = self.partitions_of(self.read()), self.partitions_of(rows)
+            self.replace_partitions(rows)
+            for partition in before:
+                if partition not in after:
+                    self._clear(partition)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into, and leave all others untouched."""
+        self._insert(self.bucketed(rows), overwrite=True)
+
+    def replace(
+        self, partition: Partition, rows: DataFrame, metrics: Sequence[Column] = ()
+    ) -> dict[str, object]:
+        """Make ``rows``, even none, the content of the one partition that they belong to.
+
+        They are written by the tasks that hold them, without a shuffle. ``metrics`` are aggregates
+        over them, which those tasks take on the way and which are returned by name.
         """
-        rows, observation = self._arranged(rows), Observation()
-        self._insert(rows.observe(observation, *metrics) if metrics else rows, overwrite=True)
-        return observation.get if metrics else {}
-
-    def overwrite(
-        self,
-        rows: DataFrame,
-        partitions: Collection[Partition] | None = None,
-        metrics: Sequence[Column] = (),
-    ) -> dict:
-        """Make ``rows`` the whole content of the table, or of the given partitions."""
-        before = self.partitions_of(self.read(partitions)) if self.exists() else set()
-        emptied = before - self.partitions_of(rows) if before else before
-        observed = self.replace_partitions(rows, metrics)
-        self.clear(emptied)
+        observation = Observation()
+        self._insert(rows.observe(observation, F.count("*").alias("_rows"), *metrics), True)
+        observed = observation.get
+        if not observed.pop("_rows"):
+            self._clear(partition)
         return observed
 
-    def clear(self, partitions: Collection[Partition] | None = None) -> None:
-        """Remove all rows, or those of the given partitions. The table and its columns stay."""
-        self.create()
-        if partitions is None:
-            partitions = self.partitions_of(self.read())
-        nothing = ", ".join("NULL" for _ in self._data_columns)
-        with self._lock:
-            for values in partitions:
-                pairs = zip(self._partition_by, values or (0,), strict=True)
-                which = ", ".join(f"`{name}` = {_text(value)}" for name, value in pairs)
-                self.spark.sql(
-                    f"INSERT OVERWRITE {self.name} PARTITION ({which}) SELECT {nothing} LIMIT 0"
-                )
-
-    def _register(self) -> None:
-        columns = dict(self.spec.columns) | ({} if self.spec.partition_by else {_WHOLE: "int"})
+    def clear(self) -> None:
+        """Remove all rows. The table and its columns stay."""
+        for partition in self.partitions_of(self.read()):
+            self._clear(partition)
+
+    def _register(self, layout: Layout) -> None:
+        columns = dict(self.spec.columns) | ({} if layout.partition_by else {_WHOLE: "int"})
+        buckets = f"CLUSTERED BY ({_listed(self.spec.key)}) INTO {layout.buckets} BUCKETS"
         self.spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)})
             USING parquet
             OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY ({", ".join(_quoted(self._partition_by))})
+            PARTITIONED BY ({_listed(layout.partition_by or [_WHOLE])})
+            {buckets if layout.buckets else ""}
             LOCATION {_text(filesystem.qualify(self.spark, self.location))}
             """
         )
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows if self.spec.partition_by else rows.withColumn(_WHOLE, F.lit(0))
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Keyed rows come hashed by key, so every task would write a sliver of every partition.
-
-        Rebalancing gathers them by partition, and splits a partition that is too big for one task.
-        """
-        if self.spec.key and self.spec.partition_by:
-            return rows.hint("rebalance", *self.spec.partition_by)
-        return rows
-
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        self.create()
-        in_table_order = _quoted([*self._data_columns, *self._partition_by])
-        writer = self._with_partition(rows).selectExpr(*in_table_order).write
-        writer.insertInto(self.name, overwrite)
+        last = [f"`{name}`" for name in self.create().partition_by] or [f"0 AS {_WHOLE}"]
+        in_table_order = rows.selectExpr(*(f"`{name}`" for name in self._data_columns()), *last)
+        in_table_order.write.insertInto(self.name, overwrite)
+
+    def _clear(self, partition: Partition) -> None:
+        values = (partition or {_WHOLE: 0}).items()
+        which = ", ".join(f"`{name}` = {_text(value)}" for name, value in values)
+        nothing = f"SELECT {', '.join('NULL' for _ in self._data_columns())} LIMIT 0"
+        # Unlike dynamic overwrites, these share one staging folder and so must take turns.
+        with self._lock:
+            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({which}) {nothing}")
+
+    def _data_columns(self) -> list[str]:
+        return [name for name in self.spec.columns if name not in self._layout.partition_by]
 
 
-def _quoted(names: Collection[str]) -> list[str]:
-    return [f"`{name}`" for name in names]
+def _listed(names: Collection[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)
 
 
 def _text(value: object) -> str:
+    if value is None:
+        return "NULL"
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
