@@ -16,9 +16,11 @@ Result = TypeVar("Result")
 
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """The steps' results, in order. A failure is raised only after every step has ended."""
-    inherit = inheritable_thread_target(spark)
+    if len(steps) == 1:
+        return [steps[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        # Each step needs its own copy of the caller's job group and other local properties.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

@@ -6,24 +6,29 @@ from dataclasses import dataclass, field
 
 BRONZE, SILVER, GOLD, CONTROL = LAYERS = ("bronze", "silver", "gold", "control")
 
+MB = 2**20
+
 
 @dataclass(frozen=True)
 class LakeConfig:
-    """Names and locations of one lake.
+    """Names, locations and sizes of one lake.
 
     Attributes:
         name: Prefix of the four databases, as in ``racing_silver``.
         root: Folder or URI that holds the tables, one subfolder per layer.
         landing: Folder or URI in which each batch arrives as a subfolder.
         expected_bytes: By entity name, the size that its bronze table is expected to reach. It
-            decides how the tables made from it are laid out when they are created. An entity that
-            is not listed is expected to stay as large as it is at that moment.
+            decides how many buckets the tables made from it get. An entity that is not listed, or
+            is already larger, is expected to stay as large as it is.
+        rewrite_below_bytes: An upsert rewrites a table that is smaller than this, which keeps it
+            in one file per bucket. To a larger one it appends only the rows that change.
     """
 
     name: str
     root: str
     landing: str
     expected_bytes: Mapping[str, int] = field(default_factory=dict)
+    rewrite_below_bytes: int = MB
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.name):
@@ -36,3 +41,9 @@ class LakeConfig:
 
     def folder(self, layer: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}"
+
+    def table_name(self, layer: str, table: str) -> str:
+        return f"{self.database(layer)}.{table}"
+
+    def table_folder(self, layer: str, table: str) -> str:
+        return f"{self.folder(layer)}/{table}"

@@ -1,6 +1,7 @@
 """A lake: four layers of tables and the landing zone that feeds them."""
 
 from collections.abc import Mapping
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from gridlake.config import BRONZE, LAYERS, LakeConfig
 from gridlake.schema import LEDGER, Entity, TableSpec
 from gridlake.scratch import scratch_path
 from gridlake.sources import filesystem
+from gridlake.sources.keyed_tables import KeyedTable
 from gridlake.sources.landing import LandingZone
-from gridlake.sources.layout import Layout
 from gridlake.sources.tables import Table, create_database
 
 
@@ -18,14 +19,14 @@ class Lake:
     """Gives the jobs their tables: ``lake[FACTS].read()``, ``lake[RESULTS.silver].read()``.
 
     All state is in storage, so a new ``Lake`` with the same configuration carries on where any
-    earlier one stopped. Only one job at a time may write to a lake.
+    earlier one stopped. Only one job at a time may write to a table.
     """
 
     def __init__(self, spark: SparkSession, config: LakeConfig):
         self.spark = spark
         self.config = config
         self.landing = LandingZone(spark, config.landing)
-        self._tables: dict[str, Table] = {}
+        self._tables: dict[str, Table | KeyedTable] = {}
 
     @classmethod
     def scratch(
@@ -33,12 +34,12 @@ class Lake:
     ) -> "Lake":
         """An empty lake for replays and trials. Its files last until the application ends."""
         name, root = f"scratch_{uuid4().hex}", scratch_path(spark, "lake")
-        return cls(spark, LakeConfig(name, root, f"{root}/landing", expected_bytes or {})).set_up()
+        return cls(spark, LakeConfig(name, root, f"{root}/landing", expected_bytes or {}))
 
     def set_up(self) -> "Lake":
         """Create the layers and the ledger where they are missing. Existing data is left alone."""
         for layer in LAYERS:
-            create_database(self.spark, self.config.database(layer), self.config.folder(layer))
+            create_database(self.spark, self.config, layer)
         self[LEDGER].create()
         return self
 
@@ -46,15 +47,16 @@ class Lake:
         """All loaded rows of an entity. With this a lake can stand in for an archive."""
         return self[entity.bronze].read()
 
-    def __getitem__(self, spec: TableSpec) -> Table:
-        table = Table(self.spark, self.config, spec, self._new_layout)
+    def __getitem__(self, spec: TableSpec) -> Table | KeyedTable:
+        if spec.key:
+            table = KeyedTable(self.spark, self.config, spec, partial(self._expected_bytes, spec))
+        else:
+            table = Table(self.spark, self.config, spec)
         return self._tables.setdefault(table.name, table)
 
-    def _new_layout(self, spec: TableSpec) -> Layout:
-        size = sum(map(self._expected_bytes, spec.grows_with))
-        return Layout.for_size(spec, size, self.spark.sparkContext.defaultParallelism)
+    def _expected_bytes(self, spec: TableSpec) -> int:
+        def of_entity(name: str) -> int:
+            loaded = filesystem.usage(self.spark, self.config.table_folder(BRONZE, name)).size
+            return max(loaded, self.config.expected_bytes.get(name, 0))
 
-    def _expected_bytes(self, entity_name: str) -> int:
-        if entity_name in self.config.expected_bytes:
-            return self.config.expected_bytes[entity_name]
-        return filesystem.size(self.spark, f"{self.config.folder(BRONZE)}/{entity_name}")
+        return sum(map(of_entity, spec.grows_with))

@@ -15,17 +15,20 @@ def merge(
     key: Sequence[str],
     update: Collection[str],
     guard: Sequence[str] = (),
+    changes_only: bool = False,
 ) -> DataFrame:
     """``stored`` after ``incoming`` was merged into it, with what happened in ``merge_action``.
 
     Both sides must have at most one row per key, so the join has no hot key. As in SQL, a key with
-    a null in it matches nothing. Columns that only ``incoming`` has are passed through.
+    a null in it matches nothing. A column that only one side has is passed through.
 
     Args:
         update: The columns that a matching row overwrites, nulls included. The other columns keep
             the values that they were inserted with.
         guard: An incoming row is stale, and changes nothing, if it is lower than the stored one in
             these columns, compared one after the other.
+        changes_only: Return only a row for each incoming one: what it writes or, if it is stale,
+            would have written. Then the stored values of ``update`` need not be read.
     """
     accepted = f"{_struct('new', guard)} >= {_struct('old', guard)}" if guard else "true"
     verdicts = {
@@ -40,15 +43,19 @@ def merge(
     """
 
     def merged(name: str) -> str:
+        if name not in incoming.columns:
+            return f"old.`{name}`"
+        if name not in stored.columns or (changes_only and name in {*key, *update}):
+            return f"new.`{name}`"
         takes_new = "_writes" if name in update else "_inserts"
         return f"if({takes_new}, new.`{name}`, old.`{name}`) AS `{name}`"
 
-    old = stored.withColumn("_present", F.lit(True)).alias("old")
-    new = incoming.withColumn("_present", F.lit(True)).alias("new")
+    old = stored.selectExpr("*", "true AS _present").alias("old")
+    new = incoming.selectExpr("*", "true AS _present").alias("new")
     same_key = F.expr(" AND ".join(f"old.`{name}` = new.`{name}`" for name in key))
-    passed = [f"new.`{name}`" for name in incoming.columns if name not in stored.columns]
-    joined = old.join(new, same_key, "full").withColumns(verdicts)
-    return joined.selectExpr(*map(merged, stored.columns), *passed, action)
+    joined = old.hint("merge").join(new, same_key, "right" if changes_only else "full")
+    columns = dict.fromkeys(stored.columns + incoming.columns)
+    return joined.withColumns(verdicts).selectExpr(*map(merged, columns), action)
 
 
 def _struct(side: str, columns: Sequence[str]) -> str:

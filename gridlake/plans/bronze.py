@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +25,20 @@ QUARANTINE_COLUMNS = {"file_name": "string", "body": "string", "reason": "string
 
 @dataclass(frozen=True)
 class Load:
-    """The outcome of loading one entity's files of one batch."""
+    """The outcome of loading one entity's files of one batch.
+
+    Attributes:
+        rows: The rows that were written to bronze.
+        quarantined: The malformed records that a rescue set aside.
+        bad_file: A file with a malformed record, if the load was refused for that.
+    """
 
     entity: str
     batch_id: str
     verdict: str
     rows: int = 0
-    malformed: int = 0
-    first_bad_file: str | None = None
+    quarantined: int = 0
+    bad_file: str | None = None
 
     @property
     def refused(self) -> bool:
@@ -41,20 +48,26 @@ class Load:
 def ingest(lake: Lake, entity: Entity, batch_id: str, at: datetime | None = None) -> Load:
     """Replace one batch of an entity's bronze table by the records in its landing files.
 
-    A load is refused, and writes nothing, if it has no file or if a strictly read record is
+    A load is refused, and changes nothing, if it has no file or if a strictly read record is
     malformed. Files without records are a delivery too: they leave the batch empty.
+
+    The files are parsed once, on their way to the table. A malformed record aborts that write.
     """
     if not lake.landing.has_files(entity, batch_id):
         return _reported(Load(entity.name, batch_id, REFUSED_MISSING))
 
-    with cached(lake.landing.read(entity, batch_id)) as records:
-        total, malformed, first_bad_file = _inspect(records)
-        if malformed and entity.strict:
-            verdict, total = REFUSED_MALFORMED, 0
-        else:
-            verdict = ACCEPTED
-            lake[entity.bronze].replace({"batch_id": batch_id}, with_ingestion_time(records, at))
-    return _reported(Load(entity.name, batch_id, verdict, total, malformed, first_bad_file))
+    records = with_ingestion_time(lake.landing.read(entity, batch_id), at)
+    if entity.strict:
+        checked = F.expr(f"if({MALFORMED}, raise_error(source_file), source_file)")
+        records = records.withColumn("source_file", checked)
+    try:
+        rows = lake[entity.bronze].replace({"batch_id": batch_id}, records)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        bad_file = error.getMessageParameters()["errorMessage"]
+        return _reported(Load(entity.name, batch_id, REFUSED_MALFORMED, bad_file=bad_file))
+    return _reported(Load(entity.name, batch_id, ACCEPTED, rows))
 
 
 def rescue(lake: Lake, entity: Entity, batch_id: str, at: datetime | None = None) -> Load:
@@ -68,12 +81,10 @@ def rescue(lake: Lake, entity: Entity, batch_id: str, at: datetime | None = None
         return _reported(Load(entity.name, batch_id, REFUSED_MISSING))
 
     with cached(lake.landing.read(entity, batch_id)) as records:
-        total, malformed, first_bad_file = _inspect(records)
         sound, set_aside = split_malformed(with_ingestion_time(records, at))
-        lake[quarantine_of(entity)].replace({"batch_id": batch_id}, set_aside)
-        lake[entity.bronze].replace({"batch_id": batch_id}, sound)
-    loaded = total - malformed
-    return _reported(Load(entity.name, batch_id, ACCEPTED, loaded, malformed, first_bad_file))
+        quarantined = lake[quarantine_of(entity)].replace({"batch_id": batch_id}, set_aside)
+        rows = lake[entity.bronze].replace({"batch_id": batch_id}, sound)
+    return _reported(Load(entity.name, batch_id, ACCEPTED, rows, quarantined))
 
 
 def quarantine_of(entity: Entity) -> TableSpec:
@@ -100,11 +111,6 @@ def load_order(*bronze: DataFrame) -> dict[str, datetime]:
     return dict(sorted(loads, key=lambda load: (load.at, load.batch_id)))
 
 
-def _inspect(records: DataFrame) -> tuple[int, int, str | None]:
-    first_bad_file = F.min(F.when(F.col(MALFORMED), F.col("source_file")))
-    return tuple(records.agg(F.count("*"), F.count_if(MALFORMED), first_bad_file).first())
-
-
 def _reported(load: Load) -> Load:
     log.log(logging.WARNING if load.refused else logging.INFO, "%s", load)
     return load

@@ -15,6 +15,7 @@ from gridlake.concurrency import run_together
 from gridlake.functions.racing import result_flags
 from gridlake.lake import Lake
 from gridlake.operators.joins import lookup, union_all
+from gridlake.plans.silver import carrying
 from gridlake.plans.upsert import upsert, with_audit_times
 from gridlake.regions import curated_regions
 from gridlake.schema import (
@@ -37,7 +38,6 @@ from gridlake.schema import (
     Entity,
     TableSpec,
 )
-from gridlake.sources.landing import check_batch_id
 
 SOURCES = {
     FACTS: SESSIONS,
@@ -46,6 +46,9 @@ SOURCES = {
     DIM_CONSTRUCTORS: (CONSTRUCTORS,),
 }
 
+# Groups of entities that share no gold table, so that each can run at its own pace.
+BRANCHES = (SESSIONS, (RACES, CIRCUITS), (DRIVERS, CONSTRUCTORS))
+
 
 def as_facts(session_rows: DataFrame, session_type: str) -> DataFrame:
     """Silver results or sprints with their session type and flags."""
@@ -84,19 +87,19 @@ def publish_regions(lake: Lake, regions: DataFrame | None = None) -> None:
 
 def update_facts(lake: Lake, batch_id: str, at: datetime | None = None) -> None:
     """Upsert the results and sprints that the batch wrote to silver."""
-    changed = (_carrying(lake, entity, batch_id) for entity in (RESULTS, SPRINTS))
+    changed = (carrying(lake, entity, batch_id) for entity in (RESULTS, SPRINTS))
     upsert(lake[FACTS], session_facts(*changed), at=at)
 
 
 def update_drivers(lake: Lake, batch_id: str, at: datetime | None = None) -> None:
     """Upsert the drivers that the batch wrote to silver, with their region."""
-    changed = _carrying(lake, DRIVERS, batch_id)
+    changed = carrying(lake, DRIVERS, batch_id)
     upsert(lake[DIM_DRIVERS], with_region(changed, lake[REGIONS].read()), at=at)
 
 
 def update_constructors(lake: Lake, batch_id: str, at: datetime | None = None) -> None:
     """Upsert the constructors that the batch wrote to silver, with their region."""
-    changed = _carrying(lake, CONSTRUCTORS, batch_id)
+    changed = carrying(lake, CONSTRUCTORS, batch_id)
     upsert(lake[DIM_CONSTRUCTORS], with_region(changed, lake[REGIONS].read()), at=at)
 
 
@@ -109,8 +112,8 @@ def update_races(lake: Lake, batch_id: str, at: datetime | None = None) -> None:
     other_races = lake[RACES.silver].read().filter(F.col("batch_id") != batch_id)
     changed = union_all(
         [
-            with_circuit(_carrying(lake, RACES, batch_id), lake[CIRCUITS.silver].read(), "left"),
-            with_circuit(other_races, _carrying(lake, CIRCUITS, batch_id)),
+            with_circuit(carrying(lake, RACES, batch_id), lake[CIRCUITS.silver].read(), "left"),
+            with_circuit(other_races, carrying(lake, CIRCUITS, batch_id)),
         ]
     )
     upsert(lake[DIM_RACES], changed, delete_when=F.col("has_circuit").isNull(), at=at)
@@ -121,7 +124,7 @@ def update_races_within_batch(lake: Lake, batch_id: str, at: datetime | None = N
 
     This reads less than ``update_races``, and is enough for a source that sends both every time.
     """
-    pairs = with_circuit(_carrying(lake, RACES, batch_id), _carrying(lake, CIRCUITS, batch_id))
+    pairs = with_circuit(carrying(lake, RACES, batch_id), carrying(lake, CIRCUITS, batch_id))
     upsert(lake[DIM_RACES], pairs, at=at)
 
 
@@ -164,8 +167,3 @@ def needs_regions(entities: Collection[Entity]) -> bool:
 
 def _made_from(entities: Collection[Entity]) -> list[TableSpec]:
     return [table for table, sources in SOURCES.items() if set(sources) & set(entities)]
-
-
-def _carrying(lake: Lake, entity: Entity, batch_id: str) -> DataFrame:
-    check_batch_id(batch_id)
-    return lake[entity.silver].read().filter(F.col("batch_id") == batch_id)

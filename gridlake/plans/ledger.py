@@ -6,13 +6,12 @@ by ``requeue_batch``, leaves its folder pending. A batch may have several rows.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.clock import clock
 from gridlake.functions.text import is_blank
 from gridlake.lake import Lake
-from gridlake.operators.ranking import with_row_number
 from gridlake.plans.upsert import with_audit_times
 from gridlake.schema import LEDGER
 from gridlake.sources.landing import check_batch_id
@@ -31,7 +30,8 @@ def batch_states(ledger: DataFrame) -> DataFrame:
 
 def pending(folders: DataFrame, ledger: DataFrame) -> DataFrame:
     """The landing folders that the ledger does not track."""
-    return folders.join(ledger.filter(F.col("status").isin(IN_PROGRESS, COMPLETED)), "batch_id", "anti")
+    tracked = ledger.filter(F.col("status").isin(IN_PROGRESS, COMPLETED))
+    return folders.join(tracked, "batch_id", "anti")
 
 
 def first_pending(folders: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -44,7 +44,9 @@ def first_pending(folders: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def queue(folders: DataFrame, ledger: DataFrame) -> DataFrame:
     """The pending folders with their ``queue_position``, counted from 1."""
-    return with_row_number(pending(folders, ledger), "queue_position", F.asc("batch_id"))
+    # There is one row per batch, however large the batches are, so a single window holds them all.
+    position = F.row_number().over(Window.orderBy("batch_id"))
+    return pending(folders, ledger).withColumn("queue_position", position)
 
 
 def backlog(folders: DataFrame, ledger: DataFrame, records: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ def batch_ids(rows: DataFrame) -> list[str]:
     return sorted(batch_id for (batch_id,) in rows.select("batch_id").distinct().collect())
 
 
+def empty_lake(archive: Archive) -> Lake:
+    """A scratch lake whose tables will be laid out for the size of the archive's history."""
+    return Lake.scratch(archive.spark, archive.sizes())
+
+
 def deliver(
     lake: Lake, archive: Archive, batches: Collection[str], entities: Collection[Entity] = ENTITIES
 ) -> None:
@@ -30,11 +35,12 @@ def running_lake(
     archive: Archive, batches: Collection[str], entities: Collection[Entity] = ENTITIES
 ) -> Lake:
     """A lake with the archive's history in all layers and ``batches`` waiting to be loaded."""
-    lake = Lake.scratch(archive.spark)
+    lake = empty_lake(archive)
     run_together(
         lake.spark,
-        lambda: jobs.rebuild(lake, archive.regions(), entities, history=archive),
+        lambda: jobs.rebuild(lake, archive.regions(), entities, source=archive),
         lambda: deliver(lake, archive, batches, entities),
+        *(partial(lake[entity.bronze].overwrite, archive.bronze(entity)) for entity in entities),
     )
     return lake
 

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.concurrency import run_together
 from gridlake.lake import Lake
 from gridlake.operators.dedupe import greatest_per_key
 from gridlake.plans.upsert import MergeCounts, upsert, with_audit_times
@@ -48,19 +49,30 @@ def merge_batch(
     bronze = lake.bronze(entity) if bronze is None else bronze
     batch = bronze.filter(F.col("batch_id") == batch_id)
 
-    # This pass reads only the key columns, and spares an empty batch the rewrite.
-    raw, valid = renamed(batch, entity).agg(F.count("*"), F.count_if(is_valid(entity))).first()
-    outcome = MergeCounts()
-    if valid:
-        outcome = upsert(lake[entity.silver], current_rows(batch, entity), guard=["batch_id"], at=at)
+    # The count reads only the key columns. Unlike a metric taken before the shuffle, it stays exact
+    # when tasks are run again.
+    (raw, valid), outcome = run_together(
+        lake.spark,
+        lambda: renamed(batch, entity).agg(F.count("*"), F.count_if(is_valid(entity))).first(),
+        lambda: upsert(lake[entity.silver], current_rows(batch, entity), guard=["batch_id"], at=at),
+    )
     report = Merge(entity.name, batch_id, raw, raw - valid, valid - outcome.offered, outcome)
     log.info("%s", report)
     return report
 
 
-def rebuild(lake: Lake, entity: Entity, at: datetime | None = None) -> None:
+def rebuild(
+    lake: Lake, entity: Entity, at: datetime | None = None, bronze: DataFrame | None = None
+) -> None:
     """Replace an entity's silver table by the current rows of all of its bronze."""
-    lake[entity.silver].overwrite(with_audit_times(current_rows(lake.bronze(entity), entity), at))
+    bronze = lake.bronze(entity) if bronze is None else bronze
+    lake[entity.silver].overwrite(with_audit_times(current_rows(bronze, entity), at))
+
+
+def carrying(lake: Lake, entity: Entity, batch_id: str) -> DataFrame:
+    """The stored rows that a batch wrote and that no higher batch has overwritten since."""
+    check_batch_id(batch_id)
+    return lake[entity.silver].read().filter(F.col("batch_id") == batch_id)
 
 
 def current_rows(bronze: DataFrame, entity: Entity, columns: Sequence[str] = ()) -> DataFrame:

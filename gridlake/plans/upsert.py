@@ -1,19 +1,16 @@
 """The write that silver and gold share: insert new keys, update known ones, keep audit times."""
 
-from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gridlake.concurrency import run_for_each
 from gridlake.functions.clock import clock
 from gridlake.operators.merge import ACTION, INSERTED, STALE, UPDATED, merge
 from gridlake.schema import AUDIT
-from gridlake.scratch import materialize
-from gridlake.sources.tables import Partition, Table, in_partition
+from gridlake.sources.keyed_tables import REVISION, KeyedTable
 
 
 @dataclass(frozen=True)
@@ -30,51 +27,55 @@ class MergeCounts:
 
 
 def upsert(
-    table: Table,
+    table: KeyedTable,
     rows: DataFrame,
     *,
-    key: Sequence[str] | None = None,
     update: Collection[str] | None = None,
     guard: Sequence[str] = (),
     delete_when: Column | None = None,
     at: datetime | None = None,
 ) -> MergeCounts:
-    """Merge ``rows``, which have one row per key, into ``table``; create it if it is missing.
+    """Merge ``rows`` into ``table`` on the table's key, and create the table if it is missing.
 
-    Only the partitions that the rows fall into are rewritten, each by a job of its own, and on the
-    table's own key no stored row is shuffled. An insert sets both audit times; an update moves
-    ``updated_timestamp`` alone. Repeating an upsert, whole or cut short, changes nothing else.
+    ``rows`` must have one row per key and no null in a key. As a rule only the changed rows are
+    written, and of the stored ones only the key, the guard and the kept columns are read. The whole
+    table is rewritten if that is due anyway, or to delete. An insert sets both audit times; an
+    update moves ``updated_timestamp`` alone. Repeating an upsert changes nothing but that time.
 
     Args:
-        key: The columns to match on; by default the table's key.
         update: The columns that a match overwrites; by default all.
         guard: A row is ignored if it is lower than the stored one in these columns.
         delete_when: A condition on ``rows``. Where it holds, the key is removed, not written.
         at: The time to record; by default the present.
     """
-    key = key or table.spec.key
-    if not key or not set(table.spec.partition_by) <= set(key):
-        raise ValueError(f"an upsert into {table.name} needs a key that includes its partitioning")
-    if update is None:
-        update = [name for name in table.spec.columns if name not in AUDIT]
-    if unknown := set(update) - set(table.spec.columns):
-        raise ValueError(f"{table.name} has no columns {sorted(unknown)}")
-
-    stored, incoming = table.read(), with_audit_times(rows, at)
-    if partition_by := table.create().partition_by:
-        incoming = materialize(incoming, partition_by)
-
-    def merge_into(partition: Partition) -> Counter:
-        old, new = in_partition(stored, partition), in_partition(incoming, partition)
-        merged = merge(old, table.bucketed(new), key, {*update, "updated_timestamp"}, guard)
-        if delete_when is not None:
-            is_accepted = F.col(ACTION).isin(INSERTED, UPDATED)
-            merged = merged.filter(~(is_accepted & delete_when.eqNullSafe(True)))
-        counts = [F.expr(f"count_if({ACTION} = '{a}') AS {a}") for a in (INSERTED, UPDATED, STALE)]
-        return Counter(table.replace(partition, merged, counts))
-
-    outcomes = run_for_each(table.spark, table.partitions_of(incoming), merge_into)
-    return MergeCounts(**sum(outcomes, Counter()))
+    columns = [name for name in table.spec.columns if name not in AUDIT]
+    update = columns if update is None else update
+    if unknown := set(update) - set(columns):
+        raise ValueError(f"{table.name} has no columns {sorted(unknown)} to update")
+    if missing := set(columns) - set(rows.columns):
+        raise ValueError(f"the rows for {table.name} lack the columns {sorted(missing)}")
+
+    stored, incoming = table.read(with_revision=True), table.bucketed(rows.drop(*AUDIT))
+    appends = delete_when is None and not table.is_due_for_rewrite()
+    merged = merge(stored, incoming, table.spec.key, update, guard, changes_only=appends)
+
+    outcome = Observation()
+    counts = (F.expr(f"count_if({ACTION} = '{a}') AS {a}") for a in (INSERTED, UPDATED, STALE))
+    is_accepted, now = F.expr(f"{ACTION} IN ('{INSERTED}', '{UPDATED}')"), clock(at)
+    stamped = merged.observe(outcome, *counts).withColumns(
+        {
+            "created_timestamp": F.coalesce("created_timestamp", now),
+            "updated_timestamp": F.when(is_accepted, now).otherwise(F.col("updated_timestamp")),
+            REVISION: F.expr(f"coalesce({REVISION} + 1, 0)"),
+        }
+    )
+    if appends:
+        table.add_versions(stamped.filter(is_accepted))
+    elif delete_when is None:
+        table.rewrite(stamped)
+    else:
+        table.rewrite(stamped.filter(~(is_accepted & delete_when.eqNullSafe(True))))
+    return MergeCounts(**outcome.get)
 
 
 def with_audit_times(rows: DataFrame, at: datetime | None = None) -> DataFrame:

@@ -60,7 +60,7 @@ def gold_fact_session_results(spark: SparkSession, folder: str) -> DataFrame:
 def _maintained(
     archive: Archive, table: TableSpec, update: Callable[[Lake, str], None]
 ) -> DataFrame:
-    lake = Lake.scratch(archive.spark)
+    lake = replay.empty_lake(archive)
     if gold.needs_regions(gold.SOURCES[table]):
         gold.publish_regions(lake, archive.regions())
     replay.merge_all_batches(lake, archive, gold.SOURCES[table], after_each=update)

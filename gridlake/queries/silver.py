@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.config import SILVER
-from gridlake.lake import Lake
 from gridlake.plans import replay
 from gridlake.plans.bronze import load_order
 from gridlake.plans.silver import current_rows
@@ -35,7 +34,7 @@ AMENDED_RESULTS = TableSpec(
     | {"first_batch_id": "string"}
     | AUDIT,
     key=RESULT_KEY,
-    partition_by=("season",),
+    grows_with=(RESULTS.name,),
 )
 
 
@@ -76,17 +75,17 @@ def upsert_audit_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_listed_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Let any later load, even of a lower batch, amend a result's outcome but not its start."""
-    results = Archive(spark, folder).bronze(RESULTS)
-    table = Lake.scratch(spark)[AMENDED_RESULTS]
+    archive = Archive(spark, folder)
+    results, table = archive.bronze(RESULTS), replay.empty_lake(archive)[AMENDED_RESULTS]
     for batch_id in load_order(results):
         batch = results.filter(F.col("batch_id") == batch_id)
         origin = dict.fromkeys(("first_batch_id", "last_batch_id"), F.lit(batch_id))
         rows = current_rows(batch, RESULTS, _AMENDABLE + _FIXED).withColumns(origin)
-        upsert(table, rows, key=RESULT_KEY, update=[*_AMENDABLE, "last_batch_id"])
+        upsert(table, rows, update=[*_AMENDABLE, "last_batch_id"])
     return table.read().drop(*AUDIT)
 
 
 def _merged(archive: Archive, entity: Entity) -> DataFrame:
-    lake = Lake.scratch(archive.spark, archive.sizes())
+    lake = replay.empty_lake(archive)
     replay.merge_all_batches(lake, archive, [entity])
     return lake[entity.silver].read()

@@ -30,9 +30,7 @@ def race_only_standings(spark: SparkSession, folder: str) -> DataFrame:
 
 def dominant_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten champions with the highest score for titles, wins and podiums."""
-    now = Snapshot.of_archive(spark, folder)
-    seasons = standings.standings(now.facts(), now.silver(DRIVERS), DRIVER_TITLE)
-    return all_time.dominant_drivers(seasons)
+    return all_time.dominant_drivers(driver_standings(spark, folder))
 
 
 def season_champions(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,10 +52,7 @@ def dashboard_driver_table(
     spark: SparkSession, folder: str, season: int = DEFAULT_SEASON
 ) -> DataFrame:
     """The drivers' page: one season's standings table and points bars."""
-    now = Snapshot.of_archive(spark, folder)
-    facts = now.facts().filter(F.col("season") == season)
-    ranked = standings.standings(facts, now.silver(DRIVERS), DRIVER_TITLE)
-    return dashboard.driver_table(ranked, season)
+    return dashboard.driver_table(driver_standings(spark, folder), season)
 
 
 def dashboard_driver_wins(

@@ -17,7 +17,7 @@ from gridlake.lake import Lake
 from gridlake.plans import replay
 from gridlake.plans.bronze import load_order
 from gridlake.plans.snapshot import Snapshot
-from gridlake.schema import CONSTRUCTORS, FACT_KEY, RESULT_KEY, RESULTS, SESSIONS, Entity
+from gridlake.schema import AUDIT, CONSTRUCTORS, FACT_KEY, RESULT_KEY, RESULTS, SESSIONS, Entity
 from gridlake.sources.archive import Archive
 from gridlake.streaming import delivery_lag, ingest, live_tables
 
@@ -51,19 +51,19 @@ def stream_constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Keep stored constructor standings live while results and corrections stream in."""
     archive = Archive(spark, folder)
     start = partial(live_tables.start_facts, constructors=Snapshot(archive).silver(CONSTRUCTORS))
-    return _streamed(archive, SESSIONS, start)[live_tables.LIVE_STANDINGS].read()
+    return _streamed(archive, SESSIONS, start)[live_tables.LIVE_STANDINGS].read().drop(*AUDIT)
 
 
 def stream_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Track per race month how many results came and how long after the race they were loaded."""
     lake = _streamed(Archive(spark, folder), [RESULTS], delivery_lag.start_lag_monitor)
-    return lake[delivery_lag.DELIVERY_LAG].read()
+    return lake[delivery_lag.DELIVERY_LAG].read().drop(*AUDIT)
 
 
 def _streamed(
     archive: Archive, entities: Sequence[Entity], start: Callable[[Lake], StreamingQuery]
 ) -> Lake:
-    lake = Lake.scratch(archive.spark)
+    lake = replay.empty_lake(archive)
 
     def arrive(wave: list[str], entity: Entity) -> None:
         lake[entity.bronze].append(archive.bronze(entity).filter(F.col("batch_id").isin(wave)))

@@ -43,19 +43,18 @@ TITLES = (DRIVER_TITLE, CONSTRUCTOR_TITLE)
 
 
 def season_totals(facts: DataFrame, dimension: DataFrame, title: Championship) -> DataFrame:
-    """Starts, points, wins and podiums per season and known competitor.
-
-    Facts are totalled before the dimension is joined, so the join sees one row per season even for
-    a competitor that has most of the facts.
-    """
-    totals = facts.groupBy("season", title.id).agg(*_measures())
-    columns = ("season", title.id, title.name, "nationality", *MEASURES)
-    return totals.join(dimension, title.id).select(*columns)
+    """Starts, points, wins and podiums per season and known competitor."""
+    query = _totals_sql(title, "{facts}", "{dimension}")
+    return facts.sparkSession.sql(query, facts=facts, dimension=dimension)
 
 
 def standings(facts: DataFrame, dimension: DataFrame, title: Championship) -> DataFrame:
-    """The season totals with their ``standing``: the rank by points, then by wins."""
-    return with_rank(season_totals(facts, dimension, title), "standing", ["season"], RANKED_BY)
+    """The season totals with their ``standing``: the rank by points, then by wins.
+
+    A filter on the season is pushed down to the scan of the facts.
+    """
+    query = _standings_sql(title, "{facts}", "{dimension}")
+    return facts.sparkSession.sql(query, facts=facts, dimension=dimension)
 
 
 def totals_by_kind(facts: DataFrame) -> DataFrame:
@@ -101,20 +100,18 @@ def define_views(lake: Lake) -> None:
     for table in (FACTS, DIM_DRIVERS, DIM_CONSTRUCTORS):
         lake[table].create()
     for title in TITLES:
-        query = _view_sql(title, lake[FACTS].name, lake[title.dimension].name)
+        query = _standings_sql(title, lake[FACTS].name, lake[title.dimension].name)
         lake.spark.sql(f"CREATE OR REPLACE VIEW {view_name(lake, title)} AS {query}")
 
 
 def define_temporary_view(facts: DataFrame, dimension: DataFrame, title: Championship) -> DataFrame:
     """Create or replace the same view for this session only, over any frames, and read it."""
-    spark = facts.sparkSession
-    view = spark.sql(_view_sql(title, "{facts}", "{dimension}"), facts=facts, dimension=dimension)
-    view.createOrReplaceTempView(title.view)
-    return spark.table(title.view)
+    standings(facts, dimension, title).createOrReplaceTempView(title.view)
+    return facts.sparkSession.table(title.view)
 
 
 def view_name(lake: Lake, title: Championship) -> str:
-    return f"{lake.config.database(GOLD)}.{title.view}"
+    return lake.config.table_name(GOLD, title.view)
 
 
 def read_views(lake: Lake) -> DataFrame:
@@ -122,18 +119,30 @@ def read_views(lake: Lake) -> DataFrame:
     return union_all(_by_kind(lake.spark.table(view_name(lake, title)), title) for title in TITLES)
 
 
-def _view_sql(title: Championship, facts: str, dimension: str) -> str:
+def _totals_sql(title: Championship, facts: str, dimension: str) -> str:
+    """Facts are totalled before the join, which so sees one row per season of even the busiest id.
+
+    The ``HAVING`` clause always holds. It keeps Spark from pruning measures where the totals are
+    read a second time, for the ranking, so both readers share one scan and one shuffle of the facts.
+    """
     measures = ", ".join(f"{sql} AS {name}" for name, sql in MEASURES.items())
     return f"""
-        WITH totals AS (
-            SELECT season, {title.id}, {title.name}, nationality, {", ".join(MEASURES)}
-            FROM (SELECT season, {title.id}, {measures} FROM {facts} GROUP BY season, {title.id})
-            JOIN {dimension} USING ({title.id})
+        SELECT season, {title.id}, {title.name}, nationality, {", ".join(MEASURES)}
+        FROM (
+            SELECT season, {title.id}, {measures}
+            FROM {facts}
+            GROUP BY season, {title.id}
+            HAVING race_starts >= number_of_podiums
         )
-        {rank_sql("totals", "standing", ["season"], RANKED_BY)}
+        JOIN {dimension} USING ({title.id})
     """
 
 
+def _standings_sql(title: Championship, facts: str, dimension: str) -> str:
+    ranked = rank_sql("totals", "standing", ["season"], RANKED_BY)
+    return f"WITH totals AS ({_totals_sql(title, facts, dimension)}) {ranked}"
+
+
 def _measures(measures: dict[str, str] = MEASURES) -> list[Column]:
     return [F.expr(sql).alias(name) for name, sql in measures.items()]
 

@@ -24,9 +24,8 @@ class TableSpec:
     """The definition of a stored table.
 
     Attributes:
-        key: If given, the table has one row per key, and is bucketed by it.
-        partition_by: With a key, these must be part of it, so that an update never moves a row to
-            another partition, and they are used only if the table is large.
+        key: If given, the table has one row per key and takes upserts. It needs the audit columns.
+        partition_by: For a table without a key, the columns that name its folders.
         grows_with: The names of the entities by whose size the table's own is estimated.
     """
 
@@ -95,8 +94,7 @@ class Entity:
     def silver(self) -> TableSpec:
         types = {field.silver: "string" if field.clean else field.type for field in self.fields}
         columns = {name: types[name] for name in self.key + self.values} | LINEAGE | AUDIT
-        partition_by = ("season",) if "season" in self.key else ()
-        return TableSpec(SILVER, self.name, columns, self.key, partition_by, (self.name,))
+        return TableSpec(SILVER, self.name, columns, self.key, grows_with=(self.name,))
 
 
 RACE_KEY = ("season", "round")
@@ -209,7 +207,6 @@ DIM_RACES = TableSpec(
     | CIRCUITS.silver.types_of("circuit_name", "locality", "country")
     | AUDIT,
     key=RACE_KEY,
-    partition_by=("season",),
     grows_with=(RACES.name,),
 )
 
@@ -222,7 +219,6 @@ FACTS = TableSpec(
     | {"is_win": "boolean", "is_podium": "boolean", "has_points": "boolean"}
     | AUDIT,
     key=FACT_KEY,
-    partition_by=("season",),
     grows_with=(RESULTS.name, SPRINTS.name),
 )
 

@@ -40,7 +40,8 @@ class Archive:
 
     def sizes(self) -> dict[str, int]:
         """The bytes that each entity's loaded rows take, by entity name."""
-        return {e.name: filesystem.size(self.spark, self._path(f"raw_{e.name}")) for e in ENTITIES}
+        paths = {entity.name: self._path(f"raw_{entity.name}") for entity in ENTITIES}
+        return {name: filesystem.usage(self.spark, path).size for name, path in paths.items()}
 
     def landing_records(self, *entities: Entity) -> DataFrame:
         """The records of all landing files, or only of the given entities' files."""

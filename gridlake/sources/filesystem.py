@@ -1,7 +1,6 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can read."""
 
 import re
-from contextlib import closing
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -13,6 +12,11 @@ class Entry(NamedTuple):
     is_dir: bool
 
 
+class Usage(NamedTuple):
+    size: int = 0
+    files: int = 0
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute address with a scheme."""
     system, target = _resolve(spark, path)
@@ -35,9 +39,10 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    system, target = _resolve(spark, pattern)
-    return bool(system.globStatus(target))
+def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of a folder's entries that match a glob; none if the folder does not exist."""
+    system, target = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return [status.getPath().getName() for status in system.globStatus(target) or ()]
 
 
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:
@@ -46,23 +51,13 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(Entry(s.getPath().getName(), s.isDirectory()) for s in system.listStatus(target))
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder; 0 if it does not exist."""
-    system, target = _resolve(spark, path)
-    return system.getContentSummary(target).getLength() if system.exists(target) else 0
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    system, target = _resolve(spark, path)
-    with closing(system.open(target)) as stream:
-        return stream.readAllBytes().decode()
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file, and make its folder if need be."""
+def usage(spark: SparkSession, path: str) -> Usage:
+    """The bytes and the number of files at or below ``path``; zeros if it does not exist."""
     system, target = _resolve(spark, path)
-    with closing(system.create(target, False)) as stream:
-        stream.write(text.encode())
+    if not system.exists(target):
+        return Usage()
+    summary = system.getContentSummary(target)
+    return Usage(summary.getLength(), summary.getFileCount())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -33,11 +33,12 @@ class LandingZone:
         return self.spark.range(1, numPartitions=1).select(F.explode(names).alias("batch_id"))
 
     def has_files(self, entity: Entity, batch_id: str) -> bool:
-        return filesystem.any_match(self.spark, self._pattern(entity, batch_id))
+        return bool(filesystem.names_matching(self.spark, self._folder(batch_id), entity.files))
 
     def read(self, entity: Entity, batch_id: str) -> DataFrame:
         """One load's records (see ``formats.read_records``), with source file and batch id."""
-        records = formats.read_records(self.spark.read, self._pattern(entity, batch_id), entity)
+        pattern = f"{filesystem.escape_glob(self._folder(batch_id))}/{entity.files}"
+        records = formats.read_records(self.spark.read, pattern, entity)
         return self._with_source_file(records).withColumn("batch_id", F.lit(batch_id))
 
     def read_stream(self, entity: Entity, **options: str) -> DataFrame:
@@ -47,9 +48,9 @@ class LandingZone:
         folder = F.substring_index("source_file", "/", 1)
         return self._with_source_file(records).withColumn("batch_id", folder)
 
-    def _pattern(self, entity: Entity, batch_id: str) -> str:
+    def _folder(self, batch_id: str) -> str:
         check_batch_id(batch_id)
-        return f"{filesystem.escape_glob(f'{self.root}/{batch_id}')}/{entity.files}"
+        return f"{self.root}/{batch_id}"
 
     def _with_source_file(self, records: DataFrame) -> DataFrame:
         """Shorten the URL of each file to ``batch id/file name``, which stays true after a move."""

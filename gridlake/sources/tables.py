@@ -1,41 +1,45 @@
-"""Parquet tables in the session's catalog, written with ``INSERT`` and ``INSERT OVERWRITE``."""
+"""Parquet tables in the session's catalog, written with ``INSERT`` and ``INSERT OVERWRITE``.
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+Overwrites are dynamic: Spark swaps a partition's files only after the whole job has succeeded. So a
+table can be rewritten from itself, and a job that fails leaves it as it was.
+"""
+
+from collections.abc import Collection, Mapping
 from threading import RLock
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.config import LakeConfig
 from gridlake.schema import TableSpec, ddl
 from gridlake.sources import filesystem
-from gridlake.sources.layout import Layout
 
-# The value of each partition column. A table without any has the one partition ``{}``.
+# The value of each partition column.
 Partition = Mapping[str, object]
 
-# Only a partitioned table keeps its old files until the job that overwrites them has succeeded.
-# A table without partition columns gets this constant one, so that it can be rewritten from
-# itself and is left intact by a job that fails.
+# Only partitions can be overwritten dynamically, so a table without any gets this constant one.
 _WHOLE = "whole_table"
 
 
-def create_database(spark: SparkSession, name: str, folder: str) -> None:
-    location = _text(filesystem.qualify(spark, folder))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
+def create_database(spark: SparkSession, config: LakeConfig, layer: str) -> None:
+    location = _literal(filesystem.qualify(spark, config.folder(layer)))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {config.database(layer)} LOCATION {location}")
+
+
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    nulls = (f"cast(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
-def in_partition(rows: DataFrame, partition: Partition) -> DataFrame:
-    for name, value in partition.items():
-        rows = rows.filter(F.col(name).eqNullSafe(value))
-    return rows
+def listed(names: Collection[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)
 
 
 class Table:
     """One table of a lake. It is created by its first write and reads as empty until then.
 
-    Its layout is chosen then, by ``new_layout``, and noted beside its files. A catalog that does not
-    know the table, such as the in-memory one of a new session, learns it from that note.
+    A catalog that does not know a stored table, such as the in-memory one of a new session, is told
+    about it on first use. With ``buckets``, its files are bucketed and sorted by the spec's key.
     """
 
     def __init__(
@@ -43,43 +47,44 @@ class Table:
         spark: SparkSession,
         config: LakeConfig,
         spec: TableSpec,
-        new_layout: Callable[[TableSpec], Layout],
+        location: str | None = None,
+        buckets: int = 0,
     ):
         self.spark = spark
+        self.config = config
         self.spec = spec
-        self.name = f"{config.database(spec.layer)}.{spec.name}"
-        self.location = f"{config.folder(spec.layer)}/{spec.name}"
-        self._layout_note = f"{self.location}/_layout.json"
-        self._new_layout = new_layout
-        self._layout: Layout | None = None
+        self.name = config.table_name(spec.layer, spec.name)
+        self.location = location or config.table_folder(spec.layer, spec.name)
+        self.buckets = buckets
+        self._partition_columns = spec.partition_by or (_WHOLE,)
+        self._data_columns = [name for name in spec.columns if name not in spec.partition_by]
+        self._is_registered = False
         self._lock = RLock()
 
     def exists(self) -> bool:
         with self._lock:
-            if self._layout is None and filesystem.exists(self.spark, self._layout_note):
-                layout = Layout.from_json(filesystem.read_text(self.spark, self._layout_note))
-                self._register(layout)
+            if not self._is_registered and filesystem.exists(self.spark, self.location):
+                self._register()
                 self.spark.catalog.recoverPartitions(self.name)
-                self._layout = layout
-            return self._layout is not None
+                self._is_registered = True
+            return self._is_registered
 
-    def create(self) -> Layout:
-        """Create the table without rows, unless it exists, and return its layout."""
+    def create(self) -> None:
+        """Create the table without rows, unless it exists."""
         with self._lock:
             if not self.exists():
-                layout = self._new_layout(self.spec)
-                filesystem.write_text(self.spark, self._layout_note, layout.to_json())
-                self._register(layout)
-                self._layout = layout
-            return self._layout
+                filesystem.make_folder(self.spark, self.location)
+                self._register()
+                self._is_registered = True
 
     def read(self) -> DataFrame:
         """The stored rows. Read again after a write: earlier frames may name replaced files."""
         if not self.exists():
-            nulls = (f"cast(NULL AS {kind}) `{name}`" for name, kind in self.spec.columns.items())
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+            return no_rows(self.spark, self.spec.columns)
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.sql(f"SELECT {_listed(self.spec.columns)} FROM {self.name}")
+        # Spark looks up a table's size, to see if it can be broadcast, only when it prunes it.
+        which = "" if self.spec.partition_by else f"WHERE {_WHOLE} = 0"
+        return self.spark.sql(f"SELECT {listed(self.spec.columns)} FROM {self.name} {which}")
 
     def read_stream(self, **options: str) -> DataFrame:
         """The rows of every file that is or will be written to the table, as a stream."""
@@ -87,94 +92,76 @@ class Table:
         reader = self.spark.readStream.schema(ddl(self.spec.columns)).options(**options)
         return reader.parquet(self.location)
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that ``rows`` would be written to. Only their names leave the executors."""
-        columns = self.create().partition_by
-        if not columns:
-            return [{}]
-        return [values.asDict() for values in rows.select(*columns).distinct().collect()]
+    def append(self, rows: DataFrame) -> None:
+        self._insert(rows, overwrite=False)
 
-    def bucketed(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with one task per bucket: ready to join the table, or to fill one file each."""
-        buckets = self.create().buckets
-        return rows.repartition(buckets, *self.spec.key) if buckets else rows
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into, and leave all others untouched."""
+        self._insert(rows, overwrite=True)
 
-    def append(self, rows: DataFrame) -> None:
-        self._insert(self.bucketed(rows), overwrite=False)
+    def replace(self, partition: Partition, rows: DataFrame) -> int:
+        """Make ``rows``, even none, the content of the partition that they belong to; count them."""
+        written = Observation()
+        self.replace_partitions(rows.observe(written, F.expr("count(*) AS row_count")))
+        row_count = written.get["row_count"]
+        if not row_count:
+            self.clear_partition(partition)
+        return row_count
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from this table, its whole content."""
-        if not self.exists():
-            self.replace_partitions(rows)
-        elif not self._layout.partition_by:
-            self.replace({}, self.bucketed(rows))
-        else:
-            before, after = self.partitions_of(self.read()), self.partitions_of(rows)
-            self.replace_partitions(rows)
-            for partition in before:
-                if partition not in after:
-                    self._clear(partition)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into, and leave all others untouched."""
-        self._insert(self.bucketed(rows), overwrite=True)
-
-    def replace(
-        self, partition: Partition, rows: DataFrame, metrics: Sequence[Column] = ()
-    ) -> dict[str, object]:
-        """Make ``rows``, even none, the content of the one partition that they belong to.
-
-        They are written by the tasks that hold them, without a shuffle. ``metrics`` are aggregates
-        over them, which those tasks take on the way and which are returned by name.
-        """
-        observation = Observation()
-        self._insert(rows.observe(observation, F.count("*").alias("_rows"), *metrics), True)
-        observed = observation.get
-        if not observed.pop("_rows"):
-            self._clear(partition)
-        return observed
+        if not self.spec.partition_by:
+            self.replace({_WHOLE: 0}, rows)
+            return
+        obsolete = self._partitions_without(rows)
+        self.replace_partitions(rows)
+        for partition in obsolete:
+            self.clear_partition(partition)
 
     def clear(self) -> None:
         """Remove all rows. The table and its columns stay."""
-        for partition in self.partitions_of(self.read()):
-            self._clear(partition)
+        self.overwrite(no_rows(self.spark, self.spec.columns))
 
-    def _register(self, layout: Layout) -> None:
-        columns = dict(self.spec.columns) | ({} if layout.partition_by else {_WHOLE: "int"})
-        buckets = f"CLUSTERED BY ({_listed(self.spec.key)}) INTO {layout.buckets} BUCKETS"
+    def clear_partition(self, partition: Partition) -> None:
+        values = ", ".join(f"`{name}` = {_literal(value)}" for name, value in partition.items())
+        target = f"{self.name} PARTITION ({values})"
+        nothing = f"SELECT {', '.join('NULL' for _ in self._data_columns)} LIMIT 0"
+        # Unlike dynamic overwrites, these share one staging folder and so must take turns.
+        with self._lock:
+            if self.exists() and not self.spark.sql(f"SHOW PARTITIONS {target}").isEmpty():
+                self.spark.sql(f"INSERT OVERWRITE {target} {nothing}")
+
+    def _register(self) -> None:
+        columns = dict(self.spec.columns) | ({} if self.spec.partition_by else {_WHOLE: "int"})
+        key = listed(self.spec.key)
+        clustering = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS"
+        create_database(self.spark, self.config, self.spec.layer)
         self.spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)})
             USING parquet
             OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY ({_listed(layout.partition_by or [_WHOLE])})
-            {buckets if layout.buckets else ""}
-            LOCATION {_text(filesystem.qualify(self.spark, self.location))}
+            PARTITIONED BY ({listed(self._partition_columns)})
+            {clustering if self.buckets else ""}
+            LOCATION {_literal(filesystem.qualify(self.spark, self.location))}
             """
         )
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        last = [f"`{name}`" for name in self.create().partition_by] or [f"0 AS {_WHOLE}"]
-        in_table_order = rows.selectExpr(*(f"`{name}`" for name in self._data_columns()), *last)
+        self.create()
+        last = [f"`{name}`" for name in self.spec.partition_by] or [f"0 AS {_WHOLE}"]
+        in_table_order = rows.selectExpr(*(f"`{name}`" for name in self._data_columns), *last)
         in_table_order.write.insertInto(self.name, overwrite)
 
-    def _clear(self, partition: Partition) -> None:
-        values = (partition or {_WHOLE: 0}).items()
-        which = ", ".join(f"`{name}` = {_text(value)}" for name, value in values)
-        nothing = f"SELECT {', '.join('NULL' for _ in self._data_columns())} LIMIT 0"
-        # Unlike dynamic overwrites, these share one staging folder and so must take turns.
-        with self._lock:
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({which}) {nothing}")
-
-    def _data_columns(self) -> list[str]:
-        return [name for name in self.spec.columns if name not in self._layout.partition_by]
-
-
-def _listed(names: Collection[str]) -> str:
-    return ", ".join(f"`{name}`" for name in names)
+    def _partitions_without(self, rows: DataFrame) -> list[Partition]:
+        """The filled partitions that none of ``rows`` falls into. Only their names are fetched."""
+        if not self.exists():
+            return []
+        filled, wanted = (side.select(*self.spec.partition_by) for side in (self.read(), rows))
+        return [values.asDict() for values in filled.distinct().subtract(wanted.distinct()).collect()]
 
 
-def _text(value: object) -> str:
+def _literal(value: object) -> str:
     if value is None:
         return "NULL"
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

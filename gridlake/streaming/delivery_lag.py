@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridlake.config import CONTROL
 from gridlake.lake import Lake
 from gridlake.plans.upsert import upsert
-from gridlake.schema import RESULTS, TableSpec
+from gridlake.schema import AUDIT, RESULTS, TableSpec
 from gridlake.streaming.runner import CATCH_UP, Pace, start
 
 LATE_AFTER_DAYS = 30
@@ -21,7 +21,8 @@ DELIVERY_LAG = TableSpec(
         "late_rows": "bigint",
         "max_lag_days": "int",
         "mean_lag_days": "double",
-    },
+    }
+    | AUDIT,
     key=("race_month",),
 )
 
@@ -49,9 +50,7 @@ def start_lag_monitor(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
     """
 
     def write(changed_months: DataFrame, _number: int) -> None:
-        # Every partition of a stateful piece must be computed, or its state is not saved. Naming
-        # the table's one partition keeps the upsert from peeking at only some of them.
-        upsert(lake[DELIVERY_LAG], changed_months, partitions=[()])
+        upsert(lake[DELIVERY_LAG], changed_months)
 
     results = lake[RESULTS.bronze].read_stream(**pace.source_options)
     return start(lake, "delivery_lag", lag_by_month(results), write, pace)

@@ -20,8 +20,8 @@ from gridlake.operators.joins import union_all
 from gridlake.plans.silver import cleaned, precedence, valid_rows
 from gridlake.plans.upsert import upsert
 from gridlake.reports.standings import CONSTRUCTOR_TITLE, standings
-from gridlake.schema import FACTS, RESULTS, SESSION_TYPES, Entity, TableSpec
-from gridlake.sources.tables import Partition, Table
+from gridlake.schema import AUDIT, CONSTRUCTORS, FACTS, RESULTS, SESSION_TYPES, Entity, TableSpec
+from gridlake.sources.keyed_tables import KeyedTable
 from gridlake.streaming.runner import CATCH_UP, Pace, start
 
 _DELIVERED_NAME = "delivered_race_name"
@@ -45,9 +45,10 @@ LIVE_STANDINGS = TableSpec(
         "number_of_wins": "bigint",
         "number_of_podiums": "bigint",
         "standing": "int",
-    },
+    }
+    | AUDIT,
     key=("season", "constructor_id"),
-    partition_by=("season",),
+    grows_with=(CONSTRUCTORS.name,),
 )
 
 
@@ -71,10 +72,11 @@ def start_facts(
     facts = lake[LIVE_FACTS]
 
     def write(piece: DataFrame, _number: int) -> None:
-        seasons = _merge_piece(facts, piece)
-        if seasons and constructors is not None:
-            table = standings(facts.read(seasons), constructors, CONSTRUCTOR_TITLE)
-            lake[LIVE_STANDINGS].replace_partitions(table)
+        _merge_piece(facts, piece)
+        if constructors is not None:
+            seasons = [season for (season,) in piece.select("season").distinct().collect()]
+            touched = facts.read().filter(F.col("season").isin(seasons))
+            upsert(lake[LIVE_STANDINGS], standings(touched, constructors, CONSTRUCTOR_TITLE))
 
     sessions = union_all(
         _valid_stream(lake, entity, pace).withColumn("session_type", F.lit(session_type))
@@ -88,12 +90,10 @@ def _valid_stream(lake: Lake, entity: Entity, pace: Pace) -> DataFrame:
     return rows.withColumnRenamed("race_name", _DELIVERED_NAME)
 
 
-def _merge_piece(table: Table, piece: DataFrame) -> set[Partition]:
-    """Upsert the winners among a piece's session rows, and return the partitions they fall into."""
+def _merge_piece(table: KeyedTable, piece: DataFrame) -> None:
+    """Upsert the winners among a piece's session rows."""
     deciding = [_DELIVERED_NAME if name == "race_name" else name for name in precedence(RESULTS)]
     guard = [name for name in deciding if name in table.spec.columns]
     winners = greatest_per_key(piece, table.spec.key, guard)
     derived = {"race_name": F.col(_DELIVERED_NAME)} | result_flags()
-    seasons = table.partitions_of(piece)
-    upsert(table, cleaned(winners.withColumns(derived), RESULTS), guard=guard, partitions=seasons)
-    return seasons
+    upsert(table, cleaned(winners.withColumns(derived), RESULTS), guard=guard)
