@@ -26,9 +26,12 @@ def career_profiles(
         .filter(F.col("races") >= min_races)
         .drop("races")
     )
-    if profiles.isEmpty():
+    # Drivers with equal rates are fitted as one weighted point.
+    points = materialize(profiles.groupBy(*_RATES).count())
+    if len(points.take(2)) < 2:
         return profiles.withColumn("cluster", F.lit(0))
 
-    points = profiles.withColumn("features", as_vector(_RATES))
-    model = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    features = {"features": as_vector(_RATES)}
+    k_means = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-3, weightCol="count")
+    model = k_means.setPredictionCol("cluster").fit(points.withColumns(features))
+    return model.transform(profiles.withColumns(features)).drop("features")

@@ -16,7 +16,7 @@ from gridlake.plans.upsert import with_audit_times
 from gridlake.schema import LEDGER
 from gridlake.sources.landing import check_batch_id
 
-IN_PROGRESS, COMPLETED, FAILED = "in_progress", "completed", "failed"
+PENDING, IN_PROGRESS, COMPLETED, FAILED = "pending", "in_progress", "completed", "failed"
 
 
 def batch_states(ledger: DataFrame) -> DataFrame:
@@ -42,37 +42,32 @@ def first_pending(folders: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def queue(folders: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The pending folders with their ``queue_position``, counted from 1."""
+def folder_states(folders: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each landing folder's ``state`` and, if it is pending, its ``queue_position`` from 1.
+
+    A folder ``is_late`` if it is pending although a higher batch has been completed.
+    """
+    is_pending = F.col("state").isNull()
     # There is one row per batch, however large the batches are, so a single window holds them all.
-    position = F.row_number().over(Window.orderBy("batch_id"))
-    return pending(folders, ledger).withColumn("queue_position", position)
+    pending_so_far = F.count_if(is_pending).over(Window.orderBy("batch_id"))
+    newest = ledger.filter(F.col("status") == COMPLETED).select(F.max("batch_id")).scalar()
+    return folders.join(batch_states(ledger), "batch_id", "left").select(
+        "batch_id",
+        F.coalesce("state", F.lit(PENDING)).alias("state"),
+        F.when(is_pending, pending_so_far).cast("int").alias("queue_position"),
+        (is_pending & (F.col("batch_id") < newest).eqNullSafe(True)).alias("is_late"),
+    )
 
 
 def backlog(folders: DataFrame, ledger: DataFrame, records: DataFrame) -> DataFrame:
-    """Each landing folder's state, place in the queue and size.
-
-    A folder is late if it is pending although a higher batch has been completed.
-    """
+    """The folder states, with the number of ``files`` and ``records`` among the landing records."""
     sizes = records.groupBy("batch_id").agg(
         F.count_distinct("file_name").alias("files"),
         F.count_if(~is_blank(F.col("body"))).alias("records"),
     )
-    newest = ledger.filter(F.col("status") == COMPLETED).select(F.max("batch_id")).scalar()
-    is_late = F.col("state").isNull() & (F.col("batch_id") < newest).eqNullSafe(True)
-    return (
-        folders.join(batch_states(ledger), "batch_id", "left")
-        .join(queue(folders, ledger), "batch_id", "left")
-        .join(sizes, "batch_id", "left")
-        .select(
-            "batch_id",
-            F.coalesce("state", F.lit("pending")).alias("state"),
-            "queue_position",
-            F.zeroifnull("files").alias("files"),
-            F.zeroifnull("records").alias("records"),
-            is_late.alias("is_late"),
-        )
-    )
+    sized = folder_states(folders, ledger).join(sizes, "batch_id", "left")
+    counts = (F.zeroifnull(name).alias(name) for name in ("files", "records"))
+    return sized.select("batch_id", "state", "queue_position", *counts, "is_late")
 
 
 def next_batch(lake: Lake) -> str | None:

@@ -1,21 +1,41 @@
 """Checks of delivered records that are made before, and without, loading them.
 
-Both take landing records: ``record_no``, ``batch_id``, ``file_name`` and ``body``.
+The reports take landing records: ``record_no``, ``batch_id``, ``file_name`` and ``body``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.concurrency import run_for_each
 from gridlake.functions.text import is_blank
 from gridlake.operators.joins import lookup
-from gridlake.plans.bronze import ACCEPTED, REFUSED_MALFORMED, REFUSED_MISSING
-from gridlake.schema import ENTITIES, FileFormat
+from gridlake.plans.bronze import ACCEPTED, REFUSED_MALFORMED, REFUSED_MISSING, Load
+from gridlake.schema import ENTITIES, Entity, FileFormat
 from gridlake.scratch import materialize
 from gridlake.sources import formats
+from gridlake.sources.landing import LandingZone
 
 _JSON_ENTITIES = [entity for entity in ENTITIES if entity.format is not FileFormat.CSV]
 
 
+def dry_run(landing: LandingZone, batch_id: str) -> list[Load]:
+    """What loading a batch's files would report for each entity. Nothing is written."""
+
+    def check(entity: Entity) -> Load:
+        if not landing.has_files(entity, batch_id):
+            return Load(entity.name, batch_id, REFUSED_MISSING)
+        first_bad_file = F.min(F.when(F.col(formats.MALFORMED), F.col("source_file")))
+        # Spark parses, and so judges, only the CSV cells that a query uses.
+        every_cell = F.max(F.hash(*entity.source_columns))
+        records = landing.read(entity, batch_id)
+        rows, bad_file, _ = records.agg(F.count("*"), first_bad_file, every_cell).first()
+        if bad_file and entity.strict:
+            return Load(entity.name, batch_id, REFUSED_MALFORMED, bad_file=bad_file)
+        return Load(entity.name, batch_id, ACCEPTED, rows)
+
+    return run_for_each(landing.spark, ENTITIES, check)
+
+
 def validation_report(records: DataFrame) -> DataFrame:
     """Per batch and entity: its files, records and malformed records, and a load's ``verdict``."""
     body, owner = F.col("body"), F.col("owner")

@@ -72,7 +72,9 @@ def _lake_with_ledger(archive: Archive) -> Lake:
 
 def _queue_after_change(lake: Lake, archive: Archive) -> DataFrame:
     return (
-        ledger.queue(archive.landing_folders(), lake[LEDGER].read())
+        ledger.folder_states(archive.landing_folders(), lake[LEDGER].read())
+        .filter(F.col("state") == ledger.PENDING)
+        .drop("state")
         .join(ledger.batch_states(archive.ledger()), "batch_id", "left")
         .select("batch_id", "queue_position", F.col("state").isNotNull().alias("was_tracked"))
     )

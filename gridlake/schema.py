@@ -184,8 +184,7 @@ SPRINTS = Entity("sprints", "sprints_*", FileFormat.JSON_ARRAY, _SESSION_FIELDS,
 ENTITIES = (CIRCUITS, RACES, CONSTRUCTORS, DRIVERS, RESULTS, SPRINTS)
 
 RACE, SPRINT = "RACE", "SPRINT"
-SESSION_TYPES = {RESULTS: RACE, SPRINTS: SPRINT}
-SESSIONS = tuple(SESSION_TYPES)
+SESSIONS = (RESULTS, SPRINTS)
 
 # What a session result says about one car, as opposed to the race that it belongs to.
 OUTCOME = tuple(name for name in RESULTS.values if name not in ("race_date", "race_name"))

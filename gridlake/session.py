@@ -1,21 +1,35 @@
-"""Spark sessions for running on one machine. On a cluster, ``spark-submit`` sets all of this."""
+"""Spark sessions. The library itself works with any session and changes none of its settings."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# With megabytes of input, a job spends its time planning and compiling. These shorten both.
+_LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "8g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A local session that is tuned for inputs of megabytes rather than terabytes."""
-    defaults = {
-        "spark.driver.memory": "8g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.files.openCostInBytes": "128k",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
+    """A session on this machine alone."""
+    chosen = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **(settings or {})}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("gridlake")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map=chosen).getOrCreate()
+
+
+def job_session() -> SparkSession:
+    """The session that ``spark-submit`` has configured or, in a plain Python process, a local one."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.appName("gridlake").getOrCreate()
+    return SparkSession.getActiveSession() or local_session(os.cpu_count() or 1)

@@ -20,7 +20,7 @@ from gridlake.operators.joins import union_all
 from gridlake.plans.silver import cleaned, precedence, valid_rows
 from gridlake.plans.upsert import upsert
 from gridlake.reports.standings import CONSTRUCTOR_TITLE, standings
-from gridlake.schema import AUDIT, CONSTRUCTORS, FACTS, RESULTS, SESSION_TYPES, Entity, TableSpec
+from gridlake.schema import AUDIT, CONSTRUCTORS, FACTS, RACE, RESULTS, SPRINT, SPRINTS, TableSpec
 from gridlake.sources.keyed_tables import KeyedTable
 from gridlake.streaming.runner import CATCH_UP, Pace, start
 
@@ -52,42 +52,55 @@ LIVE_STANDINGS = TableSpec(
 )
 
 
-def start_silver_results(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep ``LIVE_RESULTS`` equal to the current rows of bronze results."""
+def start_silver_results(
+    lake: Lake, pace: Pace = CATCH_UP, results: TableSpec = RESULTS.bronze
+) -> StreamingQuery:
+    """Keep ``LIVE_RESULTS`` equal to the current rows of the bronze table ``results``.
+
+    To follow files as they land, pass the table that ``streaming.ingest`` fills.
+    """
 
     def write(piece: DataFrame, _number: int) -> None:
         _merge_piece(lake[LIVE_RESULTS], piece)
 
-    return start(lake, "silver_results", _valid_stream(lake, RESULTS, pace), write, pace)
+    return start(lake, "silver_results", _valid_stream(lake, results, pace), write, pace)
 
 
 def start_facts(
-    lake: Lake, pace: Pace = CATCH_UP, constructors: DataFrame | None = None
+    lake: Lake,
+    pace: Pace = CATCH_UP,
+    results: TableSpec = RESULTS.bronze,
+    constructors: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Keep ``LIVE_FACTS`` equal to the current rows of bronze results and sprints.
+    """Keep ``LIVE_FACTS`` equal to the current rows of bronze ``results`` and sprints.
 
-    Given the known ``constructors``, also keep ``LIVE_STANDINGS``. The seasons that a piece touched
-    are totalled afresh from the stored facts, which takes back the points of corrected rows.
+    Given the known ``constructors``, also keep ``LIVE_STANDINGS``.
     """
-    facts = lake[LIVE_FACTS]
 
     def write(piece: DataFrame, _number: int) -> None:
-        _merge_piece(facts, piece)
+        _merge_piece(lake[LIVE_FACTS], piece)
         if constructors is not None:
-            seasons = [season for (season,) in piece.select("season").distinct().collect()]
-            touched = facts.read().filter(F.col("season").isin(seasons))
-            upsert(lake[LIVE_STANDINGS], standings(touched, constructors, CONSTRUCTOR_TITLE))
+            _refresh_standings(lake, piece, constructors)
 
     sessions = union_all(
-        _valid_stream(lake, entity, pace).withColumn("session_type", F.lit(session_type))
-        for entity, session_type in SESSION_TYPES.items()
+        _valid_stream(lake, table, pace).withColumn("session_type", F.lit(session_type))
+        for session_type, table in ((RACE, results), (SPRINT, SPRINTS.bronze))
     )
     return start(lake, "facts", sessions.drop("ingestion_timestamp", "source_file"), write, pace)
 
 
-def _valid_stream(lake: Lake, entity: Entity, pace: Pace) -> DataFrame:
-    rows = valid_rows(lake[entity.bronze].read_stream(**pace.source_options), entity)
-    return rows.withColumnRenamed("race_name", _DELIVERED_NAME)
+def _valid_stream(lake: Lake, table: TableSpec, pace: Pace) -> DataFrame:
+    bronze = lake[table].read_stream(**pace.source_options).select(*RESULTS.bronze.columns)
+    return valid_rows(bronze, RESULTS).withColumnRenamed("race_name", _DELIVERED_NAME)
+
+
+def _refresh_standings(lake: Lake, piece: DataFrame, constructors: DataFrame) -> None:
+    """Total the seasons that a piece touched afresh, which takes back what was corrected."""
+    facts = lake[LIVE_FACTS].read()
+    if lake[LIVE_STANDINGS].exists():
+        seasons = [season for (season,) in piece.select("season").distinct().collect()]
+        facts = facts.filter(F.col("season").isin(seasons))
+    upsert(lake[LIVE_STANDINGS], standings(facts, constructors, CONSTRUCTOR_TITLE))
 
 
 def _merge_piece(table: KeyedTable, piece: DataFrame) -> None:
