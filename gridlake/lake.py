@@ -19,7 +19,8 @@ class Lake:
     """Gives the jobs their tables: ``lake[FACTS].read()``, ``lake[RESULTS.silver].read()``.
 
     All state is in storage, so a new ``Lake`` with the same configuration carries on where any
-    earlier one stopped. Only one job at a time may write to a table.
+    earlier one stopped. Make a new one, too, to see what other applications have written since.
+    Only one job at a time may write to a table.
     """
 
     def __init__(self, spark: SparkSession, config: LakeConfig):

@@ -19,6 +19,9 @@ _FEATURES = ("grid", "driver", "constructor")
 _GRID_PRIOR_STARTS = 2
 _RECORD_PRIOR_STARTS = 10
 
+# Records are rounded to this, so the number of different cases does not grow with the data.
+_RECORD_STEP = 0.125
+
 
 def podium_chances(race_facts: DataFrame, first_unseen: int = FIRST_UNSEEN_SEASON) -> DataFrame:
     """Fit on the seasons before ``first_unseen``; give every later fact a ``podium_probability``."""
@@ -51,7 +54,8 @@ def _with_features(cars: DataFrame, is_past: Column, overall: float) -> DataFram
             Window.partitionBy(key[0]).orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
         )
         podiums, starts = F.sum("podiums").over(earlier), F.sum("starts").over(earlier)
-        record = _log_odds(podiums, starts, overall, _RECORD_PRIOR_STARTS).alias(competitor)
+        odds = _log_odds(podiums, starts, overall, _RECORD_PRIOR_STARTS)
+        record = (F.rint(odds / _RECORD_STEP) * _RECORD_STEP).alias(competitor)
         cases = lookup(cases, cars.groupBy(*key).agg(*_tallies()).select(*key, record), key)
 
     # A new grid place, driver or team is taken to be average.

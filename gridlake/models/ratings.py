@@ -3,13 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.operators.joins import lookup, union_all
+from gridlake.operators.joins import union_all
 from gridlake.reports.teammates import pairings
 from gridlake.scratch import materialize
 
-INITIAL_RATING = 1500.0
-SEASON_STEP = 200.0
-TENFOLD_ODDS_GAP = 400.0
+INITIAL_RATING = 1500
+SEASON_STEP = 200
+TENFOLD_ODDS_GAP = 400
+
+# Everybody's rating after one season. What driver a wins beyond expectation, b loses. Drivers
+# without a duel keep their rating, and have null as their number of duels.
+_PLAY_SEASON = """
+    WITH rated AS (
+        SELECT pair.*,
+               coalesce(of_a.rating, :initial) AS a_rating,
+               coalesce(of_b.rating, :initial) AS b_rating
+        FROM {pairs} AS pair
+        LEFT JOIN {before} AS of_a ON of_a.driver_id = pair.a
+        LEFT JOIN {before} AS of_b ON of_b.driver_id = pair.b
+        WHERE pair.season = :season
+    ),
+    judged AS (
+        SELECT *, a_wins - duels / (1 + pow(10, (b_rating - a_rating) / :gap)) AS a_surplus
+        FROM rated
+    ),
+    sides (driver_id, rating, duels, surplus) AS (
+        SELECT stack(2, a, a_rating, duels, a_surplus, b, b_rating, duels, -a_surplus) FROM judged
+        UNION ALL
+        SELECT driver_id, rating, NULL, NULL FROM {before}
+    )
+    SELECT driver_id,
+           sum(duels) AS duels,
+           max(rating) + coalesce(:step * sum(surplus) / sum(duels), 0) AS rating
+    FROM sides
+    GROUP BY driver_id
+"""
 
 
 def season_ratings(race_facts: DataFrame) -> DataFrame:
@@ -19,47 +47,25 @@ def season_ratings(race_facts: DataFrame) -> DataFrame:
     with the ratings from its start, so seasons follow one another, but all duels within one are
     scored in parallel.
     """
-    duels = materialize(_duels(race_facts), partition_by=["season"])
-    seasons = sorted(season for (season,) in duels.select("season").distinct().collect())
+    pairs = materialize(_duels_per_pair(race_facts), cluster_by="season")
+    seasons = sorted(season for (season,) in pairs.select("season").distinct().collect())
+    rules = {"initial": INITIAL_RATING, "step": SEASON_STEP, "gap": TENFOLD_ODDS_GAP}
 
-    rating = F.lit(INITIAL_RATING).alias("rating")
-    after = [duels.limit(0).select("season", "driver_id", "duels", rating)]
+    after = [pairs.limit(0).selectExpr("season", "a AS driver_id", "duels", "double(0) AS rating")]
     for season in seasons:
-        rated = _play(duels.filter(F.col("season") == season), after[-1])
-        after.append(materialize(rated).withColumn("season", F.lit(season)))
-    return union_all(after).filter(F.col("duels") > 0)
+        arguments = rules | {"season": season}
+        ratings = pairs.sparkSession.sql(_PLAY_SEASON, arguments, pairs=pairs, before=after[-1])
+        after.append(materialize(ratings).withColumn("season", F.lit(season)))
+    return union_all(after).filter(F.col("duels").isNotNull())
 
 
-def _duels(race_facts: DataFrame) -> DataFrame:
-    """Duels and wins per season, driver and opponent, seen from both sides."""
-    a_won = F.col("a.finish_position") < F.col("b.finish_position")
+def _duels_per_pair(race_facts: DataFrame) -> DataFrame:
     drivers = (F.col("a.driver_id").alias("a"), F.col("b.driver_id").alias("b"))
+    a_won = F.col("a.finish_position") < F.col("b.finish_position")
     return (
-        pairings(race_facts)
+        pairings(race_facts.filter(F.col("finish_position").isNotNull()))
         .filter("a.finish_position != b.finish_position")
         .select("season", *drivers, a_won.alias("a_won"))
         .groupBy("season", "a", "b")
         .agg(F.count("*").alias("duels"), F.count_if("a_won").alias("a_wins"))
-        .selectExpr(
-            "season",
-            "duels",
-            "stack(2, a, b, a_wins, b, a, duels - a_wins) AS (driver_id, opponent_id, wins)",
-        )
-    )
-
-
-def _play(duels: DataFrame, before: DataFrame) -> DataFrame:
-    """Everybody's rating after one season's duels. Drivers without any keep theirs."""
-    ratings = before.select("driver_id", "rating")
-    opponents = ratings.toDF("opponent_id", "opponent_rating")
-    rated = lookup(lookup(duels, ratings, ["driver_id"]), opponents, ["opponent_id"])
-    rated = rated.fillna(INITIAL_RATING, ["rating", "opponent_rating"])
-
-    expected = 1 / (1 + F.pow(10.0, (F.col("opponent_rating") - F.col("rating")) / TENFOLD_ODDS_GAP))
-    surplus = (F.col("wins") - F.col("duels") * expected).alias("surplus")
-    played = rated.select("driver_id", "rating", "duels", surplus)
-    mean_surplus = F.zeroifnull(F.sum("surplus") / F.sum("duels"))
-    by_driver = played.unionByName(ratings, allowMissingColumns=True).groupBy("driver_id")
-    return by_driver.agg(
-        F.sum("duels").alias("duels"), (F.max("rating") + SEASON_STEP * mean_surplus).alias("rating")
     )

@@ -17,7 +17,7 @@ def connected_components(members: DataFrame) -> DataFrame:
     """Every ``node``, with the lowest node of its ``component`` and the ``component_size``.
 
     Follows the randomised contraction of Bögeholz, Brand and Todor (2020): each node merges into
-    its neighbour with the lowest hash. The graph shrinks by a constant factor per step, so even
+    a nearby one that is chosen by hash. The graph shrinks by a constant factor per step, so even
     long chains take a logarithmic number of steps, and each step costs less than the one before.
     """
     hubs = members.groupBy("group").agg(F.min("node").alias("neighbour"))
@@ -25,13 +25,7 @@ def connected_components(members: DataFrame) -> DataFrame:
 
     merges = []
     while not edges.isEmpty():
-        seed = F.lit(len(merges))
-        own, theirs = (
-            F.struct(F.xxhash64(seed, end).alias("draw"), F.col(end).alias("label"))
-            for end in ("node", "neighbour")
-        )
-        chosen = F.min(F.least(own, theirs))["label"].alias("label")
-        merged = materialize(edges.groupBy("node").agg(chosen))
+        merged = _contract(edges, seed=len(merges))
         merges.append(merged)
         edges = _undirected(_relabel(_relabel(edges, "node", merged), "neighbour", merged))
 
@@ -66,6 +60,16 @@ def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` picks the lowest hash around it; its ``label`` is the pick of its pick."""
+    own, theirs = (
+        f"named_struct('draw', xxhash64({seed}, {end}), 'label', {end})"
+        for end in ("node", "neighbour")
+    )
+    picks = edges.groupBy("node").agg(F.expr(f"min(least({own}, {theirs})).label AS label"))
+    return materialize(_relabel(picks, "label", picks))
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     """Each edge between two different nodes, once in both directions."""
     both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
@@ -74,6 +78,6 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels in ``merged``, where they have one."""
-    labels = merged.select(F.col("node").alias(column), F.col("label").alias("_label"))
+    labels = merged.selectExpr(f"node AS {column}", "label AS _label")
     relabelled = lookup(rows, labels, [column])
     return relabelled.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -31,12 +31,10 @@ def merge(
             would have written. Then the stored values of ``update`` need not be read.
     """
     accepted = f"{_struct('new', guard)} >= {_struct('old', guard)}" if guard else "true"
-    verdicts = {
-        "_inserts": F.expr("old._present IS NULL"),
-        "_writes": F.expr(f"old._present IS NULL OR (new._present IS NOT NULL AND {accepted})"),
-    }
+    inserts = "old._present IS NULL"
+    writes = f"{inserts} OR (new._present IS NOT NULL AND {accepted})"
     action = f"""
-        CASE WHEN _inserts THEN '{INSERTED}'
+        CASE WHEN {inserts} THEN '{INSERTED}'
              WHEN _writes THEN '{UPDATED}'
              WHEN new._present THEN '{STALE}'
              ELSE '{UNTOUCHED}' END AS {ACTION}
@@ -47,7 +45,7 @@ def merge(
             return f"old.`{name}`"
         if name not in stored.columns or (changes_only and name in {*key, *update}):
             return f"new.`{name}`"
-        takes_new = "_writes" if name in update else "_inserts"
+        takes_new = "_writes" if name in update else inserts
         return f"if({takes_new}, new.`{name}`, old.`{name}`) AS `{name}`"
 
     old = stored.selectExpr("*", "true AS _present").alias("old")
@@ -55,7 +53,7 @@ def merge(
     same_key = F.expr(" AND ".join(f"old.`{name}` = new.`{name}`" for name in key))
     joined = old.hint("merge").join(new, same_key, "right" if changes_only else "full")
     columns = dict.fromkeys(stored.columns + incoming.columns)
-    return joined.withColumns(verdicts).selectExpr(*map(merged, columns), action)
+    return joined.selectExpr("*", f"{writes} AS _writes").selectExpr(*map(merged, columns), action)
 
 
 def _struct(side: str, columns: Sequence[str]) -> str:

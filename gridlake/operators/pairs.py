@@ -20,6 +20,7 @@ def pairs_within(
     into tiles, and each pair of tiles becomes a join key of its own. No pair is lost, and no key
     holds more than about two tiles. Reachability needs no pairs; see ``operators.graph``.
     """
+    rows = materialize(rows)
     crowded = materialize(
         rows.groupBy(*group)
         .agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"))
@@ -38,7 +39,7 @@ def pairs_within(
     )
     return (
         tiled.alias("a")
-        .join(tiled.alias("b"), [*group, "low", "high"])
+        .join(tiled.alias("b").hint("merge"), [*group, "low", "high"])
         .filter(f"(low = high OR a.own != b.own) AND a.row.`{member}` < b.row.`{member}`")
         .select(*group, F.col("a.row").alias("a"), F.col("b.row").alias("b"))
     )

@@ -16,7 +16,7 @@ from gridlake.concurrency import run_together
 from gridlake.lake import Lake
 from gridlake.operators.dedupe import greatest_per_key
 from gridlake.plans.upsert import MergeCounts, upsert, with_audit_times
-from gridlake.schema import Entity
+from gridlake.schema import LINEAGE, Entity
 from gridlake.sources.landing import check_batch_id
 
 log = logging.getLogger(__name__)
@@ -92,9 +92,8 @@ def precedence(entity: Entity) -> tuple[str, ...]:
 
 def renamed(bronze: DataFrame, entity: Entity) -> DataFrame:
     """Bronze rows under silver's column names, with their values as delivered."""
-    unused = [field.source for field in entity.fields if not field.silver]
-    names = {field.source: field.silver for field in entity.fields if field.silver}
-    return bronze.drop(*unused).withColumnsRenamed(names)
+    kept = (f"`{field.source}` AS {field.silver}" for field in entity.fields if field.silver)
+    return bronze.selectExpr(*kept, *LINEAGE)
 
 
 def is_valid(entity: Entity) -> Column:

@@ -33,7 +33,7 @@ SELECT *, rank() OVER (PARTITION BY season ORDER BY age_days)::INT AS age_rank
 FROM (SELECT season, driver_id, driver_name, round, (r.race_date - date_of_birth)::INT AS age_days
       FROM silver_results JOIN silver_races r USING (season, round)
       JOIN silver_drivers USING (driver_id)
-      WHERE finish_position = 1 AND date_of_birth < r.race_date
+      WHERE finish_position = 1 AND age_days > 0
       QUALIFY row_number() OVER (PARTITION BY season, driver_id ORDER BY age_days, round) = 1)
 QUALIFY age_rank <= 3
 """

@@ -53,11 +53,15 @@ def _line_ups(race_facts: DataFrame) -> DataFrame:
     drivers instead of its race, which folds all those races into one group.
     """
     cars = race_facts.select(*_LINE_UP, "driver_id")
-    by_drivers = F.to_json(F.array(F.min("driver_id"), F.max("driver_id")))
-    name = F.when(F.count("*") <= 2, by_drivers).otherwise(F.to_json(F.struct(*_LINE_UP)))
-    named = cars.groupBy(*_LINE_UP).agg(name.alias("group"))
-    members = lookup(cars, named, _LINE_UP).select(F.col("driver_id").alias("node"), "group")
-    return materialize(members.distinct())
+    line_ups = cars.groupBy(*_LINE_UP).agg(
+        F.struct(
+            F.min("driver_id").alias("first_driver"),
+            F.max("driver_id").alias("last_driver"),
+            F.when(F.count("*") > 2, F.concat_ws("/", *_LINE_UP)).alias("race_and_team"),
+        ).alias("group")
+    )
+    members = lookup(cars, line_ups.hint("merge"), _LINE_UP)
+    return materialize(members.select(F.col("driver_id").alias("node"), "group").distinct())
 
 
 def _is_ahead(own: str, other: str) -> Column:

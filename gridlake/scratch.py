@@ -5,7 +5,7 @@ subfolder that this run makes for itself and that is removed when the applicatio
 """
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -23,18 +23,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
     """Write ``rows`` to scratch now and read them back.
 
     This cuts the lineage, saves computing rows that are read twice, and gives the optimizer their
-    true size, so that it broadcasts them only if they are small. With ``partition_by``, each value
-    of those columns can be read without the others.
+    true size, so that it broadcasts them only if they are small. With ``cluster_by``, every file is
+    sorted by that column, so a filter on it skips the rest of the file.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    (rows.sortWithinPartitions(cluster_by) if cluster_by else rows).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -85,5 +85,6 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """Hadoop's ``FileSystem`` and ``Path`` objects, for which PySpark has no public interface."""
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

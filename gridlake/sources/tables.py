@@ -6,6 +6,7 @@ table can be rewritten from itself, and a job that fails leaves it as it was.
 
 from collections.abc import Collection, Mapping
 from threading import RLock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,12 @@ _WHOLE = "whole_table"
 
 
 def create_database(spark: SparkSession, config: LakeConfig, layer: str) -> None:
-    location = _literal(filesystem.qualify(spark, config.folder(layer)))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {config.database(layer)} LOCATION {location}")
+    """Create a layer's database if it is missing. One that belongs to another lake is an error."""
+    name, location = config.database(layer), filesystem.qualify(spark, config.folder(layer))
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(location)}")
+    elif location not in (found := spark.catalog.getDatabase(name).locationUri, unquote(found)):
+        raise ValueError(f"the database {name} is at {found}; give the lake at {location} another name")
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:

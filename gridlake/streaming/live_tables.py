@@ -90,7 +90,7 @@ def start_facts(
 
 
 def _valid_stream(lake: Lake, table: TableSpec, pace: Pace) -> DataFrame:
-    bronze = lake[table].read_stream(**pace.source_options).select(*RESULTS.bronze.columns)
+    bronze = lake[table].read_stream(**pace.source_options)
     return valid_rows(bronze, RESULTS).withColumnRenamed("race_name", _DELIVERED_NAME)
 
 

@@ -1,7 +1,9 @@
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from gridlake import Lake
 from gridlake.plans import ledger
 from gridlake.schema import LEDGER
 from tests.rows import FEBRUARY, JANUARY, MARCH, reopened, values
@@ -57,6 +59,16 @@ def test_a_reset_leaves_an_empty_ledger_with_its_columns(lake):
     assert dict(emptied.read().dtypes) == LEDGER.columns
 
 
+def test_two_lakes_cannot_share_a_name(lake, tmp_path):
+    def set_up_at(folder):
+        Lake(lake.spark, replace(lake.config, root=str(tmp_path / folder))).set_up()
+
+    set_up_at("our lake 100%")
+    set_up_at("our lake 100%")
+    with pytest.raises(ValueError, match="another name"):
+        set_up_at("their lake")
+
+
 @pytest.mark.parametrize("step", [ledger.open_batch, ledger.complete_batch, ledger.requeue_batch])
 def test_an_empty_id_is_rejected_without_writing(lake, step):
     with pytest.raises(ValueError, match="empty"):
