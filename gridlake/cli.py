@@ -1,4 +1,4 @@
-"""The command line for schedulers and operators. It exits with 1 if a load is or would be refused."""
+"""The command line for schedulers. It exits with 1 if a load is or would be refused."""
 
 import logging
 from argparse import ArgumentParser
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from gridlake.config import MB, LakeConfig
 from gridlake.lake import Lake
-from gridlake.plans import bronze, jobs, ledger
+from gridlake.plans import bronze, gold, jobs, ledger
 from gridlake.quality import deliveries
 from gridlake.reports import standings
-from gridlake.schema import ENTITIES, FACTS, LEDGER, RESULTS
+from gridlake.schema import ENTITIES, FACTS, LEDGER, REGIONS, RESULTS, ddl
 from gridlake.session import job_session
 
 OK, REFUSED = 0, 1
@@ -64,6 +64,20 @@ def rescue(lake: Lake, batch_id: str) -> int:
     return _report([jobs.rescue_batch(lake, RESULTS, batch_id)])
 
 
+def withdraw(lake: Lake, batch_id: str) -> int:
+    """Take a loaded batch out of all layers. Only its landing files can bring it back."""
+    jobs.withdraw_batch(lake, batch_id)
+    return OK
+
+
+def set_regions(lake: Lake, csv_file: str) -> int:
+    """Replace the region map by a CSV file with the header nationality,region, and apply it."""
+    strictly = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    reader = lake.spark.read.schema(ddl(REGIONS.columns)).options(**strictly)
+    gold.apply_regions(lake, reader.csv(csv_file))
+    return OK
+
+
 def full_refresh(lake: Lake) -> int:
     """Load every landing folder again, rebuild silver and gold, and define the views."""
     return _report(jobs.full_refresh(lake))
@@ -110,6 +124,8 @@ COMMANDS = (
     resume,
     refresh,
     rescue,
+    withdraw,
+    set_regions,
     full_refresh,
     compact,
     requeue,

@@ -22,6 +22,16 @@ def points_or_zero() -> Column:
     return F.coalesce("points", F.lit(0.0))
 
 
+def total_sql(points: str) -> str:
+    """A sum of ``points`` that is the same in any order, so that totals can be tied and joined on.
+
+    Doubles such as 0.1 add up differently from run to run, so the sum is taken in decimals unless
+    it is NaN, infinite or otherwise beyond them.
+    """
+    exact = f"double(sum(try_cast({points} AS decimal(27, 12))))"
+    return f"if(abs(sum({points})) < 1e15, {exact}, sum({points}))"
+
+
 def round_block(width: int = ROUNDS_PER_BLOCK) -> Column:
     """Cuts a season into stretches of at most ``width`` races, numbered in calendar order."""
     return F.expr(f"round div {width:d}")

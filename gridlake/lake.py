@@ -6,10 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.config import BRONZE, LAYERS, LakeConfig
+from gridlake.config import LAYERS, LakeConfig
 from gridlake.schema import LEDGER, Entity, TableSpec
 from gridlake.scratch import scratch_path
-from gridlake.sources import filesystem
 from gridlake.sources.keyed_tables import KeyedTable
 from gridlake.sources.landing import LandingZone
 from gridlake.sources.tables import Table, create_database
@@ -56,8 +55,5 @@ class Lake:
         return self._tables.setdefault(table.name, table)
 
     def _expected_bytes(self, spec: TableSpec) -> int:
-        def of_entity(name: str) -> int:
-            loaded = filesystem.usage(self.spark, self.config.table_folder(BRONZE, name)).size
-            return max(loaded, self.config.expected_bytes.get(name, 0))
-
-        return sum(map(of_entity, spec.grows_with))
+        announced = self.config.expected_bytes
+        return sum(max(self[s].size(), announced.get(s.name, 0)) for s in spec.grows_with)

@@ -24,7 +24,7 @@ _RECORD_STEP = 0.125
 
 
 def podium_chances(race_facts: DataFrame, first_unseen: int = FIRST_UNSEEN_SEASON) -> DataFrame:
-    """Fit on the seasons before ``first_unseen``; give every later fact a ``podium_probability``."""
+    """Fit on the seasons before ``first_unseen``; give later facts a ``podium_probability``."""
     on_podium = F.col("is_podium").eqNullSafe(True).alias("on_podium")
     cars = materialize(race_facts.select(*RESULT_KEY, "grid_position", on_podium))
     is_past = F.col("season") < first_unseen
@@ -45,8 +45,9 @@ def podium_chances(race_facts: DataFrame, first_unseen: int = FIRST_UNSEEN_SEASO
 
 def _with_features(cars: DataFrame, is_past: Column, overall: float) -> DataFrame:
     grid_odds = _log_odds(F.col("podiums"), F.col("starts"), overall, _GRID_PRIOR_STARTS)
-    by_grid = cars.filter(is_past).groupBy("grid_position").agg(*_tallies())
-    cases = lookup(cars, by_grid.select("grid_position", grid_odds.alias("grid")), ["grid_position"])
+    grid_tallies = cars.filter(is_past).groupBy("grid_position").agg(*_tallies())
+    by_grid = grid_tallies.select("grid_position", grid_odds.alias("grid"))
+    cases = lookup(cars, by_grid, ["grid_position"])
 
     for competitor in ("driver", "constructor"):
         key = [f"{competitor}_id", "season"]

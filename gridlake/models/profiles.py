@@ -1,4 +1,4 @@
-"""Kinds of career, found by k-means over how often a driver finishes, scores and is on the podium."""
+"""Kinds of career, found by k-means over the rates of finishes, points and podiums."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame

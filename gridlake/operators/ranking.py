@@ -22,6 +22,7 @@ def rank_sql(
     A row's rank is one more than the number of better rows. So the rows are counted per distinct
     score, only those counts pass through a window, and the ranks are joined back. This suits scores
     that repeat, such as points, counts and days. Null scores come last; groups must not be null.
+    ``source`` is read twice and must give the very same scores both times.
     """
     group, score = ", ".join(within), ", ".join(by)
     order = ", ".join(f"{column} {'ASC' if ascending else 'DESC'} NULLS LAST" for column in by)

@@ -85,6 +85,16 @@ def publish_regions(lake: Lake, regions: DataFrame | None = None) -> None:
     lake[REGIONS].overwrite(regions)
 
 
+def apply_regions(lake: Lake, regions: DataFrame, at: datetime | None = None) -> None:
+    """Replace the region map, and update the drivers and constructors whose region it changes."""
+    publish_regions(lake, regions)
+    for table in (lake[DIM_DRIVERS], lake[DIM_CONSTRUCTORS]):
+        if table.exists():
+            stored = table.read().withColumnRenamed("nationality_region", "old_region")
+            mapped = with_region(stored, lake[REGIONS].read())
+            upsert(table, mapped.filter("NOT nationality_region <=> old_region"), at=at)
+
+
 def update_facts(lake: Lake, batch_id: str, at: datetime | None = None) -> None:
     """Upsert the results and sprints that the batch wrote to silver."""
     changed = (carrying(lake, entity, batch_id) for entity in (RESULTS, SPRINTS))
@@ -144,7 +154,9 @@ def update(
     run_together(lake.spark, *steps)
 
 
-def rebuild(lake: Lake, entities: Collection[Entity] = ENTITIES, at: datetime | None = None) -> None:
+def rebuild(
+    lake: Lake, entities: Collection[Entity] = ENTITIES, at: datetime | None = None
+) -> None:
     """Replace every gold table that is made from ``entities`` by one built from all of silver."""
     regional = partial(with_region, regions=lake[REGIONS].read())
     builders = {

@@ -97,7 +97,7 @@ def complete_batch(lake: Lake, batch_id: str, at: datetime | None = None) -> Non
 
 
 def requeue_batch(lake: Lake, batch_id: str, at: datetime | None = None) -> None:
-    """Switch the batch's ``in_progress`` rows to ``failed``, so that its folder is pending again."""
+    """Switch the batch's ``in_progress`` rows to ``failed``, which makes it pending again."""
     _close(lake, batch_id, FAILED, at)
 
 

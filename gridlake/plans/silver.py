@@ -77,12 +77,25 @@ def carrying(lake: Lake, entity: Entity, batch_id: str) -> DataFrame:
 
 def current_rows(bronze: DataFrame, entity: Entity, columns: Sequence[str] = ()) -> DataFrame:
     """The clean, current row of each valid key: its key and ``columns``, or all silver columns."""
-    return _winners(bronze, entity, entity.key, columns)
+    return winners(bronze, entity, entity.key, columns)
 
 
 def batch_versions(bronze: DataFrame, entity: Entity, columns: Sequence[str] = ()) -> DataFrame:
     """Like ``current_rows``, but with each key's winner in every batch that has the key."""
-    return _winners(bronze, entity, (*entity.key, "batch_id"), columns)
+    return winners(bronze, entity, (*entity.key, "batch_id"), columns)
+
+
+def winners(
+    bronze: DataFrame, entity: Entity, key: Sequence[str], columns: Sequence[str] = ()
+) -> DataFrame:
+    """Of the valid rows that share ``key``, the one with the highest precedence, cleaned."""
+    order = [name for name in precedence(entity) if name not in key]
+    columns = list(dict.fromkeys(columns)) or order
+    # Columns after the last wanted one only separate rows that look the same to the caller, so
+    # they are neither read nor shuffled.
+    deciding = order[: max(map(order.index, columns)) + 1]
+    greatest = greatest_per_key(valid_rows(bronze, entity), key, deciding)
+    return cleaned(greatest.selectExpr(*key, *columns), entity)
 
 
 def precedence(entity: Entity) -> tuple[str, ...]:
@@ -109,15 +122,3 @@ def cleaned(rows: DataFrame, entity: Entity) -> DataFrame:
     """Apply the entity's cleaning to whichever of its columns ``rows`` has."""
     present = [field for field in entity.fields if field.clean and field.silver in rows.columns]
     return rows.withColumns({field.silver: field.clean(F.col(field.silver)) for field in present})
-
-
-def _winners(
-    bronze: DataFrame, entity: Entity, key: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    order = [name for name in precedence(entity) if name not in key]
-    columns = list(dict.fromkeys(columns)) or order
-    # Columns after the last wanted one only separate rows that look the same to the caller, so
-    # they are neither read nor shuffled.
-    deciding = order[: max(map(order.index, columns)) + 1]
-    winners = greatest_per_key(valid_rows(bronze, entity), key, deciding)
-    return cleaned(winners.select(*key, *columns), entity)

@@ -21,7 +21,7 @@ def table_sizes(lake: Lake) -> DataFrame:
 
 
 def batch_footprints(lake: Lake) -> DataFrame:
-    """Per ledger batch and entity: its status, its bronze rows and the silver rows it still owns."""
+    """Per ledger batch and entity: its status, its bronze rows and the silver rows it owns."""
     specs = [spec for entity in ENTITIES for spec in (entity.bronze, entity.silver)]
     rows = union_all(lake[spec].read().select("batch_id", *_labels(spec)) for spec in specs)
     counts = rows.groupBy("batch_id", F.col("table_name").alias("entity")).agg(

@@ -1,4 +1,4 @@
-"""What gets lost between the layers: rejected rows, removed repeats and facts without dimensions."""
+"""What gets lost between the layers: rejected rows, removed repeats and orphaned facts."""
 
 from collections.abc import Mapping
 
@@ -35,7 +35,7 @@ def conflicting_duplicates(results: DataFrame, sprints: DataFrame) -> DataFrame:
 def orphan_keys(
     facts: DataFrame, drivers: DataFrame, constructors: DataFrame, races: DataFrame
 ) -> DataFrame:
-    """The drivers, constructors and races that facts name but silver lacks, and what is at stake."""
+    """The drivers, constructors and races that facts name but silver lacks, with their points."""
     dimensions = {
         "driver": (drivers, F.col("driver_id")),
         "constructor": (constructors, F.col("constructor_id")),

@@ -81,7 +81,7 @@ def heavy_constructors(results: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def season_points_quantiles(facts: DataFrame) -> DataFrame:
-    """The season totals that a middling (``p50``), good (``p90``) and top (``p99``) driver reach."""
+    """The season totals of a middling (``p50``), a good (``p90``) and a top (``p99``) driver."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     totals = facts.groupBy("season", "driver_id").agg(F.sum(points_or_zero()).alias("points"))
     estimates = F.percentile_approx("points", list(quantiles.values()), _QUANTILE_ACCURACY)

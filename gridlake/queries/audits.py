@@ -7,7 +7,16 @@ from gridlake.plans.snapshot import Snapshot
 from gridlake.quality import consistency, deliveries, identities, inventory, losses
 from gridlake.queries.jobs import REDELIVERED_BATCH
 from gridlake.reports.standings import DRIVER_TITLE, standings
-from gridlake.schema import CONSTRUCTORS, DRIVERS, ENTITIES, FACTS, OUTCOME, RACES, RESULTS, SESSIONS
+from gridlake.schema import (
+    CONSTRUCTORS,
+    DRIVERS,
+    ENTITIES,
+    FACTS,
+    OUTCOME,
+    RACES,
+    RESULTS,
+    SESSIONS,
+)
 from gridlake.sources.archive import Archive
 
 
@@ -23,7 +32,7 @@ def landing_field_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def results_per_season(spark: SparkSession, folder: str) -> DataFrame:
     """Count bronze result rows per season, the first check after a load."""
-    return inventory.rows_per_season(Archive(spark, folder).bronze(RESULTS))
+    return inventory.rows_per_season(Archive(spark, folder).bronze(RESULTS)).orderBy("season")
 
 
 def conform_loss_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,8 @@ WITH {LANDING},
 SELECT batch_id, entity, field_name,
        CASE entity
            WHEN 'constructors' THEN field_name IN ('constructorId', 'name', 'nationality', 'url')
-           WHEN 'drivers' THEN field_name IN ('driverId', 'name', 'dateOfBirth', 'nationality', 'url')
+           WHEN 'drivers'
+               THEN field_name IN ('driverId', 'name', 'dateOfBirth', 'nationality', 'url')
            ELSE field_name IN ('date', 'raceName', 'round', 'season', 'url', 'constructorId',
                                'driverId', 'grid', 'laps', 'number', 'points', 'position',
                                'positionText', 'status')
@@ -40,7 +41,8 @@ WITH keyed(entity, batch_id, business_key) AS (
               FROM raw_races
     UNION ALL SELECT 'constructors', batch_id, constructorId FROM raw_constructors
     UNION ALL SELECT 'drivers', batch_id, driverId FROM raw_drivers
-    UNION ALL SELECT entity, batch_id, if({HAS_RESULT_KEY}, json_array({RAW_RESULT_KEY})::TEXT, NULL)
+    UNION ALL SELECT entity, batch_id,
+                     if({HAS_RESULT_KEY}, json_array({RAW_RESULT_KEY})::TEXT, NULL)
               FROM (SELECT 'results' AS entity, * FROM raw_results
                     UNION ALL SELECT 'sprints', * FROM raw_sprints))
 SELECT entity, batch_id, count(*) AS raw_rows, count(*) - count(business_key) AS rejected_rows,

@@ -38,11 +38,12 @@ def _title(text: str) -> str:
 
 def _silver(entity: str, columns: str, key: str, required: str, values: str) -> str:
     """``versions_<entity>`` has each key's winner per batch, ``silver_<entity>`` the highest."""
-    order = ["delivery", *values.split(", "), "ingestion_timestamp", "source_file"]
+    deciding = ["delivery", *values.split(", "), "ingestion_timestamp", "source_file"]
+    order = ", ".join(f"{value} DESC NULLS LAST" for value in deciding)
     return f"""
     versions_{entity} AS (
         SELECT {columns}, ingestion_timestamp, source_file, batch_id
-        FROM (SELECT *, row_number() OVER (ORDER BY {" DESC NULLS LAST, ".join(order)} DESC) AS place
+        FROM (SELECT *, row_number() OVER (ORDER BY {order}) AS place
               FROM rows_{entity} WHERE {required})
         QUALIFY place = min(place) OVER (PARTITION BY {key}, batch_id)),
     silver_{entity} AS (
@@ -132,9 +133,15 @@ LAYERS = f"""
         FROM driver_standings
         UNION ALL SELECT 'constructor', * FROM constructor_standings)"""
 
-# The layers as the archive's history alone implies them.
-HISTORY = f"""{for_each_entity("rows_@ AS (SELECT *, 0 AS delivery FROM raw_@)", ", ")}, {LAYERS}"""
 
+def layers_over(**rows: str) -> str:
+    """The layers over the archive's history or, for the named entities, over other rows."""
+    history = {name: f"SELECT *, 0 AS delivery FROM raw_{name}" for name in ENTITY_NAMES}
+    tables = (f"rows_{name} AS ({query})" for name, query in (history | rows).items())
+    return ", ".join([*tables, LAYERS])
+
+
+HISTORY = layers_over()
 
 _JSON_KINDS = {
     "INT": "'BIGINT', 'UBIGINT'",
@@ -144,6 +151,7 @@ _JSON_KINDS = {
 }
 _TEXT_FORMS = {"INT": r"[+-]?\d+", "BIGINT": r"[+-]?\d+", "DATE": r"\d{4}-\d\d-\d\d"}
 _NAME = "STRUCT(givenName VARCHAR, familyName VARCHAR)"
+_NAME_PARTS = ("givenName", "familyName")
 
 
 def _value(text: str, kind: str) -> str:
@@ -172,7 +180,7 @@ def _parsed_json(entity: str, **kinds: str) -> str:
     for name, kind in kinds.items():
         found = f"json_type(object, '$.{name}')"
         if kind == _NAME:
-            parts = (f"{part}: (object ->> '$.{name}.{part}')" for part in ("givenName", "familyName"))
+            parts = (f"{part}: (object ->> '$.{name}.{part}')" for part in _NAME_PARTS)
             values[name] = f"if({found} = 'OBJECT', {{{', '.join(parts)}}}, NULL)"
             faults.append(f"{found} NOT IN ('NULL', 'OBJECT')")
             continue
@@ -279,7 +287,7 @@ LEDGER = """
 def after_loading(batches: str, *, rebuilt: bool = False, with_history: bool = True) -> str:
     """``bronze_<entity>`` and the layers once the selected landing batches are ``processed``.
 
-    Upserts remember the rows that a second delivery replaced in bronze; a ``rebuilt`` lake does not.
+    Upserts keep the rows that a second delivery replaced in bronze; a ``rebuilt`` lake does not.
     """
     tables = f"""
     all_@ AS (
@@ -292,4 +300,5 @@ def after_loading(batches: str, *, rebuilt: bool = False, with_history: bool = T
         FROM loaded_@ SEMI JOIN processed USING (batch_id)),
     bronze_@ AS (FROM all_@ WHERE NOT is_replaced),
     rows_@ AS (FROM {"bronze_@" if rebuilt else "all_@"})"""
-    return f"{LANDING}, {LEDGER}, processed AS ({batches}), {for_each_entity(tables, ', ')}, {LAYERS}"
+    bronze = for_each_entity(tables, ", ")
+    return f"{LANDING}, {LEDGER}, processed AS ({batches}), {bronze}, {LAYERS}"

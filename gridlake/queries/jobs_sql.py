@@ -3,9 +3,11 @@
 from gridlake.queries.common_sql import (
     ENTITY_NAMES,
     FACT_KEY,
+    LANDING,
     RAW_RESULT_KEY,
     after_loading,
     for_each_entity,
+    layers_over,
 )
 
 _NEXT_PENDING = "FROM pending ORDER BY batch_id LIMIT 1"
@@ -53,7 +55,8 @@ WITH {after_loading("SELECT batch_id FROM states WHERE state = 'in_progress'")},
         UNION ALL
         SELECT batch_id FROM processed JOIN accepted USING (batch_id)
         GROUP BY batch_id HAVING count(*) = 6)
-SELECT {FACT_KEY}, finish_position, points, batch_id, batch_id IN (FROM completed) AS batch_completed
+SELECT {FACT_KEY}, finish_position, points, batch_id,
+       batch_id IN (FROM completed) AS batch_completed
 FROM facts
 """
 
@@ -66,6 +69,27 @@ SELECT {FACT_KEY}, grid_position, finish_position, points, batch_id, found IS NO
 FROM facts LEFT JOIN held USING ({FACT_KEY}, batch_id)
 """
 
+_RESCUED_RESULTS = """
+    SELECT *, 0 AS delivery FROM raw_results
+    UNION ALL BY NAME
+    SELECT *, 1 AS delivery FROM parsed_results WHERE batch_id = '2025-11-10' AND NOT is_malformed
+"""
+
+RESCUE_DAMAGED_BATCH = f"""
+WITH {LANDING}, {layers_over(results=_RESCUED_RESULTS)}
+SELECT {FACT_KEY}, finish_position, points FROM facts
+"""
+
+_REMAINING = {
+    entity: f"SELECT *, 0 AS delivery FROM raw_{entity} WHERE batch_id != '2025-07-28'"
+    for entity in ("results", "sprints")
+}
+
+WITHDRAW_LOADED_BATCH = f"""
+WITH {layers_over(**_REMAINING)}
+SELECT {FACT_KEY}, finish_position, points FROM facts
+"""
+
 _FIRST_FOLDER = "SELECT batch_id FROM folders ORDER BY batch_id LIMIT 1"
 
 SET_UP_AND_FIRST_LOAD = f"""

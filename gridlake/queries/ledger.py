@@ -10,6 +10,7 @@ from gridlake.plans import ledger
 from gridlake.schema import LEDGER
 from gridlake.sources.archive import Archive, restore_folders
 
+# The batches and the time that the steps are tried with unless the caller names others.
 NEW_BATCH = "2025-09-08"
 RUNNING_BATCH = "2025-10-20"
 CLOCK = datetime(2026, 1, 5)

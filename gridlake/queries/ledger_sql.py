@@ -30,9 +30,10 @@ REQUEUE_STOPPED_BATCHES = f"{RESET_LEDGER} WHERE state IS DISTINCT FROM 'complet
 BATCH_BACKLOG = rf"""
 WITH {LEDGER}
 SELECT f.batch_id, coalesce(f.state, 'pending') AS state,
-       if(f.state IS NULL, (SELECT count(*) FROM pending p WHERE p.batch_id <= f.batch_id), NULL)::INT
-           AS queue_position,
-       (SELECT count(DISTINCT file_name) FROM landing_records r WHERE r.batch_id = f.batch_id) AS files,
+       if(f.state IS NULL, (SELECT count(*) FROM pending p WHERE p.batch_id <= f.batch_id),
+          NULL)::INT AS queue_position,
+       (SELECT count(DISTINCT file_name) FROM landing_records r
+        WHERE r.batch_id = f.batch_id) AS files,
        (SELECT count(*) FROM landing_records r
         WHERE r.batch_id = f.batch_id AND regexp_matches(body, '\S')) AS records,
        f.state IS NULL AND EXISTS (

@@ -19,7 +19,8 @@ FROM by_both GROUP BY ALL
 
 CIRCUIT_WIN_LEADERS = f"""
 WITH {HISTORY}
-SELECT *, rank() OVER (PARTITION BY circuit_id ORDER BY wins DESC, podiums DESC)::INT AS circuit_rank
+SELECT *, rank() OVER (PARTITION BY circuit_id ORDER BY wins DESC, podiums DESC)::INT
+          AS circuit_rank
 FROM (SELECT circuit_id, driver_id, circuit_name, count(*) FILTER (finish_position = 1) AS wins,
              count(*) FILTER (finish_position IN (1, 2, 3)) AS podiums
       FROM silver_results JOIN silver_races USING (season, round)
@@ -90,7 +91,8 @@ WITH {HISTORY},
         FROM silver_results
         WINDOW career AS (PARTITION BY driver_id ORDER BY season, round, constructor_id)),
     numbered AS (
-        SELECT *, sum(has_moved::INT) OVER (PARTITION BY driver_id ORDER BY entry) AS stint FROM moves)
+        SELECT *, sum(has_moved::INT) OVER (PARTITION BY driver_id ORDER BY entry) AS stint
+        FROM moves)
 SELECT driver_id, stint::INT AS stint_number, constructor_id, min(season) AS first_season,
        max(season) AS last_season, count(*) AS races, sum(points) AS total_points
 FROM numbered GROUP BY ALL
@@ -103,7 +105,8 @@ WITH {HISTORY},
                coalesce(finish_position::DOUBLE, 'infinity') AS place
         FROM silver_results)
 SELECT season, constructor_id, a.driver_id AS driver_a, b.driver_id AS driver_b, count(*) AS races,
-       count(*) FILTER (a.place < b.place) AS a_ahead, count(*) FILTER (b.place < a.place) AS b_ahead,
+       count(*) FILTER (a.place < b.place) AS a_ahead,
+       count(*) FILTER (b.place < a.place) AS b_ahead,
        sum(a.points) - sum(b.points) AS points_gap
 FROM cars a JOIN cars b USING (season, round, constructor_id)
 WHERE a.driver_id < b.driver_id GROUP BY ALL

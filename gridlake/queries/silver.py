@@ -1,12 +1,14 @@
 """Silver tables, built by upserting the archived batches one by one in their load order."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.config import SILVER
 from gridlake.plans import replay
 from gridlake.plans.bronze import load_order
-from gridlake.plans.silver import current_rows
+from gridlake.plans.silver import winners
 from gridlake.plans.upsert import upsert
 from gridlake.schema import (
     AUDIT,
@@ -18,25 +20,9 @@ from gridlake.schema import (
     RESULTS,
     SPRINTS,
     Entity,
-    TableSpec,
 )
 from gridlake.sources.archive import Archive
 
-_AMENDABLE = ("points", "finish_position", "status")
-_FIXED = ("grid_position", "completed_laps")
-
-AMENDED_RESULTS = TableSpec(
-    SILVER,
-    "amended_results",
-    RESULTS.silver.types_of(*RESULT_KEY, *_AMENDABLE)
-    | {"last_batch_id": "string"}
-    | RESULTS.silver.types_of(*_FIXED)
-    | {"first_batch_id": "string"}
-    | AUDIT,
-    key=RESULT_KEY,
-    grows_with=(RESULTS.name,),
-)
-
 
 def silver_circuits(spark: SparkSession, folder: str) -> DataFrame:
     """The current circuits, with name and locality in title case."""
@@ -69,19 +55,28 @@ def silver_sprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_audit_timestamps(spark: SparkSession, folder: str) -> DataFrame:
-    """When each silver result was inserted and last accepted a write, by the batches' load times."""
+    """When each silver result was inserted and last accepted a write, by load time."""
     return _merged(Archive(spark, folder), RESULTS).select(*RESULT_KEY, "batch_id", *AUDIT)
 
 
-def upsert_listed_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Let any later load, even of a lower batch, amend a result's outcome but not its start."""
-    archive = Archive(spark, folder)
-    results, table = archive.bronze(RESULTS), replay.empty_lake(archive)[AMENDED_RESULTS]
+def upsert_listed_columns(
+    spark: SparkSession,
+    folder: str,
+    key: Sequence[str] = RESULT_KEY,
+    update: Sequence[str] = ("points", "finish_position", "status"),
+    keep: Sequence[str] = ("grid_position", "completed_laps"),
+) -> DataFrame:
+    """Upsert without a guard: the last load wins in ``update`` and the first in ``keep``."""
+    archive, types_of = Archive(spark, folder), RESULTS.silver.types_of
+    columns = types_of(*key, *update) | {"last_batch_id": "string"}
+    columns |= types_of(*keep) | {"first_batch_id": "string"} | AUDIT
+    spec = replace(RESULTS.silver, name="amended_results", columns=columns, key=tuple(key))
+    results, table = archive.bronze(RESULTS), replay.empty_lake(archive)[spec]
     for batch_id in load_order(results):
         batch = results.filter(F.col("batch_id") == batch_id)
         origin = dict.fromkeys(("first_batch_id", "last_batch_id"), F.lit(batch_id))
-        rows = current_rows(batch, RESULTS, _AMENDABLE + _FIXED).withColumns(origin)
-        upsert(table, rows, update=[*_AMENDABLE, "last_batch_id"])
+        rows = winners(batch, RESULTS, key, [*update, *keep]).withColumns(origin)
+        upsert(table, rows, update=[*update, "last_batch_id"])
     return table.read().drop(*AUDIT)
 
 

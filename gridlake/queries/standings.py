@@ -1,7 +1,6 @@
 """Championship standings, all-time lists and the dashboard's datasets."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridlake.plans.snapshot import Snapshot
 from gridlake.reports import all_time, dashboard, standings

@@ -46,7 +46,8 @@ FROM (SELECT kind, entity_id, entity_name, count(*) AS seasons, min(standing) AS
 """
 
 DASHBOARD_DOMINANT_CHARTS = f"""
-SELECT driver_name, titles AS total_championships, titles / sum(titles) OVER () AS championship_share,
+SELECT driver_name, titles AS total_championships,
+       titles / sum(titles) OVER () AS championship_share,
        score AS greatness_score,
        row_number() OVER (ORDER BY score DESC, driver_name)::INT AS bar_order
 FROM (SELECT driver_name, sum(total_championships)::BIGINT AS titles,
@@ -79,7 +80,8 @@ WITH {HISTORY}
 SELECT *, wins / nullif(sum(wins) OVER (), 0) AS wins_share,
        row_number() OVER (ORDER BY total_points DESC NULLS LAST, constructor_name NULLS LAST)::INT
            AS bar_order
-FROM (SELECT constructor_name, sum(total_points) AS total_points, sum(number_of_wins)::BIGINT AS wins
+FROM (SELECT constructor_name, sum(total_points) AS total_points,
+             sum(number_of_wins)::BIGINT AS wins
       FROM constructor_standings WHERE season = 2025 GROUP BY ALL)
 """
 

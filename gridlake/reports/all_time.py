@@ -43,7 +43,7 @@ def career_totals(both_standings: DataFrame, weights: Greatness = DEFAULT_WEIGHT
 
 
 def season_champions(both_standings: DataFrame) -> DataFrame:
-    """Each title, with the lead over the best non-champion and its number in the holder's career."""
+    """Each title, with the lead over the best non-champion and its number in the career."""
     runners_up = (
         both_standings.filter(F.col("standing") > 1)
         .groupBy("kind", "season")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlake.functions.racing import total_sql
 from gridlake.operators.merge import INSERTED, STALE, UPDATED
 from gridlake.operators.ranking import with_rank
 from gridlake.plans.bronze import load_order
@@ -113,14 +114,15 @@ def standings_after_each_batch(results: DataFrame, sprints: DataFrame) -> DataFr
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     last_load = F.coalesce(F.min("first_load").over(higher_batches) - 1, F.size(batches))
+    points = F.expr(total_sql("points"))
     totals = (
         versions.withColumn("last_load", last_load)
         .filter("first_load <= last_load")
         .groupBy("season", "constructor_id", "first_load", "last_load")
-        .agg(F.sum("points").alias("points"), F.count_if("is_win").alias("wins"))
+        .agg(points.alias("points"), F.count_if("is_win").alias("wins"))
         .withColumn("load", F.explode(F.sequence("first_load", "last_load")))
         .groupBy("load", "season", "constructor_id")
-        .agg(F.sum("points").alias("total_points"), F.sum("wins").alias("number_of_wins"))
+        .agg(points.alias("total_points"), F.sum("wins").alias("number_of_wins"))
     )
     by_load = Window.partitionBy("season", "constructor_id").orderBy("load")
     return with_rank(totals, "standing", ["load", "season"], RANKED_BY).select(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.config import GOLD
+from gridlake.functions.racing import total_sql
 from gridlake.lake import Lake
 from gridlake.operators.joins import union_all
 from gridlake.operators.ranking import rank_sql, with_rank
@@ -17,7 +18,7 @@ from gridlake.schema import DIM_CONSTRUCTORS, DIM_DRIVERS, FACTS, RACE, TableSpe
 
 MEASURES = {
     "race_starts": "count(*)",
-    "total_points": "sum(points)",
+    "total_points": total_sql("points"),
     "number_of_wins": "count_if(is_win)",
     "number_of_podiums": "count_if(is_podium)",
 }
@@ -30,15 +31,22 @@ class Championship:
 
     kind: str
     dimension: TableSpec
-    id: str
-    name: str
-    view: str
 
+    @property
+    def id(self) -> str:
+        return f"{self.kind}_id"
 
-DRIVER_TITLE = Championship("driver", DIM_DRIVERS, "driver_id", "driver_name", "vw_driver_standings")
-CONSTRUCTOR_TITLE = Championship(
-    "constructor", DIM_CONSTRUCTORS, "constructor_id", "constructor_name", "vw_constructor_standings"
-)
+    @property
+    def name(self) -> str:
+        return f"{self.kind}_name"
+
+    @property
+    def view(self) -> str:
+        return f"vw_{self.kind}_standings"
+
+
+DRIVER_TITLE = Championship("driver", DIM_DRIVERS)
+CONSTRUCTOR_TITLE = Championship("constructor", DIM_CONSTRUCTORS)
 TITLES = (DRIVER_TITLE, CONSTRUCTOR_TITLE)
 
 
@@ -85,10 +93,15 @@ def both_standings(facts: DataFrame, drivers: DataFrame, constructors: DataFrame
 
 def race_only_standings(facts: DataFrame, drivers: DataFrame) -> DataFrame:
     """The drivers' standings over races alone, beside their ``standing_with_sprints``."""
-    in_races = f"FILTER (WHERE session_type = '{RACE}')"
+    is_race = f"session_type = '{RACE}'"
+    in_races = {
+        "race_starts": f"count_if({is_race})",
+        "total_points": total_sql(f"if({is_race}, points, NULL)"),
+        "number_of_wins": f"count_if({is_race} AND is_win)",
+        "number_of_podiums": f"count_if({is_race} AND is_podium)",
+    }
     overall = {f"overall_{name}": MEASURES[name] for name in RANKED_BY}
-    measures = {name: f"{sql} {in_races}" for name, sql in MEASURES.items()} | overall
-    totals = facts.groupBy("season", "driver_id").agg(*_measures(measures))
+    totals = facts.groupBy("season", "driver_id").agg(*_measures(in_races | overall))
     known = totals.join(drivers, "driver_id", "semi")
     racers = with_rank(known, "standing_with_sprints", ["season"], list(overall))
     ranked = with_rank(racers.filter("race_starts > 0"), "standing", ["season"], RANKED_BY)
@@ -123,7 +136,7 @@ def _totals_sql(title: Championship, facts: str, dimension: str) -> str:
     """Facts are totalled before the join, which so sees one row per season of even the busiest id.
 
     The ``HAVING`` clause always holds. It keeps Spark from pruning measures where the totals are
-    read a second time, for the ranking, so both readers share one scan and one shuffle of the facts.
+    read a second time, for the ranking, so that both readers share one pass over the facts.
     """
     measures = ", ".join(f"{sql} AS {name}" for name, sql in MEASURES.items())
     return f"""

@@ -26,7 +26,7 @@ class TableSpec:
     Attributes:
         key: If given, the table has one row per key and takes upserts. It needs the audit columns.
         partition_by: For a table without a key, the columns that name its folders.
-        grows_with: The names of the entities by whose size the table's own is estimated.
+        grows_with: The bronze tables by whose size the table's own is estimated.
     """
 
     layer: str
@@ -34,7 +34,7 @@ class TableSpec:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    grows_with: tuple[str, ...] = ()
+    grows_with: tuple["TableSpec", ...] = ()
 
     def types_of(self, *names: str) -> dict[str, str]:
         """Some of the columns, for a table that is derived from this one."""
@@ -94,7 +94,7 @@ class Entity:
     def silver(self) -> TableSpec:
         types = {field.silver: "string" if field.clean else field.type for field in self.fields}
         columns = {name: types[name] for name in self.key + self.values} | LINEAGE | AUDIT
-        return TableSpec(SILVER, self.name, columns, self.key, grows_with=(self.name,))
+        return TableSpec(SILVER, self.name, columns, self.key, grows_with=(self.bronze,))
 
 
 RACE_KEY = ("season", "round")
@@ -206,7 +206,7 @@ DIM_RACES = TableSpec(
     | CIRCUITS.silver.types_of("circuit_name", "locality", "country")
     | AUDIT,
     key=RACE_KEY,
-    grows_with=(RACES.name,),
+    grows_with=(RACES.bronze,),
 )
 
 FACTS = TableSpec(
@@ -218,7 +218,7 @@ FACTS = TableSpec(
     | {"is_win": "boolean", "is_podium": "boolean", "has_points": "boolean"}
     | AUDIT,
     key=FACT_KEY,
-    grows_with=(RESULTS.name, SPRINTS.name),
+    grows_with=(RESULTS.bronze, SPRINTS.bronze),
 )
 
 LEDGER = TableSpec(CONTROL, "batch_control", {"batch_id": "string", "status": "string"} | AUDIT)

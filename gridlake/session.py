@@ -29,7 +29,7 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
 
 
 def job_session() -> SparkSession:
-    """The session that ``spark-submit`` has configured or, in a plain Python process, a local one."""
+    """The session that ``spark-submit`` has configured or, without it, a local one."""
     if "PYSPARK_GATEWAY_PORT" in os.environ:
         return SparkSession.builder.appName("gridlake").getOrCreate()
     return SparkSession.getActiveSession() or local_session(os.cpu_count() or 1)

@@ -23,7 +23,7 @@ from gridlake.sources import filesystem
 from gridlake.sources.formats import belongs_to, entity_of
 from gridlake.sources.landing import LandingZone, check_batch_id
 
-RECORDS_PER_PIECE = 50_000
+RECORDS_PER_PIECE = 20_000
 
 _FILE = ("batch_id", "file_name")
 
@@ -90,7 +90,8 @@ def restore_files(
     spark = landing.spark
     sizes = records.groupBy(*_FILE).agg(F.ceil(F.count("*") / records_per_piece).alias("pieces"))
     piece = F.pmod(F.xxhash64("record_no"), F.col("pieces"))
-    lines = lookup(records, sizes, _FILE).withColumn("piece", piece).select(*_FILE, "piece", _line())
+    dealt = lookup(records, sizes, _FILE).withColumn("piece", piece)
+    lines = dealt.select(*_FILE, "piece", _line())
 
     staging = scratch_path(spark, "landing")
     lines.write.partitionBy(*_FILE, "piece").text(staging)

@@ -2,8 +2,8 @@
 
 Corrections are scattered over all seasons, so no partitioning would spare a batch the rewrite of
 nearly everything. Instead the rows live in an insert-only table, ``<name>_versions``. A changed row
-is appended with a higher ``revision``, and the view ``<name>`` hides the versions before it. Now and
-then the table is rewritten without them.
+is appended with a higher ``revision``, and the view ``<name>`` hides the versions before it. Now
+and then the table is rewritten without them.
 
 The versions are bucketed by the key, so neither the view nor an upsert shuffles a stored row. Keys
 are unique, so the buckets are even however many rows one season, team or driver has.
@@ -129,7 +129,7 @@ class KeyedTable:
             self.versions.clear_partition({_REVISED: 1})
 
     def compact(self) -> None:
-        """Drop the hidden versions and merge each bucket's files. The current rows stay the same."""
+        """Drop the hidden versions and merge each bucket's files. No current row changes."""
         if self.exists():
             self.rewrite(self.bucketed(self.read()))
 
@@ -156,7 +156,8 @@ class KeyedTable:
         versions = Table(self.spark, self.config, spec, location, buckets)
         versions.create()
         self._versions = versions
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._current_sql(self.spec.columns)}")
+        current_rows = self._current_sql(self.spec.columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current_rows}")
 
     def _current_sql(self, columns: Collection[str]) -> str:
         same_key = " AND ".join(f"later.`{name}` = version.`{name}`" for name in self.spec.key)

@@ -28,7 +28,7 @@ def create_database(spark: SparkSession, config: LakeConfig, layer: str) -> None
     if not spark.catalog.databaseExists(name):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(location)}")
     elif location not in (found := spark.catalog.getDatabase(name).locationUri, unquote(found)):
-        raise ValueError(f"the database {name} is at {found}; give the lake at {location} another name")
+        raise ValueError(f"{name} is at {found}; give the lake at {config.root} another name")
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -97,6 +97,11 @@ class Table:
         reader = self.spark.readStream.schema(ddl(self.spec.columns)).options(**options)
         return reader.parquet(self.location)
 
+    def size(self) -> int:
+        """The bytes in the table's partitions, without what running writes have staged."""
+        partitions = filesystem.names_matching(self.spark, self.location, "*=*")
+        return sum(filesystem.usage(self.spark, f"{self.location}/{p}").size for p in partitions)
+
     def append(self, rows: DataFrame) -> None:
         self._insert(rows, overwrite=False)
 
@@ -105,7 +110,7 @@ class Table:
         self._insert(rows, overwrite=True)
 
     def replace(self, partition: Partition, rows: DataFrame) -> int:
-        """Make ``rows``, even none, the content of the partition that they belong to; count them."""
+        """Make ``rows``, even none, the content of their one partition, and count them."""
         written = Observation()
         self.replace_partitions(rows.observe(written, F.expr("count(*) AS row_count")))
         row_count = written.get["row_count"]
@@ -163,7 +168,8 @@ class Table:
         if not self.exists():
             return []
         filled, wanted = (side.select(*self.spec.partition_by) for side in (self.read(), rows))
-        return [values.asDict() for values in filled.distinct().subtract(wanted.distinct()).collect()]
+        unwanted = filled.distinct().subtract(wanted.distinct())
+        return [partition.asDict() for partition in unwanted.collect()]
 
 
 def _literal(value: object) -> str:

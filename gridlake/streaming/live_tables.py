@@ -2,8 +2,8 @@
 
 A batch job sees all rivals for a key at once, but a stream may get them in different pieces. So the
 live tables keep everything that decides between rivals, including the race name as delivered, and
-guard their upserts with all of it. The greatest row then wins in any order and however often a piece
-is repeated. The tables are the only state, so no watermark is needed and no row is ever too late.
+guard their upserts with all of it. The greatest row then wins in any order and however often a
+piece is repeated. The tables are the only state, so there is no watermark and no row is too late.
 """
 
 from dataclasses import replace
@@ -27,7 +27,9 @@ from gridlake.streaming.runner import CATCH_UP, Pace, start
 _DELIVERED_NAME = "delivered_race_name"
 
 LIVE_RESULTS = replace(
-    RESULTS.silver, name="live_results", columns=RESULTS.silver.columns | {_DELIVERED_NAME: "string"}
+    RESULTS.silver,
+    name="live_results",
+    columns=RESULTS.silver.columns | {_DELIVERED_NAME: "string"},
 )
 LIVE_FACTS = replace(
     FACTS,
@@ -48,7 +50,7 @@ LIVE_STANDINGS = TableSpec(
     }
     | AUDIT,
     key=("season", "constructor_id"),
-    grows_with=(CONSTRUCTORS.name,),
+    grows_with=(CONSTRUCTORS.bronze,),
 )
 
 

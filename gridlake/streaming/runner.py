@@ -1,4 +1,4 @@
-"""Starts a stream whose progress is saved in the lake, so that the next start carries on from it."""
+"""Starts a stream whose progress is saved in the lake, so that the next start carries on."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -25,7 +25,8 @@ class Pace:
 
     @property
     def source_options(self) -> dict[str, str]:
-        return {"maxFilesPerTrigger": str(self.files_per_piece)}
+        # By default Spark skips a file that was last modified a week before the newest one.
+        return {"maxFilesPerTrigger": str(self.files_per_piece), "maxFileAge": "36500d"}
 
 
 CATCH_UP = Pace()

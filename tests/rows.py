@@ -19,7 +19,7 @@ JANUARY, FEBRUARY, MARCH = "2024-01-08", "2024-02-05", "2024-03-04"
 
 
 def arrow_table(schema, rows):
-    """``rows`` are tuples in the order of ``schema``, or dicts in which missing columns are null."""
+    """``rows`` are tuples in the order of ``schema``, or dicts that may leave out nulls."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     named = [r if isinstance(r, dict) else dict(zip(fields.names, r, strict=True)) for r in rows]
     return pa.Table.from_pylist(named, fields)

@@ -7,7 +7,7 @@ import pytest
 from gridlake import cli
 from gridlake.plans import gold, jobs, ledger
 from gridlake.reports import standings
-from gridlake.schema import AUDIT, CORE_TABLES, FACTS, LEDGER, RESULTS, SESSIONS
+from gridlake.schema import AUDIT, CORE_TABLES, DIM_DRIVERS, FACTS, LEDGER, RESULTS, SESSIONS
 from tests.rows import (
     FEBRUARY,
     JANUARY,
@@ -138,6 +138,9 @@ def test_the_command_line_reports_and_rescues_a_damaged_batch(lake, landing, cap
         assert exit_code == cli.REFUSED and refusal in printed
     assert "in_progress" in run("status")[1]
     assert run("rescue", JANUARY) == (cli.OK, f"{JANUARY} results: accepted (3 rows)\n")
+    (landing / "regions.csv").write_text("nationality,region\nSwiss,Alps\n")
+    run("set-regions", str(landing / "regions.csv"))
+    assert values(lake[DIM_DRIVERS].read(), "nationality_region") == [(None,), ("Alps",)]
     assert run("compact") == run("drain") == (cli.OK, "")
     assert "Ada Ames" in run("show-standings", "2024")[1]
     run("requeue", JANUARY)

@@ -36,7 +36,9 @@ def with_other_outcomes(facts):
     """The same starts, but from the first unseen season on everybody wins."""
     is_past = F.col("season") < FIRST_UNSEEN_SEASON
     changed = {"points": 99.0, "finish_position": 1, "is_win": True, "is_podium": True}
-    return facts.withColumns({c: F.when(is_past, F.col(c)).otherwise(v) for c, v in changed.items()})
+    return facts.withColumns(
+        {name: F.when(is_past, F.col(name)).otherwise(value) for name, value in changed.items()}
+    )
 
 
 def first_unseen(predictions, *columns):

@@ -77,6 +77,6 @@ def test_a_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(session, final
     session.conf.set("spark.sql.shuffle.partitions", 30)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = session.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    rows = session.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
     sizes = rows.groupBy("key").count()
     assert "skew=true" in final_plan(lookup(rows, sizes, ["key"]))

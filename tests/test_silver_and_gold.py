@@ -3,9 +3,21 @@ from datetime import date, datetime
 import pytest
 
 from gridlake.functions.text import title_case
-from gridlake.plans import gold, silver
+from gridlake.plans import bronze, gold, silver
 from gridlake.plans.upsert import MergeCounts
-from gridlake.schema import AUDIT, CIRCUITS, DIM_DRIVERS, DIM_RACES, DRIVERS, RACES, REGIONS, RESULTS
+from gridlake.schema import (
+    AUDIT,
+    CIRCUITS,
+    DIM_DRIVERS,
+    DIM_RACES,
+    DRIVERS,
+    RACES,
+    REGIONS,
+    RESULTS,
+    Entity,
+    Field,
+    FileFormat,
+)
 from tests.rows import (
     FEBRUARY,
     JANUARY,
@@ -72,6 +84,16 @@ def test_a_merge_accounts_for_every_row_of_its_batch(lake):
     assert lake[RESULTS.silver].read().count() == 3
 
 
+def test_a_newly_declared_entity_is_loaded_and_cleaned_like_the_others(spark, lake, landing):
+    fields = (Field("tyre no", "int", "tyre_id"), Field("Maker", "string", "maker", title_case))
+    tyres = Entity("tyres", "tyres_*", FileFormat.CSV, fields, key=("tyre_id",))
+    (landing / JANUARY).mkdir()
+    (landing / JANUARY / "tyres_soft.csv").write_text("tyre no,Maker\n1,acme\n1,acme\n,nobody\n")
+    bronze.ingest(lake, tyres, JANUARY)
+    silver.merge_batch(lake, tyres, JANUARY)
+    assert values(spark.table(lake[tyres.silver].name), "tyre_id", "maker") == [(1, "Acme")]
+
+
 def test_flags_are_null_where_their_input_is(spark):
     outcomes = [(1, 25.0), (3, 0.5), (4, 0.0), (0, -1.0), (None, None)]
     facts = race_facts(spark, [(2024, n, "t", "d", *outcome) for n, outcome in enumerate(outcomes)])
@@ -112,6 +134,21 @@ def test_gold_touches_only_the_rows_of_the_running_batch(lake):
     ]
 
 
+def test_a_new_region_map_updates_only_the_rows_that_it_changes(spark, lake):
+    first, second = datetime(2024, 1, 8), datetime(2024, 2, 5)
+    gold.publish_regions(lake)
+    merge(lake, DRIVERS, JANUARY, *(driver(n, "", "", n) for n in ("martian", "swiss", "thai")))
+    gold.update_drivers(lake, JANUARY, first)
+
+    regions = [("Martian", "Space"), ("Swiss", "Europe")]
+    gold.apply_regions(lake, frame(spark, "nationality string, region string", regions), second)
+    assert values(lake[DIM_DRIVERS].read(), "driver_id", "nationality_region", *AUDIT) == [
+        ("martian", "Space", first, second),
+        ("swiss", "Europe", first, first),
+        ("thai", None, first, second),
+    ]
+
+
 def test_a_given_region_map_replaces_the_curated_one_and_then_stays(spark, lake):
     gold.publish_regions(lake)
     curated = dict(values(lake[REGIONS].read()))

@@ -1,4 +1,5 @@
 import json
+import os
 from datetime import date
 
 import pytest
@@ -46,9 +47,21 @@ def test_rivals_in_different_pieces_are_decided_by_their_delivered_values(lake):
     ]
 
 
+def test_a_running_stream_takes_up_tables_that_were_empty_at_its_start(lake):
+    stream = live_tables.start_facts(lake, Pace(interval="200 milliseconds"))
+    try:
+        stream.processAllAvailable()
+        arrive(lake, SPRINTS, JANUARY, result())
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    facts = lake[live_tables.LIVE_FACTS].read()
+    assert values(facts, "session_type", "is_win", "batch_id") == [("SPRINT", True, JANUARY)]
+
+
 def test_standings_take_back_corrected_points_even_across_a_crash(spark, lake, monkeypatch):
-    teams = [("arrow", "Arrow", None), ("bolt", "Bolt", None)]
-    known = frame(spark, "constructor_id string, constructor_name string, nationality string", teams)
+    schema = "constructor_id string, constructor_name string, nationality string"
+    known = frame(spark, schema, [("arrow", "Arrow", None), ("bolt", "Bolt", None)])
 
     def start():
         return live_tables.start_facts(lake, constructors=known)
@@ -81,6 +94,8 @@ def test_files_are_ingested_once_across_a_crash_and_feed_silver(lake, landing, m
     crash_after_writing(monkeypatch, ingest, lambda: ingest.start_results_ingest(lake))
     land(JANUARY, "results_2.json", "bo")
     land(FEBRUARY, "results_1.json", "bo")
+    # A late file may have been written long before it was moved into place.
+    os.utime(landing / JANUARY / "results_2.json", (1e9, 1e9))
     ingest.start_results_ingest(lake).awaitTermination()
     assert values(ingest.file_totals(lake)) == [
         (JANUARY, "results_1.json", 1, 1, 25.0),
