@@ -89,6 +89,12 @@ def compact(lake: Lake) -> int:
     return OK
 
 
+def complete(lake: Lake, batch_id: str) -> int:
+    """Accept a batch in progress as it is, such as one that was rescued or has only results."""
+    ledger.complete_batch(lake, batch_id)
+    return OK
+
+
 def requeue(lake: Lake, batch_id: str) -> int:
     """Mark a batch in progress as failed, so that it is pending again."""
     ledger.requeue_batch(lake, batch_id)
@@ -128,6 +134,7 @@ COMMANDS = (
     set_regions,
     full_refresh,
     compact,
+    complete,
     requeue,
     reset_ledger,
     define_views,

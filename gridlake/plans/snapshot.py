@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.lake import Lake
 from gridlake.plans.gold import as_facts, session_facts
-from gridlake.plans.silver import current_rows
+from gridlake.plans.silver import current_rows, valid_rows
 from gridlake.schema import RACE, RESULTS, SESSIONS, Entity
 from gridlake.sources.archive import Archive
 
@@ -32,3 +32,7 @@ class Snapshot:
     def race_facts(self, *more: str) -> DataFrame:
         """Like ``facts``, without the sprints."""
         return as_facts(self.silver(RESULTS, *_SCORING, *more), RACE)
+
+    def race_entries(self) -> DataFrame:
+        """The keys of the race facts, some more than once. This needs no shuffle."""
+        return valid_rows(self.source.bronze(RESULTS), RESULTS).select(*RESULTS.key)

@@ -57,6 +57,8 @@ def upsert(
 
     stored, incoming = table.read(with_revision=True), table.bucketed(rows.drop(*AUDIT))
     appends = delete_when is None and not table.is_due_for_rewrite()
+    if appends:
+        stored = stored.filter(table.may_match(rows))
     merged = merge(stored, incoming, table.spec.key, update, guard, changes_only=appends)
 
     outcome = Observation()

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.concurrency import run_together
 from gridlake.functions.racing import points_or_zero
 from gridlake.operators.graph import connected_components, nearest_sources
 from gridlake.operators.joins import lookup
@@ -32,36 +33,41 @@ def head_to_head(race_facts: DataFrame) -> DataFrame:
     )
 
 
-def network_groups(race_facts: DataFrame) -> DataFrame:
-    """Each driver's group: all who are linked by chains of teammates, named by the lowest id."""
-    return connected_components(_line_ups(race_facts)).toDF("driver_id", "group_id", "group_size")
+def network_groups(entries: DataFrame) -> DataFrame:
+    """Each driver's group: all who are linked by chains of teammates, named by the lowest id.
+
+    ``entries`` are race facts or just their keys. Repeats among them do no harm.
+    """
+    return connected_components(_line_ups(entries)).toDF("driver_id", "group_id", "group_size")
 
 
-def steps_to_champion(race_facts: DataFrame, driver_standings: DataFrame) -> DataFrame:
+def steps_to_champion(entries: DataFrame, driver_standings: DataFrame) -> DataFrame:
     """Each driver's fewest teammate steps to a champion; null where no chain leads to one."""
-    members = _line_ups(race_facts)
-    champions = driver_standings.filter("standing = 1").select(F.col("driver_id").alias("node"))
+    titles = driver_standings.filter("standing = 1").select(F.col("driver_id").alias("node"))
+    members, champions = run_together(
+        entries.sparkSession, lambda: _line_ups(entries), lambda: materialize(titles)
+    )
     reached = nearest_sources(members, champions)
     drivers = members.select("node").distinct().join(reached, "node", "left")
     return drivers.selectExpr("node AS driver_id", "distance", "source AS nearest_champion")
 
 
-def _line_ups(race_facts: DataFrame) -> DataFrame:
+def _line_ups(entries: DataFrame) -> DataFrame:
     """Which driver (``node``) was in which line-up (``group``).
 
-    Most teams field the same one or two drivers race after race. Such a line-up is named after its
-    drivers instead of its race, which folds all those races into one group.
+    Most teams field the same two drivers race after race. So a line-up's lowest and highest driver
+    form a group that is named after them, which folds all those races into one. Only a driver
+    between the two needs a group for that one race, and brings them both into it.
     """
-    cars = race_facts.select(*_LINE_UP, "driver_id")
-    line_ups = cars.groupBy(*_LINE_UP).agg(
-        F.struct(
-            F.min("driver_id").alias("first_driver"),
-            F.max("driver_id").alias("last_driver"),
-            F.when(F.count("*") > 2, F.concat_ws("/", *_LINE_UP)).alias("race_and_team"),
-        ).alias("group")
-    )
-    members = lookup(cars, line_ups.hint("merge"), _LINE_UP)
-    return materialize(members.select(F.col("driver_id").alias("node"), "group").distinct())
+    cars = entries.select(*_LINE_UP, "driver_id")
+    own, low, high = F.col("driver_id"), F.col("low"), F.col("high")
+    ends = cars.groupBy(*_LINE_UP).agg(F.min(own).alias("low"), F.max(own).alias("high"))
+    is_between = ~own.isin(low, high)
+    nodes = F.when(is_between, F.array(own, low, high)).otherwise(F.array(own))
+    group = F.struct(low, high, F.when(is_between, F.concat_ws("/", *_LINE_UP)).alias("race"))
+    placed = lookup(cars, ends.hint("merge"), _LINE_UP)
+    members = placed.select(F.explode(nodes).alias("node"), group.alias("group"))
+    return materialize(members.distinct())
 
 
 def _is_ahead(own: str, other: str) -> Column:

@@ -26,6 +26,8 @@ class TableSpec:
     Attributes:
         key: If given, the table has one row per key and takes upserts. It needs the audit columns.
         partition_by: For a table without a key, the columns that name its folders.
+        prune_by: The first key column, if it has few values. An upsert into a large table reads
+            only the stored rows with the values that it brings.
         grows_with: The bronze tables by whose size the table's own is estimated.
     """
 
@@ -34,6 +36,7 @@ class TableSpec:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    prune_by: str | None = None
     grows_with: tuple["TableSpec", ...] = ()
 
     def types_of(self, *names: str) -> dict[str, str]:
@@ -94,7 +97,10 @@ class Entity:
     def silver(self) -> TableSpec:
         types = {field.silver: "string" if field.clean else field.type for field in self.fields}
         columns = {name: types[name] for name in self.key + self.values} | LINEAGE | AUDIT
-        return TableSpec(SILVER, self.name, columns, self.key, grows_with=(self.bronze,))
+        prune_by = "season" if self.key[0] == "season" else None
+        return TableSpec(
+            SILVER, self.name, columns, self.key, prune_by=prune_by, grows_with=(self.bronze,)
+        )
 
 
 RACE_KEY = ("season", "round")
@@ -218,6 +224,7 @@ FACTS = TableSpec(
     | {"is_win": "boolean", "is_podium": "boolean", "has_points": "boolean"}
     | AUDIT,
     key=FACT_KEY,
+    prune_by="season",
     grows_with=(RESULTS.bronze, SPRINTS.bronze),
 )
 

@@ -66,17 +66,19 @@ def read_records(reader, pattern: str, entity: Entity) -> DataFrame:
         malformed = F.col(_CORRUPT).isNotNull().alias(MALFORMED)
         return cells.select(*entity.source_columns, path, malformed)
 
-    text, malformed = F.col("value"), F.col("record").isNull()
+    text, parsed, malformed = F.col("value"), F.col("parsed"), F.col("record").isNull()
     if entity.format is FileFormat.JSON_LINES:
-        lines = reader.text(pattern).filter(~is_blank(text))
-        parsed = lines.select(_one_object(text, _record_type(entity)).alias("record"), path, text)
-        body = F.when(malformed, text).alias("body")
-        return parsed.select("record.*", "file_path", malformed.alias(MALFORMED), body)
-
-    files = reader.text(pattern, wholetext=True).filter(~is_blank(text))
-    records = F.coalesce(_array(_as_array(text), _record_type(entity)), F.array(F.lit(None)))
-    parsed = files.select(F.explode(records).alias("record"), path)
-    return parsed.select("record.*", "file_path", malformed.alias(MALFORMED))
+        texts, array = reader.text(pattern), _bracketed(text)
+        record, more = _only_item(parsed), [F.when(malformed, text).alias("body")]
+    else:
+        texts, array = reader.text(pattern, wholetext=True), _as_array(text)
+        record, more = F.explode(F.coalesce(_items(parsed), F.array(F.lit(None)))), []
+    return (
+        texts.filter(~is_blank(text))
+        .select(_parse(array, _record_type(entity)).alias("parsed"), path, text)
+        .withColumn("record", record)
+        .select("record.*", "file_path", malformed.alias(MALFORMED), *more)
+    )
 
 
 def _csv_schema(entity: Entity) -> str:
@@ -97,26 +99,29 @@ def _bracketed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit("]"))
 
 
-def _one_object(text: Column, element_type: str) -> Column:
-    """The value of a text that is exactly one JSON value of the given type, else null."""
-    found = _array(_bracketed(text), element_type)
-    return _with_value(found, lambda values: F.when(F.size(values) == 1, values[0]))
-
-
-def _array(text: Column, element_type: str) -> Column:
-    """The value of a text that is exactly one JSON array of the given elements, else null.
+def _parse(array: Column, item_type: str) -> Column:
+    """Parse a text that should be one JSON array, for ``_items`` or ``_only_item`` to take apart.
 
     The parser stops at the end of the first value and reports errors only for objects. So the text
     is wrapped in an object whose last field shows that nothing was left unread.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":'), text, F.lit(',"complete":true}')),
-        f"items array<{element_type}>, complete boolean, {_CORRUPT} string",
+    return F.from_json(
+        F.concat(F.lit('{"items":'), array, F.lit(',"complete":true}')),
+        f"items array<{item_type}>, complete boolean, {_CORRUPT} string",
         _JSON_OPTIONS,
     )
-    return _with_value(envelope, lambda e: F.when(e["complete"] & e[_CORRUPT].isNull(), e["items"]))
 
 
-def _with_value(costly: Column, use) -> Column:
-    """``use(costly)``, with ``costly`` evaluated once however often it is mentioned."""
-    return F.transform(F.array(costly), use)[0]
+def _items(parsed: Column) -> Column:
+    """The items of the array, or null if anything was wrong with its text."""
+    return F.when(parsed["complete"] & parsed[_CORRUPT].isNull(), parsed["items"])
+
+
+def _only_item(parsed: Column) -> Column:
+    return F.when(F.size(_items(parsed)) == 1, parsed["items"][0])
+
+
+def _one_object(text: Column, object_type: str) -> Column:
+    """The value of a text that is exactly one JSON object of the given type, else null."""
+    # Binding the parsed text to a lambda keeps Spark from parsing it once per mention.
+    return F.transform(F.array(_parse(_bracketed(text), object_type)), _only_item)[0]

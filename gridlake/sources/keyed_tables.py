@@ -14,7 +14,7 @@ from dataclasses import replace
 from math import ceil
 from threading import RLock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.config import MB, LakeConfig
@@ -105,6 +105,16 @@ class KeyedTable:
         """``rows`` with one task per bucket: ready to join the table, and to fill one file each."""
         return rows.repartition(self.versions.buckets, *self.spec.key)
 
+    def may_match(self, rows: DataFrame) -> Column:
+        """A filter that keeps all stored rows with a key in ``rows`` and lets scans skip others.
+
+        It takes a job to work out, so a table that is read in one wave of tasks goes without.
+        """
+        column = self.spec.prune_by
+        if not column or self.versions.buckets <= self.spark.sparkContext.defaultParallelism:
+            return F.lit(True)
+        return F.col(column).isin([value for (value,) in rows.select(column).distinct().collect()])
+
     def is_due_for_rewrite(self) -> bool:
         """Whether a rewrite costs next to nothing, or is needed to keep reads fast."""
         first, later = self._usage(revised=0), self._usage(revised=1)

@@ -12,6 +12,7 @@ from gridlake.operators.dedupe import greatest_per_key
 from gridlake.operators.joins import lookup
 from gridlake.operators.merge import merge
 from gridlake.plans import silver
+from gridlake.plans.upsert import MergeCounts
 from gridlake.queries import standings
 from gridlake.schema import AUDIT, RESULT_KEY, RESULTS
 from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, result
@@ -54,6 +55,20 @@ def test_an_upsert_neither_shuffles_stored_rows_nor_reads_their_values(session,
     assert set(re.findall(r"(\w+):", read_schemas)) == {*RESULT_KEY, *AUDIT, "batch_id", "revision"}
 
 
+def test_an_upsert_into_a_large_table_scans_only_its_seasons(session, lake, final_plan):
+    config = replace(lake.config, expected_bytes={RESULTS.name: 500 * MB}, rewrite_below_bytes=0)
+    lake = Lake(session, config)
+    history = [result(season=2020), result(season=2024)]
+    bronze = bronze_rows(session, RESULTS, {JANUARY: history, MARCH: [result(), result("bo")]})
+    silver.merge_batch(lake, RESULTS, JANUARY, bronze=bronze)
+    assert silver.merge_batch(lake, RESULTS, MARCH, bronze=bronze).outcome == MergeCounts(1, 1)
+
+    table = lake[RESULTS.silver]
+    assert table.read().count() == 3
+    candidates = table.read().filter(table.may_match(bronze.filter(F.col("batch_id") == MARCH)))
+    assert final_plan(candidates).count("EqualTo(season,2024)") == 2
+
+
 def test_the_standings_view_reads_and_totals_the_facts_once(session, archives, final_plan):
     plan = final_plan(standings.driver_standings(session, str(archives["sample"])))
     assert plan.count("raw_results.parquet") == 1
