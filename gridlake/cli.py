@@ -8,12 +8,12 @@ from inspect import signature
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.config import MB, LakeConfig
+from gridlake.config import LakeConfig
 from gridlake.lake import Lake
 from gridlake.plans import bronze, gold, jobs, ledger
 from gridlake.quality import deliveries
 from gridlake.reports import standings
-from gridlake.schema import ENTITIES, FACTS, LEDGER, REGIONS, RESULTS, ddl
+from gridlake.schema import FACTS, LEDGER, REGIONS, RESULTS, ddl
 from gridlake.session import job_session
 
 OK, REFUSED = 0, 1
@@ -147,8 +147,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gridlake").setLevel(logging.INFO)
 
-    expected = {entity.name: options.pop(f"{entity.name}_mb") * MB for entity in ENTITIES}
-    config = LakeConfig(options.pop("name"), options.pop("root"), options.pop("landing"), expected)
+    config = LakeConfig(options.pop("name"), options.pop("root"), options.pop("landing"))
     command = options.pop("command")
     return command(Lake(job_session(), config), **options)
 
@@ -158,9 +157,6 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--root", required=True, help="folder or URI of the lake's tables")
     parser.add_argument("--landing", required=True, help="folder or URI in which batches arrive")
     parser.add_argument("--name", default="racing", help="prefix of the lake's databases")
-    sizes = parser.add_argument_group("sizes that the bronze tables are expected to reach")
-    for entity in ENTITIES:
-        sizes.add_argument(f"--{entity.name}-mb", type=int, default=0, metavar="MB")
 
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:

@@ -17,9 +17,8 @@ class LakeConfig:
         name: Prefix of the four databases, as in ``racing_silver``.
         root: Folder or URI that holds the tables, one subfolder per layer.
         landing: Folder or URI in which each batch arrives as a subfolder.
-        expected_bytes: By entity name, the size that its bronze table is expected to reach. It
-            decides how many buckets the tables made from it get. An entity that is not listed, or
-            is already larger, is expected to stay as large as it is.
+        expected_bytes: By entity name, the size that its bronze table is expected to reach. The
+            tables made from it then get enough buckets from the start, and not as they grow.
         rewrite_below_bytes: An upsert rewrites a table that is smaller than this, which keeps it
             in one file per bucket. To a larger one it appends only the rows that change.
     """

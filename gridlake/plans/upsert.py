@@ -55,6 +55,8 @@ def upsert(
     if missing := set(columns) - set(rows.columns):
         raise ValueError(f"the rows for {table.name} lack the columns {sorted(missing)}")
 
+    if table.is_outgrown():
+        table.compact()
     stored, incoming = table.read(with_revision=True), table.bucketed(rows.drop(*AUDIT))
     appends = delete_when is None and not table.is_due_for_rewrite()
     if appends:

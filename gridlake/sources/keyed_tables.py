@@ -1,9 +1,9 @@
 """Tables with one row per key, which can be changed without being rewritten.
 
 Corrections are scattered over all seasons, so no partitioning would spare a batch the rewrite of
-nearly everything. Instead the rows live in an insert-only table, ``<name>_versions``. A changed row
-is appended with a higher ``revision``, and the view ``<name>`` hides the versions before it. Now
-and then the table is rewritten without them.
+nearly everything. Instead the rows live in an insert-only table of versions. A changed row is
+appended with a higher ``revision``, and a view with the table's own name hides the versions before
+it. Now and then the table is rewritten without them.
 
 The versions are bucketed by the key, so neither the view nor an upsert shuffles a stored row. Keys
 are unique, so the buckets are even however many rows one season, team or driver has.
@@ -13,6 +13,7 @@ from collections.abc import Callable, Collection
 from dataclasses import replace
 from math import ceil
 from threading import RLock
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ BUCKET_BYTES = 32 * MB
 SMALL_BUCKET_BYTES = MB // 4
 # Spark's default for ``spark.sql.sources.bucketing.maxBuckets``.
 MAX_BUCKETS = 100_000
+# A table gets more buckets when it should have this many times as many.
+MAX_GROWTH = 4
 
 # Beyond either of these, reads have become slow enough to repay a rewrite.
 MAX_REVISED_SHARE = 0.25
@@ -51,7 +54,7 @@ def bucket_count(size: int, cores: int) -> int:
 class KeyedTable:
     """A silver or gold table. It is created by its first write and reads as empty until then.
 
-    ``expected_bytes`` is asked at that moment, to choose the number of buckets.
+    ``expected_bytes`` estimates its size, from which the number of buckets follows.
     """
 
     def __init__(
@@ -115,6 +118,9 @@ class KeyedTable:
             return F.lit(True)
         return F.col(column).isin([value for (value,) in rows.select(column).distinct().collect()])
 
+    def is_outgrown(self) -> bool:
+        return self.exists() and self._wanted_buckets() >= MAX_GROWTH * self.versions.buckets
+
     def is_due_for_rewrite(self) -> bool:
         """Whether a rewrite costs next to nothing, or is needed to keep reads fast."""
         first, later = self._usage(revised=0), self._usage(revised=1)
@@ -133,41 +139,48 @@ class KeyedTable:
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``bucketed`` rows, which may be computed from this table, its only versions."""
-        first_versions = rows.withColumns(dict.fromkeys((REVISION, _REVISED), F.lit(0)))
-        self.versions.replace({_REVISED: 0}, first_versions)
+        self.versions.replace({_REVISED: 0}, _as_first_versions(rows))
         if self._usage(revised=1).files:
             self.versions.clear_partition({_REVISED: 1})
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Like ``rewrite``, for rows in any distribution, with more buckets if need be."""
+        if self.is_outgrown():
+            self._move_to_more_buckets(rows)
+        else:
+            self.rewrite(self.bucketed(rows))
+
     def compact(self) -> None:
         """Drop the hidden versions and merge each bucket's files. No current row changes."""
         if self.exists():
-            self.rewrite(self.bucketed(self.read()))
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the content by ``rows``, which have one row per key and come from elsewhere.
-
-        A table that has outgrown its buckets is emptied first and starts again with more of them.
-        """
-        with self._lock:
-            if self.exists() and (wanted := self._wanted_buckets()) >= 2 * self.versions.buckets:
-                self.versions.clear()
-                self.spark.sql(f"DROP TABLE {self.versions.name}")
-                self._open(wanted)
-        self.rewrite(self.bucketed(rows))
+            self.overwrite(self.read())
 
     def _open(self, buckets: int) -> None:
+        versions = self._versions_in(f"{buckets}{_FOLDER_SUFFIX}", buckets)
+        versions.create()
+        self._versions = versions
+        current_rows = self._current_sql(self.spec.columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current_rows}")
+
+    def _move_to_more_buckets(self, rows: DataFrame) -> None:
+        """The new folder gets its name, and thereby takes over, only once it is complete."""
+        buckets, old = self._wanted_buckets(), self.versions
+        staged = self._versions_in(f"staged_{uuid4().hex}", buckets)
+        staged.append(_as_first_versions(rows.repartition(buckets, *self.spec.key)))
+        filesystem.move(self.spark, staged.location, f"{self._folder}/{buckets}{_FOLDER_SUFFIX}")
+        self._open(buckets)
+        old.clear()
+        for table in (staged, old):
+            self.spark.sql(f"DROP TABLE {table.name}")
+
+    def _versions_in(self, folder: str, buckets: int) -> Table:
         spec = replace(
             self.spec,
-            name=f"{self.spec.name}_versions",
+            name=f"{self.spec.name}_versions_{folder}",
             columns=dict(self.spec.columns) | {REVISION: "int", _REVISED: "int"},
             partition_by=(_REVISED,),
         )
-        location = f"{self._folder}/{buckets}{_FOLDER_SUFFIX}"
-        versions = Table(self.spark, self.config, spec, location, buckets)
-        versions.create()
-        self._versions = versions
-        current_rows = self._current_sql(self.spec.columns)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current_rows}")
+        return Table(self.spark, self.config, spec, f"{self._folder}/{folder}", buckets)
 
     def _current_sql(self, columns: Collection[str]) -> str:
         same_key = " AND ".join(f"later.`{name}` = version.`{name}`" for name in self.spec.key)
@@ -183,3 +196,7 @@ class KeyedTable:
 
     def _wanted_buckets(self) -> int:
         return bucket_count(self._expected_bytes(), self.spark.sparkContext.defaultParallelism)
+
+
+def _as_first_versions(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict.fromkeys((REVISION, _REVISED), F.lit(0)))
