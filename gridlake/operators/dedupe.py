@@ -1,8 +1,8 @@
-"""Removal of repeated keys, with a survivor that does not depend on the order of the rows."""
+"""Repeated keys: their removal, whatever the order of the rows, or their rejection."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,13 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     """
     greatest = F.max(F.struct(*order)).alias("_greatest")
     return rows.groupBy(*key).agg(greatest).select(*key, "_greatest.*")
+
+
+def require_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows, but a job that reads them fails if a key repeats or has a null in it."""
+    is_sound = F.count("*").over(Window.partitionBy(*key)) == 1
+    for name in key:
+        is_sound &= F.col(name).isNotNull()
+    complaint = F.concat(F.lit("repeated or incomplete key "), F.to_json(F.struct(*key)))
+    checked = rows.withColumn("_is_sound", is_sound)
+    return checked.filter(F.assert_true("_is_sound", complaint).isNull()).drop("_is_sound")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridlake.concurrency import run_together
 from gridlake.functions.racing import result_flags
 from gridlake.lake import Lake
+from gridlake.operators.dedupe import require_unique
 from gridlake.operators.joins import lookup, union_all
 from gridlake.plans.silver import carrying
 from gridlake.plans.upsert import upsert, with_audit_times
@@ -77,12 +78,10 @@ def with_circuit(races: DataFrame, circuits: DataFrame, how: str = "inner") -> D
 def publish_regions(lake: Lake, regions: DataFrame | None = None) -> None:
     """Replace the region map. Without ``regions``, keep the stored map or start the curated one."""
     if regions is None:
-        if lake[REGIONS].exists():
+        if lake[REGIONS].size():
             return
         regions = curated_regions(lake.spark)
-    if repeated := regions.groupBy("nationality").count().filter("count > 1").first():
-        raise ValueError(f"the region map lists {repeated.nationality!r} more than once")
-    lake[REGIONS].overwrite(regions)
+    lake[REGIONS].overwrite(require_unique(regions, ["nationality"]))
 
 
 def apply_regions(lake: Lake, regions: DataFrame, at: datetime | None = None) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.lake import Lake
+from gridlake.operators.joins import union_all
 from gridlake.plans.gold import as_facts, session_facts
 from gridlake.plans.silver import current_rows, valid_rows
 from gridlake.schema import RACE, RESULTS, SESSIONS, Entity
@@ -33,6 +34,6 @@ class Snapshot:
         """Like ``facts``, without the sprints."""
         return as_facts(self.silver(RESULTS, *_SCORING, *more), RACE)
 
-    def race_entries(self) -> DataFrame:
-        """The keys of the race facts, some more than once. This needs no shuffle."""
-        return valid_rows(self.source.bronze(RESULTS), RESULTS).select(*RESULTS.key)
+    def entries(self, *sessions: Entity) -> DataFrame:
+        """The keys of the given sessions' facts, some more than once. This needs no shuffle."""
+        return union_all(valid_rows(self.source.bronze(s), s).select(*s.key) for s in sessions)

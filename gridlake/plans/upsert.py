@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.clock import clock
 from gridlake.operators.merge import ACTION, INSERTED, STALE, UPDATED, merge
 from gridlake.schema import AUDIT
+from gridlake.scratch import materialize
 from gridlake.sources.keyed_tables import REVISION, KeyedTable
 
 
@@ -37,12 +38,13 @@ def upsert(
 ) -> MergeCounts:
     """Merge ``rows`` into ``table`` on the table's key, and create the table if it is missing.
 
-    ``rows`` must have one row per key and no null in a key. As a rule only the changed rows are
-    written, and of the stored ones only the key, the guard and the kept columns are read. The whole
-    table is rewritten if that is due anyway, or to delete. An insert sets both audit times; an
-    update moves ``updated_timestamp`` alone. Repeating an upsert changes nothing but that time.
+    As a rule only the changed rows are written, and of the stored ones only the key, the guard and
+    the kept columns are read. The whole table is rewritten if that is due anyway, or to delete. An
+    insert sets both audit times, and an update moves ``updated_timestamp`` alone. Repeating an
+    upsert changes nothing but that time.
 
     Args:
+        rows: One row per key, and no null in a key. If in doubt, use ``dedupe.require_unique``.
         update: The columns that a match overwrites; by default all.
         guard: A row is ignored if it is lower than the stored one in these columns.
         delete_when: A condition on ``rows``. Where it holds, the key is removed, not written.
@@ -56,6 +58,8 @@ def upsert(
         raise ValueError(f"the rows for {table.name} lack the columns {sorted(missing)}")
 
     if table.is_outgrown():
+        # The rows may be computed from the files that the table is about to give up.
+        rows = materialize(rows)
         table.compact()
     stored, incoming = table.read(with_revision=True), table.bucketed(rows.drop(*AUDIT))
     appends = delete_when is None and not table.is_due_for_rewrite()

@@ -6,7 +6,7 @@ from gridlake.plans.snapshot import Snapshot
 from gridlake.reports import all_time, dashboard, standings
 from gridlake.reports.dashboard import DEFAULT_SEASON
 from gridlake.reports.standings import CONSTRUCTOR_TITLE, DRIVER_TITLE
-from gridlake.schema import CONSTRUCTORS, DRIVERS
+from gridlake.schema import CONSTRUCTORS, DRIVERS, SESSIONS
 
 
 def driver_standings(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,12 +34,12 @@ def dominant_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def season_champions(spark: SparkSession, folder: str) -> DataFrame:
     """Every season's champion driver and constructor, with margin and running count of titles."""
-    return all_time.season_champions(standings.both_standings(*_both_titles(spark, folder)))
+    return all_time.season_champions(_both_standings(spark, folder))
 
 
 def career_totals(spark: SparkSession, folder: str) -> DataFrame:
     """All-time totals and rank of every driver and constructor by id, so namesakes stay apart."""
-    return all_time.career_totals(standings.both_standings(*_both_titles(spark, folder)))
+    return all_time.career_totals(_both_standings(spark, folder))
 
 
 def dashboard_dominant_charts(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,9 +81,11 @@ def dashboard_constructor_charts(
 
 def dashboard_season_options(spark: SparkSession, folder: str) -> DataFrame:
     """Both pages' season filters: the seasons on offer, their row counts and the default."""
-    return dashboard.season_options(standings.both_totals(*_both_titles(spark, folder)))
+    now = Snapshot.of_archive(spark, folder)
+    known = now.silver(DRIVERS), now.silver(CONSTRUCTORS)
+    return dashboard.season_options(standings.contenders(now.entries(*SESSIONS), *known))
 
 
-def _both_titles(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _both_standings(spark: SparkSession, folder: str) -> DataFrame:
     now = Snapshot.of_archive(spark, folder)
-    return now.facts(), now.silver(DRIVERS), now.silver(CONSTRUCTORS)
+    return standings.both_standings(now.facts(), now.silver(DRIVERS), now.silver(CONSTRUCTORS))

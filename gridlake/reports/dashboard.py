@@ -1,6 +1,7 @@
 """The datasets behind the dashboard's three pages: drivers, constructors and all time.
 
-They take the rows of a standings view. Those that show no rank also accept plain season totals.
+They take the rows of a standings view. Those that show no rank also accept season totals, and the
+season filter needs only the keys.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -59,9 +60,9 @@ def dominant_charts(top_drivers: DataFrame) -> DataFrame:
     )
 
 
-def season_options(both_totals: DataFrame, default: int = DEFAULT_SEASON) -> DataFrame:
+def season_options(contenders: DataFrame, default: int = DEFAULT_SEASON) -> DataFrame:
     """The entries of each page's season filter, newest first, with their row counts."""
-    seasons = both_totals.groupBy("kind", "season").agg(F.count("*").alias("season_rows"))
+    seasons = contenders.groupBy("kind", "season").agg(F.count("*").alias("season_rows"))
     page = Window.partitionBy("kind")
     return seasons.select(
         "*",

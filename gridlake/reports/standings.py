@@ -67,9 +67,7 @@ def standings(facts: DataFrame, dimension: DataFrame, title: Championship) -> Da
 
 def totals_by_kind(facts: DataFrame) -> DataFrame:
     """The measures per ``kind``, season and ``entity_id``, known or not, in one pass over facts."""
-    ids = ", ".join(f"'{title.kind}', {title.id}" for title in TITLES)
-    entries = facts.selectExpr("*", f"stack({len(TITLES)}, {ids}) AS (kind, entity_id)")
-    return entries.groupBy("kind", "season", "entity_id").agg(*_measures())
+    return _per_title(facts).groupBy("kind", "season", "entity_id").agg(*_measures())
 
 
 def competitors(drivers: DataFrame, constructors: DataFrame) -> DataFrame:
@@ -80,14 +78,15 @@ def competitors(drivers: DataFrame, constructors: DataFrame) -> DataFrame:
     )
 
 
-def both_totals(facts: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
-    """The season totals of both championships, told apart by ``kind``."""
-    return totals_by_kind(facts).join(competitors(drivers, constructors), ["kind", "entity_id"])
+def contenders(entries: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
+    """The ``kind``, season and ``entity_id`` of every standings row, from the facts' keys alone."""
+    entered = _per_title(entries).select("kind", "season", "entity_id").distinct()
+    return entered.join(competitors(drivers, constructors), ["kind", "entity_id"], "semi")
 
 
 def both_standings(facts: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
     """The standings of both championships, told apart by ``kind``."""
-    totals = both_totals(facts, drivers, constructors)
+    totals = totals_by_kind(facts).join(competitors(drivers, constructors), ["kind", "entity_id"])
     return with_rank(totals, "standing", ["kind", "season"], RANKED_BY)
 
 
@@ -160,6 +159,12 @@ def _measures(measures: dict[str, str] = MEASURES) -> list[Column]:
     return [F.expr(sql).alias(name) for name, sql in measures.items()]
 
 
+def _per_title(facts: DataFrame) -> DataFrame:
+    """Each fact once per championship, with the ``kind`` and ``entity_id`` that it counts for."""
+    ids = ", ".join(f"'{title.kind}', {title.id}" for title in TITLES)
+    return facts.selectExpr("*", f"stack({len(TITLES)}, {ids}) AS (kind, entity_id)")
+
+
 def _by_kind(rows: DataFrame, title: Championship) -> DataFrame:
     neutral = rows.withColumnsRenamed({title.id: "entity_id", title.name: "entity_name"})
     return neutral.select(F.lit(title.kind).alias("kind"), "*")

@@ -65,7 +65,7 @@ def _line_ups(entries: DataFrame) -> DataFrame:
     is_between = ~own.isin(low, high)
     nodes = F.when(is_between, F.array(own, low, high)).otherwise(F.array(own))
     group = F.struct(low, high, F.when(is_between, F.concat_ws("/", *_LINE_UP)).alias("race"))
-    placed = lookup(cars, ends.hint("merge"), _LINE_UP)
+    placed = lookup(cars.distinct(), ends.hint("merge"), _LINE_UP)
     members = placed.select(F.explode(nodes).alias("node"), group.alias("group"))
     return materialize(members.distinct())
 

@@ -9,7 +9,9 @@
 A lake can be started from an archive, and every report can be computed straight from one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +22,7 @@ from gridlake.operators.joins import lookup
 from gridlake.schema import ENTITIES, LEDGER, REGIONS, Entity, FileFormat, ddl
 from gridlake.scratch import scratch_path
 from gridlake.sources import filesystem
-from gridlake.sources.formats import belongs_to, entity_of
+from gridlake.sources.formats import belongs_to
 from gridlake.sources.landing import LandingZone, check_batch_id
 
 RECORDS_PER_PIECE = 20_000
@@ -47,10 +49,7 @@ class Archive:
         """The records of all landing files, or only of the given entities' files."""
         schema = "record_no bigint, batch_id string, file_name string, body string"
         records = self._read("landing_records", schema)
-        wanted = F.lit(not entities)
-        for entity in entities:
-            wanted |= belongs_to(F.col("file_name"), entity)
-        return records.filter(wanted)
+        return records.filter(_belongs_to_any(entities)) if entities else records
 
     def landing_folders(self) -> DataFrame:
         """The ``batch_id`` of every landing folder. Loose files are no batches."""
@@ -88,10 +87,10 @@ def restore_files(
     file is renamed into the landing zone once it is whole; both must be on one file system.
     """
     spark = landing.spark
-    sizes = records.groupBy(*_FILE).agg(F.ceil(F.count("*") / records_per_piece).alias("pieces"))
-    piece = F.pmod(F.xxhash64("record_no"), F.col("pieces"))
-    dealt = lookup(records, sizes, _FILE).withColumn("piece", piece)
-    lines = dealt.select(*_FILE, "piece", _line())
+    needs_frame = _has_format(FileFormat.CSV, FileFormat.JSON_ARRAY)
+    # Plain lines need no shuffle: whatever a task holds of a file is a piece.
+    plain = records.filter(~needs_frame).selectExpr(*_FILE, "0 AS piece", "body AS line")
+    lines = plain.unionByName(_framed_lines(records.filter(needs_frame), records_per_piece))
 
     staging = scratch_path(spark, "landing")
     lines.write.partitionBy(*_FILE, "piece").text(staging)
@@ -106,6 +105,14 @@ def restore_files(
             filesystem.move(spark, file_path, f"{landing.root}/{batch_id}/{file_name}")
 
 
+def _framed_lines(records: DataFrame, records_per_piece: int) -> DataFrame:
+    """Deal each file's records to pieces of even size, and give each piece its frame."""
+    sizes = records.groupBy(*_FILE).agg(F.ceil(F.count("*") / records_per_piece).alias("pieces"))
+    piece = F.pmod(F.xxhash64("record_no"), F.col("pieces"))
+    dealt = lookup(records, sizes, _FILE).withColumn("piece", piece)
+    return dealt.select(*_FILE, "piece", _line().alias("line"))
+
+
 def _line() -> Column:
     """A record with the text that its place in a piece calls for: header, brackets or comma."""
     in_piece = Window.partitionBy(*_FILE, "piece").orderBy("record_no")
@@ -113,8 +120,7 @@ def _line() -> Column:
     is_last = F.lead("record_no").over(in_piece).isNull()
 
     body, file_name = F.col("body"), F.col("file_name")
-    arrays = [entity.name for entity in ENTITIES if entity.format is FileFormat.JSON_ARRAY]
-    in_array = entity_of(file_name).isin(arrays)
+    in_array = _has_format(FileFormat.JSON_ARRAY)
     is_element = in_array & ~is_blank(body)
 
     opening = F.when(in_array, "[")
@@ -132,6 +138,14 @@ def _line() -> Column:
     )
 
 
+def _has_format(*formats: FileFormat) -> Column:
+    return _belongs_to_any(entity for entity in ENTITIES if entity.format in formats)
+
+
+def _belongs_to_any(entities: Iterable[Entity]) -> Column:
+    return reduce(or_, (belongs_to(F.col("file_name"), entity) for entity in entities))
+
+
 def _partition_folders(spark: SparkSession, parent: str) -> Iterator[tuple[str, str]]:
     """The value and the path of each ``column=value`` folder in ``parent``."""
     for entry in filesystem.list_folder(spark, parent):

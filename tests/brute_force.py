@@ -39,6 +39,27 @@ def nearest(linked, sources):
     return sorted((node, *min(offers[node], default=(None, None))) for node in linked)
 
 
+def people(drivers, usage):
+    """Each id's person, from drivers as (id, name, birth date) and a count of facts by id."""
+
+    def folded(text):
+        return "".join(text.split()).lower()
+
+    def commonest(ids):
+        return min(ids, key=lambda id_: (-usage[id_], id_))
+
+    traits = {
+        id_: (folded(name), born) if born and len(name.split()) > 1 else id_
+        for id_, name, born in drivers
+    }
+    person = {id_: commonest(o for o in traits if traits[o] == traits[id_]) for id_ in traits}
+    for id_ in usage.keys() - traits.keys():
+        alike = [o for o in {*usage, *traits} if o == id_ or folded(o) == folded(id_) != ""]
+        owners = {person[other] for other in alike if other in traits} or {commonest(alike)}
+        person[id_] = owners.pop() if len(owners) == 1 else id_
+    return person
+
+
 def ratings(facts):
     """Duels and rating by season and driver, from (season, round, team, driver, position, ...)."""
     line_ups = defaultdict(lambda: defaultdict(list))

@@ -1,9 +1,13 @@
+from collections import Counter
 from datetime import date
 
 import pytest
 
+from gridlake.plans.snapshot import Snapshot
 from gridlake.quality import identities
-from gridlake.queries import audits, standings
+from gridlake.queries import audits
+from gridlake.schema import DRIVERS
+from tests import brute_force
 from tests.rows import frame, race_facts, values
 
 BORN, BORN_LATER = date(2000, 1, 1), date(2001, 1, 1)
@@ -56,15 +60,23 @@ def test_a_car_that_was_delivered_under_two_ids_is_credited_once(facts, drivers)
 
 
 @pytest.mark.parametrize("archive", ["sample", "odd", "empty"])
-def test_every_id_leads_to_one_person_in_one_step(spark, archives, archive):
-    rows = audits.resolve_driver_identities(spark, str(archives[archive])).collect()
-    person_of = {row.driver_id: row.person_id for row in rows}
-    assert len(person_of) == len(rows)
-    assert all(person_of[person] == person for person in person_of.values())
-
-
-def test_resolved_standings_recover_starts_under_misspelt_ids(spark, data_folder):
-    def starts(query):
-        return query(spark, str(data_folder / "sf0.01")).groupBy().sum("race_starts").first()[0]
-
-    assert starts(audits.resolved_driver_standings) > starts(standings.driver_standings)
+def test_identities_and_their_standings_equal_brute_force(spark, archives, archive):
+    folder = str(archives[archive])
+    now = Snapshot.of_archive(spark, folder)
+    facts = now.facts().collect()
+    drivers = values(now.silver(DRIVERS, "driver_name", "date_of_birth"))
+    person = brute_force.people(drivers, Counter(fact.driver_id for fact in facts))
+    resolved = audits.resolve_driver_identities(spark, folder)
+    assert values(resolved, "driver_id", "person_id") == sorted(person.items())
+
+    cars = {
+        (f.season, person[f.driver_id], f.round, f.constructor_id, f.session_type): f
+        for f in sorted(facts, key=lambda f: (person[f.driver_id] == f.driver_id, f.driver_id))
+    }
+    starts = Counter(car[:2] for car in cars)
+    wins = Counter(car[:2] for car, fact in cars.items() if fact.is_win)
+    described = {driver[0] for driver in drivers}
+    table = audits.resolved_driver_standings(spark, folder)
+    assert values(table, "season", "driver_id", "race_starts", "number_of_wins") == sorted(
+        (*entry, starts[entry], wins[entry]) for entry in starts if entry[1] in described
+    )

@@ -4,9 +4,11 @@ from itertools import combinations, groupby
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gridlake.operators.dedupe import require_unique
 from gridlake.operators.graph import connected_components, nearest_sources
 from gridlake.operators.joins import lookup
 from gridlake.operators.pairs import pairs_within
@@ -96,6 +98,17 @@ def test_a_crowded_group_gives_each_pair_once_from_its_tiles(spark):
     assert values(pairs, "team", "a.car", "b.car") == sorted(expected)
 
 
+@pytest.mark.parametrize("culprit", [("a", 1), ("a", None)])
+def test_a_repeated_or_incomplete_key_fails_the_job(spark, culprit):
+    def checked(rows):
+        return values(require_unique(frame(spark, "team string, car int", rows), ["team", "car"]))
+
+    sound = [("", 1), ("a", 1), ("a", 2)]
+    assert checked(sound) == sound
+    with pytest.raises(SparkRuntimeException, match='"team":"a"'):
+        checked([*sound, culprit])
+
+
 def test_a_lookup_matches_null_with_null_and_keeps_unmatched_rows(spark):
     rows = frame(spark, "key string", [("a",), ("",), (None,)])
     table = frame(spark, "key string, found int", [("a", 1), (None, 2)])

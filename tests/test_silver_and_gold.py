@@ -1,6 +1,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from gridlake.functions.text import title_case
 from gridlake.plans import bronze, gold, silver
@@ -157,6 +158,6 @@ def test_a_given_region_map_replaces_the_curated_one_and_then_stays(spark, lake)
     own = frame(spark, "nationality string, region string", [("Martian", "Space")])
     gold.publish_regions(lake, own)
     gold.publish_regions(lake)
-    with pytest.raises(ValueError, match="Martian"):
+    with pytest.raises(SparkRuntimeException, match="Martian"):
         gold.publish_regions(lake, own.union(own))
     assert values(lake[REGIONS].read()) == [("Martian", "Space")]

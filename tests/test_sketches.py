@@ -1,10 +1,16 @@
-"""Estimates against exact counts, on inputs that are too large for the sketches to hold exactly."""
+"""Estimates against exact counts, on large inputs and on odd ones."""
 
+from collections import Counter, defaultdict
+from math import ceil
+
+import numpy as np
 import pytest
 
+from gridlake.plans.snapshot import Snapshot
 from gridlake.quality import sketches
 from gridlake.queries import estimates
 from gridlake.schema import RESULTS
+from gridlake.sources.archive import Archive
 from tests.rows import FEBRUARY, JANUARY, bronze_rows, result, values
 
 
@@ -57,15 +63,40 @@ def test_quantiles_are_season_totals_of_about_the_right_rank(spark):
 
 
 @pytest.mark.parametrize("archive", ["odd", "empty"])
-@pytest.mark.parametrize(
-    "query",
-    [
-        estimates.approx_distinct_entrants,
-        estimates.approx_heavy_constructors,
-        estimates.approx_season_points_quantiles,
-    ],
-)
-def test_sketches_cope_with_odd_rows_and_with_none(spark, archives, archive, query):
-    rows = query(spark, str(archives[archive])).collect()
-    assert bool(rows) == (archive == "odd")
-    assert all(None not in tuple(row) for row in rows)
+def test_estimates_of_a_few_odd_rows_are_exact(spark, archives, archive):
+    folder = str(archives[archive])
+    periods, batches = defaultdict(list), defaultdict(Counter)
+    for row in Archive(spark, folder).bronze(RESULTS).collect():
+        for period in () if row.season is None else (str(row.season), "all"):
+            periods[period].append(row)
+        if row.constructorId is not None:
+            batches[row.batch_id][row.constructorId] += 1
+
+    def distinct(rows, column):
+        return len({row[column] for row in rows} - {None})
+
+    assert values(estimates.approx_distinct_entrants(spark, folder)) == sorted(
+        (period, len(rows), distinct(rows, "driverId"), distinct(rows, "constructorId"))
+        for period, rows in periods.items()
+    )
+    assert values(estimates.approx_heavy_constructors(spark, folder)) == sorted(
+        (batch_id, team, teams.total(), rows)
+        for batch_id, teams in batches.items()
+        for team, rows in teams.items()
+        if rows >= 0.01 * teams.total()
+    )
+
+
+@pytest.mark.parametrize("archive", ["odd", "empty"])
+def test_quantiles_of_a_few_odd_rows_are_exact(spark, archives, archive):
+    folder, seasons = str(archives[archive]), defaultdict(Counter)
+    for fact in Snapshot.of_archive(spark, folder).facts().collect():
+        seasons[fact.season][fact.driver_id] += fact.points or 0.0
+
+    expected = []
+    for season, drivers in sorted(seasons.items()):
+        totals = np.sort(list(drivers.values()))
+        quantiles = (totals[ceil(share * len(totals)) - 1] for share in (0.5, 0.9, 0.99))
+        expected.append((season, len(totals), *quantiles))
+    found = estimates.approx_season_points_quantiles(spark, folder)
+    np.testing.assert_equal(values(found), expected)
