@@ -25,11 +25,12 @@ def points_or_zero() -> Column:
 def total_sql(points: str) -> str:
     """A sum of ``points`` that is the same in any order, so that totals can be tied and joined on.
 
-    Doubles such as 0.1 add up differently from run to run, so the sum is taken in decimals unless
-    it is NaN, infinite or otherwise beyond them.
+    Doubles such as 0.1 add up differently from run to run, but whole numbers do not. So whole
+    points and billionths of a point are counted apart. Nulls, NaN and infinities act as in ``sum``.
     """
-    exact = f"double(sum(try_cast({points} AS decimal(27, 12))))"
-    return f"if(abs(sum({points})) < 1e15, {exact}, sum({points}))"
+    whole = f"rint({points})"
+    billionths = f"rint(nanvl({points} - {whole}, 0) * 1e9)"
+    return f"(sum({whole}) * 1e9 + sum({billionths})) / 1e9"
 
 
 def round_block(width: int = ROUNDS_PER_BLOCK) -> Column:

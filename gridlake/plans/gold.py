@@ -47,9 +47,6 @@ SOURCES = {
     DIM_CONSTRUCTORS: (CONSTRUCTORS,),
 }
 
-# Groups of entities that share no gold table, so that each can run at its own pace.
-BRANCHES = (SESSIONS, (RACES, CIRCUITS), (DRIVERS, CONSTRUCTORS))
-
 
 def as_facts(session_rows: DataFrame, session_type: str) -> DataFrame:
     """Silver results or sprints with their session type and flags."""
@@ -172,6 +169,14 @@ def rebuild(
     run_together(lake.spark, *(partial(replace, table) for table in _made_from(entities)))
 
 
+def branches(entities: Collection[Entity]) -> list[list[Entity]]:
+    """``entities`` in groups that share no gold table, so that each can run at its own pace."""
+    linked = (SESSIONS, (RACES, CIRCUITS), (DRIVERS, CONSTRUCTORS))
+    groups = [[entity for entity in group if entity in entities] for group in linked]
+    without_gold = [[entity] for entity in entities if not _made_from([entity])]
+    return [*filter(None, groups), *without_gold]
+
+
 def needs_regions(entities: Collection[Entity]) -> bool:
     return DRIVERS in entities or CONSTRUCTORS in entities
 

@@ -21,12 +21,19 @@ from gridlake.sources.archive import Archive
 
 
 def landing_validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Check every landing batch against the schemas, and tell which loads would be refused."""
+    """Check every landing batch against the schemas, and tell which loads would be refused.
+
+    One row per batch and entity, with the verdict ``accepted``, ``missing`` or ``malformed``.
+    """
     return deliveries.validation_report(Archive(spark, folder).landing_records())
 
 
 def landing_field_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which JSON fields each batch really carries, declared or not."""
+    """Show which JSON fields each batch really carries, declared or not.
+
+    One row per batch, entity and top-level field. Loads drop undeclared fields without a word, so
+    this is where a new one gets noticed.
+    """
     return deliveries.field_drift(Archive(spark, folder).landing_records())
 
 
@@ -36,18 +43,27 @@ def results_per_season(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_loss_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count per entity and batch the rows that are dropped on the way to silver."""
+    """Count per entity and batch the rows that are dropped on the way to silver.
+
+    The raw rows are the sum of those rejected for a null key, the repeats and those kept.
+    """
     archive = Archive(spark, folder)
     return losses.conform_losses({entity: archive.bronze(entity) for entity in ENTITIES})
 
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """List the result keys that one batch states in different ways."""
+    """List the result keys that one batch states in different ways.
+
+    Silver keeps only one of the versions, so these are the places where it may have chosen wrongly.
+    """
     return losses.conflicting_duplicates(*map(Archive(spark, folder).bronze, SESSIONS))
 
 
 def orphan_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the drivers, constructors and races that facts name but no delivery describes."""
+    """Find the drivers, constructors and races that facts name but no delivery describes.
+
+    One row per missing key, with the facts and points that reports joining on it lose.
+    """
     now = Snapshot.of_archive(spark, folder)
     return losses.orphan_keys(now.facts(), *map(now.silver, (DRIVERS, CONSTRUCTORS, RACES)))
 
@@ -71,7 +87,10 @@ def incremental_versus_full_drift(
 
 
 def session_consistency_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the sessions whose merged results contradict themselves."""
+    """Find the sessions whose merged results contradict themselves.
+
+    These have no winner or several, a place that is held twice, or a driver who is entered twice.
+    """
     return consistency.contradictory_sessions(Snapshot.of_archive(spark, folder).facts())
 
 
@@ -88,7 +107,10 @@ def namesake_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_driver_identities(spark: SparkSession, folder: str) -> DataFrame:
-    """Map misspelt and doubled driver ids to one person each."""
+    """Map misspelt and doubled driver ids to one person each.
+
+    One row per id in the facts or among the drivers; ``quality.identities`` has the rules.
+    """
     now = Snapshot.of_archive(spark, folder)
     return identities.resolve(now.facts(), now.silver(DRIVERS))
 

@@ -66,7 +66,11 @@ def bronze_replace_batch(
 
 
 def quarantine_malformed_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the sound results of every batch, and return the records that were set aside."""
+    """Load the sound results of every batch, and return the records that were set aside.
+
+    One row per malformed record, with its text. The ``reason`` is ``syntax`` if it is not one JSON
+    object, and ``type`` if a value does not fit its field.
+    """
     lake = replay.load_all_deliveries(Archive(spark, folder), RESULTS, bronze.rescue)
     quarantine = lake[bronze.quarantine_of(RESULTS)].read()
     return quarantine.select("batch_id", "file_name", "body", "reason")

@@ -11,7 +11,11 @@ from gridlake.sources.archive import Archive
 
 
 def approx_distinct_entrants(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the different drivers and constructors per season from summaries kept per batch."""
+    """Estimate the different drivers and constructors per season from summaries kept per batch.
+
+    The period ``all`` covers every season. Row counts are exact, and the estimates are good to
+    about one percent.
+    """
     lake = Lake.scratch(spark)
     sketches.store_entrant_summaries(lake, Archive(spark, folder).bronze(RESULTS))
     return sketches.distinct_entrants(lake)
@@ -28,20 +32,34 @@ def approx_heavy_constructors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def driver_season_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Rate drivers season after season from their duels with teammates."""
+    """Rate drivers season after season from their duels with teammates.
+
+    One row per season and driver with a duel, giving the rating after it. Everybody starts at 1500.
+    """
     return ratings.season_ratings(Snapshot.of_archive(spark, folder).race_facts())
 
 
 def predict_podium(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn from past seasons how likely each car of the recent ones was to reach the podium."""
+    """Learn from past seasons how likely each car of the recent ones was to reach the podium.
+
+    The model is fitted on the seasons before 2023. One row per later race fact.
+    """
     return podium.podium_chances(Snapshot.of_archive(spark, folder).race_facts("grid_position"))
 
 
 def forecast_season_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecast each returning driver's points per race in the recent seasons."""
+    """Forecast each returning driver's points per race in the recent seasons.
+
+    The model is fitted on the seasons before 2023. One row per later season and driver who also
+    raced in the season before it.
+    """
     return forecast.points_forecast(Snapshot.of_archive(spark, folder).race_facts())
 
 
 def cluster_driver_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Sort drivers into five kinds of career."""
+    """Sort drivers into five kinds of career.
+
+    One row per driver with at least five races: the shares finished, scored in and ended on the
+    podium, and the cluster that these fall into.
+    """
     return profiles.career_profiles(Snapshot.of_archive(spark, folder).race_facts())

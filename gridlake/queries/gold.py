@@ -33,7 +33,11 @@ def gold_nationality_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_dim_races(spark: SparkSession, folder: str) -> DataFrame:
-    """The races dimension, made only from races and circuits that arrived in the same batch."""
+    """The races dimension, made only from races and circuits that arrived in the same batch.
+
+    One row per season and round. A race without such a circuit is not written, and a changed
+    circuit alone refreshes nothing.
+    """
     return _maintained(Archive(spark, folder), DIM_RACES, gold.update_races_within_batch)
 
 
@@ -53,7 +57,10 @@ def gold_dim_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_fact_session_results(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table of races and sprints, with win, podium and points flags."""
+    """The fact table of races and sprints, with win, podium and points flags.
+
+    One row per season, round, constructor, driver and session type, known to the dimensions or not.
+    """
     return _maintained(Archive(spark, folder), FACTS, gold.update_facts)
 
 

@@ -8,21 +8,33 @@ from gridlake.sources.archive import Archive
 
 
 def merge_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How many result keys each batch inserted, updated or had held back as stale."""
+    """How many result keys each batch inserted, updated or had held back as stale.
+
+    One row per batch in load order, with the size of the silver table after it.
+    """
     return history.merge_outcomes(Archive(spark, folder).bronze(RESULTS), RESULTS)
 
 
 def standings_after_each_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """How each batch's new rows and corrections moved the constructor standings."""
+    """How each batch's new rows and corrections moved the constructor standings.
+
+    One row per batch, season and constructor that had facts by then, with the standing before.
+    """
     archive = Archive(spark, folder)
     return history.standings_after_each_batch(archive.bronze(RESULTS), archive.bronze(SPRINTS))
 
 
 def result_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The corrections that later batches made to race results, with old and new values."""
+    """The corrections that later batches made to race results, with old and new values.
+
+    One row per result and batch that changed its grid, laps, points, position or status.
+    """
     return history.result_changes(Archive(spark, folder).bronze(RESULTS))
 
 
 def driver_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each driver's name, birth date and nationality, with the batches in which they held."""
+    """Each driver's name, birth date and nationality, with the batches in which they held.
+
+    One row per driver and period without a change. The current one has no ``to_batch_id``.
+    """
     return history.attribute_history(Archive(spark, folder).bronze(DRIVERS), DRIVERS)

@@ -17,7 +17,10 @@ CLOCK = datetime(2026, 1, 5)
 
 
 def identify_next_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the earliest landing folder that the ledger does not track."""
+    """Find the earliest landing folder that the ledger does not track.
+
+    Always one row. If nothing is pending, ``batch_id`` is empty and ``has_batch`` is false.
+    """
     archive = Archive(spark, folder)
     lake = _lake_with_ledger(archive)
     restore_folders(lake.landing, archive.landing_folders())
@@ -52,7 +55,10 @@ def requeue_stopped_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reset_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Empty the ledger, and list the queue, which then holds every landing folder."""
+    """Empty the ledger, and list the queue, which then holds every landing folder.
+
+    ``was_tracked`` marks the folders that were in progress or completed and will now run again.
+    """
     archive = Archive(spark, folder)
     lake = _lake_with_ledger(archive)
     ledger.reset(lake)

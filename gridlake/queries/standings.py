@@ -28,12 +28,18 @@ def race_only_standings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dominant_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten champions with the highest score for titles, wins and podiums."""
+    """The ten champions with the highest score for titles, wins and podiums.
+
+    A title counts 100, a win 10 and a podium 3. Drivers are told apart by name and nationality.
+    """
     return all_time.dominant_drivers(driver_standings(spark, folder))
 
 
 def season_champions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every season's champion driver and constructor, with margin and running count of titles."""
+    """Every season's champion driver and constructor, with margin and running count of titles.
+
+    One row per title; joint champions each get one. The margin is over the best of the rest.
+    """
     return all_time.season_champions(_both_standings(spark, folder))
 
 

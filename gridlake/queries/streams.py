@@ -55,7 +55,10 @@ def stream_constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Track per race month how many results came and how long after the race they were loaded."""
+    """Track per race month how many results came and how long after the race they were loaded.
+
+    A row is late if it was loaded more than 30 days after its race.
+    """
     lake = _streamed(Archive(spark, folder), [RESULTS], delivery_lag.start_lag_monitor)
     return lake[delivery_lag.DELIVERY_LAG].read().drop(*AUDIT)
 

@@ -34,6 +34,9 @@ MAX_BUCKETS = 100_000
 # A table gets more buckets when it should have this many times as many.
 MAX_GROWTH = 4
 
+# Up to this much of later versions per bucket, a read hashes their keys and need not sort.
+MAX_HASHED_BYTES = 4 * MB
+
 # Beyond either of these, reads have become slow enough to repay a rewrite.
 MAX_REVISED_SHARE = 0.25
 MAX_FILES_PER_BUCKET = 64
@@ -98,11 +101,14 @@ class KeyedTable:
         if not self.exists():
             return no_rows(self.spark, columns)
         self.spark.catalog.refreshTable(self.versions.name)
-        if self._usage(revised=1).files:
-            return self.spark.sql(self._current_sql(columns))
-        return self.spark.sql(
-            f"SELECT {listed(columns)} FROM {self.versions.name} WHERE {_REVISED} = 0"
-        )
+        later = self._usage(revised=1)
+        if not later.files:
+            query = f"SELECT {listed(columns)} FROM {self.versions.name} WHERE {_REVISED} = 0"
+        elif later.size <= MAX_HASHED_BYTES * self.versions.buckets:
+            query = self._current_sql(columns, join="SHUFFLE_HASH")
+        else:
+            query = self._current_sql(columns)
+        return self.spark.sql(query)
 
     def bucketed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with one task per bucket: ready to join the table, and to fill one file each."""
@@ -182,10 +188,10 @@ class KeyedTable:
         )
         return Table(self.spark, self.config, spec, f"{self._folder}/{folder}", buckets)
 
-    def _current_sql(self, columns: Collection[str]) -> str:
+    def _current_sql(self, columns: Collection[str], join: str = "MERGE") -> str:
         same_key = " AND ".join(f"later.`{name}` = version.`{name}`" for name in self.spec.key)
         return f"""
-            SELECT /*+ MERGE(later) */ {listed(columns)}
+            SELECT /*+ {join}(later) */ {listed(columns)}
             FROM {self.versions.name} AS version
             ANTI JOIN {self.versions.name} AS later
             ON later.{_REVISED} = 1 AND {same_key} AND later.{REVISION} > version.{REVISION}

@@ -72,7 +72,7 @@ def test_an_upsert_into_a_large_table_scans_only_its_seasons(session, lake, fina
 def test_the_standings_view_reads_and_totals_the_facts_once(session, archives, final_plan):
     plan = final_plan(standings.driver_standings(session, str(archives["sample"])))
     assert plan.count("raw_results.parquet") == 1
-    assert plan.count("partial_sum(points") == 1
+    assert plan.count("partial_sum(rint(points") == 1
 
 
 def test_a_season_filter_on_the_view_reaches_the_scan(session, archives, final_plan):

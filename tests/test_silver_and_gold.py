@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from gridlake.functions.text import title_case
-from gridlake.plans import bronze, gold, silver
+from gridlake.plans import gold, jobs, silver
 from gridlake.plans.upsert import MergeCounts
 from gridlake.schema import (
     AUDIT,
@@ -90,8 +90,7 @@ def test_a_newly_declared_entity_is_loaded_and_cleaned_like_the_others(spark, la
     tyres = Entity("tyres", "tyres_*", FileFormat.CSV, fields, key=("tyre_id",))
     (landing / JANUARY).mkdir()
     (landing / JANUARY / "tyres_soft.csv").write_text("tyre no,Maker\n1,acme\n1,acme\n,nobody\n")
-    bronze.ingest(lake, tyres, JANUARY)
-    silver.merge_batch(lake, tyres, JANUARY)
+    jobs.refresh_batch(lake, JANUARY, entities=[tyres])
     assert values(spark.table(lake[tyres.silver].name), "tyre_id", "maker") == [(1, "Acme")]
 
 
