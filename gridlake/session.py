@@ -5,9 +5,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 # With megabytes of input, a job spends its time planning and compiling. These shorten both.
 _LOCAL_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
     "spark.driver.memory": "8g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -6,7 +6,7 @@ import pytest
 
 from gridlake import Lake, LakeConfig
 from gridlake.scratch import CHECKPOINT_SETTING
-from gridlake.session import local_session
+from gridlake.session import JVM_OPTIONS, local_session
 from tests.archives import write_empty_archive, write_odd_archive
 
 
@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         CHECKPOINT_SETTING: str(folder / "checkpoints"),
         # Tiny jobs end before the JVM's optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Xms2g -XX:TieredStopAtLevel=1",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "3",
     }
