@@ -14,47 +14,60 @@ from gridlake.scratch import materialize
 
 
 def connected_components(members: DataFrame) -> DataFrame:
-    """Every ``node``, with the lowest node of its ``component`` and the ``component_size``.
+    """Every ``node``, with the lowest node of its ``component`` and the ``component_size``."""
+    hubs = members.groupBy("group").agg(F.min("node").alias("hub"))
+    linked = component_labels(lookup(members, hubs, ["group"]).select("node", "hub"))
+    nodes = members.select("node").distinct().withColumn("label", F.col("node"))
+    labels = materialize(relabel(nodes, "label", linked))
+
+    components = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("component_size")
+    )
+    return lookup(labels, components, ["label"]).select("node", "component", "component_size")
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """Each ``node`` that two columns link to another, with one node of its component as ``label``.
 
     Follows the randomised contraction of Bögeholz, Brand and Todor (2020): each node merges into
     a nearby one that is chosen by hash. The graph shrinks by a constant factor per step, so even
     long chains take a logarithmic number of steps, and each step costs less than the one before.
     """
-    hubs = members.groupBy("group").agg(F.min("node").alias("neighbour"))
-    edges = _undirected(lookup(members, hubs, ["group"]))
-
+    edges = _undirected(links.toDF("node", "neighbour"))
     merges = []
     while not edges.isEmpty():
         merged = _contract(edges, seed=len(merges))
         merges.append(merged)
-        edges = _undirected(_relabel(_relabel(edges, "node", merged), "neighbour", merged))
+        edges = _undirected(relabel(relabel(edges, "node", merged), "neighbour", merged))
 
-    labels = members.select("node").distinct().withColumn("label", F.col("node"))
-    if merges:
-        # Compose from the last step backwards, so that each join is only as large as its own step.
-        final = merges.pop()
-        for merged in reversed(merges):
-            final = _relabel(merged, "label", final)
-        labels = materialize(_relabel(labels, "label", final))
+    # Compose from the last step backwards, so that each join is only as large as its own step.
+    labels = merges[-1] if merges else edges.toDF("node", "label")
+    for merged in reversed(merges[:-1]):
+        labels = relabel(merged, "label", labels)
+    return materialize(labels) if len(merges) > 1 else labels
 
-    components = labels.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    return lookup(labels, components, ["label"]).select("node", "component", "component_size")
+
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its ``label``, if it has one."""
+    relabelled = lookup(rows, labels.selectExpr(f"node AS `{column}`", "label AS _label"), [column])
+    return relabelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
     """Every ``node`` that can be reached from ``sources``, with its ``distance`` and ``source``.
 
     Sharing a group is one step. Of several equally near sources the lowest is given. The search is
-    breadth-first; a step can only lead back to the last two levels, so only those are excluded.
+    breadth-first. A group leads to all its members at once and is then dropped, and with it go the
+    memberships of the nodes reached before. So each level reads fewer rows than the last.
     """
     levels = [materialize(sources.select("node", F.col("node").alias("source")).distinct())]
     lowest = F.min("source").alias("source")
     while not levels[-1].isEmpty():
         groups = lookup(members, levels[-1], ["node"], "inner").groupBy("group").agg(lowest)
-        reached = lookup(members, groups, ["group"], "inner").groupBy("node").agg(lowest)
-        levels.append(materialize(reached.join(union_all(levels[-2:]), "node", "anti")))
+        marked = materialize(lookup(members, groups, ["group"]), cluster_by="source")
+        reached = marked.filter("source IS NOT NULL").groupBy("node").agg(lowest)
+        levels.append(materialize(reached.join(levels[-1], "node", "anti")))
+        members = marked.filter("source IS NULL").drop("source")
     return union_all(
         level.withColumn("distance", F.lit(distance)) for distance, level in enumerate(levels)
     )
@@ -67,17 +80,10 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
         for end in ("node", "neighbour")
     )
     picks = edges.groupBy("node").agg(F.expr(f"min(least({own}, {theirs})).label AS label"))
-    return materialize(_relabel(picks, "label", picks))
+    return materialize(relabel(picks, "label", picks))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Each edge between two different nodes, once in both directions."""
     both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
     return materialize(edges.filter("node != neighbour").selectExpr(both_ways).distinct())
-
-
-def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels in ``merged``, where they have one."""
-    labels = merged.selectExpr(f"node AS {column}", "label AS _label")
-    relabelled = lookup(rows, labels, [column])
-    return relabelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
