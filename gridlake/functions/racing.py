@@ -23,14 +23,14 @@ def points_or_zero() -> Column:
 
 
 def total_sql(points: str) -> str:
-    """A sum of ``points`` that is the same in any order, so that totals can be tied and joined on.
+    """The sum of ``points``, the same in any order, so that totals can be tied and joined on.
 
-    Doubles such as 0.1 add up differently from run to run, but whole numbers do not. So whole
-    points and billionths of a point are counted apart. Nulls, NaN and infinities act as in ``sum``.
+    Doubles such as 0.1 add up differently from run to run, because each addition rounds. So every
+    value is split into its high, middle and low bits, which add up without rounding. No bit is
+    dropped. Nulls, NaN and infinities act as in ``sum``.
     """
-    whole = f"rint({points})"
-    billionths = f"rint(nanvl({points} - {whole}, 0) * 1e9)"
-    return f"(sum({whole}) * 1e9 + sum({billionths})) / 1e9"
+    fine, finest = (f"nanvl({points} % power(2, -{bits}), 0)" for bits in (16, 42))
+    return f"sum({points} - {fine}) + (sum({fine} - {finest}) + sum({finest}))"
 
 
 def round_block(width: int = ROUNDS_PER_BLOCK) -> Column:

@@ -134,8 +134,8 @@ def read_views(lake: Lake) -> DataFrame:
 def _totals_sql(title: Championship, facts: str, dimension: str) -> str:
     """Facts are totalled before the join, which so sees one row per season of even the busiest id.
 
-    The ``HAVING`` clause always holds. It keeps Spark from pruning measures where the totals are
-    read a second time, for the ranking, so that both readers share one pass over the facts.
+    ``WHERE`` and ``HAVING`` always hold. They keep Spark from planning the totals differently where
+    they are read a second time, for the ranking, so both readers share one pass over the facts.
     """
     measures = ", ".join(f"{sql} AS {name}" for name, sql in MEASURES.items())
     return f"""
@@ -143,6 +143,7 @@ def _totals_sql(title: Championship, facts: str, dimension: str) -> str:
         FROM (
             SELECT season, {title.id}, {measures}
             FROM {facts}
+            WHERE season IS NOT NULL AND {title.id} IS NOT NULL
             GROUP BY season, {title.id}
             HAVING race_starts >= number_of_podiums
         )

@@ -53,6 +53,17 @@ def test_totals_do_not_depend_on_the_order_of_addition(spark, drivers):
     ]
 
 
+def test_totals_lose_no_precision(spark, drivers):
+    outcomes = {"ames": [(5, 1 / 3)] * 3, "berg": [(5, 1.0)], "cole": [(5, 1e300)]}
+    facts = season_of(spark, 2024, **outcomes, dunn=[(5, 1e-300)])
+    assert values(standings(facts, drivers, DRIVER_TITLE), "standing", "total_points") == [
+        (1, 1e300),
+        (2, 1.0),
+        (2, 1.0),
+        (4, 1e-300),
+    ]
+
+
 def test_defining_a_view_again_replaces_it(spark, drivers):
     for season in (2023, 2024):
         define_temporary_view(season_of(spark, season, ames=[(1, 25.0)]), drivers, DRIVER_TITLE)
