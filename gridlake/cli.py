@@ -1,5 +1,6 @@
 """The command line for schedulers. It exits with 1 if a load is or would be refused."""
 
+import json
 import logging
 from argparse import ArgumentParser
 from collections.abc import Iterable, Sequence
@@ -13,8 +14,9 @@ from gridlake.lake import Lake
 from gridlake.plans import bronze, gold, jobs, ledger
 from gridlake.quality import deliveries
 from gridlake.reports import standings
-from gridlake.schema import FACTS, LEDGER, REGIONS, RESULTS, ddl
+from gridlake.schema import ENTITIES, FACTS, LEDGER, REGIONS, RESULTS, ddl
 from gridlake.session import job_session
+from gridlake.streaming.live_tables import LIVE_TABLES
 
 OK, REFUSED = 0, 1
 
@@ -35,7 +37,7 @@ def status(lake: Lake) -> int:
 
 def check(lake: Lake, batch_id: str) -> int:
     """Tell which of a batch's loads would be refused, without writing anything."""
-    return _report(deliveries.dry_run(lake.landing, batch_id))
+    return _report(deliveries.dry_run(lake.landing, batch_id, map(lake.declared, ENTITIES)))
 
 
 def run_next(lake: Lake) -> int:
@@ -66,7 +68,11 @@ def rescue(lake: Lake, batch_id: str) -> int:
 
 def withdraw(lake: Lake, batch_id: str) -> int:
     """Take a loaded batch out of all layers. Only its landing files can bring it back."""
-    jobs.withdraw_batch(lake, batch_id)
+    try:
+        jobs.withdraw_batch(lake, batch_id)
+    except jobs.UnknownBatch as error:
+        print(error)
+        return REFUSED
     return OK
 
 
@@ -89,6 +95,12 @@ def compact(lake: Lake) -> int:
     return OK
 
 
+def compact_live(lake: Lake) -> int:
+    """Compact the tables that streams keep. Stop the streams first."""
+    jobs.compact(lake, LIVE_TABLES)
+    return OK
+
+
 def complete(lake: Lake, batch_id: str) -> int:
     """Accept a batch in progress as it is, such as one that was rescued or has only results."""
     ledger.complete_batch(lake, batch_id)
@@ -134,6 +146,7 @@ COMMANDS = (
     set_regions,
     full_refresh,
     compact,
+    compact_live,
     complete,
     requeue,
     reset_ledger,
@@ -147,7 +160,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gridlake").setLevel(logging.INFO)
 
-    config = LakeConfig(options.pop("name"), options.pop("root"), options.pop("landing"))
+    settings = ("name", "root", "landing", "added_fields")
+    config = LakeConfig(**{name: options.pop(name) for name in settings})
     command = options.pop("command")
     return command(Lake(job_session(), config), **options)
 
@@ -157,6 +171,12 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--root", required=True, help="folder or URI of the lake's tables")
     parser.add_argument("--landing", required=True, help="folder or URI in which batches arrive")
     parser.add_argument("--name", default="racing", help="prefix of the lake's databases")
+    parser.add_argument(
+        "--added-fields",
+        type=json.loads,
+        default={},
+        help='further source fields with their types, such as {"results": {"pitStops": "int"}}',
+    )
 
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:

@@ -19,15 +19,15 @@ class LakeConfig:
         landing: Folder or URI in which each batch arrives as a subfolder.
         expected_bytes: By entity name, the size that its bronze table is expected to reach. The
             tables made from it then get enough buckets from the start, and not as they grow.
-        rewrite_below_bytes: An upsert rewrites a table that is smaller than this, which keeps it
-            in one file per bucket. To a larger one it appends only the rows that change.
+        added_fields: By entity name, the name and type of each field that its source has begun to
+            send. Every job on the lake needs the same ones; see ``jobs.adopt_field``.
     """
 
     name: str
     root: str
     landing: str
     expected_bytes: Mapping[str, int] = field(default_factory=dict)
-    rewrite_below_bytes: int = MB
+    added_fields: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.name):

@@ -1,13 +1,14 @@
 """A lake: four layers of tables and the landing zone that feeds them."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.config import LAYERS, LakeConfig
-from gridlake.schema import LEDGER, Entity, TableSpec
+from gridlake.config import BRONZE, LAYERS, SILVER, LakeConfig
+from gridlake.schema import FACTS, LEDGER, SESSIONS, Entity, TableSpec, snake_case
 from gridlake.scratch import scratch_path
 from gridlake.sources.keyed_tables import KeyedTable
 from gridlake.sources.landing import LandingZone
@@ -47,13 +48,28 @@ class Lake:
         """All loaded rows of an entity. With this a lake can stand in for an archive."""
         return self[entity.bronze].read()
 
+    def declared(self, entity: Entity) -> Entity:
+        """The entity with the fields that this lake has added to it."""
+        return entity.with_fields(self.config.added_fields.get(entity.name, {}))
+
     def __getitem__(self, spec: TableSpec) -> Table | KeyedTable:
+        spec = replace(spec, columns={**spec.columns, **self._added_columns(spec)})
         if spec.key:
             table = KeyedTable(self.spark, self.config, spec, partial(self._expected_bytes, spec))
         else:
             table = Table(self.spark, self.config, spec)
         return self._tables.setdefault(table.name, table)
 
+    def _added_columns(self, spec: TableSpec) -> dict[str, str]:
+        """An added field reaches its entity's bronze and silver, and a session's the facts too."""
+        owners = [spec.name] if spec.layer in (BRONZE, SILVER) else []
+        owners += [session.name for session in SESSIONS if spec is FACTS]
+        return {
+            name if spec.layer == BRONZE else snake_case(name): kind
+            for owner in owners
+            for name, kind in self.config.added_fields.get(owner, {}).items()
+        }
+
     def _expected_bytes(self, spec: TableSpec) -> int:
         announced = self.config.expected_bytes
         return sum(max(self[s].size(), announced.get(s.name, 0)) for s in spec.grows_with)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ACTION = "merge_action"
-INSERTED, UPDATED, STALE, UNTOUCHED = "inserted", "updated", "stale", "untouched"
+INSERTED, UPDATED, STALE = "inserted", "updated", "stale"
 
 
 def merge(
@@ -15,45 +15,34 @@ def merge(
     key: Sequence[str],
     update: Collection[str],
     guard: Sequence[str] = (),
-    changes_only: bool = False,
+    is_live: str = "true",
 ) -> DataFrame:
-    """``stored`` after ``incoming`` was merged into it, with what happened in ``merge_action``.
+    """What each incoming row writes or, if it is stale, would write, with its ``merge_action``.
 
     Both sides must have at most one row per key, so the join has no hot key. As in SQL, a key with
     a null in it matches nothing. A column that only one side has is passed through.
 
     Args:
-        update: The columns that a matching row overwrites, nulls included. The other columns keep
-            the values that they were inserted with.
-        guard: An incoming row is stale, and changes nothing, if it is lower than the stored one in
-            these columns, compared one after the other.
-        changes_only: Return only a row for each incoming one: what it writes or, if it is stale,
-            would have written. Then the stored values of ``update`` need not be read.
+        update: The columns that a matching row overwrites, nulls included; their stored values are
+            not read. The other columns keep the values that they were inserted with.
+        guard: An incoming row is stale if it is lower than the stored one in these columns,
+            compared one after the other.
+        is_live: A condition on ``stored``. A key whose row fails it is inserted anew.
     """
     accepted = f"{_struct('new', guard)} >= {_struct('old', guard)}" if guard else "true"
-    inserts = "old._present IS NULL"
-    writes = f"{inserts} OR (new._present IS NOT NULL AND {accepted})"
-    action = f"""
-        CASE WHEN {inserts} THEN '{INSERTED}'
-             WHEN _writes THEN '{UPDATED}'
-             WHEN new._present THEN '{STALE}'
-             ELSE '{UNTOUCHED}' END AS {ACTION}
-    """
+    action = f"if(old._is_live, if({accepted}, '{UPDATED}', '{STALE}'), '{INSERTED}') AS {ACTION}"
 
     def merged(name: str) -> str:
         if name not in incoming.columns:
             return f"old.`{name}`"
-        if name not in stored.columns or (changes_only and name in {*key, *update}):
+        if name not in stored.columns or name in {*key, *update}:
             return f"new.`{name}`"
-        takes_new = "_writes" if name in update else inserts
-        return f"if({takes_new}, new.`{name}`, old.`{name}`) AS `{name}`"
+        return f"if(old._is_live, old.`{name}`, new.`{name}`) AS `{name}`"
 
-    old = stored.selectExpr("*", "true AS _present").alias("old")
-    new = incoming.selectExpr("*", "true AS _present").alias("new")
+    old = stored.selectExpr("*", f"{is_live} AS _is_live").alias("old")
     same_key = F.expr(" AND ".join(f"old.`{name}` = new.`{name}`" for name in key))
-    joined = old.hint("merge").join(new, same_key, "right" if changes_only else "full")
-    columns = dict.fromkeys(stored.columns + incoming.columns)
-    return joined.selectExpr("*", f"{writes} AS _writes").selectExpr(*map(merged, columns), action)
+    joined = old.join(incoming.alias("new"), same_key, "right")
+    return joined.selectExpr(*map(merged, dict.fromkeys(stored.columns + incoming.columns)), action)
 
 
 def _struct(side: str, columns: Sequence[str]) -> str:

@@ -14,7 +14,7 @@ from gridlake.lake import Lake
 from gridlake.operators.joins import union_all
 from gridlake.schema import LINEAGE, Entity, FileFormat, TableSpec
 from gridlake.scratch import cached
-from gridlake.sources.formats import MALFORMED, json_fields
+from gridlake.sources.formats import MALFORMED, READ_ERRORS, json_fields
 
 log = logging.getLogger(__name__)
 
@@ -56,16 +56,15 @@ def ingest(lake: Lake, entity: Entity, batch_id: str, at: datetime | None = None
     if not lake.landing.has_files(entity, batch_id):
         return _reported(Load(entity.name, batch_id, REFUSED_MISSING))
 
-    records = with_ingestion_time(lake.landing.read(entity, batch_id), at)
+    records = with_ingestion_time(lake.landing.read(lake.declared(entity), batch_id), at)
     if entity.strict:
         checked = F.expr(f"if({MALFORMED}, raise_error(source_file), source_file)")
         records = records.withColumn("source_file", checked)
     try:
         rows = lake[entity.bronze].replace({"batch_id": batch_id}, records)
-    except SparkRuntimeException as error:
-        if error.getCondition() != "USER_RAISED_EXCEPTION":
+    except READ_ERRORS as error:
+        if not (bad_file := _raised_text(error) or lake.landing.malformed_file(error)):
             raise
-        bad_file = error.getMessageParameters()["errorMessage"]
         return _reported(Load(entity.name, batch_id, REFUSED_MALFORMED, bad_file=bad_file))
     return _reported(Load(entity.name, batch_id, ACCEPTED, rows))
 
@@ -80,7 +79,7 @@ def rescue(lake: Lake, entity: Entity, batch_id: str, at: datetime | None = None
     if not lake.landing.has_files(entity, batch_id):
         return _reported(Load(entity.name, batch_id, REFUSED_MISSING))
 
-    with cached(lake.landing.read(entity, batch_id)) as records:
+    with cached(lake.landing.read(lake.declared(entity), batch_id)) as records:
         sound, set_aside = split_malformed(with_ingestion_time(records, at))
         quarantined = lake[quarantine_of(entity)].replace({"batch_id": batch_id}, set_aside)
         rows = lake[entity.bronze].replace({"batch_id": batch_id}, sound)
@@ -111,6 +110,13 @@ def load_order(*bronze: DataFrame) -> dict[str, datetime]:
     return dict(sorted(loads, key=lambda load: (load.at, load.batch_id)))
 
 
+def _raised_text(error: Exception) -> str | None:
+    """The argument of the ``raise_error`` call that caused ``error``, if one did."""
+    if isinstance(error, SparkRuntimeException) and error.getCondition() == "USER_RAISED_EXCEPTION":
+        return error.getMessageParameters()["errorMessage"]
+    return None
+
+
 def _reported(load: Load) -> Load:
     log.log(logging.WARNING if load.refused else logging.INFO, "%s", load)
     return load

@@ -4,7 +4,8 @@ An update reads only the silver rows that carry the running batch id. The rows o
 silver held back carry a higher id and never get here, so gold needs no guard of its own.
 """
 
-from collections.abc import Collection
+import logging
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -18,8 +19,8 @@ from gridlake.operators.dedupe import require_unique
 from gridlake.operators.joins import lookup, union_all
 from gridlake.plans.silver import carrying
 from gridlake.plans.upsert import upsert, with_audit_times
-from gridlake.regions import curated_regions
 from gridlake.schema import (
+    AUDIT,
     CIRCUITS,
     CONSTRUCTORS,
     DIM_CONSTRUCTORS,
@@ -40,6 +41,8 @@ from gridlake.schema import (
     TableSpec,
 )
 
+log = logging.getLogger(__name__)
+
 SOURCES = {
     FACTS: SESSIONS,
     DIM_RACES: (RACES, CIRCUITS),
@@ -55,7 +58,7 @@ def as_facts(session_rows: DataFrame, session_type: str) -> DataFrame:
 
 def session_facts(results: DataFrame, sprints: DataFrame) -> DataFrame:
     """Races and sprints as one table, so that reports can count both or pick one."""
-    return union_all([as_facts(results, RACE), as_facts(sprints, SPRINT)])
+    return as_facts(results, RACE).unionByName(as_facts(sprints, SPRINT), allowMissingColumns=True)
 
 
 def with_region(rows: DataFrame, regions: DataFrame) -> DataFrame:
@@ -72,13 +75,12 @@ def with_circuit(races: DataFrame, circuits: DataFrame, how: str = "inner") -> D
     return lookup(races.select(*RACE_KEY, *RACES.values), places, ["circuit_id"], how)
 
 
-def publish_regions(lake: Lake, regions: DataFrame | None = None) -> None:
-    """Replace the region map. Without ``regions``, keep the stored map or start the curated one."""
-    if regions is None:
-        if lake[REGIONS].size():
-            return
-        regions = curated_regions(lake.spark)
-    lake[REGIONS].overwrite(require_unique(regions, ["nationality"]))
+def publish_regions(lake: Lake, regions: DataFrame | None) -> None:
+    """Replace the region map. Without ``regions`` keep the stored one, or warn of none."""
+    if regions is not None:
+        lake[REGIONS].overwrite(require_unique(regions, ["nationality"]))
+    elif not lake[REGIONS].exists():
+        log.warning("the lake has no region map, so all regions are null until one is set")
 
 
 def apply_regions(lake: Lake, regions: DataFrame, at: datetime | None = None) -> None:
@@ -146,34 +148,54 @@ def update(
     lake: Lake, batch_id: str, entities: Collection[Entity] = ENTITIES, at: datetime | None = None
 ) -> None:
     """Bring every gold table that is made from ``entities`` up to date with one batch."""
-    steps = (partial(UPDATES[table], lake, batch_id, at) for table in _made_from(entities))
+    steps = (partial(UPDATES[table], lake, batch_id, at) for table in made_from(entities))
     run_together(lake.spark, *steps)
 
 
+def withdraw(
+    lake: Lake, batch_id: str, restored: Mapping[Entity, DataFrame], at: datetime | None = None
+) -> None:
+    """Make gold follow the rows from ``silver.without_batch``, which silver does not hold yet."""
+    is_gone = F.col("batch_id").isNull()
+
+    def changed(entity: Entity) -> DataFrame:
+        return restored[entity] if entity in restored else untouched(entity).limit(0)
+
+    def untouched(entity: Entity) -> DataFrame:
+        rows = lake[entity.silver].read().drop(*AUDIT)
+        return rows.filter(F.col("batch_id") != batch_id) if entity in restored else rows
+
+    def follow(table: TableSpec) -> None:
+        if table is DIM_RACES:
+            circuits = union_all([untouched(CIRCUITS), changed(CIRCUITS).filter(~is_gone)])
+            moved = untouched(RACES).join(changed(CIRCUITS), "circuit_id", "semi")
+            rows = with_circuit(union_all([changed(RACES), moved]), circuits, "left")
+            upsert(lake[table], rows, delete_when=F.col("has_circuit").isNull(), at=at)
+        else:
+            rows = _builders(lake)[table](*map(changed, SOURCES[table]))
+            upsert(lake[table], rows, delete_when=is_gone, at=at)
+
+    run_together(lake.spark, *(partial(follow, table) for table in made_from(restored)))
+
+
 def rebuild(
     lake: Lake, entities: Collection[Entity] = ENTITIES, at: datetime | None = None
 ) -> None:
     """Replace every gold table that is made from ``entities`` by one built from all of silver."""
-    regional = partial(with_region, regions=lake[REGIONS].read())
-    builders = {
-        FACTS: session_facts,
-        DIM_RACES: with_circuit,
-        DIM_DRIVERS: regional,
-        DIM_CONSTRUCTORS: regional,
-    }
+    builders = _builders(lake)
 
     def replace(table: TableSpec) -> None:
         rows = builders[table](*(lake[entity.silver].read() for entity in SOURCES[table]))
         lake[table].overwrite(with_audit_times(rows, at))
 
-    run_together(lake.spark, *(partial(replace, table) for table in _made_from(entities)))
+    run_together(lake.spark, *(partial(replace, table) for table in made_from(entities)))
 
 
 def branches(entities: Collection[Entity]) -> list[list[Entity]]:
     """``entities`` in groups that share no gold table, so that each can run at its own pace."""
     linked = (SESSIONS, (RACES, CIRCUITS), (DRIVERS, CONSTRUCTORS))
     groups = [[entity for entity in group if entity in entities] for group in linked]
-    without_gold = [[entity] for entity in entities if not _made_from([entity])]
+    without_gold = [[entity] for entity in entities if not made_from([entity])]
     return [*filter(None, groups), *without_gold]
 
 
@@ -181,5 +203,16 @@ def needs_regions(entities: Collection[Entity]) -> bool:
     return DRIVERS in entities or CONSTRUCTORS in entities
 
 
-def _made_from(entities: Collection[Entity]) -> list[TableSpec]:
+def made_from(entities: Collection[Entity]) -> list[TableSpec]:
     return [table for table, sources in SOURCES.items() if set(sources) & set(entities)]
+
+
+def _builders(lake: Lake) -> dict[TableSpec, Callable[..., DataFrame]]:
+    """How each table's rows follow from the silver rows of its ``SOURCES``."""
+    regional = partial(with_region, regions=lake[REGIONS].read())
+    return {
+        FACTS: session_facts,
+        DIM_RACES: with_circuit,
+        DIM_DRIVERS: regional,
+        DIM_CONSTRUCTORS: regional,
+    }

@@ -1,6 +1,7 @@
 """Scratch lakes that are set up from an archive, to replay its loads or try a job on its state."""
 
 from collections.abc import Callable, Collection, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 
 from gridlake.concurrency import run_for_each, run_together
 from gridlake.lake import Lake
-from gridlake.plans import bronze, jobs, silver
-from gridlake.schema import ENTITIES, Entity
+from gridlake.operators.joins import union_all
+from gridlake.plans import bronze, gold, jobs, silver
+from gridlake.reports.standings import TITLES
+from gridlake.schema import CONSTRUCTORS, DRIVERS, ENTITIES, Entity
+from gridlake.scratch import materialize
 from gridlake.sources.archive import Archive, restore_files, restore_folders
 
 
@@ -63,11 +67,11 @@ def merge_all_batches(
     lake: Lake,
     archive: Archive,
     entities: Sequence[Entity],
-    after_each: Callable[[Lake, str], None] | None = None,
+    after_each: Callable[[Lake, str, datetime], None] | None = None,
 ) -> None:
     """Merge the archived batches into silver in their load order, each stamped with its load time.
 
-    ``after_each`` is called with the lake and the batch id once all entities have the batch.
+    ``after_each`` is called with the lake, the batch id and that time once all entities have it.
     """
     history = {entity: archive.bronze(entity) for entity in entities}
     for batch_id, loaded_at in bronze.load_order(*history.values()).items():
@@ -77,4 +81,34 @@ def merge_all_batches(
         )
         run_together(lake.spark, *merges)
         if after_each:
-            after_each(lake, batch_id)
+            after_each(lake, batch_id, loaded_at)
+
+
+def region_changes(archive: Archive, regions: DataFrame) -> DataFrame:
+    """Store both dimensions with the archive's region map, apply ``regions``, and compare.
+
+    One row per ``kind`` and ``entity_id``, with its ``previous_region``, its present one and
+    whether its stored row ``was_updated``.
+    """
+    lake = empty_lake(archive)
+    jobs.rebuild(lake, archive.regions(), [DRIVERS, CONSTRUCTORS], source=archive)
+
+    def dimensions(*columns: str) -> DataFrame:
+        return union_all(
+            lake[title.dimension]
+            .read()
+            .selectExpr(f"'{title.kind}' AS kind", f"{title.id} AS entity_id", *columns)
+            for title in TITLES
+        )
+
+    before = materialize(dimensions("nationality_region previous_region", "updated_timestamp seen"))
+    gold.apply_regions(lake, regions)
+    after = dimensions("nationality", "nationality_region", "updated_timestamp")
+    return after.join(before, ["kind", "entity_id"]).selectExpr(
+        "kind",
+        "entity_id",
+        "nationality",
+        "previous_region",
+        "nationality_region",
+        "updated_timestamp != seen AS was_updated",
+    )

@@ -12,10 +12,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.concurrency import run_together
 from gridlake.lake import Lake
 from gridlake.operators.dedupe import greatest_per_key
-from gridlake.plans.upsert import MergeCounts, upsert, with_audit_times
+from gridlake.plans.upsert import MergeCounts, extent_of, upsert, with_audit_times
 from gridlake.schema import LINEAGE, Entity
 from gridlake.sources.landing import check_batch_id
 
@@ -46,16 +45,16 @@ def merge_batch(
     ``bronze`` supplies the rows if they are not in the lake's own bronze table.
     """
     check_batch_id(batch_id)
+    entity = lake.declared(entity)
     bronze = lake.bronze(entity) if bronze is None else bronze
     batch = bronze.filter(F.col("batch_id") == batch_id)
 
     # The count reads only the key columns. Unlike a metric taken before the shuffle, it stays exact
     # when tasks are run again.
-    (raw, valid), outcome = run_together(
-        lake.spark,
-        lambda: renamed(batch, entity).agg(F.count("*"), F.count_if(is_valid(entity))).first(),
-        lambda: upsert(lake[entity.silver], current_rows(batch, entity), guard=["batch_id"], at=at),
-    )
+    counts = renamed(batch, entity).agg(extent_of(entity.key), F.count_if(is_valid(entity)))
+    extent, valid = counts.first()
+    rows, raw = current_rows(batch, entity), extent.rows
+    outcome = upsert(lake[entity.silver], rows, guard=["batch_id"], at=at, extent=extent)
     report = Merge(entity.name, batch_id, raw, raw - valid, valid - outcome.offered, outcome)
     log.info("%s", report)
     return report
@@ -66,13 +65,27 @@ def rebuild(
 ) -> None:
     """Replace an entity's silver table by the current rows of all of its bronze."""
     bronze = lake.bronze(entity) if bronze is None else bronze
-    lake[entity.silver].overwrite(with_audit_times(current_rows(bronze, entity), at))
+    rows = current_rows(bronze, lake.declared(entity))
+    lake[entity.silver].overwrite(with_audit_times(rows, at))
 
 
 def carrying(lake: Lake, entity: Entity, batch_id: str) -> DataFrame:
     """The stored rows that a batch wrote and that no higher batch has overwritten since."""
     check_batch_id(batch_id)
-    return lake[entity.silver].read().filter(F.col("batch_id") == batch_id)
+    return lake[entity.silver].read(batch_id)
+
+
+def without_batch(lake: Lake, entity: Entity, batch_id: str) -> DataFrame:
+    """For each key that carries a batch, the row that the rest of bronze gives it.
+
+    Where no other batch has the key, ``batch_id`` and all values are null.
+    """
+    key = list(entity.key)
+    keys = carrying(lake, entity, batch_id).select(key)
+    source = {field.silver: field.source for field in entity.fields if field.silver in key}
+    others = lake.bronze(entity).filter(F.col("batch_id") != batch_id)
+    rivals = others.join(keys.withColumnsRenamed(source), list(source.values()), "semi")
+    return keys.join(current_rows(rivals, lake.declared(entity)), key, "left")
 
 
 def current_rows(bronze: DataFrame, entity: Entity, columns: Sequence[str] = ()) -> DataFrame:

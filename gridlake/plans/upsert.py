@@ -1,22 +1,25 @@
 """The write that silver and gold share: insert new keys, update known ones, keep audit times."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from gridlake.functions.clock import clock
 from gridlake.operators.merge import ACTION, INSERTED, STALE, UPDATED, merge
 from gridlake.schema import AUDIT
-from gridlake.scratch import materialize
-from gridlake.sources.keyed_tables import REVISION, KeyedTable
+from gridlake.sources.keyed_tables import HIGHEST_BATCH, IS_DELETED, REVISION, KeyedTable
+
+# Up to this many incoming rows per bucket are hashed, and the stored keys merely stream past them.
+# More might not fit in a task's memory, so then both sides are sorted.
+MAX_HASHED_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
 class MergeCounts:
-    """What became of the rows that were offered to a table."""
+    """What became of the rows that were offered to a table. A deletion counts as an update."""
 
     inserted: int = 0
     updated: int = 0
@@ -35,13 +38,14 @@ def upsert(
     guard: Sequence[str] = (),
     delete_when: Column | None = None,
     at: datetime | None = None,
+    extent: Row | None = None,
 ) -> MergeCounts:
     """Merge ``rows`` into ``table`` on the table's key, and create the table if it is missing.
 
-    As a rule only the changed rows are written, and of the stored ones only the key, the guard and
-    the kept columns are read. The whole table is rewritten if that is due anyway, or to delete. An
-    insert sets both audit times, and an update moves ``updated_timestamp`` alone. Repeating an
-    upsert changes nothing but that time.
+    Only the changed rows are written. Of the stored ones only those in the incoming range of the
+    first key column are read, and only their key, guard and kept columns. An insert sets both audit
+    times, and an update moves ``updated_timestamp`` alone. Repeating an upsert changes nothing but
+    that time.
 
     Args:
         rows: One row per key, and no null in a key. If in doubt, use ``dedupe.require_unique``.
@@ -49,6 +53,7 @@ def upsert(
         guard: A row is ignored if it is lower than the stored one in these columns.
         delete_when: A condition on ``rows``. Where it holds, the key is removed, not written.
         at: The time to record; by default the present.
+        extent: The ``extent_of`` these rows or of more, if it is known. That saves a pass.
     """
     columns = [name for name in table.spec.columns if name not in AUDIT]
     update = columns if update is None else update
@@ -57,34 +62,39 @@ def upsert(
     if missing := set(columns) - set(rows.columns):
         raise ValueError(f"the rows for {table.name} lack the columns {sorted(missing)}")
 
-    if table.is_outgrown():
-        # The rows may be computed from the files that the table is about to give up.
-        rows = materialize(rows)
-        table.compact()
-    stored, incoming = table.read(with_revision=True), table.bucketed(rows.drop(*AUDIT))
-    appends = delete_when is None and not table.is_due_for_rewrite()
-    if appends:
-        stored = stored.filter(table.may_match(rows))
-    merged = merge(stored, incoming, table.spec.key, update, guard, changes_only=appends)
+    key, stored, join = table.spec.key, table.latest_versions(), "shuffle_hash"
+    if table.exists():
+        extent = extent or rows.agg(extent_of(key)).first()[0]
+        stored = stored.filter(F.col(key[0]).between(extent.lowest, extent.highest))
+        if extent.rows > MAX_HASHED_ROWS * table.versions.buckets:
+            join = "merge"
+    is_deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
+    incoming = table.bucketed(rows.select(*columns, is_deleted.alias(IS_DELETED))).hint(join)
+
+    now, is_insert = clock(at), F.col(ACTION) == INSERTED
+    stamps = {
+        "created_timestamp": F.when(is_insert, now).otherwise(F.col("created_timestamp")),
+        "updated_timestamp": now,
+        REVISION: F.expr(f"coalesce({REVISION} + 1, 0)"),
+    }
+    if table.has_batches:
+        stored = stored.withColumn(HIGHEST_BATCH, F.col("batch_id"))
+        stamps[HIGHEST_BATCH] = F.greatest(HIGHEST_BATCH, "batch_id")
+    merged = merge(stored, incoming, key, [*update, IS_DELETED], guard, f"NOT {IS_DELETED}")
 
     outcome = Observation()
-    counts = (F.expr(f"count_if({ACTION} = '{a}') AS {a}") for a in (INSERTED, UPDATED, STALE))
-    is_accepted, now = F.expr(f"{ACTION} IN ('{INSERTED}', '{UPDATED}')"), clock(at)
-    stamped = merged.observe(outcome, *counts).withColumns(
-        {
-            "created_timestamp": F.coalesce("created_timestamp", now),
-            "updated_timestamp": F.when(is_accepted, now).otherwise(F.col("updated_timestamp")),
-            REVISION: F.expr(f"coalesce({REVISION} + 1, 0)"),
-        }
-    )
-    if appends:
-        table.add_versions(stamped.filter(is_accepted))
-    elif delete_when is None:
-        table.rewrite(stamped)
-    else:
-        table.rewrite(stamped.filter(~(is_accepted & delete_when.eqNullSafe(True))))
+    counts = (F.expr(f"count_if({ACTION} = '{f.name}') AS {f.name}") for f in fields(MergeCounts))
+    effective = merged.filter(f"{ACTION} = '{UPDATED}' OR NOT {IS_DELETED}")
+    accepted = effective.observe(outcome, *counts).filter(F.col(ACTION) != STALE)
+    table.add_versions(accepted.withColumns(stamps))
     return MergeCounts(**outcome.get)
 
 
+def extent_of(key: Sequence[str]) -> Column:
+    """An aggregate: the number of ``rows`` and the ``lowest`` and ``highest`` first key value."""
+    ends = F.min(key[0]).alias("lowest"), F.max(key[0]).alias("highest")
+    return F.struct(F.count("*").alias("rows"), *ends)
+
+
 def with_audit_times(rows: DataFrame, at: datetime | None = None) -> DataFrame:
     return rows.withColumns(dict.fromkeys(AUDIT, clock(at)))

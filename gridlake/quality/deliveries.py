@@ -3,6 +3,8 @@
 The reports take landing records: ``record_no``, ``batch_id``, ``file_name`` and ``body``.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,22 +20,29 @@ from gridlake.sources.landing import LandingZone
 _JSON_ENTITIES = [entity for entity in ENTITIES if entity.format is not FileFormat.CSV]
 
 
-def dry_run(landing: LandingZone, batch_id: str) -> list[Load]:
+def dry_run(
+    landing: LandingZone, batch_id: str, entities: Iterable[Entity] = ENTITIES
+) -> list[Load]:
     """What loading a batch's files would report for each entity. Nothing is written."""
 
     def check(entity: Entity) -> Load:
         if not landing.has_files(entity, batch_id):
             return Load(entity.name, batch_id, REFUSED_MISSING)
         first_bad_file = F.min(F.when(F.col(formats.MALFORMED), F.col("source_file")))
-        # Spark parses, and so judges, only the CSV cells that a query uses.
+        # Spark parses, and so judges, only the cells that a query uses.
         every_cell = F.max(F.hash(*entity.source_columns))
         records = landing.read(entity, batch_id)
-        rows, bad_file, _ = records.agg(F.count("*"), first_bad_file, every_cell).first()
+        try:
+            rows, bad_file, _ = records.agg(F.count("*"), first_bad_file, every_cell).first()
+        except formats.READ_ERRORS as error:
+            if not (bad_file := landing.malformed_file(error)):
+                raise
+            return Load(entity.name, batch_id, REFUSED_MALFORMED, bad_file=bad_file)
         if bad_file and entity.strict:
             return Load(entity.name, batch_id, REFUSED_MALFORMED, bad_file=bad_file)
         return Load(entity.name, batch_id, ACCEPTED, rows)
 
-    return run_for_each(landing.spark, ENTITIES, check)
+    return run_for_each(landing.spark, entities, check)
 
 
 def validation_report(records: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Gold tables, kept up to date while the archived batches pass through silver one by one."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def gold_fact_session_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _maintained(
-    archive: Archive, table: TableSpec, update: Callable[[Lake, str], None]
+    archive: Archive, table: TableSpec, update: Callable[[Lake, str, datetime], None]
 ) -> DataFrame:
     lake = replay.empty_lake(archive)
     if gold.needs_regions(gold.SOURCES[table]):

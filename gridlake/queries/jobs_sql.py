@@ -3,11 +3,14 @@
 from gridlake.queries.common_sql import (
     ENTITY_NAMES,
     FACT_KEY,
+    HAS_RESULT_KEY,
+    HISTORY,
     LANDING,
     RAW_RESULT_KEY,
     after_loading,
     for_each_entity,
     layers_over,
+    load_order,
 )
 
 _NEXT_PENDING = "FROM pending ORDER BY batch_id LIMIT 1"
@@ -90,6 +93,48 @@ WITH {layers_over(**_REMAINING)}
 SELECT {FACT_KEY}, finish_position, points FROM facts
 """
 
+_IS_INT = """coalesce(json_type(lap, '$.@') = 'NULL' OR (
+    json_type(lap, '$.@') IN ('BIGINT', 'UBIGINT') AND try_cast(lap ->> '$.@' AS INT) IS NOT NULL
+) OR json_type(lap, '$.@') IS NULL, true)"""
+
+ADOPT_NEW_RESULT_FIELD = f"""
+WITH {LANDING},
+    widened AS (
+        SELECT *, coalesce(json_type(lap) = 'OBJECT', false) AS has_lap,
+               try_cast(lap ->> '$.lap' AS INT) AS fastest_lap,
+               try_cast(lap ->> '$.rank' AS INT) AS fastest_lap_rank,
+               NOT is_malformed AND coalesce(json_type(lap), 'NULL') IN ('NULL', 'OBJECT')
+               AND {_IS_INT.replace("@", "lap")} AND {_IS_INT.replace("@", "rank")} AS is_sound
+        FROM parsed_results
+        JOIN (SELECT record_no, object -> '$.fastestLap' AS lap FROM json_records)
+        USING (record_no)),
+    delivered AS (
+        SELECT *, 0 AS delivery FROM raw_results
+        UNION ALL BY NAME
+        SELECT *, 1 AS delivery FROM widened
+        WHERE batch_id NOT IN (SELECT batch_id FROM widened WHERE NOT is_sound))
+SELECT season, round, constructorId AS constructor_id, driverId AS driver_id,
+       position AS finish_position, points, fastest_lap, fastest_lap_rank, batch_id
+FROM delivered WHERE {HAS_RESULT_KEY}
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY {RAW_RESULT_KEY}
+    ORDER BY batch_id DESC, delivery DESC, date DESC, raceName DESC, grid DESC, laps DESC,
+             number DESC, points DESC, position DESC, positionText DESC, status DESC,
+             has_lap DESC, fastest_lap DESC, fastest_lap_rank DESC)
+"""
+
+COMPACT_UPSERTED_TABLES = f"""
+WITH {HISTORY}, {load_order("raw_results", "raw_sprints")},
+    audit AS (
+        SELECT {FACT_KEY}, min(loaded_at) AS created_timestamp,
+               arg_max(loaded_at, batch_id) AS updated_timestamp
+        FROM (SELECT *, 'RACE' AS session_type FROM versions_results
+              UNION ALL SELECT *, 'SPRINT' FROM versions_sprints)
+        JOIN load_order USING (batch_id) GROUP BY ALL)
+SELECT {FACT_KEY}, finish_position, points, batch_id, created_timestamp, updated_timestamp
+FROM facts JOIN audit USING ({FACT_KEY})
+"""
+
 _FIRST_FOLDER = "SELECT batch_id FROM folders ORDER BY batch_id LIMIT 1"
 
 SET_UP_AND_FIRST_LOAD = f"""

@@ -1,5 +1,6 @@
 """What the lake holds: the six delivered entities and the definition of every stored table."""
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from enum import Enum
@@ -19,6 +20,11 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def snake_case(name: str) -> str:
+    """The name in silver and gold of a field that is delivered as, say, ``fastestLap``."""
+    return re.sub(r"\W+|(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
+
+
 @dataclass(frozen=True, eq=False)
 class TableSpec:
     """The definition of a stored table.
@@ -26,8 +32,6 @@ class TableSpec:
     Attributes:
         key: If given, the table has one row per key and takes upserts. It needs the audit columns.
         partition_by: For a table without a key, the columns that name its folders.
-        prune_by: The first key column, if it has few values. An upsert into a large table reads
-            only the stored rows with the values that it brings.
         grows_with: The bronze tables by whose size the table's own is estimated.
     """
 
@@ -36,7 +40,6 @@ class TableSpec:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    prune_by: str | None = None
     grows_with: tuple["TableSpec", ...] = ()
 
     def types_of(self, *names: str) -> dict[str, str]:
@@ -97,10 +100,13 @@ class Entity:
     def silver(self) -> TableSpec:
         types = {field.silver: "string" if field.clean else field.type for field in self.fields}
         columns = {name: types[name] for name in self.key + self.values} | LINEAGE | AUDIT
-        prune_by = "season" if self.key[0] == "season" else None
-        return TableSpec(
-            SILVER, self.name, columns, self.key, prune_by=prune_by, grows_with=(self.bronze,)
-        )
+        return TableSpec(SILVER, self.name, columns, self.key, grows_with=(self.bronze,))
+
+    def with_fields(self, types: Mapping[str, str]) -> "Entity":
+        """The entity with those of the named fields that it lacks. They come last."""
+        new = [name for name in types if name not in self.source_columns]
+        added = tuple(Field(name, types[name], snake_case(name)) for name in new)
+        return replace(self, fields=self.fields + added) if added else self
 
 
 RACE_KEY = ("season", "round")
@@ -224,7 +230,6 @@ FACTS = TableSpec(
     | {"is_win": "boolean", "is_podium": "boolean", "has_points": "boolean"}
     | AUDIT,
     key=FACT_KEY,
-    prune_by="season",
     grows_with=(RESULTS.bronze, SPRINTS.bronze),
 )
 

@@ -50,7 +50,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return Path(tempfile.gettempdir()).as_uri()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 

@@ -4,12 +4,17 @@ A record is malformed if it is not exactly one JSON object (CSV: has the wrong n
 if a declared number, date or struct holds a value of another kind. Loads, streams and audits all
 judge by the expressions here, so they cannot disagree.
 
-JSON is read as text and parsed with ``from_json``. Spark's JSON file reader would let a line pass
-that holds an array or trailing text, and it reports a bad record of a multi-line file by attaching
-the whole file to each of its rows.
+JSON lines are read as text and parsed with ``from_json``, because Spark's file reader would let a
+line pass that holds an array or trailing text.
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Callable
+from uuid import uuid4
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.text import is_blank
@@ -17,6 +22,9 @@ from gridlake.schema import ENTITIES, Entity, FileFormat, ddl
 
 MALFORMED = "is_malformed"
 
+# The two forms in which a failed Spark job reaches Python.
+READ_ERRORS = (PySparkException, Py4JJavaError)
+
 _CORRUPT = "_corrupt_record"
 _OPTIONS = {
     "mode": "PERMISSIVE",
@@ -27,6 +35,12 @@ _OPTIONS = {
 _CSV_OPTIONS = _OPTIONS | {"escape": '"'}
 _JSON_OPTIONS = _OPTIONS | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark would also read Java's literals, such as 12f and 0x1p3.
+_NUMBER = r"^\s*(?:[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|[+-]?Inf(?:inity)?|NaN)\s*$"
+
+# A field name that no record can know.
+_SEAL = f"seal_{uuid4().hex}"
+
 
 def belongs_to(file_name: Column, entity: Entity) -> Column:
     """Whether a file of a batch folder is one of the entity's."""
@@ -42,86 +56,133 @@ def entity_of(file_name: Column) -> Column:
 
 def json_fields(body: Column) -> Column:
     """The top-level fields of a record as a map, or null if it is not exactly one JSON object."""
-    return _one_object(body, "map<string,string>")
+    return _one_object(body, "map<string,string>", lambda item: item)
 
 
 def is_malformed(body: Column, entity: Entity) -> Column:
     """Judge the text of a single record."""
     if entity.format is FileFormat.CSV:
-        return F.from_csv(body, _csv_schema(entity), _CSV_OPTIONS)[_CORRUPT].isNotNull()
-    return _one_object(body, _record_type(entity)).isNull()
+        cells = F.array(F.from_csv(body, _csv_schema(entity), _CSV_OPTIONS))
+        return F.exists(cells, lambda row: _has_bad_cells(row.getField, entity))
+    return _record(body, entity).isNull()
 
 
 def read_records(reader, pattern: str, entity: Entity) -> DataFrame:
-    """Read the files that match ``pattern`` with a batch or stream reader.
+    """Read the files that match ``pattern`` with a batch or, except for arrays, a stream reader.
 
     Returns the source fields, ``file_path`` and ``is_malformed``; for JSON lines also ``body``, the
-    text of a malformed record. A malformed CSV record keeps the cells that could be read. A JSON
-    array is judged as a whole and gives a single row if it is malformed.
+    text of a malformed record. A malformed CSV record keeps the cells that could be read. A
+    malformed record in a JSON array fails the read; see ``unreadable_file``.
     """
     reader = reader.option("recursiveFileLookup", "true")
     path = F.col("_metadata.file_path")
     if entity.format is FileFormat.CSV:
         cells = reader.options(header="true", **_CSV_OPTIONS).csv(pattern, _csv_schema(entity))
-        malformed = F.col(_CORRUPT).isNotNull().alias(MALFORMED)
-        return cells.select(*entity.source_columns, path, malformed)
-
-    text, parsed, malformed = F.col("value"), F.col("parsed"), F.col("record").isNull()
-    if entity.format is FileFormat.JSON_LINES:
-        texts, array = reader.text(pattern), _bracketed(text)
-        record, more = _only_item(parsed), [F.when(malformed, text).alias("body")]
-    else:
-        texts, array = reader.text(pattern, wholetext=True), _as_array(text)
-        record, more = F.explode(F.coalesce(_items(parsed), F.array(F.lit(None)))), []
+        malformed = _has_bad_cells(F.col, entity).alias(MALFORMED)
+        numbers = {name: _number(F.col(name)) for name in _doubles(entity)}
+        return cells.select(*entity.source_columns, path, malformed).withColumns(numbers)
+
+    if entity.format is FileFormat.JSON_ARRAY:
+        strictly = _JSON_OPTIONS | {"mode": "FAILFAST", "multiLine": "true"}
+        records = reader.options(**strictly).json(pattern, ddl(entity.source_columns))
+        overlong = _files_with_several_values(reader, pattern).withColumn(MALFORMED, F.lit(True))
+        sound = records.select("*", path, F.lit(False).alias(MALFORMED))
+        return sound.unionByName(overlong, allowMissingColumns=True)
+
+    text, malformed = F.col("value"), F.col("record").isNull()
+    body = F.when(malformed, text).alias("body")
     return (
-        texts.filter(~is_blank(text))
-        .select(_parse(array, _record_type(entity)).alias("parsed"), path, text)
-        .withColumn("record", record)
-        .select("record.*", "file_path", malformed.alias(MALFORMED), *more)
+        reader.text(pattern)
+        .filter(~is_blank(text))
+        # The generator keeps Spark from parsing a line once for each use of its record.
+        .select(F.explode(F.array(_record(text, entity))).alias("record"), path, text)
+        .select("record.*", "file_path", malformed.alias(MALFORMED), body)
     )
 
 
+def unreadable_file(error: Exception) -> str | None:
+    """The URL of the file whose malformed record raised ``error``; None for any other error."""
+    named = re.search(r"while reading file (\S+)\.\s", message := str(error))
+    return named[1] if named and "MALFORMED_RECORD_IN_PARSING" in message else None
+
+
+def _doubles(entity: Entity) -> list[str]:
+    return [name for name, kind in entity.source_columns.items() if kind == "double"]
+
+
 def _csv_schema(entity: Entity) -> str:
-    return ddl(entity.source_columns | {_CORRUPT: "string"})
+    return ddl(entity.source_columns | dict.fromkeys([*_doubles(entity), _CORRUPT], "string"))
 
 
-def _record_type(entity: Entity) -> str:
-    return f"struct<{ddl(entity.source_columns)}>"
+def _number(cell: Column) -> Column:
+    return F.when(cell.rlike(_NUMBER), cell.cast("double"))
 
 
-def _as_array(file_text: Column) -> Column:
-    """A file's text without a byte order mark, and in brackets if it is a lone object."""
-    text = F.ltrim(file_text, F.lit("\ufeff \t\r\n"))
-    return F.when(text.startswith("{"), _bracketed(text)).otherwise(text)
+def _has_bad_cells(cell: Callable[[str], Column], entity: Entity) -> Column:
+    unfit = (F.when(~cell(name).rlike(_NUMBER), cell(name)) for name in _doubles(entity))
+    return F.coalesce(cell(_CORRUPT), *unfit).isNotNull()
 
 
-def _bracketed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
+def _record(text: Column, entity: Entity) -> Column:
+    item_type = f"struct<{ddl(entity.source_columns | {_SEAL: 'string'})}>"
+    return _one_object(text, item_type, lambda item: item.dropFields(_SEAL))
 
 
-def _parse(array: Column, item_type: str) -> Column:
-    """Parse a text that should be one JSON array, for ``_items`` or ``_only_item`` to take apart.
+def _one_object(text: Column, item_type: str, value: Callable[[Column], Column]) -> Column:
+    """The ``value`` of a text that is exactly one JSON object of the given type, else null.
 
     The parser stops at the end of the first value and reports errors only for objects. So the text
-    is wrapped in an object whose last field shows that nothing was left unread.
+    is put in an array inside an object, before a seal. Only a text that leaves nothing open and
+    closes nothing of that wrapper has the seal as its one neighbour.
     """
-    return F.from_json(
-        F.concat(F.lit('{"items":'), array, F.lit(',"complete":true}')),
-        f"items array<{item_type}>, complete boolean, {_CORRUPT} string",
-        _JSON_OPTIONS,
-    )
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":"intact"}}]}}'))
+    parsed = F.from_json(wrapped, f"{_SEAL} array<{item_type}>, {_CORRUPT} string", _JSON_OPTIONS)
 
+    def content(wrapper: Column) -> Column:
+        items = wrapper[_SEAL]
+        is_sealed = (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
+        return F.when(is_sealed & wrapper[_CORRUPT].isNull(), value(F.get(items, 0)))
+
+    # Binding the parsed text to a lambda keeps Spark from parsing it once per mention.
+    return F.transform(F.array(parsed), content)[0]
 
-def _items(parsed: Column) -> Column:
-    """The items of the array, or null if anything was wrong with its text."""
-    return F.when(parsed["complete"] & parsed[_CORRUPT].isNull(), parsed["items"])
 
+def _files_with_several_values(reader, pattern: str) -> DataFrame:
+    """The ``file_path`` of JSON files with more after their first value, which the reader ignores.
 
-def _only_item(parsed: Column) -> Column:
-    return F.when(F.size(_items(parsed)) == 1, parsed["items"][0])
+    The files are read in pieces from one opening brace to the next. Of each, only an outline of its
+    brackets is kept, once for either case of whether it begins inside a string.
+    """
 
+    def outline(text: Column) -> Column:
+        return F.regexp_replace(text, r'(?:"[^"]*+"?|[^"\[\]}]++)++', "x")
 
-def _one_object(text: Column, object_type: str) -> Column:
-    """The value of a text that is exactly one JSON object of the given type, else null."""
-    # Binding the parsed text to a lambda keeps Spark from parsing it once per mention.
-    return F.transform(F.array(_parse(_bracketed(text), object_type)), _only_item)[0]
+    def depth_change(text: Column) -> Column:
+        return F.regexp_count(text, F.lit(r"[\[{]")) - F.regexp_count(text, F.lit(r"[\]}]"))
+
+    text = F.regexp_replace("value", r"\\.|\s+", "")
+    pieces = reader.schema("value string").text(pattern, lineSep="{").select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("serial"),
+        F.regexp_count(text, F.lit('"')).alias("quotes"),
+        F.array(outline(text), outline(F.concat(F.lit('"'), text))).alias("outlines"),
+    )
+    in_order = Window.partitionBy("file_path").orderBy("file_block_start", "serial")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    in_string = F.sum("quotes").over(earlier) % 2
+    own = F.concat_ws("", F.when(in_string == 0, "{"), F.col("outlines")[F.zeroifnull(in_string)])
+    placed = pieces.withColumn("outline", own).withColumn(
+        "depth", F.zeroifnull(F.sum(depth_change(F.col("outline"))).over(earlier))
+    )
+    at_top_level = """
+        aggregate(
+            regexp_extract_all(outline, '.', 0),
+            struct(depth, 0L AS seen),
+            (s, c) -> struct(
+                s.depth + int(c IN ('[', '{')) - int(c IN (']', '}')) AS depth,
+                s.seen + int(s.depth <= 0) AS seen)
+        ).seen
+    """
+    values = placed.groupBy("file_path").agg(F.expr(f"sum({at_top_level}) AS found"))
+    return values.filter("found > 1").drop("found")

@@ -1,21 +1,21 @@
-"""Tables with one row per key, which can be changed without being rewritten.
+"""Tables with one row per key, which are changed by appending and never in place.
 
 Corrections are scattered over all seasons, so no partitioning would spare a batch the rewrite of
-nearly everything. Instead the rows live in an insert-only table of versions. A changed row is
-appended with a higher ``revision``, and a view with the table's own name hides the versions before
-it. Now and then the table is rewritten without them.
+nearly everything. Instead the rows live in an insert-only table of versions. A changed or deleted
+row is appended with a higher ``revision``, and a view with the table's own name hides the versions
+before it. Compaction, a step of its own, writes the current rows to a new folder.
 
 The versions are bucketed by the key, so neither the view nor an upsert shuffles a stored row. Keys
 are unique, so the buckets are even however many rows one season, team or driver has.
 """
 
-from collections.abc import Callable, Collection
+import re
+from collections.abc import Callable
 from dataclasses import replace
 from math import ceil
 from threading import RLock
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.config import MB, LakeConfig
@@ -23,35 +23,33 @@ from gridlake.schema import TableSpec
 from gridlake.sources import filesystem
 from gridlake.sources.tables import Table, listed, no_rows
 
-REVISION = "revision"
+REVISION, IS_DELETED = "revision", "is_deleted"
+_VERSION_COLUMNS = {REVISION: "int", IS_DELETED: "boolean"}
 
-# A bucket is sorted by one task, and its rows take some twenty times their stored size in memory.
+# Versions are partitioned by how they came about: by compaction, for a new key or for a known one.
+_ORIGIN = "origin"
+_COMPACTED, _ADDED, _REVISED = "compacted", "added", "revised"
+# And, where rows have a batch id, by the higher of their own and that of the version before.
+HIGHEST_BATCH = "highest_batch"
+
+# A bucket is handled by one task, and its rows take some twenty times their stored size in memory.
 BUCKET_BYTES = 32 * MB
 # To keep all cores busy, buckets may be as small as this.
 SMALL_BUCKET_BYTES = MB // 4
-# Spark's default for ``spark.sql.sources.bucketing.maxBuckets``.
-MAX_BUCKETS = 100_000
-# A table gets more buckets when it should have this many times as many.
+# A table has outgrown its buckets when it should have this many times as many.
 MAX_GROWTH = 4
+# Up to this much of revised rows per bucket, a read hashes their keys and need not sort.
+MAX_HASHED_BYTES = 8 * MB
 
-# Up to this much of later versions per bucket, a read hashes their keys and need not sort.
-MAX_HASHED_BYTES = 4 * MB
-
-# Beyond either of these, reads have become slow enough to repay a rewrite.
-MAX_REVISED_SHARE = 0.25
-MAX_FILES_PER_BUCKET = 64
+# The name of the files' folder has their bucket count, so they are never read with a wrong one.
+_FOLDER = re.compile(r"(\d+)_in_(\d+)_buckets")
 
-# The partition column: 0 for a key's first version and 1 for later ones, which are few.
-_REVISED = "revised"
-# The files' folder is named like ``64_buckets``, so that they are never read with a wrong count.
-_FOLDER_SUFFIX = "_buckets"
 
-
-def bucket_count(size: int, cores: int) -> int:
+def bucket_count(size: int, cores: int, most: int) -> int:
     """The number of buckets for a table that is expected to take ``size`` bytes."""
     full_waves = cores * ceil(size / BUCKET_BYTES / cores)
     worth_a_task = ceil(size / SMALL_BUCKET_BYTES)
-    return max(1, min(full_waves, worth_a_task, MAX_BUCKETS))
+    return max(1, min(full_waves, worth_a_task, most))
 
 
 class KeyedTable:
@@ -71,6 +69,7 @@ class KeyedTable:
         self.config = config
         self.spec = spec
         self.name = config.table_name(spec.layer, spec.name)
+        self.has_batches = "batch_id" in spec.columns
         self._folder = config.table_folder(spec.layer, spec.name)
         self._expected_bytes = expected_bytes
         self._versions: Table | None = None
@@ -83,126 +82,131 @@ class KeyedTable:
 
     def exists(self) -> bool:
         with self._lock:
-            if self._versions is None:
-                found = filesystem.names_matching(self.spark, self._folder, f"*{_FOLDER_SUFFIX}")
-                if found:
-                    self._open(max(int(name.removesuffix(_FOLDER_SUFFIX)) for name in found))
+            if self._versions is None and (generations := self._generations()):
+                self._open(*generations[-1])
             return self._versions is not None
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         with self._lock:
             if not self.exists():
-                self._open(self._wanted_buckets())
+                self._open(0, self._wanted_buckets())
+
+    def read(self, batch_id: str | None = None) -> DataFrame:
+        """The current rows, or those that carry ``batch_id``, which skips all lower batches' files.
 
-    def read(self, with_revision: bool = False) -> DataFrame:
-        """The current rows. Read again after a write: earlier frames may name replaced files."""
-        columns = dict(self.spec.columns) | ({REVISION: "int"} if with_revision else {})
+        Read again after a write: earlier frames may name replaced files.
+        """
+        return self.latest_versions(batch_id).filter(f"NOT {IS_DELETED}").drop(*_VERSION_COLUMNS)
+
+    def latest_versions(self, batch_id: str | None = None) -> DataFrame:
+        """Like ``read``, but with the deleted keys, and with ``revision`` and ``is_deleted``."""
+        columns = {**self.spec.columns, **_VERSION_COLUMNS}
         if not self.exists():
             return no_rows(self.spark, columns)
         self.spark.catalog.refreshTable(self.versions.name)
-        later = self._usage(revised=1)
-        if not later.files:
-            query = f"SELECT {listed(columns)} FROM {self.versions.name} WHERE {_REVISED} = 0"
-        elif later.size <= MAX_HASHED_BYTES * self.versions.buckets:
-            query = self._current_sql(columns, join="SHUFFLE_HASH")
-        else:
-            query = self._current_sql(columns)
-        return self.spark.sql(query)
+        revised = filesystem.usage(self.spark, f"{self.versions.location}/{_ORIGIN}={_REVISED}")
+        versions, wanted = self.versions.name, "true"
+        if batch_id is not None:
+            recent = f"{_ORIGIN} = '{_COMPACTED}' OR {HIGHEST_BATCH} >= :batch"
+            versions, wanted = f"(SELECT * FROM {versions} WHERE {recent})", "batch_id = :batch"
+        if revised.size > MAX_HASHED_BYTES * self.versions.buckets:
+            versions = self._latest_by_sorting(versions)
+        elif revised.files:
+            versions = self._latest_by_hashing(versions)
+        query = f"SELECT {listed(columns)} FROM {versions} WHERE {wanted}"
+        return self.spark.sql(query, {"batch": batch_id})
 
     def bucketed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with one task per bucket: ready to join the table, and to fill one file each."""
         return rows.repartition(self.versions.buckets, *self.spec.key)
 
-    def may_match(self, rows: DataFrame) -> Column:
-        """A filter that keeps all stored rows with a key in ``rows`` and lets scans skip others.
-
-        It takes a job to work out, so a table that is read in one wave of tasks goes without.
-        """
-        column = self.spec.prune_by
-        if not column or self.versions.buckets <= self.spark.sparkContext.defaultParallelism:
-            return F.lit(True)
-        return F.col(column).isin([value for (value,) in rows.select(column).distinct().collect()])
-
-    def is_outgrown(self) -> bool:
-        return self.exists() and self._wanted_buckets() >= MAX_GROWTH * self.versions.buckets
-
-    def is_due_for_rewrite(self) -> bool:
-        """Whether a rewrite costs next to nothing, or is needed to keep reads fast."""
-        first, later = self._usage(revised=0), self._usage(revised=1)
-        return (
-            first.size < self.config.rewrite_below_bytes
-            or later.size > MAX_REVISED_SHARE * first.size
-            or first.files + later.files > MAX_FILES_PER_BUCKET * self.versions.buckets
-        )
-
     def add_versions(self, rows: DataFrame) -> None:
         """Append ``bucketed`` rows whose ``revision`` is above their key's, or 0 for a new key.
 
         Each row takes effect by itself, so even a write that is cut short leaves one row per key.
         """
-        self.versions.append(rows.withColumn(_REVISED, F.expr(f"least({REVISION}, 1)")))
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Make ``bucketed`` rows, which may be computed from this table, its only versions."""
-        self.versions.replace({_REVISED: 0}, _as_first_versions(rows))
-        if self._usage(revised=1).files:
-            self.versions.clear_partition({_REVISED: 1})
+        origin = F.expr(f"if({REVISION} = 0, '{_ADDED}', '{_REVISED}')")
+        self.versions.append(rows.withColumn(_ORIGIN, origin))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Like ``rewrite``, for rows in any distribution, with more buckets if need be."""
-        if self.is_outgrown():
-            self._move_to_more_buckets(rows)
-        else:
-            self.rewrite(self.bucketed(rows))
+        """Make ``rows``, which may be computed from this table, its only versions.
+
+        They are written to a new folder, with as many buckets as the table now needs. One rename
+        puts that in charge, so a stop at any point leaves either all old rows or all new ones.
+        """
+        buckets, earlier = self._wanted_buckets(), self._generations()
+        number = earlier[-1][0] + 1 if earlier else 0
+        staged = self._versions_in("staged", buckets)
+        partition = dict.fromkeys(staged.spec.partition_by, _COMPACTED)
+        constants = {REVISION: 0, IS_DELETED: False} | partition
+        first = rows.withColumns({name: F.lit(value) for name, value in constants.items()})
+        staged.replace(partition, first.repartition(buckets, *self.spec.key))
+        staged.unregister()
+
+        filesystem.move(self.spark, staged.location, self._generation(number, buckets).location)
+        self._open(number, buckets)
+        for generation in earlier:
+            if (old := self._generation(*generation)).size():
+                old.clear()
+            old.unregister()
 
     def compact(self) -> None:
-        """Drop the hidden versions and merge each bucket's files. No current row changes."""
+        """Drop the hidden versions and leave one file per bucket. No current row changes."""
         if self.exists():
             self.overwrite(self.read())
 
-    def _open(self, buckets: int) -> None:
-        versions = self._versions_in(f"{buckets}{_FOLDER_SUFFIX}", buckets)
+    def is_outgrown(self) -> bool:
+        return self.exists() and self._wanted_buckets() >= MAX_GROWTH * self.versions.buckets
+
+    def _open(self, number: int, buckets: int) -> None:
+        versions = self._generation(number, buckets)
         versions.create()
         self._versions = versions
-        current_rows = self._current_sql(self.spec.columns)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current_rows}")
-
-    def _move_to_more_buckets(self, rows: DataFrame) -> None:
-        """The new folder gets its name, and thereby takes over, only once it is complete."""
-        buckets, old = self._wanted_buckets(), self.versions
-        staged = self._versions_in(f"staged_{uuid4().hex}", buckets)
-        staged.append(_as_first_versions(rows.repartition(buckets, *self.spec.key)))
-        filesystem.move(self.spark, staged.location, f"{self._folder}/{buckets}{_FOLDER_SUFFIX}")
-        self._open(buckets)
-        old.clear()
-        for table in (staged, old):
-            self.spark.sql(f"DROP TABLE {table.name}")
+        self.spark.sql(
+            f"""
+            CREATE OR REPLACE VIEW {self.name} AS
+            SELECT {listed(self.spec.columns)}
+            FROM {self._latest_by_sorting(versions.name)} WHERE NOT {IS_DELETED}
+            """
+        )
+
+    def _generations(self) -> list[tuple[int, int]]:
+        """The number and bucket count of each complete folder. The last one is in charge."""
+        names = filesystem.names_matching(self.spark, self._folder, "*")
+        return sorted((int(m[1]), int(m[2])) for m in map(_FOLDER.fullmatch, names) if m)
+
+    def _generation(self, number: int, buckets: int) -> Table:
+        return self._versions_in(f"{number}_in_{buckets}_buckets", buckets)
 
     def _versions_in(self, folder: str, buckets: int) -> Table:
+        partition_by = (_ORIGIN, HIGHEST_BATCH) if self.has_batches else (_ORIGIN,)
+        own_columns = _VERSION_COLUMNS | dict.fromkeys(partition_by, "string")
         spec = replace(
             self.spec,
-            name=f"{self.spec.name}_versions_{folder}",
-            columns=dict(self.spec.columns) | {REVISION: "int", _REVISED: "int"},
-            partition_by=(_REVISED,),
+            name=f"{self.spec.name}_versions_{folder.partition('_')[0]}_{buckets}",
+            columns={**self.spec.columns, **own_columns},
+            partition_by=partition_by,
         )
         return Table(self.spark, self.config, spec, f"{self._folder}/{folder}", buckets)
 
-    def _current_sql(self, columns: Collection[str], join: str = "MERGE") -> str:
+    def _latest_by_hashing(self, versions: str) -> str:
         same_key = " AND ".join(f"later.`{name}` = version.`{name}`" for name in self.spec.key)
-        return f"""
-            SELECT /*+ {join}(later) */ {listed(columns)}
-            FROM {self.versions.name} AS version
-            ANTI JOIN {self.versions.name} AS later
-            ON later.{_REVISED} = 1 AND {same_key} AND later.{REVISION} > version.{REVISION}
-        """
-
-    def _usage(self, revised: int) -> filesystem.Usage:
-        return filesystem.usage(self.spark, f"{self.versions.location}/{_REVISED}={revised}")
+        return f"""(
+            SELECT /*+ SHUFFLE_HASH(later) */ *
+            FROM {versions} AS version ANTI JOIN {versions} AS later
+            ON later.{_ORIGIN} = '{_REVISED}' AND {same_key}
+                AND later.{REVISION} > version.{REVISION}
+        )"""
+
+    def _latest_by_sorting(self, versions: str) -> str:
+        by_key = f"PARTITION BY {listed(self.spec.key)} ORDER BY {REVISION} DESC"
+        return f"""(
+            SELECT * FROM (SELECT *, row_number() OVER ({by_key}) AS _age FROM {versions})
+            WHERE _age = 1
+        )"""
 
     def _wanted_buckets(self) -> int:
-        return bucket_count(self._expected_bytes(), self.spark.sparkContext.defaultParallelism)
-
-
-def _as_first_versions(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(dict.fromkeys((REVISION, _REVISED), F.lit(0)))
+        cores = self.spark.sparkContext.defaultParallelism
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return bucket_count(self._expected_bytes(), cores, most)

@@ -1,5 +1,8 @@
 """The landing zone: one folder of delivered files per batch. Loading never changes it."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,14 +51,21 @@ class LandingZone:
         folder = F.substring_index("source_file", "/", 1)
         return self._with_source_file(records).withColumn("batch_id", folder)
 
+    def malformed_file(self, error: Exception) -> str | None:
+        """The source file whose malformed record made a read fail; None for any other error."""
+        url = formats.unreadable_file(error)
+        return url and unquote(re.match(self._source_file_pattern(), url)[1])
+
+    def _source_file_pattern(self) -> str:
+        levels = filesystem.depth(self.spark, self.root)
+        return rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{levels}}}/([^/]+/[^/]+)"
+
     def _folder(self, batch_id: str) -> str:
         check_batch_id(batch_id)
         return f"{self.root}/{batch_id}"
 
     def _with_source_file(self, records: DataFrame) -> DataFrame:
         """Shorten the URL of each file to ``batch id/file name``, which stays true after a move."""
-        levels = filesystem.depth(self.spark, self.root)
-        below_root = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{levels}}}/([^/]+/[^/]+)"
-        encoded = F.regexp_extract("file_path", below_root, 1)
+        encoded = F.regexp_extract("file_path", self._source_file_pattern(), 1)
         source_file = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return records.withColumn("source_file", source_file).drop("file_path")

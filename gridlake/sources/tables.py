@@ -21,6 +21,10 @@ Partition = Mapping[str, object]
 # Only partitions can be overwritten dynamically, so a table without any gets this constant one.
 _WHOLE = "whole_table"
 
+# The name of the file that holds a row. Each write makes new names.
+FILE = "stored_file"
+_FILE_SQL = f"_metadata.file_name AS {FILE}"
+
 
 def create_database(spark: SparkSession, config: LakeConfig, layer: str) -> None:
     """Create a layer's database if it is missing. One that belongs to another lake is an error."""
@@ -44,7 +48,8 @@ class Table:
     """One table of a lake. It is created by its first write and reads as empty until then.
 
     A catalog that does not know a stored table, such as the in-memory one of a new session, is told
-    about it on first use. With ``buckets``, its files are bucketed and sorted by the spec's key.
+    about it on first use, and so is one that lacks a column; older files have nulls there. With
+    ``buckets``, its files are bucketed and sorted by the spec's key.
     """
 
     def __init__(
@@ -92,10 +97,21 @@ class Table:
         return self.spark.sql(f"SELECT {listed(self.spec.columns)} FROM {self.name} {which}")
 
     def read_stream(self, **options: str) -> DataFrame:
-        """The rows of every file that is or will be written to the table, as a stream."""
+        """The rows of every file that is or will be written to the table, with ``stored_file``.
+
+        A file that is replaced before the stream gets to it is skipped.
+        """
         self.create()
         reader = self.spark.readStream.schema(ddl(self.spec.columns)).options(**options)
-        return reader.parquet(self.location)
+        rows = reader.option("ignoreMissingFiles", "true").parquet(self.location)
+        return rows.selectExpr("*", _FILE_SQL)
+
+    def files(self) -> DataFrame:
+        """Each ``stored_file`` that has rows, with its partition. No column is read."""
+        self.create()
+        self.spark.catalog.refreshTable(self.name)
+        partition = listed(self._partition_columns)
+        return self.spark.sql(f"SELECT DISTINCT {partition}, {_FILE_SQL} FROM {self.name}")
 
     def size(self) -> int:
         """The bytes in the table's partitions, without what running writes have staged."""
@@ -141,6 +157,12 @@ class Table:
             if self.exists() and not self.spark.sql(f"SHOW PARTITIONS {target}").isEmpty():
                 self.spark.sql(f"INSERT OVERWRITE {target} {nothing}")
 
+    def unregister(self) -> None:
+        """Let the catalog forget the table. Its files stay."""
+        with self._lock:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self._is_registered = False
+
     def _register(self) -> None:
         columns = dict(self.spec.columns) | ({} if self.spec.partition_by else {_WHOLE: "int"})
         key = listed(self.spec.key)
@@ -156,6 +178,11 @@ class Table:
             LOCATION {_literal(filesystem.qualify(self.spark, self.location))}
             """
         )
+        known = [c for c in self.spark.table(self.name).columns if c not in self._partition_columns]
+        added = {name: columns[name] for name in self._data_columns if name not in known}
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(added)})")
+        self._data_columns = [*known, *added]
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.create()

@@ -1,56 +1,77 @@
-"""Monitors how long after a race its results reach the lake."""
+"""Monitors how long after a race its results reach the lake.
 
-from pyspark.sql import DataFrame
+Running a batch again replaces its bronze files by new ones, which a stream takes for more rows. So
+figures are kept per file, and those of files that are gone are dropped before they are totalled.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.config import CONTROL
 from gridlake.lake import Lake
-from gridlake.plans.upsert import upsert
-from gridlake.schema import AUDIT, RESULTS, TableSpec
+from gridlake.schema import RESULTS, TableSpec
+from gridlake.scratch import materialize
+from gridlake.sources.tables import FILE
 from gridlake.streaming.runner import CATCH_UP, Pace, start
 
 LATE_AFTER_DAYS = 30
 
-DELIVERY_LAG = TableSpec(
+_FIGURES = {
+    "race_month": "date",
+    "row_count": "bigint",
+    "late_rows": "bigint",
+    "max_lag_days": "int",
+}
+DELIVERY_LAG = TableSpec(CONTROL, "delivery_lag", _FIGURES | {"mean_lag_days": "double"})
+LAG_BY_FILE = TableSpec(
     CONTROL,
-    "delivery_lag",
-    {
-        "race_month": "date",
-        "row_count": "bigint",
-        "late_rows": "bigint",
-        "max_lag_days": "int",
-        "mean_lag_days": "double",
-    }
-    | AUDIT,
-    key=("race_month",),
+    "delivery_lag_by_file",
+    _FIGURES | {"lag_days": "bigint", FILE: "string", "batch_id": "string"},
+    partition_by=("batch_id",),
 )
 
 
-def lag_by_month(results: DataFrame) -> DataFrame:
-    """Per race month, the bronze rows and their days from race to load. Takes a table or stream."""
-    lag = F.datediff(F.col("ingestion_timestamp").cast("date"), "date")
-    return (
-        results.filter(F.col("date").isNotNull())
-        .groupBy(F.trunc("date", "month").alias("race_month"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(lag > LATE_AFTER_DAYS).alias("late_rows"),
-            F.max(lag).alias("max_lag_days"),
-            F.mean(lag).alias("mean_lag_days"),
-        )
-    )
-
-
 def start_lag_monitor(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep ``DELIVERY_LAG`` current.
+    """Keep ``DELIVERY_LAG`` current: per race month, the rows and their days from race to load.
 
-    The state is one row per calendar month, so it needs no watermark, which would drop exactly the
-    late rows that are to be counted.
+    There is no watermark, which would drop exactly the late rows that are to be counted. A batch
+    that is emptied or withdrawn brings no new file, so that is noticed at the next start.
     """
+    bronze, by_file = lake[RESULTS.bronze], lake[LAG_BY_FILE]
+
+    def still_stored(figures: DataFrame, batches: Column) -> DataFrame:
+        files = bronze.files().filter(batches)
+        return figures.filter(batches).join(files, ["batch_id", FILE], "semi")
+
+    def write(piece: DataFrame, _number: int) -> None:
+        new = materialize(_lag_by_file(piece))
+        touched = [batch_id for (batch_id,) in new.select("batch_id").distinct().collect()]
+        known = by_file.read().unionByName(new).distinct()
+        by_file.replace_partitions(still_stored(known, F.col("batch_id").isin(touched)))
+        lake[DELIVERY_LAG].overwrite(_lag_by_month(by_file.read()))
 
-    def write(changed_months: DataFrame, _number: int) -> None:
-        upsert(lake[DELIVERY_LAG], changed_months)
+    if by_file.exists():
+        by_file.overwrite(materialize(still_stored(by_file.read(), F.lit(True))))
+        lake[DELIVERY_LAG].overwrite(_lag_by_month(by_file.read()))
+    return start(lake, "delivery_lag", bronze.read_stream(**pace.source_options), write, pace)
 
-    results = lake[RESULTS.bronze].read_stream(**pace.source_options)
-    return start(lake, "delivery_lag", lag_by_month(results), write, pace)
+
+def _lag_by_file(results: DataFrame) -> DataFrame:
+    lag = F.datediff(F.col("ingestion_timestamp").cast("date"), "date")
+    return results.groupBy("batch_id", FILE, F.trunc("date", "month").alias("race_month")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(lag > LATE_AFTER_DAYS).alias("late_rows"),
+        F.max(lag).alias("max_lag_days"),
+        F.sum(lag).alias("lag_days"),
+    )
+
+
+def _lag_by_month(by_file: DataFrame) -> DataFrame:
+    dated = by_file.filter(F.col("race_month").isNotNull())
+    return dated.groupBy("race_month").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("late_rows").alias("late_rows"),
+        F.max("max_lag_days").alias("max_lag_days"),
+        (F.sum("lag_days") / F.sum("row_count")).alias("mean_lag_days"),
+    )

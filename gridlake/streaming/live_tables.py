@@ -4,6 +4,9 @@ A batch job sees all rivals for a key at once, but a stream may get them in diff
 live tables keep everything that decides between rivals, including the race name as delivered, and
 guard their upserts with all of it. The greatest row then wins in any order and however often a
 piece is repeated. The tables are the only state, so there is no watermark and no row is too late.
+
+A piece only ever appends. Stop the streams now and then and ``jobs.compact`` the ``LIVE_TABLES``,
+which merges their files and gives them the buckets that their size calls for.
 """
 
 from dataclasses import replace
@@ -17,10 +20,12 @@ from gridlake.functions.racing import result_flags
 from gridlake.lake import Lake
 from gridlake.operators.dedupe import greatest_per_key
 from gridlake.operators.joins import union_all
+from gridlake.operators.ranking import with_rank
 from gridlake.plans.silver import cleaned, precedence, valid_rows
 from gridlake.plans.upsert import upsert
-from gridlake.reports.standings import CONSTRUCTOR_TITLE, standings
+from gridlake.reports.standings import CONSTRUCTOR_TITLE, MEASURES, RANKED_BY, season_totals
 from gridlake.schema import AUDIT, CONSTRUCTORS, FACTS, RACE, RESULTS, SPRINT, SPRINTS, TableSpec
+from gridlake.scratch import materialize
 from gridlake.sources.keyed_tables import KeyedTable
 from gridlake.streaming.runner import CATCH_UP, Pace, start
 
@@ -52,6 +57,7 @@ LIVE_STANDINGS = TableSpec(
     key=("season", "constructor_id"),
     grows_with=(CONSTRUCTORS.bronze,),
 )
+LIVE_TABLES = (LIVE_RESULTS, LIVE_FACTS, LIVE_STANDINGS)
 
 
 def start_silver_results(
@@ -97,12 +103,21 @@ def _valid_stream(lake: Lake, table: TableSpec, pace: Pace) -> DataFrame:
 
 
 def _refresh_standings(lake: Lake, piece: DataFrame, constructors: DataFrame) -> None:
-    """Total the seasons that a piece touched afresh, which takes back what was corrected."""
-    facts = lake[LIVE_FACTS].read()
-    if lake[LIVE_STANDINGS].exists():
-        seasons = [season for (season,) in piece.select("season").distinct().collect()]
-        facts = facts.filter(F.col("season").isin(seasons))
-    upsert(lake[LIVE_STANDINGS], standings(facts, constructors, CONSTRUCTOR_TITLE))
+    """Total the teams that a piece touched afresh, which takes back what was corrected.
+
+    Their rivals' totals come from the stored standings, and only rows that differ are written.
+    """
+    table, key = lake[LIVE_STANDINGS], list(LIVE_STANDINGS.key)
+    facts, stored = lake[LIVE_FACTS].read(), table.read().drop(*AUDIT)
+    touched = materialize(piece.select(key).distinct())
+    if table.exists():
+        seasons = [season for (season,) in touched.select("season").distinct().collect()]
+        facts, stored = (rows.filter(F.col("season").isin(seasons)) for rows in (facts, stored))
+        facts = facts.join(touched, key, "semi")
+    fresh = season_totals(facts, constructors, CONSTRUCTOR_TITLE).select(*key, *MEASURES)
+    totals = union_all([fresh, stored.drop("standing").join(touched, key, "anti")])
+    ranked = with_rank(totals, "standing", ["season"], RANKED_BY)
+    upsert(table, materialize(ranked.select(stored.columns).subtract(stored)))
 
 
 def _merge_piece(table: KeyedTable, piece: DataFrame) -> None:

@@ -26,7 +26,7 @@ _VALUES = {
     "driverId": ["ada", "ADA", " ada", "", "bo", "cy", "dé", "eli", "\U0001f3ce", "ｚ"],
     "constructorId": ["arrow", "arrow", "Arrow", "", "bolt", "comet"],
     "circuitId": ["harbour", "Harbour", "hill", "lake", ""],
-    "nationality": ["swiss", "SWISS", "new zealander", "martian", " swiss", ""],
+    "nationality": ["swiss", "SWISS", "outer lunar", "martian", " swiss", ""],
     "date": [date(2022, 3, 6), date(2025, 5, 31), date(2025, 6, 1), date(2026, 1, 1)],
     "dateOfBirth": [date(2000, 2, 29), date(2000, 2, 29), date(1990, 1, 1), date(2025, 6, 1)],
     "grid": [0, 1, 2, 20],
@@ -51,11 +51,14 @@ _DELIVERED = {
 
 # Deliberately corrupted records, made up for the tests.
 _DAMAGED_CELLS = ["too,few", "1,2,3,4,5,6,7,8", "x,1.5,u,n,2025-02-30,c", "c,u,n,north,1,l,c"]
+_DAMAGED_CELLS += ["d,u,n,12f,1e1,l,c"]
 _DAMAGED_OBJECTS = [
     '{"season": 2025, "driverId": "cut',
     '[{"driverId": "listed"}]',
     '{"driverId": "a"} {"driverId": "b"}',
     '{"driverId": "a"}, {"driverId": "b"}',
+    '{"driverId": "a"}],"x":[1',
+    '{"driverId": "b"}],"complete":true} junk',
     "null",
     '{"season": "2025", "dateOfBirth": "soon"}',
     '{"grid": 1.5, "name": "plain"}',
@@ -83,7 +86,7 @@ def write_odd_archive(folder, seed=1):
         ("2025-11-10", "Completed", noon, noon),
         ("2026-02-02", None, None, None),
     ]
-    tables["nationality_regions"] = [("Swiss", "Europe"), ("New Zealander", "Oceania")]
+    tables["nationality_regions"] = [("Swiss", "Peaks"), ("Outer Lunar", "Moons")]
     _write(folder, tables)
 
 
@@ -137,5 +140,7 @@ def _body(record, entity):
         return line.getvalue()
     if fields["url"] == "":
         fields = {"Url": {"nested": [1]}} | {k: v for k, v in fields.items() if k != "url"}
+    if entity is RESULTS and record["grid"]:
+        fields["fastestLap"] = {"lap": record["laps"], "rank": record["grid"]}
     indent = 2 if entity.format is FileFormat.JSON_ARRAY else None
     return json.dumps(fields, default=str, indent=indent)

@@ -5,6 +5,7 @@ import json
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
@@ -110,9 +111,13 @@ def reopened(lake):
     return Lake(lake.spark, replace(lake.config, name=f"test_{uuid4().hex}"))
 
 
-def appending(lake):
-    """The same lake, treating even tiny tables like large ones."""
-    return Lake(lake.spark, replace(lake.config, rewrite_below_bytes=0))
+def files(table):
+    """The Parquet files of an upserted table, in whichever of its folders they are."""
+    return set(Path(table.versions.location).parent.rglob("*.parquet"))
+
+
+def region_map(spark, **regions):
+    return frame(spark, "nationality string, region string", list(regions.items()))
 
 
 def _counted(table):

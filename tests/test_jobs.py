@@ -1,20 +1,22 @@
 """Whole jobs, from hand-written landing files to the standings."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from gridlake import cli
-from gridlake.plans import gold, jobs, ledger
+from gridlake.plans import bronze, gold, jobs, ledger
 from gridlake.reports import standings
 from gridlake.schema import AUDIT, CORE_TABLES, DIM_DRIVERS, FACTS, LEDGER, RESULTS, SESSIONS
+from gridlake.sources import keyed_tables
 from tests.rows import (
     FEBRUARY,
     JANUARY,
     MARCH,
-    appending,
     deliver,
     driver,
+    files,
     reopened,
     result,
     values,
@@ -39,12 +41,16 @@ def state(lake):
     return [values(table.read().drop(*AUDIT, "ingestion_timestamp")) for table in tables]
 
 
+def fail(*_arguments, **_options):
+    raise ConnectionError("the cluster is gone")
+
+
 def points(lake):
     return values(lake[FACTS].read(), "driver_id", "points")
 
 
 def test_a_season_with_a_correction_and_a_late_batch(lake, landing):
-    lake = appending(lake).set_up()
+    lake.set_up()
     standings.define_views(lake)
     deliver_opening_race(landing)
     swapped = [result("ada", position=2, points=18.0), result("bo")]
@@ -70,9 +76,6 @@ def test_a_season_with_a_correction_and_a_late_batch(lake, landing):
 
 
 def test_a_batch_that_fails_in_gold_stays_open_and_is_resumed(lake, landing, monkeypatch):
-    def fail(*_arguments):
-        raise ConnectionError("the cluster is gone")
-
     folder = deliver_opening_race(landing)
     with monkeypatch.context() as broken, pytest.raises(ConnectionError):
         broken.setitem(gold.UPDATES, FACTS, fail)
@@ -115,6 +118,85 @@ def test_rows_dropped_by_a_second_delivery_stay_until_a_rebuild(lake, landing):
     assert points(lake) == [("ada", 1.0)]
 
 
+def test_a_withdrawal_changes_only_the_keys_of_its_batch(lake, landing):
+    loaded, corrected, withdrawn = (datetime(2024, month, 9) for month in (1, 2, 3))
+    for drivers in (["ada", "dropped"], ["ada"]):
+        deliver(landing, JANUARY, results=[result(name) for name in drivers])
+        jobs.refresh_batch(lake, JANUARY, entities=[RESULTS], at=loaded)
+    folder = deliver(landing, FEBRUARY, results=[result("ada", points=1.0), result("new")])
+    jobs.refresh_batch(lake, FEBRUARY, entities=[RESULTS], at=corrected)
+    # A damaged file, made up for the test.
+    (folder / "results_2.json").write_text("{")
+    bronze.rescue(lake, RESULTS, FEBRUARY)
+
+    before = files(lake[FACTS])
+    with pytest.raises(jobs.UnknownBatch):
+        jobs.withdraw_batch(lake, "1999-01-01")
+    assert files(lake[FACTS]) == before
+
+    jobs.withdraw_batch(lake, FEBRUARY, at=withdrawn)
+    for spec in (FACTS, RESULTS.silver):
+        assert values(lake[spec].read(), "driver_id", "points", *AUDIT) == [
+            ("ada", 25.0, loaded, withdrawn),
+            ("dropped", 25.0, loaded, loaded),
+        ]
+    assert values(lake.bronze(RESULTS), "batch_id") == [(JANUARY,)]
+    assert lake[bronze.quarantine_of(RESULTS)].read().isEmpty()
+
+    jobs.withdraw_batch(lake, JANUARY)
+    assert points(lake) == []
+
+
+def test_a_stopped_withdrawal_is_finished_by_running_it_again(lake, landing, monkeypatch):
+    deliver_opening_race(landing)
+    jobs.refresh_batch(lake, JANUARY)
+    before = state(lake)
+    deliver(
+        landing,
+        FEBRUARY,
+        circuits=[{"circuitId": "harbour", "circuitName": "renamed"}, {"circuitId": "hill"}],
+        races=[{"season": 2024, "round": 2, "circuitId": "hill"}],
+        drivers=[driver("ada", "ada", "married"), driver("cy", "cy", "cole")],
+        sprints=[result("cy")],
+    )
+    jobs.refresh_batch(lake, FEBRUARY)
+    with monkeypatch.context() as broken, pytest.raises(ConnectionError):
+        broken.setattr(jobs, "upsert", fail)
+        jobs.withdraw_batch(lake, FEBRUARY)
+    jobs.withdraw_batch(lake, FEBRUARY)
+    assert state(lake) == before
+
+
+def test_an_adopted_field_reaches_the_facts_and_no_file_is_rewritten(spark, lake, landing):
+    deliver(landing, JANUARY, results=[result("ada", pitStops=9), result("bo")], sprints=[result()])
+    jobs.refresh_batch(lake, JANUARY, entities=SESSIONS)
+    before = files(lake[FACTS])
+    lake = jobs.adopt_field(lake, RESULTS, "pitStops", "int")
+    assert values(spark.table(lake[FACTS].name), "pit_stops") == [(None,)] * 3
+
+    deliver(landing, FEBRUARY, results=[result("bo", pitStops=stops) for stops in (1, 2, None)])
+    deliver(landing, MARCH, results=[result("bo", pitStops="many")])
+    assert not jobs.refresh_batch(lake, FEBRUARY, entities=SESSIONS).refused
+    assert jobs.refresh_batch(lake, MARCH, entities=SESSIONS).refused
+    assert files(lake[FACTS]) > before
+
+    jobs.compact(lake)
+    stored = reopened(lake)[FACTS].read()
+    assert values(stored, "driver_id", "pit_stops") == [("ada", None), ("ada", None), ("bo", 2)]
+    with pytest.raises(ValueError, match="already"):
+        jobs.adopt_field(lake, RESULTS, "pitStops", "string")
+
+
+def test_a_job_gives_outgrown_tables_more_buckets(lake, landing, monkeypatch):
+    deliver(landing, JANUARY, results=[result("ada")])
+    jobs.refresh_batch(lake, JANUARY, entities=[RESULTS])
+    monkeypatch.setattr(keyed_tables, "SMALL_BUCKET_BYTES", 1)
+    deliver(landing, FEBRUARY, results=[result("bo")])
+    jobs.refresh_batch(lake, FEBRUARY, entities=[RESULTS])
+    assert lake[FACTS].versions.buckets == lake[RESULTS.silver].versions.buckets > 1
+    assert points(lake) == [("ada", 25.0), ("bo", 25.0)]
+
+
 def test_nothing_is_written_without_a_batch(lake):
     assert jobs.run_next_batch(lake) is None
     with pytest.raises(ValueError, match="empty"):

@@ -127,3 +127,17 @@ def test_nearest_sources_equal_a_search_from_every_source(spark, memberships):
     expected = brute_force.nearest(brute_force.neighbours(memberships), sources)
     reachable = [row for row in expected if row[1] is not None]
     assert values(found, "node", "distance", "source") == reachable
+
+
+def test_each_level_of_a_search_reads_fewer_memberships(spark, monkeypatch):
+    sizes = []
+
+    def counting_lookup(rows, table, on, *how):
+        if on == ["node"]:
+            sizes.append(rows.count())
+        return lookup(rows, table, on, *how)
+
+    monkeypatch.setattr("gridlake.operators.graph.lookup", counting_lookup)
+    chain = [(link + end, link) for link in range(3) for end in (0, 1)]
+    nearest_sources(frame(spark, "node int, group int", chain), frame(spark, "node int", [(0,)]))
+    assert sizes == [6, 4, 2, 0]

@@ -10,12 +10,14 @@ from gridlake import Lake
 from gridlake.config import MB
 from gridlake.operators.dedupe import greatest_per_key
 from gridlake.operators.joins import lookup
-from gridlake.operators.merge import merge
-from gridlake.plans import silver
+from gridlake.operators.ranking import with_rank
+from gridlake.plans import gold, silver
 from gridlake.plans.upsert import MergeCounts
 from gridlake.queries import standings
-from gridlake.schema import AUDIT, RESULT_KEY, RESULTS
-from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, result
+from gridlake.reports.standings import DRIVER_TITLE, define_views, view_name
+from gridlake.schema import DRIVERS, RESULT_KEY, RESULTS
+from gridlake.sources.keyed_tables import KeyedTable
+from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, driver, result, values
 
 
 @pytest.fixture
@@ -37,42 +39,63 @@ def final_plan(capsys):
     return run_and_explain
 
 
-def test_an_upsert_neither_shuffles_stored_rows_nor_reads_their_values(session, lake, final_plan):
-    config = replace(lake.config, expected_bytes={RESULTS.name: MB}, rewrite_below_bytes=0)
-    lake = Lake(session, config)
-    bronze = bronze_rows(session, RESULTS, dict.fromkeys((JANUARY, FEBRUARY, MARCH), [result()]))
-    for batch_id in (JANUARY, FEBRUARY):
-        silver.merge_batch(lake, RESULTS, batch_id, bronze=bronze)
+@pytest.fixture
+def corrected(session, lake):
+    """A lake of several buckets, after a batch of two seasons and a correction."""
+    lake = Lake(session, replace(lake.config, expected_bytes={RESULTS.name: MB}))
+    batches = {JANUARY: [result(season=2020), result()], FEBRUARY: [result(points=1.0)]}
+    for batch_id in batches:
+        silver.merge_batch(lake, RESULTS, batch_id, bronze=bronze_rows(session, RESULTS, batches))
+        gold.update_facts(lake, batch_id)
+    return lake
+
+
+@pytest.fixture
+def skew_splitting(session):
+    session.conf.set("spark.sql.shuffle.partitions", 30)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    return session
 
-    table = lake[RESULTS.silver]
-    incoming = table.bucketed(silver.current_rows(bronze, RESULTS))
-    changes = merge(table.read(), incoming, RESULT_KEY, incoming.columns, ["batch_id"], True)
-    plan = final_plan(changes)
+
+def test_an_upsert_neither_shuffles_nor_sorts_stored_rows(corrected, final_plan, monkeypatch):
+    plans = []
+    monkeypatch.setattr(KeyedTable, "add_versions", lambda _, rows: plans.append(final_plan(rows)))
+    bronze = bronze_rows(corrected.spark, RESULTS, {MARCH: [result(), result("bo")]})
+    assert silver.merge_batch(corrected, RESULTS, MARCH, bronze=bronze).outcome == MergeCounts(1, 1)
+    (plan,) = plans
 
     # Both shuffles are of the incoming rows: one removes repeats and one deals them to buckets.
     assert plan.count("Exchange") == 2 and plan.count("Bucketed: true") == 2
-    read_schemas = ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan))
-    assert set(re.findall(r"(\w+):", read_schemas)) == {*RESULT_KEY, *AUDIT, "batch_id", "revision"}
+    assert "Sort" not in plan.partition("Exchange")[0] and plan.count("ShuffledHashJoin") == 2
+    assert plan.count("GreaterThanOrEqual(season,2024)") == 2
+    read = set(re.findall(r"(\w+):", ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
+    assert read == {*RESULT_KEY, "created_timestamp", "batch_id", "revision", "is_deleted"}
+
 
+def test_gold_skips_the_partitions_of_earlier_batches(corrected, final_plan):
+    changed = silver.carrying(corrected, RESULTS, FEBRUARY)
+    filters = re.findall(r"PartitionFilters: (.*?), Pushed", final_plan(changed))
+    assert len(filters) == 2 and all(f">= {FEBRUARY}" in found for found in filters)
+    assert values(changed, "season", "points") == [(2024, 1.0)]
+    assert values(silver.carrying(corrected, RESULTS, JANUARY), "season") == [(2020,)]
 
-def test_an_upsert_into_a_large_table_scans_only_its_seasons(session, lake, final_plan):
-    config = replace(lake.config, expected_bytes={RESULTS.name: 500 * MB}, rewrite_below_bytes=0)
-    lake = Lake(session, config)
-    history = [result(season=2020), result(season=2024)]
-    bronze = bronze_rows(session, RESULTS, {JANUARY: history, MARCH: [result(), result("bo")]})
-    silver.merge_batch(lake, RESULTS, JANUARY, bronze=bronze)
-    assert silver.merge_batch(lake, RESULTS, MARCH, bronze=bronze).outcome == MergeCounts(1, 1)
 
-    table = lake[RESULTS.silver]
-    assert table.read().count() == 3
-    candidates = table.read().filter(table.may_match(bronze.filter(F.col("batch_id") == MARCH)))
-    assert final_plan(candidates).count("EqualTo(season,2024)") == 2
+def test_a_season_filter_on_the_stored_view_reaches_the_fact_scan(corrected, final_plan):
+    drivers = bronze_rows(corrected.spark, DRIVERS, {JANUARY: [driver("ada", "ada", "ames")]})
+    silver.merge_batch(corrected, DRIVERS, JANUARY, bronze=drivers)
+    gold.update_drivers(corrected, JANUARY)
+    define_views(corrected)
+    season = corrected.spark.table(view_name(corrected, DRIVER_TITLE)).filter("season = 2024")
+    (scan,) = [line for line in final_plan(season).splitlines() if "fact_session_results" in line]
+    assert "EqualTo(season,2024)" in scan and "Bucketed: true" in scan
+    assert values(season, "race_starts", "total_points") == [(1, 1.0)]
 
 
 def test_the_standings_view_reads_and_totals_the_facts_once(session, archives, final_plan):
     plan = final_plan(standings.driver_standings(session, str(archives["sample"])))
     assert plan.count("raw_results.parquet") == 1
-    assert plan.count("partial_sum(rint(points") == 1
+    assert plan.count("partial_sum((points") == 1
 
 
 def test_a_season_filter_on_the_view_reaches_the_scan(session, archives, final_plan):
@@ -88,10 +111,14 @@ def test_repeats_of_a_key_are_reduced_before_the_shuffle(session, final_plan):
     assert "partial_max" in below_shuffle
 
 
-def test_a_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(session, final_plan):
-    session.conf.set("spark.sql.shuffle.partitions", 30)
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = session.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
+def test_a_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(skew_splitting, final_plan):
+    numbers = skew_splitting.range(30_000)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
     sizes = rows.groupBy("key").count()
     assert "skew=true" in final_plan(lookup(rows, sizes, ["key"]))
+
+
+def test_ranking_splits_a_score_that_most_rows_share(skew_splitting, final_plan):
+    numbers = skew_splitting.range(30_000)
+    rows = numbers.selectExpr("1 AS season", "if(id % 3 = 0, id, 0) AS points", "uuid() AS name")
+    assert "skew=true" in final_plan(with_rank(rows, "standing", ["season"], ["points"]))

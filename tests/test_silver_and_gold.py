@@ -25,8 +25,10 @@ from tests.rows import (
     MARCH,
     bronze_rows,
     driver,
+    files,
     frame,
     race_facts,
+    region_map,
     result,
     values,
 )
@@ -117,46 +119,47 @@ def test_races_follow_circuits_that_arrive_or_change_in_other_batches(lake):
     assert dimension_after(JANUARY, calendar, [("hill", "old hill")]) == [(1, "Old Hill")]
     circuits = [("hill", "new hill"), ("lake", "lake")]
     assert dimension_after(FEBRUARY, [], circuits) == [(1, "New Hill"), (2, "Lake")]
-    moved = [race(1, "unknown"), race(3, "hill")]
+    moved, before = [race(1, "unknown"), race(3, "hill")], files(lake[DIM_RACES])
     assert dimension_after(MARCH, moved, []) == [(2, "Lake"), (3, "New Hill")]
+    assert files(lake[DIM_RACES]) > before
 
 
 def test_gold_touches_only_the_rows_of_the_running_batch(lake):
     first, second = datetime(2024, 1, 8), datetime(2024, 2, 5)
-    gold.publish_regions(lake)
-    merge(lake, DRIVERS, JANUARY, driver("a", "", "", "thai"), driver("b", "", "", "NEW zealander"))
+    gold.publish_regions(lake, region_map(lake.spark, Lunar="Moons", Jovian="Giants"))
+    merge(lake, DRIVERS, JANUARY, driver("a", "", "", "lunar"), driver("b", "", "", "JOVIAN"))
     gold.update_drivers(lake, JANUARY, first)
     merge(lake, DRIVERS, FEBRUARY, driver("a", "", "", "martian"))
     gold.update_drivers(lake, FEBRUARY, second)
     assert values(lake[DIM_DRIVERS].read(), "driver_id", "nationality_region", *AUDIT) == [
         ("a", None, first, second),
-        ("b", "Oceania", first, first),
+        ("b", "Giants", first, first),
     ]
 
 
 def test_a_new_region_map_updates_only_the_rows_that_it_changes(spark, lake):
     first, second = datetime(2024, 1, 8), datetime(2024, 2, 5)
-    gold.publish_regions(lake)
-    merge(lake, DRIVERS, JANUARY, *(driver(n, "", "", n) for n in ("martian", "swiss", "thai")))
+    gold.publish_regions(lake, region_map(spark, Solar="Stars", Titan="Moons"))
+    merge(lake, DRIVERS, JANUARY, *(driver(n, "", "", n) for n in ("martian", "solar", "titan")))
     gold.update_drivers(lake, JANUARY, first)
 
-    regions = [("Martian", "Space"), ("Swiss", "Europe")]
-    gold.apply_regions(lake, frame(spark, "nationality string, region string", regions), second)
+    for at in (second, datetime(2024, 3, 4)):
+        gold.apply_regions(lake, region_map(spark, Martian="Space", Solar="Stars"), at)
     assert values(lake[DIM_DRIVERS].read(), "driver_id", "nationality_region", *AUDIT) == [
         ("martian", "Space", first, second),
-        ("swiss", "Europe", first, first),
-        ("thai", None, first, second),
+        ("solar", "Stars", first, first),
+        ("titan", None, first, second),
     ]
 
 
-def test_a_given_region_map_replaces_the_curated_one_and_then_stays(spark, lake):
-    gold.publish_regions(lake)
-    curated = dict(values(lake[REGIONS].read()))
-    assert (len(curated), len(set(curated.values()))) == (45, 6)
+def test_a_lake_says_that_it_has_no_region_map_and_keeps_a_given_one(spark, lake, caplog):
+    gold.publish_regions(lake, None)
+    assert not lake[REGIONS].exists()
 
-    own = frame(spark, "nationality string, region string", [("Martian", "Space")])
+    own = region_map(spark, Martian="Space")
     gold.publish_regions(lake, own)
-    gold.publish_regions(lake)
+    gold.publish_regions(lake, None)
+    assert caplog.text.count("no region map") == 1
     with pytest.raises(SparkRuntimeException, match="Martian"):
         gold.publish_regions(lake, own.union(own))
     assert values(lake[REGIONS].read()) == [("Martian", "Space")]

@@ -5,10 +5,12 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gridlake.schema import AUDIT, RESULTS, SPRINTS
+from gridlake.plans import bronze
+from gridlake.schema import RESULTS, SPRINTS
+from gridlake.sources.tables import Table
 from gridlake.streaming import delivery_lag, ingest, live_tables, runner
 from gridlake.streaming.runner import Pace
-from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, frame, result, values
+from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, deliver, files, frame, result, values
 
 
 def arrive(lake, entity, batch_id, *records):
@@ -113,7 +115,34 @@ def test_the_lag_monitor_counts_each_row_once_however_late(lake, monkeypatch):
     crash_after_writing(monkeypatch, delivery_lag, lambda: delivery_lag.start_lag_monitor(lake))
     arrive(lake, RESULTS, MARCH, result(None, date=date(2024, 1, 4)), result(date=date(2024, 2, 3)))
     delivery_lag.start_lag_monitor(lake).awaitTermination()
-    assert values(lake[delivery_lag.DELIVERY_LAG].read().drop(*AUDIT)) == [
+    assert values(lake[delivery_lag.DELIVERY_LAG].read()) == [
         (date(2024, 1, 1), 2, 1, 60, 29.0),
         (date(2024, 2, 1), 1, 0, 30, 30.0),
     ]
+
+
+def test_the_lag_monitor_follows_a_batch_that_is_loaded_again(lake, landing, monkeypatch):
+    def load(rows):
+        deliver(landing, FEBRUARY, results=[result()] * rows)
+        bronze.ingest(lake, RESULTS, FEBRUARY)
+
+    arrive(lake, RESULTS, JANUARY, result())
+    load(5)
+    crash_after_writing(monkeypatch, delivery_lag, lambda: delivery_lag.start_lag_monitor(lake))
+    for rows in (2, 2, 1, 0):
+        load(rows)
+        delivery_lag.start_lag_monitor(lake).awaitTermination()
+        assert values(lake[delivery_lag.DELIVERY_LAG].read(), "row_count") == [(1 + rows,)]
+
+
+def test_pieces_neither_rewrite_a_live_table_nor_measure_bronze(lake, monkeypatch):
+    arrive(lake, RESULTS, JANUARY, result())
+    live_tables.start_silver_results(lake).awaitTermination()
+    table = lake[live_tables.LIVE_RESULTS]
+    before = files(table)
+
+    monkeypatch.delattr(Table, "size")
+    for points in range(4):
+        arrive(lake, RESULTS, FEBRUARY, result(points=float(points)))
+    live_tables.start_silver_results(lake, Pace(files_per_piece=1)).awaitTermination()
+    assert files(table) > before and values(table.read(), "points") == [(3.0,)]
