@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from gridlake.llm.frames import store
 from gridlake.llm.jaccard import JaccardJoin
+from gridlake.llm.packing import cut_documents, pack
 from gridlake.llm.quality import filter_documents
-from gridlake.llm.queries import packing_layout, read_table
+from gridlake.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_table
 from gridlake.llm.secret_scan import redact_secrets
 
 
@@ -30,8 +31,9 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of all rows, even those without a text, in sequences of 4096 tokens."""
-    return packing_layout(docs)
+    """Place the token ids of all rows, even those without a text, in sequences of 4096 tokens."""
+    pieces = pack(cut_documents(docs, PACKING_TOKENIZER, END_OF_DOCUMENT))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

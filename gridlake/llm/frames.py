@@ -10,6 +10,11 @@ from gridlake.scratch import materialize
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def valid_text() -> Column:
+    """``text`` with U+FFFD for bytes that are no UTF-8. Spark tolerates those; Python does not."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, replacing those of the same names.
 

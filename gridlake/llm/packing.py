@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridlake.llm import bin_slack
 from gridlake.llm.batches import broadcast_tokenizer, offsets_of, text_slices, to_binary
 from gridlake.llm.byte_pairs import BytePairEncoder, split_pattern
-from gridlake.llm.frames import store
+from gridlake.llm.frames import store, valid_text
 
 CAPACITY = 4096
 
@@ -50,7 +50,7 @@ def cut_documents(
                 yield _pieces(doc_ids, encoder.encode(texts), end_id, capacity)
                 doc_ids = doc_ids[len(texts) :]
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text().alias("text"))
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return texts.mapInArrow(pieces, schema)
 

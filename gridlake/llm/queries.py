@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlake.config import MB
 from gridlake.llm import packing, quality, secret_scan, sentence_pieces
 from gridlake.llm.jaccard import JaccardJoin
 from gridlake.llm.licenses import scan_licenses
 from gridlake.llm.pseudonyms import pseudonymize
 from gridlake.llm.secret_rules import GENERIC_RULES
 from gridlake.llm.token_counts import count_tokens
+from gridlake.sources import filesystem
 
 # Anyone can read this key, so it protects nothing. Pass your own for real data.
 SAMPLE_KEY = "gridlake sample key"
@@ -20,9 +22,15 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 END_OF_DOCUMENT = 2
 
+_SMALLEST_SPLIT_BYTES = 4 * MB
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """A whole table. One too small for Spark to split over all cores is dealt out to them."""
+    path, cores = f"{folder}/{name}.parquet", spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(path)
+    is_small = filesystem.usage(spark, path).size < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str, key: str = SAMPLE_KEY) -> DataFrame:
@@ -55,11 +63,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of a document in the training sequences, and a CRC-32 of its ids."""
-    return packing_layout(read_table(spark, folder))
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    pieces = packing.cut_documents(docs, PACKING_TOKENIZER, END_OF_DOCUMENT)
+    pieces = packing.cut_documents(read_table(spark, folder), PACKING_TOKENIZER, END_OF_DOCUMENT)
     return packing.pack(pieces, keep=F.crc32).withColumnRenamed("ids", "ids_crc32")
 
 

@@ -29,7 +29,7 @@ from gridlake.llm.batches import (
     offsets_of,
     text_slices,
 )
-from gridlake.llm.frames import with_fields
+from gridlake.llm.frames import valid_text, with_fields
 
 # What the library writes for a space and for an unknown piece, and its penalty for the latter.
 SPACE_MARK = "▁"
@@ -54,7 +54,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(Lattice(definition.value).encode, text_slices(batches))
 
-    return with_fields(docs, F.struct(piece_ids("text").alias("ids")))
+    return with_fields(docs, F.struct(piece_ids(valid_text()).alias("ids")))
 
 
 def decode(rows: DataFrame, model: str) -> DataFrame:

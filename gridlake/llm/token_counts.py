@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlake.llm.batches import broadcast_tokenizer, text_slices
 from gridlake.llm.byte_pairs import BytePairEncoder, split_pattern
-from gridlake.llm.frames import with_fields
+from gridlake.llm.frames import valid_text, with_fields
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFrame:
@@ -34,6 +34,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
 
     counts = F.struct(
         F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
-        surviving_symbols("text").alias("n_tokens"),
+        surviving_symbols(valid_text()).alias("n_tokens"),
     )
     return with_fields(docs, counts).withColumn("over_limit", F.col("n_tokens") > limit)
