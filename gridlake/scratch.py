@@ -5,8 +5,9 @@ subfolder that this run makes for itself and that is removed when the applicatio
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -17,13 +18,18 @@ from gridlake.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders written so far inside the innermost ``keep_only_result`` of this thread.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that does not exist yet and that all executors can reach."""
     return f"{_run_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, cluster_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Write ``rows`` to scratch now and read them back.
 
     This cuts the lineage, saves computing rows that are read twice, and gives the optimizer their
@@ -32,10 +38,29 @@ def materialize(rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    (rows.sortWithinPartitions(cluster_by) if cluster_by else rows).write.parquet(path)
+    ordered = rows.sortWithinPartitions(cluster_by) if cluster_by else rows
+    ordered.write.parquet(path, compression=compression)
+    if (steps := _steps.get()) is not None:
+        steps.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def keep_only_result(
+    compute: Callable[[], DataFrame], write: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """``write`` what ``compute`` returns, then remove all that it materialized on the way there."""
+    steps: list[str] = []
+    outer = _steps.set(steps)
+    try:
+        rows = compute()
+    finally:
+        _steps.reset(outer)
+    result = write(rows)
+    for path in steps:
+        filesystem.remove_own_folder(rows.sparkSession, path)
+    return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block. Lost parts are recomputed."""

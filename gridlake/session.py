@@ -1,4 +1,4 @@
-"""Spark sessions. The library itself works with any session and changes none of its settings."""
+"""Spark sessions. The library itself works with any session and leaves its settings as found."""
 
 import os
 from collections.abc import Mapping

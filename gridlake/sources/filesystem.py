@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_temporary_folders: set[str] = set()
+
 
 class Entry(NamedTuple):
     name: str
@@ -72,9 +74,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     folder = system.makeQualified(target).toString()
     make_folder(spark, folder)
     system.deleteOnExit(target)
+    _temporary_folders.add(folder)
     return folder
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder inside one that ``make_temporary_folder`` has made in this run."""
+    system, target = _resolve(spark, path)
+    if target.getParent().toString() not in _temporary_folders:
+        raise PermissionError(f"{path} was not made by this run")
+    system.delete(target, True)
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename ``source``. Nothing that exists is ever replaced."""
     system, target = _resolve(spark, destination)

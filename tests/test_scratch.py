@@ -5,7 +5,8 @@ import pytest
 
 from gridlake import LakeConfig
 from gridlake.concurrency import run_for_each, run_together
-from gridlake.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from gridlake.scratch import CHECKPOINT_SETTING, keep_only_result, materialize, scratch_path
+from gridlake.sources import filesystem
 from tests.rows import values
 
 
@@ -15,6 +16,20 @@ def test_intermediate_rows_are_written_below_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
+def test_the_steps_towards_a_result_are_removed_and_its_input_is_not(spark, tmp_path):
+    given, steps = materialize(spark.range(3)), []
+
+    def compute():
+        doubled = keep_only_result(lambda: materialize(given).selectExpr("id * 2 AS id"))
+        steps.extend(doubled.inputFiles())
+        return doubled.filter("id > 0")
+
+    assert values(keep_only_result(compute)) == [(2,), (4,)]
+    assert given.count() == 3 and not any(filesystem.exists(spark, path) for path in steps)
+    with pytest.raises(PermissionError):
+        filesystem.remove_own_folder(spark, str(tmp_path))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
