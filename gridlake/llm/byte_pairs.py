@@ -1,13 +1,13 @@
 """Byte-level BPE on many pre-tokens at once, by rank-synchronous merging of ragged arrays."""
 
 import json
-from collections.abc import Callable, Mapping
+import re
 from itertools import chain
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Tokenizer
 
 from gridlake.llm.batches import (
@@ -19,10 +19,16 @@ from gridlake.llm.batches import (
     regroup,
 )
 
-# How the ByteLevel pre-tokenizer splits a text.
-_BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Regular expression engines agree on the classes of Latin characters, whatever Unicode they know.
-_BEYOND_LATIN = "[^\t\n\r -~\u00a1-\u024f]"
+# Besides the ByteLevel pre-tokenizer's own, the one supported way to split. It drops white space.
+_WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The normalisers that give the same for a text as for its words one by one.
+_WORD_WISE = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+# Latin, Greek and Cyrillic.
+_COMMON_LETTERS = [c for c in map(chr, range(0x530)) if c.isalpha()]
 
 # A vocabulary writes these bytes as themselves, and the others as the characters from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -88,11 +94,16 @@ class BytePairEncoder:
         settings = json.loads(definition)
         model = settings["model"]
         self._library = Tokenizer.from_buffer(definition)
-        self._pattern = regex.compile(split_pattern(settings))
         self._specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        specials = [regex.escape(s) for s in sorted(self._specials, key=len, reverse=True)]
-        self._special = regex.compile(f"({'|'.join(specials) or '(?!)'})")
-        self._unusual = "|".join([_BEYOND_LATIN, *specials])
+        longest_first = map(re.escape, sorted(self._specials, key=len, reverse=True))
+        self._special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+
+        # Most words are a run of letters and so one pre-token, which takes no call to the library.
+        (probe,) = self._split(" A")
+        self._keeps_space, self._keeps_case = probe.startswith(b" "), probe.endswith(b"A")
+        folded = self._fold(pa.array(_COMMON_LETTERS)).to_pylist()
+        letters = "".join(c for c, own in zip(_COMMON_LETTERS, folded) if self._split(c) == [own])
+        self._plain_word = f"^ ?[{letters}]+$"
 
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         characters = sorted(map(chr, [*_VISIBLE, *_HIDDEN]), key=_bytes_of)
@@ -103,27 +114,36 @@ class BytePairEncoder:
         self._merges = Merges(rows.reshape(-1, 3))
         self._cuts = cuts_outside(_bytes_of(token.removesuffix(suffix)) for token in ids)
 
-        self.encode = WordMemo(self._encode_words, _word_starts()).encode
+        word_starts = _word_starts() & cuts_outside(map(str.encode, self._specials))
+        self._memo = WordMemo(self._encode_words, word_starts)
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        return self._memo.encode(texts)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        normalizer, find = self._library.normalizer, self._pattern.findall
-        normalize = normalizer.normalize_str if normalizer else str
-        are_unusual = pc.match_substring_regex(words, self._unusual).to_pylist()
-        split = [
-            self._split_by_library(word, normalize) if is_unusual else find(normalize(word))
-            for word, is_unusual in zip(words.to_pylist(), are_unusual)
-        ]
-        pre_tokens = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
-        ids = self._encode_pre_tokens(pre_tokens.dictionary).take(pre_tokens.indices)
-        return regroup(ids, offsets_of(list(map(len, split))))
-
-    def _split_by_library(self, word: str, normalize: Callable[[str], str]) -> list[bytes]:
-        pre_tokens = []
+        is_plain = pc.match_substring_regex(words, self._plain_word).to_numpy(zero_copy_only=False)
+        split = [self._split(word) for word in words.filter(~is_plain).to_pylist()]
+        others = pa.array(list(chain.from_iterable(split)), pa.binary())
+        pre_tokens = pa.concat_arrays([others, self._fold(words.filter(is_plain))])
+        counts = np.append(np.fromiter(map(len, split), int), np.ones(is_plain.sum(), int))
+
+        distinct = pre_tokens.dictionary_encode()
+        ids = self._encode_pre_tokens(distinct.dictionary).take(distinct.indices)
+        places = np.argsort(np.argsort(is_plain, stable=True))
+        return regroup(ids, offsets_of(counts)).take(places)
+
+    def _fold(self, words: pa.StringArray) -> pa.BinaryArray:
+        words = words if self._keeps_space else pc.ascii_ltrim(words, " ")
+        return (words if self._keeps_case else pc.utf8_lower(words)).cast(pa.binary())
+
+    def _split(self, word: str) -> list[bytes]:
+        pre_tokens, normalizer = [], self._library.normalizer
         for part in self._special.split(word):
             if part in self._specials:
                 pre_tokens.append(part.encode())
             else:
-                found = self._library.pre_tokenizer.pre_tokenize_str(normalize(part))
+                normal = normalizer.normalize_str(part) if normalizer else part
+                found = self._library.pre_tokenizer.pre_tokenize_str(normal)
                 pre_tokens.extend(_bytes_of(pre_token) for pre_token, _ in found)
         return pre_tokens
 
@@ -141,31 +161,35 @@ class BytePairEncoder:
         return pa.ListArray.from_arrays(offsets_of(survives)[offsets], merged[survives])
 
 
-def split_pattern(settings: Mapping) -> str:
-    """The expression that finds a tokenizer's pre-tokens. Other kinds of tokenizer are refused."""
-    model, pre_tokenizer = settings["model"], settings["pre_tokenizer"] or {}
+def check_supported(definition: bytes) -> None:
+    """Refuse a tokenizer for which ``BytePairEncoder`` might give other ids than the library."""
+    settings = json.loads(definition)
+    model, normalizer = settings["model"], settings.get("normalizer") or {"normalizers": []}
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     flags = ("single_word", "lstrip", "rstrip", "normalized")
     is_plain = model.get("type") == "BPE" and not any(map(model.get, options))
+    is_plain &= all(step in _WORD_WISE for step in normalizer.get("normalizers", [normalizer]))
     for token in settings["added_tokens"]:
-        is_plain &= " " not in token["content"] and not any(map(token.get, flags))
-    match pre_tokenizer.get("pretokenizers", [pre_tokenizer]) if is_plain else None:
-        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            return _BYTE_LEVEL
+        is_plain &= token["content"][0] in punctuation and not any(map(token.get, flags))
+
+    pre_tokenizer = settings["pre_tokenizer"] or {}
+    match pre_tokenizer.get("pretokenizers", [pre_tokenizer]):
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}] if is_plain:
+            return
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ]:
-            return pattern
+        ] if is_plain and pattern == _WORDS_ONLY:
+            return
     raise ValueError("only plain byte-level BPE tokenizers are supported")
 
 
 def _word_starts() -> np.ndarray:
-    """No pre-token reaches over a space that follows anything but white space."""
-    white_space = (c for c in map(chr, range(0x3001)) if c.isspace())
+    """A pre-token ends before the first of some white space, and between a letter and a symbol."""
     starts = np.zeros((256, 256), bool)
-    starts[:, ord(" ")] = True
-    starts[[c.encode()[-1] for c in white_space], ord(" ")] = False
+    white_space_ends = {c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()}
+    starts[np.ix_(sorted(set(range(256)) - white_space_ends), list(b" \n"))] = True
+    starts[np.ix_(list(ascii_letters.encode()), list(punctuation.encode()))] = True
     return starts
 
 

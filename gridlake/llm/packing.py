@@ -5,7 +5,6 @@ lengths share a window, and each piece finds its slot by its rank among those of
 result does not depend on how the documents are partitioned or ordered.
 """
 
-import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridlake.llm import bin_slack
 from gridlake.llm.batches import broadcast_tokenizer, offsets_of, text_slices, to_binary
-from gridlake.llm.byte_pairs import BytePairEncoder, split_pattern
+from gridlake.llm.byte_pairs import BytePairEncoder, check_supported
 from gridlake.llm.frames import store, valid_text
 
 CAPACITY = 4096
@@ -40,7 +39,7 @@ def cut_documents(
         tokenizer: A file of the ``tokenizers`` library, by its path or name in ``TOKENIZER_DIR``.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
-    split_pattern(json.loads(definition.value))
+    check_supported(definition.value)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BytePairEncoder(definition.value)

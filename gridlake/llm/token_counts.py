@@ -1,6 +1,5 @@
 """Exact token counts under a byte-level BPE tokenizer."""
 
-import json
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.batches import broadcast_tokenizer, text_slices
-from gridlake.llm.byte_pairs import BytePairEncoder, split_pattern
+from gridlake.llm.byte_pairs import BytePairEncoder, check_supported
 from gridlake.llm.frames import valid_text, with_fields
 
 
@@ -24,7 +23,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
         limit: The most tokens that a text may have without being ``over_limit``.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
-    split_pattern(json.loads(definition.value))
+    check_supported(definition.value)
 
     @F.arrow_udf("long")
     def surviving_symbols(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

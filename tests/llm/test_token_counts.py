@@ -39,6 +39,7 @@ def test_merging_gives_the_ids_of_the_library(name, monkeypatch):
         noise(1, list(string.ascii_lowercase), 50_000),
         noise(2, list("acgt"), 20_000),
         "a".join(all_planes),
+        " ".join(f"A{chr(c)}{chr(c)}" for c in range(0x600)),
     ]
     encoder = BytePairEncoder(Path(tokenizer_path(name)).read_bytes())
     slices = (pa.array(texts)[at : at + 200] for at in range(0, len(texts), 200))
