@@ -4,15 +4,18 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables. All but the last return the columns of ``documents``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.llm.frames import store
-from gridlake.llm.jaccard import JaccardJoin
+from gridlake.llm.jaccard import deduplicate
 from gridlake.llm.packing import cut_documents, pack
 from gridlake.llm.quality import filter_documents
 from gridlake.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_table
 from gridlake.llm.secret_scan import redact_secrets
+from gridlake.scratch import keep_only_result
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +25,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of copies and near copies, and a repeated row once."""
-    return JaccardJoin(docs).deduplicated()
+    return deduplicate(docs)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,5 +51,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = keep_only_result(partial(stage, spark, docs, sf_dir), store)
     return docs

@@ -27,7 +27,7 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return widened.withColumns(added).drop(name)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, and let executors free the write's shuffle files as soon as it ends.
 
     Spark would keep them until its next garbage collection, and those of a corpus add up.
@@ -36,6 +36,6 @@ def store(rows: DataFrame) -> DataFrame:
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, compression=compression)
     finally:
         settings.set(_FREE_SHUFFLES, before)

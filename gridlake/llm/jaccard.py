@@ -18,6 +18,7 @@ from gridlake.llm.frames import store
 from gridlake.llm.shingles import mix, ordered_sets
 from gridlake.operators.graph import component_labels, relabel
 from gridlake.operators.joins import lookup
+from gridlake.scratch import keep_only_result
 
 # The sets that share a prefix shingle are spread over join keys of about this many each.
 ENTRIES_PER_TILE = 256
@@ -28,6 +29,32 @@ _PARITIES = [f"parity_{word}" for word in range(4)]
 _ENTRY = ["set_id", "size", "position", "previous", *_PARITIES]
 
 
+def components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Each row's ``doc_id``, ``n_shingles`` and ``component_id`` under a ``JaccardJoin``.
+
+    That is the least id which links lead to, and null only if none of those rows has an id.
+    """
+    members = keep_only_result(JaccardJoin(docs, words, percent).members, store)
+    return lookup(members, _leaders(members, "group"), ["group"]).select(
+        "doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id")
+    )
+
+
+def deduplicate(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each of the ``components``, that with the least id, with all its columns."""
+
+    def identity(text_hash: Column) -> Column:
+        return F.concat_ws(":", F.col("doc_id").cast("long"), text_hash).alias("identity")
+
+    def leaders() -> DataFrame:
+        members = JaccardJoin(docs, words, percent).members()
+        return _leaders(members, "group").select("leader.*").select(identity(F.col("text_hash")))
+
+    rows = docs.select(identity(F.xxhash64("text")), F.struct("*").alias("row"))
+    wanted = keep_only_result(leaders, store)
+    return rows.dropDuplicates(["identity"]).join(wanted, "identity", "semi").select("row.*")
+
+
 class JaccardJoin:
     """Links the rows of ``docs`` whose shingle sets have a similarity of ``percent`` or more.
 
@@ -46,27 +73,26 @@ class JaccardJoin:
         self._words = words
         self._percent = percent
 
-    def components(self) -> DataFrame:
-        """Each row's ``doc_id``, ``n_shingles`` and ``component_id``.
+    def members(self) -> DataFrame:
+        """The documents, each with a ``group`` that stands for its component.
 
-        That is the least id which links lead to, and null only if none of those rows has an id.
+        Links to the hubs are as many as the sets, and already connect most of any group of near
+        copies. The full join then skips all pairs that are connected, which loses no component.
         """
-        members = store(self._members())
-        return lookup(members, _leaders(members, "group"), ["group"]).select(
-            "doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id")
-        )
-
-    def deduplicated(self) -> DataFrame:
-        """One row of each component, that with the least id, with all its columns."""
+        spokes = self._entries.select("set_id", F.explode("hubs").alias("hub"))
+        tried = store(self._verify(_distinct_pairs(spokes, "set_id", "hub")))
+        early = component_labels(tried.filter("is_link").select("a", "b"))
 
-        def identity(doc_id: Column, text_hash: Column) -> Column:
-            return F.concat_ws(":", doc_id.cast("long"), text_hash).alias("identity")
+        entries = relabel(self._entries.withColumn("group", F.col("set_id")), "group", early)
+        links = self._verify(self._candidates(entries).join(tried, ["a", "b"], "anti"))
+        bridges = relabel(relabel(links.filter("is_link").select("a", "b"), "a", early), "b", early)
+        late = component_labels(bridges)
 
-        leaders = store(_leaders(self._members(), "group").select("leader.*"))
-        wanted = leaders.select(identity(F.col("doc_id"), F.col("text_hash")))
-        own = identity(F.col("doc_id"), F.xxhash64("text"))
-        rows = self._docs.select(own, F.struct("*").alias("row"))
-        return rows.dropDuplicates(["identity"]).join(wanted, "identity", "semi").select("row.*")
+        sets = self._sets.select("set_key", F.col("set_id").alias("group"))
+        groups = relabel(relabel(sets, "group", early), "group", late)
+        return lookup(self._documents.drop("tokens"), groups, ["set_key"]).withColumn(
+            "group", F.coalesce(F.col("group").cast("string"), _own_group())
+        )
 
     def copies(self) -> DataFrame:
         """Each row's ``doc_id`` and ``representative``, the least id with the same shingles."""
@@ -130,27 +156,6 @@ class JaccardJoin:
             .select("token", *_ENTRY, promising["set_id"].alias("hubs"))
         )
 
-    def _members(self) -> DataFrame:
-        """The documents, each with a ``group`` that stands for its component.
-
-        Links to the hubs are as many as the sets, and already connect most of any group of near
-        copies. The full join then skips all pairs that are connected, which loses no component.
-        """
-        spokes = self._entries.select("set_id", F.explode("hubs").alias("hub"))
-        tried = store(self._verify(_distinct_pairs(spokes, "set_id", "hub")))
-        early = component_labels(tried.filter("is_link").select("a", "b"))
-
-        entries = relabel(self._entries.withColumn("group", F.col("set_id")), "group", early)
-        links = self._verify(self._candidates(entries).join(tried, ["a", "b"], "anti"))
-        bridges = relabel(relabel(links.filter("is_link").select("a", "b"), "a", early), "b", early)
-        late = component_labels(bridges)
-
-        sets = self._sets.select("set_key", F.col("set_id").alias("group"))
-        groups = relabel(relabel(sets, "group", early), "group", late)
-        return lookup(self._documents.drop("tokens"), groups, ["set_key"]).withColumn(
-            "group", F.coalesce(F.col("group").cast("string"), _own_group())
-        )
-
     def _candidates(self, entries: DataFrame) -> DataFrame:
         """The pairs of sets ``a`` and ``b`` from different groups that pass all filters.
 

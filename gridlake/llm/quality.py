@@ -92,7 +92,8 @@ def judge(measured: DataFrame, rules: Rules = Rules(), host: str = "source") ->
                 "base_failed": failures["too_short"] | failures["repetitive"],
                 "domain": domain_of(F.col(host)),
             }
-        )
+        ),
+        compression="zstd",
     )
     verdicts = host_verdicts(checked, rules).select("domain", "host_rate", "host_rejected")
     is_rejected = F.coalesce("host_rejected", F.lit(False))

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.config import MB
-from gridlake.llm import packing, quality, secret_scan, sentence_pieces
-from gridlake.llm.jaccard import JaccardJoin
+from gridlake.llm import jaccard, packing, quality, secret_scan, sentence_pieces
 from gridlake.llm.licenses import scan_licenses
 from gridlake.llm.pseudonyms import pseudonymize
 from gridlake.llm.secret_rules import GENERIC_RULES
@@ -110,4 +109,4 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, at nine tenths of their three-word shingles."""
-    return JaccardJoin(read_table(spark, folder), words=3, percent=90).components()
+    return jaccard.components(read_table(spark, folder), words=3, percent=90)

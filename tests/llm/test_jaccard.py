@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlake.llm import jaccard, queries, queries_sql
-from gridlake.llm.jaccard import JaccardJoin
+from gridlake.llm.jaccard import JaccardJoin, components, deduplicate
 from tests.llm.texts import ODD_TEXTS, WORD, documents, edited, noise, prose
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -57,10 +57,11 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, monkeypatch, words, pe
     texts = mixed_corpus()
     sets = [shingles(text, words) for text in texts]
     links = all_links(sets, percent)
-    join = JaccardJoin(documents(spark, texts).repartition(4), words, percent)
+    docs = documents(spark, texts).repartition(4)
+    join = JaccardJoin(docs, words, percent)
 
     expected = list(zip(range(len(sets)), map(len, sets), least_reachable(len(sets), links)))
-    assert sorted(join.components().collect()) == expected
+    assert sorted(components(docs, words, percent).collect()) == expected
 
     firsts = [sets.index(own) if own else n for n, own in enumerate(sets)]
     assert sorted(join.copies().collect()) == list(enumerate(firsts))
@@ -71,7 +72,7 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, monkeypatch, words, pe
 def test_the_threshold_itself_links(spark):
     words = [f"w{n}" for n in range(200)]
     texts = [" ".join(part) for part in (words[:12], words[:11], words[100:111], words[100:110])]
-    found = JaccardJoin(documents(spark, texts), 3, 90).components().collect()
+    found = components(documents(spark, texts), 3, 90).collect()
     assert sorted(found) == [(0, 10, 0), (1, 9, 0), (2, 9, 2), (3, 8, 3)]
 
 
@@ -85,7 +86,7 @@ def test_a_huge_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
         return verify(join, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verify", counted)
-    found = JaccardJoin(documents(spark, texts)).components().collect()
+    found = components(documents(spark, texts)).collect()
     assert [row.component_id for row in found] == [0] * 3000
     assert len(verified) == len(set(verified)) < 10 * 1500
 
@@ -96,7 +97,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows += [(None, third), (None, third), (1, None), (1, None), (2, None), (3, " ")]
     docs = documents(spark, [text for _, text in rows], ids=[doc_id for doc_id, _ in rows])
     docs = docs.withColumns({name: F.lit(name) for name in ("identity", "row", "group", "a.b")})
-    kept = JaccardJoin(docs).deduplicated()
+    kept = deduplicate(docs)
     assert kept.columns == docs.columns
     expected = [(5, one), (5, other), (None, third), (1, None), (2, None), (3, " ")]
     assert Counter(row[:2] for row in kept.collect()) == Counter(expected)
@@ -104,7 +105,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_a_word(spark, texts):
-    found = JaccardJoin(documents(spark, texts)).components().collect()
+    found = components(documents(spark, texts)).collect()
     assert sorted(found) == [(n, 0, n) for n in range(len(texts))]
 
 
