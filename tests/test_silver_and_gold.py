@@ -45,9 +45,9 @@ def race(number, circuit):
 
 def test_title_case_starts_words_only_after_spaces(spark):
     expected = {
-        "argentine-ITALIAN": "Argentine-italian",
+        "lunar-MARTIAN": "Lunar-martian",
         "o'kel-VAR  éxa": "O'kel-var  Éxa",
-        " new\tzealander ": " New\tzealander ",
+        " outer\tlunar ": " Outer\tlunar ",
         "северная ТРАССА": "Северная Трасса",
         "": "",
         None: None,
