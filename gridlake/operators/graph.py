@@ -74,13 +74,16 @@ def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` picks the lowest hash around it; its ``label`` is the pick of its pick."""
-    own, theirs = (
-        f"named_struct('draw', xxhash64({seed}, {end}), 'label', {end})"
-        for end in ("node", "neighbour")
-    )
-    picks = edges.groupBy("node").agg(F.expr(f"min(least({own}, {theirs})).label AS label"))
-    return materialize(relabel(picks, "label", picks))
+    """Each ``node`` picks its neighbour with the lowest hash, and gets a ``label`` from it.
+
+    That is the pick or the pick's own pick, whichever is lower. So a star collapses in one step.
+    """
+    drawn = F.struct(F.xxhash64(F.lit(seed), "neighbour").alias("draw"), "neighbour")
+    picks = edges.groupBy("node").agg(F.min(drawn).alias("pick"))
+    onward = picks.toDF("via", "next_pick")
+    both = lookup(picks.withColumn("via", F.col("pick.neighbour")), onward, ["via"], "inner")
+    label = F.least("pick", "next_pick")["neighbour"]
+    return materialize(both.select("node", label.alias("label")))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
