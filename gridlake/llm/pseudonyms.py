@@ -8,7 +8,7 @@ runs, different ones stay apart, and no table of values has to be kept or joined
 import calendar
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +17,29 @@ from gridlake.llm.arrays import let, matches, replace_matches, total
 from gridlake.llm.feistel import Feistel
 from gridlake.llm.frames import with_fields
 
-# The 73,049 days of these two centuries are permuted as a number with two digits.
-FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+# The 73,049 days of the years 1900 to 2099 are permuted as a number with two digits.
+FIRST_DAY = "1900-01-01"
 _DAY_RADICES = [17, 4297]
 
+# The layouts of dates. One that fits two of them is taken to have leading zeros.
+_MONTH = f"(?:{'|'.join(month.name.title() for month in calendar.Month)})"
+_LAYOUTS = {
+    "yyyy-MM-dd": r"\d{4}-\d{2}-\d{2}",
+    "dd.MM.yyyy": r"\d{2}\.\d{2}\.\d{4}",
+    "MM/dd/yyyy": r"\d{2}/\d{2}/\d{4}",
+    "d.M.yyyy": r"\d{1,2}\.\d{1,2}\.\d{4}",
+    "M/d/yyyy": r"\d{1,2}/\d{1,2}/\d{4}",
+    "MMMM d, yyyy": rf"{_MONTH} \d{{1,2}}, \d{{4}}",
+    "d MMMM yyyy": rf"\d{{1,2}} {_MONTH} \d{{4}}",
+}
+
 
 @dataclass(frozen=True)
 class Format:
-    """One way of writing a kind of personal data. A pseudonym is valid in the same format."""
+    """How a kind of personal data is written. A pseudonym is valid in the same format.
+
+    A value must have a digit or an ``@`` in its first word, or at the start of its second.
+    """
 
     kind: str
     pattern: str
@@ -104,26 +119,36 @@ def _ipv4(value: Column, cipher: Feistel) -> Column:
     return F.array_join(numbers.cast("array<string>"), ".")
 
 
-def _date_format(pattern: str, layout: str) -> Format:
-    """A day gets the same pseudonym in every layout."""
-    first_day, last_day = FIRST_DAY.isoformat(), LAST_DAY.isoformat()
+def _in_its_layout(value: Column, convert: Callable[[str], Column]) -> Column:
+    fitting = (F.when(value.rlike(f"^{p}$"), convert(layout)) for layout, p in _LAYOUTS.items())
+    return F.coalesce(*fitting)
+
+
+def _day_number(value: Column) -> Column:
+    day = _in_its_layout(value, lambda layout: F.try_to_date(value, layout))
+    return F.datediff(day, F.lit(FIRST_DAY))
 
-    def is_valid(value: Column) -> Column:
-        return F.try_to_date(value, layout).between(first_day, last_day)
 
-    def permute(value: Column, cipher: Feistel) -> Column:
-        day, low = F.datediff(F.try_to_date(value, layout), F.lit(first_day)), _DAY_RADICES[1]
-        digits = cipher.permute(F.array(F.floor(day / low), day % low), F.lit(_DAY_RADICES))
-        new_day = let(digits, lambda new: new[0] * low + new[1])
-        return F.date_format(F.date_add(F.lit(first_day), new_day), layout)
+def _date(value: Column, cipher: Feistel) -> Column:
+    """A day gets the same pseudonym in every layout."""
+    low = _DAY_RADICES[1]
+
+    def written(new: Column) -> Column:
+        day = F.date_add(F.lit(FIRST_DAY), new[0] * low + new[1])
+        return _in_its_layout(value, lambda layout: F.date_format(day, layout))
 
-    return Format("date", pattern, is_valid, permute)
+    digits = let(_day_number(value), lambda day: F.array(F.floor(day / low), day % low))
+    return let(cipher.permute(digits, F.lit(_DAY_RADICES)), written)
 
 
 _LATIN = "0-9A-Za-zÀ-ſẞ"
 _MAILBOX = f"[{_LATIN}._%+-]"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
-_MONTH = f"(?:{'|'.join(month.name.title() for month in calendar.Month)})"
+
+# A value is no part of a longer word or number. Looking ahead for its digit or @ rules out most
+# words before any format is tried.
+_START = r"(?<![0-9A-Za-z])(?=[^ 0-9@]{0,254}+ ?[0-9@])(?<!\d\.(?=\d))"
+_END = r"(?![0-9A-Za-z]|(?<=\d)\.\d)"
 
 # Where several formats fit a value, the first that it is valid in counts.
 FORMATS = (
@@ -161,13 +186,12 @@ FORMATS = (
         _phone,
     ),
     Format("ipv4", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _is_ipv4, _ipv4),
-    _date_format(r"\d{4}-\d{2}-\d{2}", "yyyy-MM-dd"),
-    _date_format(r"\d{2}\.\d{2}\.\d{4}", "dd.MM.yyyy"),
-    _date_format(r"\d{2}/\d{2}/\d{4}", "MM/dd/yyyy"),
-    _date_format(r"\d{1,2}\.\d{1,2}\.\d{4}", "d.M.yyyy"),
-    _date_format(r"\d{1,2}/\d{1,2}/\d{4}", "M/d/yyyy"),
-    _date_format(rf"{_MONTH} \d{{1,2}}, \d{{4}}", "MMMM d, yyyy"),
-    _date_format(rf"\d{{1,2}} {_MONTH} \d{{4}}", "d MMMM yyyy"),
+    Format(
+        "date",
+        "|".join(_LAYOUTS.values()),
+        lambda value: _day_number(value).between(0, prod(_DAY_RADICES) - 1),
+        _date,
+    ),
 )
 
 
@@ -193,7 +217,7 @@ def _rewrite(docs: DataFrame, key: str, formats: Sequence[Format], inverse: bool
         raise ValueError("pseudonyms need a key and at least one format")
     text = F.col("text")
     shapes = "|".join(form.pattern for form in formats)
-    pattern = rf"(?<![0-9A-Za-z])(?<!\d\.(?=\d))(?:{shapes})(?![0-9A-Za-z]|(?<=\d)\.\d)"
+    pattern = f"{_START}(?:{shapes}){_END}"
 
     def replacement(value: Column) -> Column:
         def attempt(form: Format) -> Column:
