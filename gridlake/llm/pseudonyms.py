@@ -25,6 +25,7 @@ _DAY_RADICES = [17, 4297]
 _MONTH = f"(?:{'|'.join(month.name.title() for month in calendar.Month)})"
 _LAYOUTS = {
     "yyyy-MM-dd": r"\d{4}-\d{2}-\d{2}",
+    "yyyy/MM/dd": r"\d{4}/\d{2}/\d{2}",
     "dd.MM.yyyy": r"\d{2}\.\d{2}\.\d{4}",
     "MM/dd/yyyy": r"\d{2}/\d{2}/\d{4}",
     "d.M.yyyy": r"\d{1,2}\.\d{1,2}\.\d{4}",
@@ -145,10 +146,24 @@ _LATIN = "0-9A-Za-zÀ-ſẞ"
 _MAILBOX = f"[{_LATIN}._%+-]"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 
-# A value is no part of a longer word or number. Looking ahead for its digit or @ rules out most
-# words before any format is tried.
+# The countries whose IBANs end with a full group of four, by their length (ISO 13616). Nothing but
+# that length tells such an IBAN from a currency or a year after it.
+_FULL_GROUP_IBANS = {
+    16: ("BE",),
+    20: ("AT", "BA", "EE", "KZ", "LT", "LU", "MN", "XK"),
+    24: ("AD", "CZ", "ES", "MD", "PK", "RO", "SA", "SE", "SK", "TN", "VG"),
+    28: ("AL", "AZ", "BY", "CY", "DO", "GT", "HU", "LB", "NI", "PL", "SV"),
+    32: ("LC",),
+}
+_FULL_GROUP_IBAN = "|".join(
+    rf"(?:{'|'.join(countries)})\d{{2}}(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}"
+    for length, countries in _FULL_GROUP_IBANS.items()
+)
+
+# A value is no part of a longer word or number, though a time may follow it as in ISO 8601. Looking
+# ahead for its digit or @ rules out most words before any format is tried.
 _START = r"(?<![0-9A-Za-z])(?=[^ 0-9@]{0,254}+ ?[0-9@])(?<!\d\.(?=\d))"
-_END = r"(?![0-9A-Za-z]|(?<=\d)\.\d)"
+_END = r"(?!(?!T\d\d:\d\d)[0-9A-Za-z]|(?<=\d)\.\d)"
 
 # Where several formats fit a value, the first that it is valid in counts.
 FORMATS = (
@@ -160,6 +175,7 @@ FORMATS = (
     ),
     Format(
         "iban",
+        f"{_FULL_GROUP_IBAN}|"
         r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
         _is_iban,
         _iban,
@@ -181,7 +197,7 @@ FORMATS = (
     Format(
         "phone",
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
-        r"|\+\d{8,15}|\+\d{1,3}(?:[ -]\d{1,10}){1,5}",
+        r"|\+\d(?:[ -]?\d){7,14}",
         lambda value: F.size(matches(value, r"\d")).between(8, 15),
         _phone,
     ),

@@ -28,6 +28,7 @@ VALUES = [
     ("phone", "+44 20 7946 0958"),
     ("ipv4", "192.0.2.55"),
     ("date", "1999-12-31"),
+    ("date", "1999/12/31"),
     ("date", "31.12.1999"),
     ("date", "12/31/1999"),
     ("date", "December 31, 1999"),
@@ -90,11 +91,30 @@ def test_pseudonyms_are_valid_values(pseudonyms):
 def test_one_value_stays_linked_across_spellings(pseudonyms):
     assert digits(pseudonyms["4111 1111 1111 1111"]) == pseudonyms["4111111111111111"]
     assert digits(pseudonyms["+1 (017) 555-0199"]) == "1" + digits(pseudonyms["017-555-0199"])
-    layouts = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y"]
+    layouts = ["%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y"]
     dates = [pseudonyms[value] for kind, value in VALUES if kind == "date"]
     assert len(set(map(datetime.strptime, dates, layouts))) == 1
 
 
+def test_what_follows_a_value_does_not_hide_it(spark):
+    # The values are made up for the test.
+    cases = [
+        ("BE68 5390 0754 7034", " EUR"),
+        ("ES91 2100 0418 4502 0005 1332", " BIC ABCDESMM"),
+        ("AT61 1904 3002 3457 3201", " 2024"),
+        ("+44 20 7946 0958", " 2024"),
+        ("+44 20 7946 0958", " 12345678"),
+        ("1999-12-31", "T23:59:00Z"),
+    ]
+    texts = [value for value, _ in cases] + [value + after for value, after in cases]
+    hidden = pseudonymize(documents(spark, texts), KEY)
+    found = column(hidden, "text")
+    alone, followed = found[: len(cases)], found[len(cases) :]
+    assert not set(alone) & set(texts)
+    assert followed == [new + after for new, (_, after) in zip(alone, cases)]
+    assert column(reveal(hidden, KEY), "text") == texts
+
+
 def test_the_network_is_a_permutation_that_depends_on_the_key(spark):
     numbers = list(product(range(3), range(10), range(7)))
     rows = spark.createDataFrame([(list(n),) for n in numbers], "digits array<int>")
