@@ -106,8 +106,7 @@ class JaccardJoin:
 
         A group of near copies has quadratically many links. ``components`` does without them.
         """
-        entries = self._entries.withColumn("group", F.col("set_id"))
-        links = self._verify(self._candidates(entries)).filter("is_link")
+        links = self._links
         ids = self._sets.join(_leaders(self._documents, "set_key"), "set_key")
         for end in "ab":
             named = ids.select(F.col("set_id").alias(end), F.col("leader").alias(f"leader_{end}"))
@@ -118,6 +117,33 @@ class JaccardJoin:
             "similarity",
         )
 
+    def link_counts(self) -> DataFrame:
+        """Each row's ``doc_id`` and ``n_links``, the number of other rows that it is linked with.
+
+        Copies are counted and never paired, so this costs no more than ``pairs``.
+        """
+        documents = self._documents.select("doc_id", "set_key", "n_shingles")
+        copies = store(documents.filter("n_shingles > 0").groupBy("set_key").count())
+        sets = self._sets.select("set_id", "set_key").join(copies, "set_key")
+        ends = self._links.selectExpr("stack(2, a, b, b, a) AS (own, set_id)")
+        partners = (
+            lookup(ends, sets, ["set_id"], "inner")
+            .groupBy(F.col("own").alias("set_id"))
+            .agg(F.sum("count").alias("count"))
+        )
+        named = partners.join(self._sets, "set_id").select("set_key", "count")
+        others = (F.sum("count") - 1).alias("n_links")
+        totals = copies.unionByName(named).groupBy("set_key").agg(others)
+        return lookup(documents, totals, ["set_key"]).select(
+            "doc_id", F.zeroifnull("n_links").alias("n_links")
+        )
+
+    @cached_property
+    def _links(self) -> DataFrame:
+        """All linked sets ``a`` and ``b``, with their ``similarity``."""
+        entries = self._entries.withColumn("group", F.col("set_id"))
+        return store(self._verify(self._candidates(entries)).filter("is_link").drop("is_link"))
+
     @cached_property
     def _documents(self) -> DataFrame:
         return store(ordered_sets(self._docs, self._words, self._percent))

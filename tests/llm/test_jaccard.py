@@ -68,6 +68,9 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, monkeypatch, words, pe
     between = [(a, b, s) for (a, b), s in links.items() if firsts[a] == a and firsts[b] == b]
     assert sorted(join.pairs().collect()) == between
 
+    degrees = Counter(end for pair in links for end in pair)
+    assert sorted(join.link_counts().collect()) == [(n, degrees[n]) for n in range(len(sets))]
+
 
 def test_the_threshold_itself_links(spark):
     words = [f"w{n}" for n in range(200)]
@@ -107,6 +110,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_tables_without_a_word(spark, texts):
     found = components(documents(spark, texts)).collect()
     assert sorted(found) == [(n, 0, n) for n in range(len(texts))]
+    counts = JaccardJoin(documents(spark, texts)).link_counts().collect()
+    assert sorted(counts) == [(n, 0) for n in range(len(texts))]
 
 
 def test_the_query_equals_its_sql(spark, sample):
