@@ -100,4 +100,32 @@ ISSUER_RULES = (
     ),
 )
 
-RULES = GENERIC_RULES + ISSUER_RULES
+# Secrets of no fixed format, which are known by where they stand.
+CONTEXT_RULES = (
+    Rule(
+        "named_key",
+        ("secret_key", "access_key", "private_key", "api-key"),
+        re.compile(
+            r"""(?:secret_|access_|private_|api-)key["']?\x20*[:=]\x20*["']?([\w+/.=-]{16,})""",
+            re.IGNORECASE | re.ASCII,
+        ),
+        group=1,
+    ),
+    Rule(
+        "bearer",
+        ("Bearer ",),
+        re.compile(r"Bearer\x20([\w.~+/-]{20,}=*)", re.IGNORECASE | re.ASCII),
+        lambda token: any(map(str.isdigit, token)),
+        group=1,
+    ),
+    # A variable or a row of stars in place of the password is no secret.
+    Rule(
+        "url_password",
+        ("://",),
+        re.compile(r"://[\w.~%+-]{0,128}:([\w.~%!$&*+=:-]{1,256})@", re.ASCII),
+        lambda password: not password.startswith(("$", "***")),
+        group=1,
+    ),
+)
+
+RULES = GENERIC_RULES + ISSUER_RULES + CONTEXT_RULES
