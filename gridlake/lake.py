@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.config import BRONZE, LAYERS, SILVER, LakeConfig
-from gridlake.schema import FACTS, LEDGER, SESSIONS, Entity, TableSpec, snake_case
+from gridlake.schema import ENTITIES, FACTS, LEDGER, SESSIONS, Entity, TableSpec, snake_case
 from gridlake.scratch import scratch_path
 from gridlake.sources.keyed_tables import KeyedTable
 from gridlake.sources.landing import LandingZone
@@ -48,6 +48,10 @@ class Lake:
         """All loaded rows of an entity. With this a lake can stand in for an archive."""
         return self[entity.bronze].read()
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes that each entity's loaded rows take, by entity name."""
+        return {entity.name: self[entity.bronze].size() for entity in ENTITIES}
+
     def declared(self, entity: Entity) -> Entity:
         """The entity with the fields that this lake has added to it."""
         return entity.with_fields(self.config.added_fields.get(entity.name, {}))

@@ -1,8 +1,12 @@
 """Silver and gold rows computed straight from bronze, for reports that need no stored lake."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlake.config import MB
 from gridlake.lake import Lake
+from gridlake.operators.dedupe import Layout
 from gridlake.operators.joins import union_all
 from gridlake.plans.gold import as_facts, session_facts
 from gridlake.plans.silver import current_rows, valid_rows
@@ -11,12 +15,21 @@ from gridlake.sources.archive import Archive
 
 _SCORING = ("points", "finish_position")
 
+# With a driver's rows side by side, totals shrink before their shuffle and ids compress well.
+_BY_DRIVER = Layout(("driver_id",))
+# A table up to this size is sorted where it is read, which saves counting it first.
+SMALL_TABLE_BYTES = MB
+
 
 class Snapshot:
-    """Lazy DataFrames with the rows that a rebuild from ``source`` would store, without lineage."""
+    """DataFrames with the rows that a rebuild from ``source`` would store, without lineage.
 
-    def __init__(self, source: Archive | Lake):
+    They are lazy, but for a count of a large table's keys. ``layout`` is that of many session rows.
+    """
+
+    def __init__(self, source: Archive | Lake, layout: Layout = _BY_DRIVER):
         self.source = source
+        self.layout = layout
 
     @classmethod
     def of_archive(cls, spark: SparkSession, folder: str) -> "Snapshot":
@@ -24,7 +37,10 @@ class Snapshot:
 
     def silver(self, entity: Entity, *columns: str) -> DataFrame:
         """The key and the named value columns, or all of them, of the entity's current rows."""
-        return current_rows(self.source.bronze(entity), entity, columns or entity.values)
+        layout = None
+        if self._sizes[entity.name] > SMALL_TABLE_BYTES:
+            layout = self.layout if entity in SESSIONS else Layout(entity.key)
+        return current_rows(self.source.bronze(entity), entity, columns or entity.values, layout)
 
     def facts(self, *more: str) -> DataFrame:
         """Race and sprint facts: key, points, finishing position, flags and ``more`` columns."""
@@ -37,3 +53,7 @@ class Snapshot:
     def entries(self, *sessions: Entity) -> DataFrame:
         """The keys of the given sessions' facts, some more than once. This needs no shuffle."""
         return union_all(valid_rows(self.source.bronze(s), s).select(*s.key) for s in sessions)
+
+    @cached_property
+    def _sizes(self) -> dict[str, int]:
+        return self.source.sizes()

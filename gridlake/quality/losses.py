@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.operators.joins import union_all
+from gridlake.operators.joins import join_in_place, union_all
 from gridlake.plans.gold import session_facts
 from gridlake.plans.silver import is_valid, renamed, valid_rows
 from gridlake.quality.inventory import rows_per_season
@@ -91,7 +91,8 @@ def fact_drift(incremental: DataFrame, rebuilt: DataFrame) -> DataFrame:
     def side(facts: DataFrame, name: str) -> DataFrame:
         return facts.select(*FACT_KEY, F.struct(*OUTCOME).alias(name))
 
-    both = side(incremental, "incremental").join(side(rebuilt, "rebuilt"), list(FACT_KEY), "full")
+    sides = side(incremental, "incremental"), side(rebuilt, "rebuilt")
+    both = join_in_place(*sides, FACT_KEY, RESULT_KEY, "full")
     difference = (
         F.when(F.col("rebuilt").isNull(), "only_incremental")
         .when(F.col("incremental").isNull(), "only_rebuilt")

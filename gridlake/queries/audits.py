@@ -83,7 +83,8 @@ def incremental_versus_full_drift(
     """Load a batch's second delivery, and find the facts that a rebuild would change or drop."""
     lake = replay.running_lake(Archive(spark, folder), [batch_id], SESSIONS)
     jobs.refresh_batch(lake, batch_id, entities=SESSIONS)
-    return losses.fact_drift(lake[FACTS].read(), Snapshot(lake).facts(*OUTCOME))
+    rebuilt = Snapshot(lake, lake[FACTS].layout()).facts(*OUTCOME)
+    return losses.fact_drift(lake[FACTS].read(), rebuilt)
 
 
 def session_consistency_checks(spark: SparkSession, folder: str) -> DataFrame:

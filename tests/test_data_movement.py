@@ -127,3 +127,12 @@ def test_facts_that_were_bucketed_by_their_whole_key_stay_usable(loaded):
     assert (lake[FACTS].layout().columns, points(lake)) == (FACT_KEY, [1.0, 25.0])
     lake[FACTS].compact()
     assert (lake[FACTS].layout().columns, points(reopened(lake))) == (RESULTS.key, [1.0, 25.0])
+
+
+def test_the_drift_check_shuffles_only_bronze_rows(built, monkeypatch):
+    monkeypatch.setattr(snapshot, "SMALL_TABLE_BYTES", 0)
+    built[RESULTS.bronze].clear_partition({"batch_id": JANUARY})
+    rebuilt = snapshot.Snapshot(built, built[FACTS].layout()).facts(*OUTCOME)
+    drift = losses.fact_drift(built[FACTS].read(), rebuilt)
+    assert shuffles(plan_of(drift)) == len(SESSIONS)
+    assert values(drift, "driver_id", "difference") == [("bo", "only_incremental")]
