@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from gridlake.config import BRONZE, SILVER
 from gridlake.lake import Lake
-from gridlake.operators.joins import union_all
+from gridlake.operators.dedupe import greatest_per_key
+from gridlake.operators.joins import join_in_place, union_all
 from gridlake.plans.gold import session_facts
 from gridlake.plans.ledger import batch_states
 from gridlake.plans.silver import valid_rows
@@ -52,15 +53,18 @@ def rows_per_season(rows: DataFrame) -> DataFrame:
 def facts_with_batch(lake: Lake) -> DataFrame:
     """The stored facts, each with the ``batch_id`` of the silver row behind it."""
     silver = session_facts(*(lake[entity.silver].read() for entity in SESSIONS))
-    return lake[FACTS].read().join(silver.select(*FACT_KEY, "batch_id"), list(FACT_KEY), "left")
+    batches = silver.select(*FACT_KEY, "batch_id")
+    return join_in_place(lake[FACTS].read(), batches, FACT_KEY, FACTS.bucket_key, "left")
 
 
 def with_bronze_backing(facts: DataFrame, lake: Lake) -> DataFrame:
     """Add ``in_bronze``, which is false if a second delivery of a fact's batch dropped its key."""
     version = [*FACT_KEY, "batch_id"]
     bronze = session_facts(*(valid_rows(lake.bronze(entity), entity) for entity in SESSIONS))
-    delivered = bronze.select(*version).distinct().withColumn("in_bronze", F.lit(True))
-    return facts.join(delivered, version, "left").fillna(False, "in_bronze")
+    layout, keys = lake[FACTS].layout(), bronze.select(F.lit(True).alias("in_bronze"), *version)
+    delivered = greatest_per_key(keys, version, ["in_bronze"], layout)
+    backed = join_in_place(facts, delivered, version, layout.columns, "left")
+    return backed.fillna(False, "in_bronze")
 
 
 def _labels(spec: TableSpec) -> tuple[Column, Column]:

@@ -136,3 +136,10 @@ def test_the_drift_check_shuffles_only_bronze_rows(built, monkeypatch):
     drift = losses.fact_drift(built[FACTS].read(), rebuilt)
     assert shuffles(plan_of(drift)) == len(SESSIONS)
     assert values(drift, "driver_id", "difference") == [("bo", "only_incremental")]
+
+
+def test_bronze_backing_is_found_without_shuffling_facts(built):
+    built[RESULTS.bronze].clear_partition({"batch_id": FEBRUARY})
+    backed = inventory.with_bronze_backing(inventory.facts_with_batch(built), built)
+    assert shuffles(plan_of(backed)) == 1
+    assert values(backed, "points", "in_bronze") == [(1.0, False), (8.0, True), (25.0, True)]
