@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridlake.lake import Lake
 from gridlake.operators.dedupe import Layout, greatest_per_key
+from gridlake.operators.joins import candidates
 from gridlake.plans.upsert import MergeCounts, extent_of, layout_for, upsert, with_audit_times
 from gridlake.schema import LINEAGE, Entity
 from gridlake.sources.landing import check_batch_id
@@ -86,8 +87,9 @@ def without_batch(lake: Lake, entity: Entity, batch_id: str) -> DataFrame:
     keys = carrying(lake, entity, batch_id).select(key)
     source = {field.silver: field.source for field in entity.fields if field.silver in key}
     others = lake.bronze(entity).filter(F.col("batch_id") != batch_id)
-    rivals = others.join(keys.withColumnsRenamed(source), list(source.values()), "semi")
-    return keys.join(current_rows(rivals, lake.declared(entity)), key, "left")
+    rivals = candidates(others, keys.withColumnsRenamed(source), list(source.values()))
+    restored = current_rows(rivals, lake.declared(entity), layout=lake[entity.silver].layout())
+    return keys.join(restored, key, "left")
 
 
 def current_rows(

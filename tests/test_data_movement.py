@@ -143,3 +143,19 @@ def test_bronze_backing_is_found_without_shuffling_facts(built):
     backed = inventory.with_bronze_backing(inventory.facts_with_batch(built), built)
     assert shuffles(plan_of(backed)) == 1
     assert values(backed, "points", "in_bronze") == [(1.0, False), (8.0, True), (25.0, True)]
+
+
+def test_a_withdrawal_narrows_bronze_down_before_it_shuffles_it(built):
+    restored = silver.without_batch(built, RESULTS, FEBRUARY)
+    (narrowing,) = [line for line in plan_of(restored).splitlines() if "LeftSemi" in line]
+    assert "BroadcastHashJoin" in narrowing
+    assert values(restored, "driver_id", "batch_id", "points") == [("ada", JANUARY, 25.0)]
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 2001), (joins.FILTER_WORDS, 110)])
+def test_candidates_include_every_match(session, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    wanted = [(None,), *((n,) for n in range(0, 2000, 20))]
+    rows = session.range(-1, 2000).selectExpr("nullif(id, -1) AS id")
+    found = values(joins.candidates(rows, frame(session, "id int", wanted * 2), ["id"]))
+    assert set(wanted) <= set(found) and len(set(found)) == len(found) <= most
