@@ -159,3 +159,9 @@ def test_candidates_include_every_match(session, monkeypatch, words, most):
     rows = session.range(-1, 2000).selectExpr("nullif(id, -1) AS id")
     found = values(joins.candidates(rows, frame(session, "id int", wanted * 2), ["id"]))
     assert set(wanted) <= set(found) and len(set(found)) == len(found) <= most
+
+
+def test_a_full_refresh_shuffles_results_once_and_facts_never(loaded, writes):
+    jobs.full_refresh(loaded)
+    assert [shuffles(plan) for spec in (RESULTS.silver, FACTS) for plan in writes(spec)] == [1, 0]
+    assert points(loaded) == [1.0, 8.0, 25.0]
