@@ -165,3 +165,9 @@ def test_a_full_refresh_shuffles_results_once_and_facts_never(loaded, writes):
     jobs.full_refresh(loaded)
     assert [shuffles(plan) for spec in (RESULTS.silver, FACTS) for plan in writes(spec)] == [1, 0]
     assert points(loaded) == [1.0, 8.0, 25.0]
+
+
+def test_a_restarted_job_finds_the_batch_of_each_fact_without_a_shuffle(built):
+    facts = inventory.facts_with_batch(reopened(built))
+    assert shuffles(plan_of(facts)) == 0
+    assert values(facts, "points", "batch_id") == [(1.0, FEBRUARY), (8.0, JANUARY), (25.0, JANUARY)]
