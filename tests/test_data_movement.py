@@ -171,3 +171,11 @@ def test_a_restarted_job_finds_the_batch_of_each_fact_without_a_shuffle(built):
     facts = inventory.facts_with_batch(reopened(built))
     assert shuffles(plan_of(facts)) == 0
     assert values(facts, "points", "batch_id") == [(1.0, FEBRUARY), (8.0, JANUARY), (25.0, JANUARY)]
+
+
+def test_an_adopted_field_reaches_the_facts_without_a_shuffle(built, landing, writes):
+    deliver(landing, MARCH, results=[result("bo", stops=2)])
+    lake = jobs.adopt_field(built, RESULTS, "stops", "int")
+    jobs.refresh_batch(lake, MARCH, entities=[RESULTS])
+    assert list(map(shuffles, writes(FACTS))) == [0]
+    assert values(lake[FACTS].read(), "stops") == [(None,), (None,), (2,)]
