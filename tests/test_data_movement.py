@@ -179,3 +179,10 @@ def test_an_adopted_field_reaches_the_facts_without_a_shuffle(built, landing, wr
     jobs.refresh_batch(lake, MARCH, entities=[RESULTS])
     assert list(map(shuffles, writes(FACTS))) == [0]
     assert values(lake[FACTS].read(), "stops") == [(None,), (None,), (2,)]
+
+
+def test_a_drained_batch_reaches_the_facts_without_a_shuffle(built, landing, writes):
+    deliver(landing, MARCH, sprints=[result(points=7.0)])
+    jobs.drain(built)
+    assert list(map(shuffles, writes(FACTS))) == [0]
+    assert points(built) == [1.0, 7.0, 25.0]
