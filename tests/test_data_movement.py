@@ -186,3 +186,11 @@ def test_a_drained_batch_reaches_the_facts_without_a_shuffle(built, landing, wri
     jobs.drain(built)
     assert list(map(shuffles, writes(FACTS))) == [0]
     assert points(built) == [1.0, 7.0, 25.0]
+
+
+def test_compaction_goes_bucket_by_bucket_without_a_shuffle(built, writes):
+    gold.update_facts(built, FEBRUARY)
+    jobs.compact(built, [FACTS])
+    compaction = writes(FACTS)[1]
+    assert shuffles(compaction) == 0 and "Bucketed: false" not in compaction
+    assert points(built) == [1.0, 8.0, 25.0]
