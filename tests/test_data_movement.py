@@ -194,3 +194,11 @@ def test_compaction_goes_bucket_by_bucket_without_a_shuffle(built, writes):
     compaction = writes(FACTS)[1]
     assert shuffles(compaction) == 0 and "Bucketed: false" not in compaction
     assert points(built) == [1.0, 8.0, 25.0]
+
+
+def test_rescued_results_are_shuffled_once(built, landing, writes):
+    # The points of the second record are damaged on purpose for the test.
+    deliver(landing, MARCH, results=[result(points=2.0), result("bo", points="many")])
+    assert jobs.rescue_batch(built, RESULTS, MARCH).quarantined == 1
+    assert [shuffles(plan) for spec in (RESULTS.silver, FACTS) for plan in writes(spec)] == [1, 0]
+    assert points(built) == [2.0, 8.0, 25.0]
