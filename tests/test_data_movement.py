@@ -202,3 +202,10 @@ def test_rescued_results_are_shuffled_once(built, landing, writes):
     assert jobs.rescue_batch(built, RESULTS, MARCH).quarantined == 1
     assert [shuffles(plan) for spec in (RESULTS.silver, FACTS) for plan in writes(spec)] == [1, 0]
     assert points(built) == [2.0, 8.0, 25.0]
+
+
+def test_the_next_batch_is_shuffled_once(built, landing, writes):
+    deliver(landing, MARCH, results=[result(points=2.0)])
+    jobs.run_next_batch(built)
+    assert [shuffles(plan) for spec in (RESULTS.silver, FACTS) for plan in writes(spec)] == [1, 0]
+    assert points(built) == [2.0, 8.0, 25.0]
