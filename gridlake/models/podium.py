@@ -26,14 +26,14 @@ _RECORD_STEP = 0.125
 def podium_chances(race_facts: DataFrame, first_unseen: int = FIRST_UNSEEN_SEASON) -> DataFrame:
     """Fit on the seasons before ``first_unseen``; give later facts a ``podium_probability``."""
     on_podium = F.col("is_podium").eqNullSafe(True).alias("on_podium")
-    cars = materialize(race_facts.select(*RESULT_KEY, "grid_position", on_podium))
+    cars = _stored(race_facts.select(*RESULT_KEY, "grid_position", on_podium))
     is_past = F.col("season") < first_unseen
     starts, podiums = cars.filter(is_past).agg(*_tallies()).first()
 
     if 0 < podiums < starts:
         cases = _with_features(cars, is_past, podiums / starts)
-        # Cars with equal features are fitted as one weighted case.
-        training = cases.filter(is_past).groupBy(*_FEATURES, "on_podium").count()
+        # Cars with equal features are fitted as one weighted case. The fit reads them four times.
+        training = _stored(cases.filter(is_past).groupBy(*_FEATURES, "on_podium").count())
         inputs = {"features": as_vector(_FEATURES), "label": F.col("on_podium").cast("double")}
         regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4)
         model = regression.fit(training.withColumns(inputs))
@@ -46,7 +46,7 @@ def podium_chances(race_facts: DataFrame, first_unseen: int = FIRST_UNSEEN_SEASO
 def _with_features(cars: DataFrame, is_past: Column, overall: float) -> DataFrame:
     grid_odds = _log_odds(F.col("podiums"), F.col("starts"), overall, _GRID_PRIOR_STARTS)
     grid_tallies = cars.filter(is_past).groupBy("grid_position").agg(*_tallies())
-    by_grid = grid_tallies.select("grid_position", grid_odds.alias("grid"))
+    by_grid = _stored(grid_tallies.select("grid_position", grid_odds.alias("grid")))
     cases = lookup(cars, by_grid, ["grid_position"])
 
     for competitor in ("driver", "constructor"):
@@ -57,12 +57,18 @@ def _with_features(cars: DataFrame, is_past: Column, overall: float) -> DataFram
         podiums, starts = F.sum("podiums").over(earlier), F.sum("starts").over(earlier)
         odds = _log_odds(podiums, starts, overall, _RECORD_PRIOR_STARTS)
         record = (F.rint(odds / _RECORD_STEP) * _RECORD_STEP).alias(competitor)
-        cases = lookup(cases, cars.groupBy(*key).agg(*_tallies()).select(*key, record), key)
+        records = _stored(cars.groupBy(*key).agg(*_tallies()).select(*key, record))
+        cases = lookup(cases, records, key)
 
     # A new grid place, driver or team is taken to be average.
     return cases.fillna(0.0, _FEATURES)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Computed once, however often they are read. A join with few such rows moves no car."""
+    return materialize(rows, compression="zstd")
+
+
 def _log_odds(podiums: Column, starts: Column, overall: float, prior_starts: int) -> Column:
     """The log odds of a smoothed podium rate, relative to those of the overall rate."""
     rate = (podiums + prior_starts * overall) / (starts + prior_starts)

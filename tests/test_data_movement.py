@@ -209,3 +209,17 @@ def test_the_next_batch_is_shuffled_once(built, landing, writes):
     jobs.run_next_batch(built)
     assert [shuffles(plan) for spec in (RESULTS.silver, FACTS) for plan in writes(spec)] == [1, 0]
     assert points(built) == [2.0, 8.0, 25.0]
+
+
+def test_the_podium_model_is_fitted_on_stored_cases(session, monkeypatch):
+    plans, fit = [], LogisticRegression.fit
+
+    def record(regression, cases):
+        plans.append(plan_of(cases))
+        return fit(regression, cases)
+
+    monkeypatch.setattr(LogisticRegression, "fit", record)
+    cars = [(season, 1, "arrow", f"d{n}", n, 0.0) for season in (2022, 2023) for n in range(1, 7)]
+    facts = race_facts(session, cars).withColumn("grid_position", F.col("finish_position"))
+    assert podium_chances(facts).count() == 6
+    assert list(map(shuffles, plans)) == [0]
