@@ -19,10 +19,10 @@ from gridlake.config import GOLD
 from gridlake.functions.racing import result_flags
 from gridlake.lake import Lake
 from gridlake.operators.dedupe import greatest_per_key
-from gridlake.operators.joins import union_all
+from gridlake.operators.joins import candidates, union_all
 from gridlake.operators.ranking import with_rank
 from gridlake.plans.silver import cleaned, precedence, valid_rows
-from gridlake.plans.upsert import upsert
+from gridlake.plans.upsert import extent_of, layout_for, upsert
 from gridlake.reports.standings import CONSTRUCTOR_TITLE, MEASURES, RANKED_BY, season_totals
 from gridlake.schema import AUDIT, CONSTRUCTORS, FACTS, RACE, RESULTS, SPRINT, SPRINTS, TableSpec
 from gridlake.scratch import materialize
@@ -113,8 +113,9 @@ def _refresh_standings(lake: Lake, piece: DataFrame, constructors: DataFrame) ->
     if table.exists():
         seasons = [season for (season,) in touched.select("season").distinct().collect()]
         facts, stored = (rows.filter(F.col("season").isin(seasons)) for rows in (facts, stored))
-        facts = facts.join(touched, key, "semi")
-    fresh = season_totals(facts, constructors, CONSTRUCTOR_TITLE).select(*key, *MEASURES)
+        facts = candidates(facts, touched, key)
+    totalled = season_totals(facts, constructors, CONSTRUCTOR_TITLE).select(*key, *MEASURES)
+    fresh = totalled.join(touched, key)
     totals = union_all([fresh, stored.drop("standing").join(touched, key, "anti")])
     ranked = with_rank(totals, "standing", ["season"], RANKED_BY)
     upsert(table, materialize(ranked.select(stored.columns).subtract(stored)))
@@ -124,6 +125,7 @@ def _merge_piece(table: KeyedTable, piece: DataFrame) -> None:
     """Upsert the winners among a piece's session rows."""
     deciding = [_DELIVERED_NAME if name == "race_name" else name for name in precedence(RESULTS)]
     guard = [name for name in deciding if name in table.spec.columns]
-    winners = greatest_per_key(piece, table.spec.key, guard)
+    extent = piece.agg(extent_of(table.spec.key)).first()[0]
+    winners = greatest_per_key(piece, table.spec.key, guard, layout_for(table, extent))
     derived = {"race_name": F.col(_DELIVERED_NAME)} | result_flags()
-    upsert(table, cleaned(winners.withColumns(derived), RESULTS), guard=guard)
+    upsert(table, cleaned(winners.withColumns(derived), RESULTS), guard=guard, extent=extent)

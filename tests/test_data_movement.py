@@ -223,3 +223,29 @@ def test_the_podium_model_is_fitted_on_stored_cases(session, monkeypatch):
     facts = race_facts(session, cars).withColumn("grid_position", F.col("finish_position"))
     assert podium_chances(facts).count() == 6
     assert list(map(shuffles, plans)) == [0]
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of all rows that are written to scratch from now on."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def test_live_standings_total_facts_before_they_shuffle_them(loaded, stored_plans):
+    schema = "constructor_id string, constructor_name string, nationality string"
+    teams = frame(loaded.spark, schema, [("arrow", "Arrow", "Swiss")])
+    live_tables.start_facts(loaded, constructors=teams).awaitTermination()
+    loaded[RESULTS.bronze].append(bronze_rows(loaded.spark, RESULTS, {MARCH: [result(points=2.0)]}))
+    live_tables.start_facts(loaded, constructors=teams).awaitTermination()
+
+    totalling = [plan for plan in stored_plans if "partial_sum((points" in plan][-1]
+    down_to_the_facts = totalling.partition("partial_sum((points")[2].partition("FileScan")[0]
+    assert shuffles(down_to_the_facts) == 0
+    assert values(loaded[live_tables.LIVE_STANDINGS].read(), "total_points") == [(35.0,)]
