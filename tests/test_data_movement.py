@@ -249,3 +249,13 @@ def test_live_standings_total_facts_before_they_shuffle_them(loaded, stored_plan
     down_to_the_facts = totalling.partition("partial_sum((points")[2].partition("FileScan")[0]
     assert shuffles(down_to_the_facts) == 0
     assert values(loaded[live_tables.LIVE_STANDINGS].read(), "total_points") == [(35.0,)]
+
+
+def test_facts_follow_silver_bucket_by_bucket_from_the_first_batch_on(loaded, writes):
+    for batch_id in (JANUARY, FEBRUARY):
+        for entity in SESSIONS:
+            silver.merge_batch(loaded, entity, batch_id)
+        gold.update_facts(loaded, batch_id)
+    assert list(map(shuffles, writes(FACTS))) == [0, 0]
+    assert not any("Bucketed: false" in plan for plan in writes(FACTS))
+    assert points(loaded) == [1.0, 8.0, 25.0]
