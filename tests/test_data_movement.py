@@ -259,3 +259,10 @@ def test_facts_follow_silver_bucket_by_bucket_from_the_first_batch_on(loaded, wr
     assert list(map(shuffles, writes(FACTS))) == [0, 0]
     assert not any("Bucketed: false" in plan for plan in writes(FACTS))
     assert points(loaded) == [1.0, 8.0, 25.0]
+
+
+def test_a_piece_of_facts_is_not_sorted_where_it_is_read(loaded, writes):
+    live_tables.start_facts(loaded).awaitTermination()
+    (plan,) = writes(live_tables.LIVE_FACTS)
+    assert is_sorted_only_after_one_shuffle(plan)
+    assert points(loaded, live_tables.LIVE_FACTS) == [1.0, 8.0, 25.0]
