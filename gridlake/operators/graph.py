@@ -9,7 +9,7 @@ they are done, without a limit on steps.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.operators.joins import lookup, union_all
+from gridlake.operators.joins import candidates, lookup, union_all
 from gridlake.scratch import materialize
 
 
@@ -57,17 +57,21 @@ def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
     """Every ``node`` that can be reached from ``sources``, with its ``distance`` and ``source``.
 
     Sharing a group is one step. Of several equally near sources the lowest is given. The search is
-    breadth-first. A group leads to all its members at once and is then dropped, and with it go the
-    memberships of the nodes reached before. So each level reads fewer rows than the last.
+    breadth-first. Each level scans the memberships, but shuffles only those of its own nodes and
+    of their groups. So a membership moves about three times, however many levels there are.
     """
+
+    def step(start: DataFrame, via: str, to: str) -> DataFrame:
+        linked = lookup(candidates(members, start, [via]), start, [via], "inner")
+        return linked.groupBy(to).agg(F.min("source").alias("source"))
+
     levels = [materialize(sources.select("node", F.col("node").alias("source")).distinct())]
-    lowest = F.min("source").alias("source")
     while not levels[-1].isEmpty():
-        groups = lookup(members, levels[-1], ["node"], "inner").groupBy("group").agg(lowest)
-        marked = materialize(lookup(members, groups, ["group"]), cluster_by="source")
-        reached = marked.filter("source IS NOT NULL").groupBy("node").agg(lowest)
-        levels.append(materialize(reached.join(levels[-1], "node", "anti")))
-        members = marked.filter("source IS NULL").drop("source")
+        groups = materialize(step(levels[-1], "node", "group").filter("source IS NOT NULL"))
+        # A neighbour of this level is new, or in this level or the one before.
+        known = union_all(levels[-2:]).selectExpr("node AS known")
+        reached = step(groups, "group", "node")
+        levels.append(materialize(reached.join(known, F.expr("node <=> known"), "anti")))
     return union_all(
         level.withColumn("distance", F.lit(distance)) for distance, level in enumerate(levels)
     )

@@ -1,10 +1,11 @@
 """Teammates: different drivers who drove for one constructor in one race."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.concurrency import run_together
 from gridlake.functions.racing import points_or_zero
+from gridlake.operators.crowds import census
 from gridlake.operators.graph import connected_components, nearest_sources
 from gridlake.operators.joins import lookup
 from gridlake.operators.pairs import pairs_within
@@ -59,15 +60,37 @@ def _line_ups(entries: DataFrame) -> DataFrame:
     form a group that is named after them, which folds all those races into one. Only a driver
     between the two needs a group for that one race, and brings them both into it.
     """
-    cars = entries.select(*_LINE_UP, "driver_id")
     own, low, high = F.col("driver_id"), F.col("low"), F.col("high")
-    ends = cars.groupBy(*_LINE_UP).agg(F.min(own).alias("low"), F.max(own).alias("high"))
     is_between = ~own.isin(low, high)
     nodes = F.when(is_between, F.array(own, low, high)).otherwise(F.array(own))
     group = F.struct(low, high, F.when(is_between, F.concat_ws("/", *_LINE_UP)).alias("race"))
-    placed = lookup(cars.distinct(), ends.hint("merge"), _LINE_UP)
+    placed = _with_ends(entries.select(*_LINE_UP, "driver_id"))
     members = placed.select(F.explode(nodes).alias("node"), group.alias("group"))
-    return materialize(members.distinct())
+    return materialize(members.distinct(), compression="zstd")
+
+
+def _with_ends(cars: DataFrame) -> DataFrame:
+    """Add the ``low`` and ``high`` driver id of each car's line-up.
+
+    A team's season goes to one task, where its equal line-ups can be folded before the next
+    shuffle. A crowded season is dealt out by race, and a crowded line-up is joined to its ends.
+    """
+    team = ("season", "constructor_id")
+    is_busy = census(cars, team).is_crowded
+    is_huge = census(cars.filter(is_busy), _LINE_UP).is_crowded
+    ends = {"low": F.min("driver_id"), "high": F.max("driver_id")}
+
+    huge = cars.filter(is_huge)
+    huge_ends = huge.groupBy(*_LINE_UP).agg(*(end.alias(name) for name, end in ends.items()))
+    line_up = Window.partitionBy(*team, "_spread", "round")
+    return (
+        cars.filter(~is_huge)
+        .withColumn("_spread", F.when(is_busy, F.col("round")).otherwise(F.col("season")))
+        .repartition(*team, "_spread")
+        .withColumns({name: end.over(line_up) for name, end in ends.items()})
+        .drop("_spread")
+        .unionByName(lookup(huge.distinct(), huge_ends.hint("merge"), _LINE_UP))
+    )
 
 
 def _is_ahead(own: str, other: str) -> Column:

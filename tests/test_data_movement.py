@@ -266,3 +266,22 @@ def test_a_piece_of_facts_is_not_sorted_where_it_is_read(loaded, writes):
     (plan,) = writes(live_tables.LIVE_FACTS)
     assert is_sorted_only_after_one_shuffle(plan)
     assert points(loaded, live_tables.LIVE_FACTS) == [1.0, 8.0, 25.0]
+
+
+def test_a_search_narrows_the_memberships_down_before_it_shuffles_them(session, stored_plans):
+    members = session.range(6).selectExpr("(id + 1) div 2 AS node", "id div 2 AS group")
+    reached = graph.nearest_sources(members, frame(session, "node bigint", [(0,)]))
+    assert values(reached, "node", "distance") == [(n, n) for n in range(4)]
+    for plan in stored_plans[1:]:
+        before_the_shuffle = plan.partition("Range")[0].rpartition("Exchange hashpartitioning")[2]
+        assert "LeftSemi" in before_the_shuffle
+
+
+@pytest.mark.parametrize("crowd", [0, 3, 100])
+def test_line_ups_are_the_same_whichever_teams_and_races_are_crowded(session, monkeypatch, crowd):
+    monkeypatch.setattr(crowds, "CROWD_ROWS", crowd)
+    line_ups = {(1, "arrow"): "abbc", (2, "arrow"): "cd", (3, "arrow"): "cd", (1, "bolt"): "e"}
+    cars = [(2024, *race, own, 1, 0.0) for race, ids in line_ups.items() for own in ids]
+    members = teammates._line_ups(race_facts(session, cars))
+    groups = members.groupBy("group").agg(F.array_join(F.array_sort(F.collect_list("node")), ""))
+    assert sorted(ids for _, ids in groups.collect()) == ["abc", "ac", "cd", "e"]
