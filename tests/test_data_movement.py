@@ -285,3 +285,10 @@ def test_line_ups_are_the_same_whichever_teams_and_races_are_crowded(session, mo
     members = teammates._line_ups(race_facts(session, cars))
     groups = members.groupBy("group").agg(F.array_join(F.array_sort(F.collect_list("node")), ""))
     assert sorted(ids for _, ids in groups.collect()) == ["abc", "ac", "cd", "e"]
+
+
+def test_a_piece_of_results_is_shuffled_once(loaded, writes):
+    live_tables.start_silver_results(loaded).awaitTermination()
+    (plan,) = writes(live_tables.LIVE_RESULTS)
+    assert is_sorted_only_after_one_shuffle(plan)
+    assert points(loaded, live_tables.LIVE_RESULTS) == [1.0, 25.0]
