@@ -292,3 +292,16 @@ def test_a_piece_of_results_is_shuffled_once(loaded, writes):
     (plan,) = writes(live_tables.LIVE_RESULTS)
     assert is_sorted_only_after_one_shuffle(plan)
     assert points(loaded, live_tables.LIVE_RESULTS) == [1.0, 25.0]
+
+
+def test_only_crowded_careers_take_more_than_one_shuffle_to_number(session, monkeypatch):
+    careers = {"ada": "aabbbaa", "bo": "ab"}
+    cars = [(2000 + n, 1, t, own, 1, 1.0) for own in careers for n, t in enumerate(careers[own])]
+    stints = form.team_stints(race_facts(session, cars))
+    assert shuffles(plan_of(stints)) == 1
+    expected = [("ada", 1, 2), ("ada", 2, 3), ("ada", 3, 2), ("bo", 1, 1), ("bo", 2, 1)]
+    assert values(stints, "driver_id", "stint_number", "races") == expected
+
+    monkeypatch.setattr(crowds, "CROWD_ROWS", 4)
+    with_crowd = form.team_stints(race_facts(session, cars))
+    assert shuffles(plan_of(with_crowd)) > 1 and values(with_crowd) == values(stints)
