@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.text import folded
-from gridlake.operators.dedupe import greatest_per_key
+from gridlake.operators.dedupe import Layout, greatest_per_key
 from gridlake.operators.joins import lookup
 from gridlake.schema import FACT_KEY
 from gridlake.scratch import materialize
@@ -66,11 +66,11 @@ def credited_to_people(facts: DataFrame, identities: DataFrame) -> DataFrame:
     """The facts with each ``driver_id`` replaced by its ``person_id``.
 
     One car in one session may have been delivered under several ids. It counts once: as delivered
-    under the person's own id, or else under the greatest of the others.
+    under the person's own id, or else under the greatest of the others. ``facts`` are read twice.
     """
     aliases = identities.filter("person_id != driver_id").select("driver_id", "person_id")
     values = [name for name in facts.columns if name not in FACT_KEY]
-    credited = lookup(facts, aliases, ["driver_id"]).withColumns(
+    credited = lookup(facts, materialize(aliases), ["driver_id"]).withColumns(
         {
             "is_own": F.col("person_id").isNull(),
             "delivered_as": F.col("driver_id"),
@@ -78,7 +78,8 @@ def credited_to_people(facts: DataFrame, identities: DataFrame) -> DataFrame:
         }
     )
     order = ["is_own", "delivered_as", *values]
-    return greatest_per_key(credited, FACT_KEY, order).select(*facts.columns)
+    once = greatest_per_key(credited, FACT_KEY, order, Layout(("driver_id",)))
+    return once.select(*facts.columns)
 
 
 def _shared(ids: DataFrame, trait: str, target: Column) -> DataFrame:

@@ -17,6 +17,7 @@ from gridlake.schema import (
     RESULTS,
     SESSIONS,
 )
+from gridlake.scratch import materialize
 from gridlake.sources.archive import Archive
 
 
@@ -119,6 +120,6 @@ def resolve_driver_identities(spark: SparkSession, folder: str) -> DataFrame:
 def resolved_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
     """The drivers' standings once the results under misspelt and doubled ids are credited."""
     now = Snapshot.of_archive(spark, folder)
-    facts, drivers = now.facts(), now.silver(DRIVERS)
+    facts, drivers = materialize(now.facts(), compression="zstd"), now.silver(DRIVERS)
     credited = identities.credited_to_people(facts, identities.resolve(facts, drivers))
     return standings(credited, drivers, DRIVER_TITLE)

@@ -305,3 +305,12 @@ def test_only_crowded_careers_take_more_than_one_shuffle_to_number(session, monk
     monkeypatch.setattr(crowds, "CROWD_ROWS", 4)
     with_crowd = form.team_stints(race_facts(session, cars))
     assert shuffles(plan_of(with_crowd)) > 1 and values(with_crowd) == values(stints)
+
+
+def test_credited_facts_are_not_sorted_for_repeats_before_their_shuffle(session):
+    cars = [(2024, 1, "arrow", "ada", 1, 25.0), (2024, 1, "arrow", "Ada", 2, 18.0)]
+    facts = race_facts(session, [*cars, (2024, 2, "arrow", "Ada", 3, 15.0)])
+    people = frame(session, "driver_id string, person_id string", [("Ada", "ada")])
+    credited = identities.credited_to_people(facts, people)
+    assert "partial_max" not in plan_of(credited).partition("Exchange")[2]
+    assert values(credited, "driver_id", "points") == [("ada", 15.0), ("ada", 25.0)]
