@@ -314,3 +314,10 @@ def test_credited_facts_are_not_sorted_for_repeats_before_their_shuffle(session)
     credited = identities.credited_to_people(facts, people)
     assert "partial_max" not in plan_of(credited).partition("Exchange")[2]
     assert values(credited, "driver_id", "points") == [("ada", 15.0), ("ada", 25.0)]
+
+
+def test_a_large_batch_is_not_sorted_where_it_is_read(loaded, writes):
+    merges = [silver.merge_batch(loaded, RESULTS, batch_id) for batch_id in (JANUARY, FEBRUARY)]
+    assert list(map(is_sorted_only_after_one_shuffle, writes(RESULTS.silver))) == [True, True]
+    assert [(merge.duplicate_rows, merge.outcome.updated) for merge in merges] == [(1, 0), (0, 1)]
+    assert points(loaded, RESULTS.silver) == [1.0, 25.0]
