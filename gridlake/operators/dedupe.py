@@ -1,24 +1,32 @@
 """Repeated keys: their removal, whatever the order of the rows, or their rejection."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlake.operators import parcels
 from gridlake.operators.crowds import census
 
 # So many rows are sorted in the memory of one task.
 ROWS_PER_TASK = 600_000
+# For fewer rows than this, packing them costs more than the smaller shuffle saves.
+MIN_PACKED_ROWS = 200_000
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Rows that agree in ``columns`` share a task. Without ``tasks``, the row count decides."""
+    """Rows that agree in ``columns`` share a task. Without ``tasks``, the row count decides.
+
+    ``is_final`` says that the rows are only written afterwards, and neither joined nor grouped.
+    Spark then need not know where they are, so they may travel in compressed parcels.
+    """
 
     columns: tuple[str, ...]
     tasks: int | None = None
+    is_final: bool = field(default=False, compare=False)
 
 
 def greatest_per_key(
@@ -34,11 +42,8 @@ def greatest_per_key(
     crowds are reduced beforehand, and the rest is sorted after the shuffle, in tasks of even size.
     The result keeps the layout, except that the different keys of a crowd are spread out.
     """
-    groups = key
-    if layout:
-        rows, groups = _laid_out(rows, key, order, layout)
-    greatest = F.max(F.struct(*order)).alias("_greatest")
-    return rows.groupBy(*groups).agg(greatest).select(*key, "_greatest.*")
+    found = _laid_out(rows, key, order, layout) if layout else _greatest(rows, key, order)
+    return found.select(*key, "_greatest.*")
 
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -51,10 +56,14 @@ def require_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return checked.filter(F.assert_true("_is_sound", complaint).isNull()).drop("_is_sound")
 
 
+def _greatest(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*groups).agg(F.max(F.struct(*order)).alias("_greatest"))
+
+
 def _laid_out(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], layout: Layout
-) -> tuple[DataFrame, list[str]]:
-    """The shuffled rows, and the columns that group them by key without another shuffle."""
+) -> DataFrame:
+    """Each key with its ``_greatest`` row, found after the shuffle to the layout."""
     rows = rows.select(*(name for name in rows.columns if name in {*key, *order}))
     found, columns = census(rows, layout.columns), list(layout.columns)
     if found.has_crowds:
@@ -65,4 +74,11 @@ def _laid_out(
             columns.append("_spread")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = layout.tasks or max(1, cores * ceil(found.rows / ROWS_PER_TASK / cores))
-    return rows.repartition(tasks, *columns), list(dict.fromkeys([*columns, *key]))
+    if layout.is_final and found.rows >= MIN_PACKED_ROWS:
+        # Parcels are opened in memory, so a share that is too large is cut into several.
+        shares = tasks * ceil(found.rows / ROWS_PER_TASK / tasks)
+        if parcels.can_send(rows, key, shares):
+            rivals = parcels.rows_per_key(rows, key, order, columns, shares)
+            return rivals.withColumn("_greatest", F.array_max(parcels.ROWS))
+    groups = list(dict.fromkeys([*columns, *key]))
+    return _greatest(rows.repartition(tasks, *columns), groups, order)

@@ -6,7 +6,7 @@ loaded. Within a batch the greatest delivered values win, so no result depends o
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -67,9 +67,10 @@ def rebuild(
 ) -> None:
     """Replace an entity's silver table by the current rows of all of its bronze."""
     bronze = lake.bronze(entity) if bronze is None else bronze
-    layout = lake[entity.silver].wanted_layout()
-    rows = current_rows(bronze, lake.declared(entity), layout=layout if layout.tasks > 1 else None)
-    lake[entity.silver].overwrite(with_audit_times(rows, at))
+    wanted = lake[entity.silver].wanted_layout()
+    layout = replace(wanted, is_final=True) if wanted.tasks > 1 else None
+    rows = current_rows(bronze, lake.declared(entity), layout=layout)
+    lake[entity.silver].overwrite(with_audit_times(rows, at), layout)
 
 
 def carrying(lake: Lake, entity: Entity, batch_id: str) -> DataFrame:

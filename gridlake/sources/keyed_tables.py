@@ -154,20 +154,23 @@ class KeyedTable:
         origin = F.expr(f"if({REVISION} = 0, '{_ADDED}', '{_REVISED}')")
         self.versions.append(rows.withColumn(_ORIGIN, origin))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, dealt_as: Layout | None = None) -> None:
         """Make ``rows``, which may be computed from this table, its only versions.
 
         They are written to a new folder, with as many buckets as the table now needs. One rename
         puts that in charge, so a stop at any point leaves either all old rows or all new ones.
+        Rows that are ``dealt_as`` those buckets already are written where they are.
         """
         layout, earlier = self.wanted_layout(), self._generations()
         number = earlier[-1][0] + 1 if earlier else 0
         staged = self._versions_in("staged", layout)
         partition = dict.fromkeys(staged.spec.partition_by, _COMPACTED)
-        added = {REVISION: self.first_revision(), IS_DELETED: F.lit(False)}
+        revision = F.lit(0)
+        if dealt_as != layout:
+            rows, revision = rows.repartition(layout.tasks, *layout.columns), self.first_revision()
+        added = {REVISION: revision, IS_DELETED: F.lit(False)}
         added |= dict.fromkeys(partition, F.lit(_COMPACTED))
-        dealt = rows.repartition(layout.tasks, *layout.columns)
-        staged.replace(partition, dealt.withColumns(added))
+        staged.replace(partition, rows.withColumns(added))
         staged.unregister()
 
         filesystem.move(self.spark, staged.location, self._generation(number, layout).location)
