@@ -57,8 +57,8 @@ def bronze_replace_batch(
     archive, lake = Archive(spark, folder), Lake.scratch(spark)
     run_together(
         spark,
-        lambda: lake[RESULTS.bronze].overwrite(archive.bronze(RESULTS)),
-        lambda: lake[SPRINTS.bronze].overwrite(archive.bronze(SPRINTS)),
+        lambda: bronze.restore(lake, RESULTS, archive.bronze(RESULTS)),
+        lambda: bronze.restore(lake, SPRINTS, archive.bronze(SPRINTS)),
         lambda: replay.deliver(lake, archive, [batch_id], SESSIONS),
     )
     run_for_each(spark, SESSIONS, lambda entity: bronze.ingest(lake, entity, batch_id))

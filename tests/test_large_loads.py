@@ -14,9 +14,10 @@ from gridlake import Lake
 from gridlake.config import MB
 from gridlake.operators import crowds, dedupe, parcels
 from gridlake.operators.dedupe import Layout, greatest_per_key
-from gridlake.plans import jobs
-from gridlake.schema import FACTS, RESULTS, SPRINTS
-from tests.rows import FEBRUARY, JANUARY, bronze_rows, frame, result, values
+from gridlake.plans import bronze, jobs, replay
+from gridlake.schema import FACTS, REGIONS, RESULTS, SPRINTS, ddl
+from gridlake.sources.archive import Archive
+from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, frame, result, values
 
 HISTORY = {
     RESULTS: {JANUARY: [result(), result(), result("bo")], FEBRUARY: [result(points=1.0)]},
@@ -30,6 +31,7 @@ def session(spark, monkeypatch):
     """A session in which a handful of rows are treated as if they were millions."""
     monkeypatch.setattr("gridlake.plans.upsert.FEW_ROWS", 0)
     monkeypatch.setattr(dedupe, "MIN_PACKED_ROWS", 1)
+    monkeypatch.setattr(bronze, "MAX_SORTED_ROWS", 1)
     large = spark.newSession()
     large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return large
@@ -106,3 +108,35 @@ def test_a_parcel_is_far_smaller_than_its_rows():
     parcel = parcels._encoded(rows)
     assert len(parcel) < rows.nbytes / 10
     assert parcels._decoded(pa.scalar(parcel)) == rows
+
+
+def archive_of(session, folder, history):
+    tables = {f"raw_{e.name}": bronze_rows(session, e, batches) for e, batches in history.items()}
+    tables["landing_records"] = frame(session, RECORDS, [])
+    tables["nationality_regions"] = frame(session, ddl(REGIONS.columns), [])
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return Archive(session, str(folder))
+
+
+def test_history_is_copied_to_bronze_without_a_sort(session, tmp_path, inserts):
+    archive = archive_of(session, tmp_path, HISTORY)
+    lake = replay.running_lake(archive, [], [RESULTS])
+    assert list(map(is_unsorted, inserts(RESULTS.bronze))) == [True, True]
+    assert values(lake.bronze(RESULTS)) == values(archive.bronze(RESULTS))
+
+
+def test_a_restore_groups_small_batches_and_removes_others(loaded, inserts, monkeypatch, tmp_path):
+    monkeypatch.setattr(bronze, "MAX_SORTED_ROWS", 2)
+    batches = {FEBRUARY: [result()], MARCH: [result()], "2024-04-01": [result()] * 3}
+    rows = archive_of(loaded.spark, tmp_path, {RESULTS: batches}).bronze(RESULTS)
+    bronze.restore(loaded, RESULTS, rows)
+    assert sorted(map(is_unsorted, inserts(RESULTS.bronze))) == [False, True]
+    assert values(loaded.bronze(RESULTS)) == values(rows)
+
+
+def test_a_restore_keeps_rows_without_a_batch_id(loaded):
+    rows = bronze_rows(loaded.spark, RESULTS, HISTORY[RESULTS])
+    unnamed = rows.withColumn("batch_id", F.when(F.col("batch_id") == JANUARY, ""))
+    bronze.restore(loaded, RESULTS, unnamed)
+    assert values(loaded.bronze(RESULTS), "batch_id") == [(None,)] * 4
