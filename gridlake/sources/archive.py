@@ -82,18 +82,19 @@ def restore_files(
 ) -> None:
     """Write archived landing records back as the files they were delivered in.
 
-    Executors write each file as a folder of pieces that are complete CSV or JSON files themselves,
+    Executors write each file as a folder of pieces that are complete, gzipped CSV or JSON files,
     so a file of any size is written and read in parallel. The pieces go to scratch first, and each
     file is renamed into the landing zone once it is whole; both must be on one file system.
     """
     spark = landing.spark
     needs_frame = _has_format(FileFormat.CSV, FileFormat.JSON_ARRAY)
-    # Plain lines need no shuffle: whatever a task holds of a file is a piece.
-    plain = records.filter(~needs_frame).selectExpr(*_FILE, "0 AS piece", "body AS line")
+    # Plain lines need no shuffle: a task cuts whatever it holds of a file into pieces.
+    piece = f"monotonically_increasing_id() div {records_per_piece:d} AS piece"
+    plain = records.filter(~needs_frame).selectExpr(*_FILE, piece, "body AS line")
     lines = plain.unionByName(_framed_lines(records.filter(needs_frame), records_per_piece))
 
     staging = scratch_path(spark, "landing")
-    lines.write.partitionBy(*_FILE, "piece").text(staging)
+    lines.write.partitionBy(*_FILE, "piece").text(staging, compression="gzip")
 
     filesystem.make_folder(spark, landing.root)
     for batch_id, batch_path in _partition_folders(spark, staging):

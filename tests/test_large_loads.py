@@ -1,5 +1,6 @@
 """Many rows reach bronze without a sort, and cross the shuffle to silver compressed."""
 
+import gzip
 from dataclasses import replace
 from datetime import datetime
 from itertools import product
@@ -16,7 +17,7 @@ from gridlake.operators import crowds, dedupe, parcels
 from gridlake.operators.dedupe import Layout, greatest_per_key
 from gridlake.plans import bronze, jobs, replay
 from gridlake.schema import FACTS, REGIONS, RESULTS, SPRINTS, ddl
-from gridlake.sources.archive import Archive
+from gridlake.sources.archive import Archive, restore_files
 from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, frame, result, values
 
 HISTORY = {
@@ -140,3 +141,13 @@ def test_a_restore_keeps_rows_without_a_batch_id(loaded):
     unnamed = rows.withColumn("batch_id", F.when(F.col("batch_id") == JANUARY, ""))
     bronze.restore(loaded, RESULTS, unnamed)
     assert values(loaded.bronze(RESULTS), "batch_id") == [(None,)] * 4
+
+
+def test_restored_files_are_compressed_in_pieces_of_bounded_size(spark, lake, landing):
+    lines = [f'{{"round": {n}}}' for n in range(10)]
+    records = frame(spark, RECORDS, [(n, MARCH, "results_1.json", lines[n]) for n in range(10)])
+    restore_files(lake.landing, records.coalesce(1), records_per_piece=4)
+    pieces = [gzip.decompress(path.read_bytes()).decode() for path in landing.rglob("part-*")]
+    assert sorted(map(str.splitlines, pieces)) == [lines[:4], lines[4:8], lines[8:]]
+    assert bronze.ingest(lake, RESULTS, MARCH).rows == 10
+    assert set(values(lake.bronze(RESULTS), "source_file")) == {(f"{MARCH}/results_1.json",)}
