@@ -136,7 +136,10 @@ class Table:
     def replace(self, partition: Partition, rows: DataFrame) -> int:
         """Make ``rows``, even none, the content of their one partition, and count them."""
         written = Observation()
-        self.replace_partitions(rows.observe(written, F.expr("count(*) AS row_count")))
+        counted = rows.observe(written, F.expr("count(*) AS row_count"))
+        # Spark sorts rows by their partition unless it sees a constant, and the count hides those.
+        constants = {name: F.lit(value) for name, value in partition.items()}
+        self.replace_partitions(counted.withColumns(constants))
         row_count = written.get["row_count"]
         if not row_count:
             self.clear_partition(partition)

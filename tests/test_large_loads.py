@@ -18,7 +18,7 @@ from gridlake.operators.dedupe import Layout, greatest_per_key
 from gridlake.plans import bronze, jobs, replay
 from gridlake.schema import FACTS, REGIONS, RESULTS, SPRINTS, ddl
 from gridlake.sources.archive import Archive, restore_files
-from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, frame, result, values
+from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, deliver, frame, result, values
 
 HISTORY = {
     RESULTS: {JANUARY: [result(), result(), result("bo")], FEBRUARY: [result(points=1.0)]},
@@ -151,3 +151,10 @@ def test_restored_files_are_compressed_in_pieces_of_bounded_size(spark, lake, la
     assert sorted(map(str.splitlines, pieces)) == [lines[:4], lines[4:8], lines[8:]]
     assert bronze.ingest(lake, RESULTS, MARCH).rows == 10
     assert set(values(lake.bronze(RESULTS), "source_file")) == {(f"{MARCH}/results_1.json",)}
+
+
+def test_a_drained_delivery_reaches_bronze_without_a_sort(loaded, landing, inserts):
+    deliver(landing, MARCH, results=[result(points=2.0)])
+    jobs.drain(loaded)
+    assert list(map(is_unsorted, inserts(RESULTS.bronze))) == [True]
+    assert points(loaded[FACTS].read()) == [2.0]
