@@ -55,8 +55,9 @@ def merge_batch(
     counts = renamed(batch, entity).agg(extent_of(entity.key), F.count_if(is_valid(entity)))
     extent, valid = counts.first()
     table, raw = lake[entity.silver], extent.rows
-    rows = current_rows(batch, entity, layout=layout_for(table, extent))
-    outcome = upsert(table, rows, guard=["batch_id"], at=at, extent=extent)
+    layout = layout_for(table, extent)
+    rows = current_rows(batch, entity, layout=layout)
+    outcome = upsert(table, rows, guard=["batch_id"], at=at, extent=extent, dealt_as=layout)
     report = Merge(entity.name, batch_id, raw, raw - valid, valid - outcome.offered, outcome)
     log.info("%s", report)
     return report

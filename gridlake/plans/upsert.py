@@ -1,7 +1,7 @@
 """The write that silver and gold share: insert new keys, update known ones, keep audit times."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, Row
@@ -42,6 +42,7 @@ def upsert(
     delete_when: Column | None = None,
     at: datetime | None = None,
     extent: Row | None = None,
+    dealt_as: Layout | None = None,
 ) -> MergeCounts:
     """Merge ``rows`` into ``table`` on the table's key, and create the table if it is missing.
 
@@ -57,6 +58,7 @@ def upsert(
         delete_when: A condition on ``rows``. Where it holds, the key is removed, not written.
         at: The time to record; by default the present.
         extent: The ``extent_of`` these rows or of more, if it is known. That saves a pass.
+        dealt_as: The ``layout_for`` these rows, if they have it. A new table takes them in place.
     """
     columns = [name for name in table.spec.columns if name not in AUDIT]
     update = columns if update is None else update
@@ -66,7 +68,8 @@ def upsert(
         raise ValueError(f"the rows for {table.name} lack the columns {sorted(missing)}")
 
     key, stored, join = table.spec.key, table.latest_versions(), "shuffle_hash"
-    revision = table.first_revision()
+    is_in_place = dealt_as is not None and not table.exists() and dealt_as == table.layout()
+    revision = F.lit(0) if is_in_place else table.first_revision()
     if table.exists():
         revision = F.expr(f"coalesce({REVISION} + 1, 0)")
         extent = extent or rows.agg(extent_of(key)).first()[0]
@@ -74,7 +77,9 @@ def upsert(
         if extent.rows > MAX_HASHED_ROWS * table.versions.buckets:
             join = "merge"
     is_deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-    incoming = table.bucketed(rows.select(*columns, is_deleted.alias(IS_DELETED))).hint(join)
+    incoming = rows.select(*columns, is_deleted.alias(IS_DELETED))
+    if not is_in_place:
+        incoming = table.bucketed(incoming).hint(join)
 
     now, is_insert = clock(at), F.col(ACTION) == INSERTED
     stamps = {
@@ -104,7 +109,7 @@ def extent_of(key: Sequence[str]) -> Column:
 
 def layout_for(table: KeyedTable, extent: Row) -> Layout | None:
     """Where to remove the repeats among rows of this extent, so an upsert need not move them."""
-    return table.layout() if extent.rows > FEW_ROWS else None
+    return replace(table.layout(), is_final=not table.exists()) if extent.rows > FEW_ROWS else None
 
 
 def with_audit_times(rows: DataFrame, at: datetime | None = None) -> DataFrame:

@@ -15,8 +15,8 @@ from gridlake import Lake
 from gridlake.config import MB
 from gridlake.operators import crowds, dedupe, parcels
 from gridlake.operators.dedupe import Layout, greatest_per_key
-from gridlake.plans import bronze, jobs, replay
-from gridlake.schema import FACTS, REGIONS, RESULTS, SPRINTS, ddl
+from gridlake.plans import bronze, jobs, replay, silver
+from gridlake.schema import AUDIT, FACTS, REGIONS, RESULTS, SPRINTS, ddl
 from gridlake.sources.archive import Archive, restore_files
 from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, deliver, frame, result, values
 
@@ -158,3 +158,13 @@ def test_a_drained_delivery_reaches_bronze_without_a_sort(loaded, landing, inser
     jobs.drain(loaded)
     assert list(map(is_unsorted, inserts(RESULTS.bronze))) == [True]
     assert points(loaded[FACTS].read()) == [2.0]
+
+
+def test_a_table_begun_from_parcels_takes_corrections_and_compaction(loaded, inserts):
+    first, second = map(datetime.fromisoformat, (JANUARY, FEBRUARY))
+    silver.merge_batch(loaded, RESULTS, JANUARY, first)
+    assert list(map(shuffles_only_parcels, inserts(RESULTS.silver))) == [True]
+    silver.merge_batch(loaded, RESULTS, FEBRUARY, second)
+    jobs.compact(loaded, [RESULTS.silver])
+    stored = values(loaded[RESULTS.silver].versions.read(), "points", *AUDIT)
+    assert stored == [(1.0, first, second), (25.0, first, first)]
