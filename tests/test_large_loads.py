@@ -168,3 +168,12 @@ def test_a_table_begun_from_parcels_takes_corrections_and_compaction(loaded, ins
     jobs.compact(loaded, [RESULTS.silver])
     stored = values(loaded[RESULTS.silver].versions.read(), "points", *AUDIT)
     assert stored == [(1.0, first, second), (25.0, first, first)]
+
+
+def test_rescued_and_quarantined_records_are_stored_without_a_sort(loaded, landing, inserts):
+    # The points of the second record are damaged on purpose for the test.
+    deliver(landing, MARCH, results=[result(points=2.0), result("bo", points="many")])
+    load = jobs.rescue_batch(loaded, RESULTS, MARCH)
+    plans = inserts(RESULTS.bronze) + inserts(bronze.quarantine_of(RESULTS))
+    assert list(map(is_unsorted, plans)) == [True, True]
+    assert (load.rows, load.quarantined, points(loaded[FACTS].read())) == (1, 1, [2.0])
