@@ -16,7 +16,7 @@ from gridlake.config import MB
 from gridlake.operators import crowds, dedupe, parcels
 from gridlake.operators.dedupe import Layout, greatest_per_key
 from gridlake.plans import bronze, jobs, replay, silver
-from gridlake.schema import AUDIT, FACTS, REGIONS, RESULTS, SPRINTS, ddl
+from gridlake.schema import AUDIT, FACTS, REGIONS, RESULTS, SESSIONS, SPRINTS, ddl
 from gridlake.sources.archive import Archive, restore_files
 from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, deliver, frame, result, values
 
@@ -177,3 +177,12 @@ def test_rescued_and_quarantined_records_are_stored_without_a_sort(loaded, landi
     plans = inserts(RESULTS.bronze) + inserts(bronze.quarantine_of(RESULTS))
     assert list(map(is_unsorted, plans)) == [True, True]
     assert (load.rows, load.quarantined, points(loaded[FACTS].read())) == (1, 1, [2.0])
+
+
+def test_the_next_batch_meets_the_rows_that_came_in_parcels(loaded, landing, inserts):
+    jobs.rebuild(loaded, entities=SESSIONS)
+    assert list(map(shuffles_only_parcels, inserts(RESULTS.silver))) == [True]
+    deliver(landing, MARCH, results=[result(points=2.0), result("bo", points=3.0)])
+    jobs.run_next_batch(loaded)
+    assert list(map(is_unsorted, inserts(RESULTS.bronze))) == [True]
+    assert points(loaded[FACTS].read()) == [2.0, 3.0, 8.0]
