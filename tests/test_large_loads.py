@@ -15,7 +15,7 @@ from gridlake import Lake
 from gridlake.config import MB
 from gridlake.operators import crowds, dedupe, parcels
 from gridlake.operators.dedupe import Layout, greatest_per_key
-from gridlake.plans import bronze, jobs, replay, silver
+from gridlake.plans import bronze, gold, jobs, replay, silver
 from gridlake.schema import AUDIT, FACTS, REGIONS, RESULTS, SESSIONS, SPRINTS, ddl
 from gridlake.sources.archive import Archive, restore_files
 from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, deliver, frame, result, values
@@ -186,3 +186,12 @@ def test_the_next_batch_meets_the_rows_that_came_in_parcels(loaded, landing, ins
     jobs.run_next_batch(loaded)
     assert list(map(is_unsorted, inserts(RESULTS.bronze))) == [True]
     assert points(loaded[FACTS].read()) == [2.0, 3.0, 8.0]
+
+
+def test_the_first_facts_cross_one_shuffle_and_that_in_parcels(loaded, inserts):
+    for entity in SESSIONS:
+        silver.merge_batch(loaded, entity, JANUARY)
+        assert list(map(shuffles_only_parcels, inserts(entity.silver))) == [True]
+    gold.update_facts(loaded, JANUARY)
+    assert ["Exchange" in plan for plan in inserts(FACTS)] == [False]
+    assert points(loaded[FACTS].read()) == [8.0, 25.0, 25.0]
