@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridlake.concurrency import run_for_each
 from gridlake.lake import Lake
 from gridlake.plans import replay
-from gridlake.plans.bronze import load_order
+from gridlake.plans.bronze import copy_batches, load_order
 from gridlake.plans.snapshot import Snapshot
 from gridlake.schema import AUDIT, CONSTRUCTORS, FACT_KEY, RESULT_KEY, RESULTS, SESSIONS, Entity
 from gridlake.sources.archive import Archive
@@ -69,7 +69,7 @@ def _streamed(
     lake = replay.empty_lake(archive)
 
     def arrive(wave: list[str], entity: Entity) -> None:
-        lake[entity.bronze].append(archive.bronze(entity).filter(F.col("batch_id").isin(wave)))
+        copy_batches(lake, entity, archive.bronze(entity).filter(F.col("batch_id").isin(wave)))
 
     for wave in _waves(list(load_order(*map(archive.bronze, entities)))):
         run_for_each(lake.spark, entities, partial(arrive, wave))

@@ -16,6 +16,7 @@ from gridlake.config import MB
 from gridlake.operators import crowds, dedupe, parcels
 from gridlake.operators.dedupe import Layout, greatest_per_key
 from gridlake.plans import bronze, gold, jobs, replay, silver
+from gridlake.queries import streams
 from gridlake.schema import AUDIT, FACTS, REGIONS, RESULTS, SESSIONS, SPRINTS, ddl
 from gridlake.sources.archive import Archive, restore_files
 from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, deliver, frame, result, values
@@ -195,3 +196,10 @@ def test_the_first_facts_cross_one_shuffle_and_that_in_parcels(loaded, inserts):
     gold.update_facts(loaded, JANUARY)
     assert ["Exchange" in plan for plan in inserts(FACTS)] == [False]
     assert points(loaded[FACTS].read()) == [8.0, 25.0, 25.0]
+
+
+def test_a_wave_of_several_batches_arrives_without_a_sort(session, tmp_path, inserts):
+    results = {f"2024-0{n}-01": [result(points=float(n))] for n in range(1, 5)}
+    archive = archive_of(session, tmp_path, {RESULTS: results, SPRINTS: HISTORY[SPRINTS]})
+    assert points(streams.stream_gold_facts(session, archive.folder)) == [4.0, 8.0]
+    assert list(map(is_unsorted, inserts(RESULTS.bronze))) == [True] * 4
