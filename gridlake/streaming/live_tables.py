@@ -126,6 +126,8 @@ def _merge_piece(table: KeyedTable, piece: DataFrame) -> None:
     deciding = [_DELIVERED_NAME if name == "race_name" else name for name in precedence(RESULTS)]
     guard = [name for name in deciding if name in table.spec.columns]
     extent = piece.agg(extent_of(table.spec.key)).first()[0]
-    winners = greatest_per_key(piece, table.spec.key, guard, layout_for(table, extent))
+    layout = layout_for(table, extent)
+    winners = greatest_per_key(piece, table.spec.key, guard, layout)
     derived = {"race_name": F.col(_DELIVERED_NAME)} | result_flags()
-    upsert(table, cleaned(winners.withColumns(derived), RESULTS), guard=guard, extent=extent)
+    rows = cleaned(winners.withColumns(derived), RESULTS)
+    upsert(table, rows, guard=guard, extent=extent, dealt_as=layout)

@@ -19,6 +19,7 @@ from gridlake.plans import bronze, gold, jobs, replay, silver
 from gridlake.queries import streams
 from gridlake.schema import AUDIT, FACTS, REGIONS, RESULTS, SESSIONS, SPRINTS, ddl
 from gridlake.sources.archive import Archive, restore_files
+from gridlake.streaming import live_tables
 from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, deliver, frame, result, values
 
 HISTORY = {
@@ -203,3 +204,11 @@ def test_a_wave_of_several_batches_arrives_without_a_sort(session, tmp_path, ins
     archive = archive_of(session, tmp_path, {RESULTS: results, SPRINTS: HISTORY[SPRINTS]})
     assert points(streams.stream_gold_facts(session, archive.folder)) == [4.0, 8.0]
     assert list(map(is_unsorted, inserts(RESULTS.bronze))) == [True] * 4
+
+
+def test_the_first_piece_of_a_stream_is_shuffled_as_parcels(loaded, inserts):
+    live_tables.start_silver_results(loaded).awaitTermination()
+    assert list(map(shuffles_only_parcels, inserts(live_tables.LIVE_RESULTS))) == [True]
+    loaded[RESULTS.bronze].append(bronze_rows(loaded.spark, RESULTS, {MARCH: [result(points=2.0)]}))
+    live_tables.start_silver_results(loaded).awaitTermination()
+    assert points(loaded[live_tables.LIVE_RESULTS].read()) == [2.0, 25.0]
