@@ -20,7 +20,7 @@ from gridlake.queries import streams
 from gridlake.schema import AUDIT, FACTS, REGIONS, RESULTS, SESSIONS, SPRINTS, ddl
 from gridlake.sources.archive import Archive, restore_files
 from gridlake.streaming import live_tables
-from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, deliver, frame, result, values
+from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, deliver, files, frame, result, values
 
 HISTORY = {
     RESULTS: {JANUARY: [result(), result(), result("bo")], FEBRUARY: [result(points=1.0)]},
@@ -212,3 +212,14 @@ def test_the_first_piece_of_a_stream_is_shuffled_as_parcels(loaded, inserts):
     loaded[RESULTS.bronze].append(bronze_rows(loaded.spark, RESULTS, {MARCH: [result(points=2.0)]}))
     live_tables.start_silver_results(loaded).awaitTermination()
     assert points(loaded[live_tables.LIVE_RESULTS].read()) == [2.0, 25.0]
+
+
+def test_a_first_batch_too_large_for_its_buckets_is_cut_into_more_tasks(loaded, monkeypatch):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 50)
+    cars = [result(f"driver {n}") for n in range(150)]
+    batches = {JANUARY: cars * 2, FEBRUARY: [car | {"points": 1.0} for car in cars]}
+    rows, table = bronze_rows(loaded.spark, RESULTS, batches), loaded[RESULTS.silver]
+    assert silver.merge_batch(loaded, RESULTS, JANUARY, bronze=rows).duplicate_rows == 150
+    assert (table.versions.buckets, len(files(table))) == (2, 6)
+    assert silver.merge_batch(loaded, RESULTS, FEBRUARY, bronze=rows).outcome.updated == 150
+    assert points(table.read()) == [1.0] * 150
