@@ -40,6 +40,7 @@ LIVE_FACTS = replace(
     FACTS,
     name="live_session_results",
     columns=FACTS.columns | LIVE_RESULTS.types_of("batch_id", "race_date", _DELIVERED_NAME),
+    follows=(),
 )
 LIVE_STANDINGS = TableSpec(
     GOLD,

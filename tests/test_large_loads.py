@@ -223,3 +223,32 @@ def test_a_first_batch_too_large_for_its_buckets_is_cut_into_more_tasks(loaded,
     assert (table.versions.buckets, len(files(table))) == (2, 6)
     assert silver.merge_batch(loaded, RESULTS, FEBRUARY, bronze=rows).outcome.updated == 150
     assert points(table.read()) == [1.0] * 150
+
+
+def expecting(lake, size):
+    """The same lake, once its bronze results have grown to ``size`` bytes."""
+    return Lake(lake.spark, replace(lake.config, expected_bytes={RESULTS.name: size}))
+
+
+def session_buckets(lake):
+    return [lake[spec].layout().tasks for spec in (RESULTS.silver, SPRINTS.silver, FACTS)]
+
+
+def test_facts_keep_the_buckets_of_silver_although_bronze_has_grown(loaded, landing, inserts):
+    for entity in SESSIONS:
+        silver.rebuild(loaded, entity)
+    grown = expecting(loaded, 2 * MB // 3)
+    gold.rebuild(grown, SESSIONS)
+    # The points of the second record are damaged on purpose for the test.
+    deliver(landing, MARCH, results=[result(points=2.0), result("bo", points="many")])
+    jobs.rescue_batch(grown, RESULTS, MARCH)
+    assert ["Exchange" in plan for plan in inserts(FACTS)] == [False, False]
+    assert session_buckets(grown) == [2, 2, 2]
+    jobs.compact(grown)
+    assert session_buckets(grown) == [3, 3, 3]
+    assert points(grown[FACTS].read()) == [2.0, 8.0, 25.0]
+
+
+def test_facts_do_not_take_buckets_that_are_far_too_few(loaded):
+    loaded[RESULTS.silver].create()
+    assert session_buckets(expecting(loaded, 4 * MB)) == [2, 8, 8]
