@@ -163,14 +163,15 @@ class KeyedTable:
 
         They are written to a new folder, with as many buckets as the table now needs. One rename
         puts that in charge, so a stop at any point leaves either all old rows or all new ones.
-        Rows that are ``dealt_as`` those buckets already are written where they are.
+        Rows that are ``dealt_as`` an earlier ``wanted_layout`` keep it and are written where they
+        are, even if bronze has grown since.
         """
-        layout, earlier = self.wanted_layout(), self._generations()
+        layout, earlier = dealt_as or self.wanted_layout(), self._generations()
         number = earlier[-1][0] + 1 if earlier else 0
         staged = self._versions_in("staged", layout)
         partition = dict.fromkeys(staged.spec.partition_by, _COMPACTED)
         revision = F.lit(0)
-        if dealt_as != layout:
+        if dealt_as is None:
             rows, revision = rows.repartition(layout.tasks, *layout.columns), self.first_revision()
         added = {REVISION: revision, IS_DELETED: F.lit(False)}
         added |= dict.fromkeys(partition, F.lit(_COMPACTED))

@@ -252,3 +252,15 @@ def test_facts_keep_the_buckets_of_silver_although_bronze_has_grown(loaded, land
 def test_facts_do_not_take_buckets_that_are_far_too_few(loaded):
     loaded[RESULTS.silver].create()
     assert session_buckets(expecting(loaded, 4 * MB)) == [2, 8, 8]
+
+
+def test_a_rebuild_shuffles_once_although_bronze_grows_meanwhile(loaded, inserts, monkeypatch):
+    def count_while_bronze_grows(rows, columns):
+        loaded.config.expected_bytes[RESULTS.name] = 2 * MB // 3
+        return crowds.census(rows, columns)
+
+    monkeypatch.setattr(dedupe, "census", count_while_bronze_grows)
+    silver.rebuild(loaded, RESULTS)
+    assert list(map(shuffles_only_parcels, inserts(RESULTS.silver))) == [True]
+    assert silver.merge_batch(loaded, RESULTS, FEBRUARY).outcome.updated == 1
+    assert points(loaded[RESULTS.silver].read()) == [1.0, 25.0]
