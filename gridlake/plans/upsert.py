@@ -1,6 +1,7 @@
 """The write that silver and gold share: insert new keys, update known ones, keep audit times."""
 
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, fields, replace
 from datetime import datetime
 
@@ -18,6 +19,9 @@ from gridlake.sources.keyed_tables import HIGHEST_BATCH, IS_DELETED, REVISION, K
 MAX_HASHED_ROWS = 1_000_000
 # For up to this many rows, a second shuffle costs less than the pass that would save it.
 FEW_ROWS = 100_000
+# Rows that come in parcels are written once more before a join. That pays from this many on, in all
+# and per bucket; with fewer, the headers of parcels and files outweigh what they save.
+MIN_SET_DOWN_ROWS, MIN_SET_DOWN_BUCKET_ROWS = 500_000, 4_000
 
 
 @dataclass(frozen=True)
@@ -58,7 +62,7 @@ def upsert(
         delete_when: A condition on ``rows``. Where it holds, the key is removed, not written.
         at: The time to record; by default the present.
         extent: The ``extent_of`` these rows or of more, if it is known. That saves a pass.
-        dealt_as: The ``layout_for`` these rows, if they have it. A new table takes them in place.
+        dealt_as: The ``layout_for`` these rows, if they have it. They are not shuffled again.
     """
     columns = [name for name in table.spec.columns if name not in AUDIT]
     update = columns if update is None else update
@@ -78,8 +82,7 @@ def upsert(
             join = "merge"
     is_deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
     incoming = rows.select(*columns, is_deleted.alias(IS_DELETED))
-    if not is_in_place:
-        incoming = table.bucketed(incoming).hint(join)
+    is_set_down = dealt_as is not None and dealt_as.is_final and table.exists()
 
     now, is_insert = clock(at), F.col(ACTION) == INSERTED
     stamps = {
@@ -91,13 +94,15 @@ def upsert(
         stored = stored.withColumn(HIGHEST_BATCH, F.col("batch_id"))
         stamps[HIGHEST_BATCH] = F.greatest(HIGHEST_BATCH, "batch_id")
     is_live, placed_by = f"NOT {IS_DELETED}", table.layout().columns
-    merged = merge(stored, incoming, key, [*update, IS_DELETED], guard, is_live, placed_by)
 
     outcome = Observation()
     counts = (F.expr(f"count_if({ACTION} = '{f.name}') AS {f.name}") for f in fields(MergeCounts))
-    effective = merged.filter(f"{ACTION} = '{UPDATED}' OR NOT {IS_DELETED}").withColumns(stamps)
-    accepted = effective.observe(outcome, *counts).filter(F.col(ACTION) != STALE)
-    table.add_versions(accepted)
+    with (table.set_down if is_set_down else nullcontext)(incoming) as arrived:
+        placed = arrived if is_in_place else table.bucketed(arrived).hint(join)
+        merged = merge(stored, placed, key, [*update, IS_DELETED], guard, is_live, placed_by)
+        effective = merged.filter(f"{ACTION} = '{UPDATED}' OR NOT {IS_DELETED}").withColumns(stamps)
+        accepted = effective.observe(outcome, *counts).filter(F.col(ACTION) != STALE)
+        table.add_versions(accepted)
     return MergeCounts(**outcome.get)
 
 
@@ -109,7 +114,11 @@ def extent_of(key: Sequence[str]) -> Column:
 
 def layout_for(table: KeyedTable, extent: Row) -> Layout | None:
     """Where to remove the repeats among rows of this extent, so an upsert need not move them."""
-    return replace(table.layout(), is_final=not table.exists()) if extent.rows > FEW_ROWS else None
+    if extent.rows <= FEW_ROWS:
+        return None
+    layout = table.layout()
+    is_large = extent.rows >= max(MIN_SET_DOWN_ROWS, MIN_SET_DOWN_BUCKET_ROWS * layout.tasks)
+    return replace(layout, is_final=is_large or not table.exists())
 
 
 def with_audit_times(rows: DataFrame, at: datetime | None = None) -> DataFrame:

@@ -11,10 +11,12 @@ from a table with the same buckets are not shuffled either.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from math import ceil
 from threading import RLock
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from gridlake.config import MB, LakeConfig
 from gridlake.operators.dedupe import Layout
 from gridlake.operators.joins import same_key_sql
 from gridlake.schema import TableSpec
+from gridlake.scratch import scratch_path
 from gridlake.sources import filesystem
 from gridlake.sources.tables import Table, listed, no_rows
 
@@ -150,6 +153,29 @@ class KeyedTable:
         """``rows`` with one task per bucket: ready to join the table, and to fill one file each."""
         return rows.repartition(self.versions.buckets, *self.versions.spec.bucket_key)
 
+    @contextmanager
+    def set_down(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """``rows`` from a scratch table with this table's buckets, for the length of the block.
+
+        Spark does not know where rows are that came in parcels, and would shuffle them again for a
+        join. Writing them where they are takes a fraction of those bytes.
+        """
+        layout, types = self.layout(), {**self.spec.columns, **_VERSION_COLUMNS}
+        spec = replace(
+            self.spec,
+            name=f"incoming_{uuid4().hex}",
+            columns={name: types[name] for name in rows.columns},
+            bucket_by=layout.columns,
+        )
+        folder = scratch_path(self.spark, "incoming")
+        incoming = Table(self.spark, self.config, spec, folder, layout.tasks)
+        try:
+            incoming.append(rows)
+            yield incoming.read()
+        finally:
+            incoming.unregister()
+            filesystem.remove_own_folder(self.spark, folder)
+
     def add_versions(self, rows: DataFrame) -> None:
         """Append ``bucketed`` rows whose ``revision`` is above their key's, or 0 for a new key.
 

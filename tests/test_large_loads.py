@@ -16,9 +16,11 @@ from gridlake.config import MB
 from gridlake.operators import crowds, dedupe, parcels
 from gridlake.operators.dedupe import Layout, greatest_per_key
 from gridlake.plans import bronze, gold, jobs, replay, silver
+from gridlake.plans.upsert import MergeCounts
 from gridlake.queries import streams
 from gridlake.schema import AUDIT, FACTS, REGIONS, RESULTS, SESSIONS, SPRINTS, ddl
 from gridlake.sources.archive import Archive, restore_files
+from gridlake.sources.tables import Table
 from gridlake.streaming import live_tables
 from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_rows, deliver, files, frame, result, values
 
@@ -264,3 +266,50 @@ def test_a_rebuild_shuffles_once_although_bronze_grows_meanwhile(loaded, inserts
     assert list(map(shuffles_only_parcels, inserts(RESULTS.silver))) == [True]
     assert silver.merge_batch(loaded, RESULTS, FEBRUARY).outcome.updated == 1
     assert points(loaded[RESULTS.silver].read()) == [1.0, 25.0]
+
+
+@pytest.fixture
+def large_batches(monkeypatch):
+    """Every batch for an existing table is treated as if it had millions of rows."""
+    monkeypatch.setattr("gridlake.plans.upsert.MIN_SET_DOWN_ROWS", 0)
+    monkeypatch.setattr("gridlake.plans.upsert.MIN_SET_DOWN_BUCKET_ROWS", 0)
+
+
+def test_a_later_batch_reaches_the_facts_in_parcels(loaded, inserts, large_batches, monkeypatch):
+    jobs.rebuild(loaded, entities=SESSIONS)
+    set_down, append = {}, Table.append
+
+    def record(table, rows):
+        if "_versions" not in table.name:
+            set_down[table.spec] = table
+        append(table, rows)
+
+    monkeypatch.setattr(Table, "append", record)
+    cars = [result(points=2.0), result(points=3.0), result("cy", points=4.0), result(None)]
+    rows = bronze_rows(loaded.spark, RESULTS, {MARCH: cars})
+    merge = silver.merge_batch(loaded, RESULTS, MARCH, bronze=rows)
+    gold.update_facts(loaded, MARCH)
+    assert ["Exchange" in inserts(spec)[-1] for spec in (RESULTS.silver, FACTS)] == [False, False]
+    ((spec, scratch),) = set_down.items()
+    assert list(map(shuffles_only_parcels, inserts(spec))) == [True]
+    assert not scratch.exists() and not loaded.spark.catalog.tableExists(scratch.name)
+    assert (merge.rejected_rows, merge.duplicate_rows, merge.outcome) == (1, 1, MergeCounts(1, 1))
+    assert points(loaded[FACTS].read()) == [3.0, 4.0, 8.0, 25.0]
+
+
+def test_a_batch_in_parcels_may_be_late_or_have_no_valid_row(loaded, large_batches):
+    first, second = map(datetime.fromisoformat, (FEBRUARY, MARCH))
+    silver.merge_batch(loaded, RESULTS, FEBRUARY, first)
+    assert silver.merge_batch(loaded, RESULTS, JANUARY, second).outcome == MergeCounts(1, 0, 1)
+    invalid = bronze_rows(loaded.spark, RESULTS, {MARCH: [result(None)]})
+    assert silver.merge_batch(loaded, RESULTS, MARCH, bronze=invalid).outcome == MergeCounts()
+    stored = values(loaded[RESULTS.silver].read(), "points", *AUDIT)
+    assert stored == [(1.0, first, first), (25.0, second, second)]
+
+
+def test_a_later_piece_of_a_stream_is_not_shuffled_as_rows(loaded, inserts, large_batches):
+    live_tables.start_facts(loaded).awaitTermination()
+    loaded[RESULTS.bronze].append(bronze_rows(loaded.spark, RESULTS, {MARCH: [result(points=2.0)]}))
+    live_tables.start_facts(loaded).awaitTermination()
+    assert ["Exchange" in plan for plan in inserts(live_tables.LIVE_FACTS)] == [True, False]
+    assert points(loaded[live_tables.LIVE_FACTS].read()) == [2.0, 8.0, 25.0]
