@@ -55,6 +55,7 @@ def merge_batch(
     counts = renamed(batch, entity).agg(extent_of(entity.key), F.count_if(is_valid(entity)))
     extent, valid = counts.first()
     table, raw = lake[entity.silver], extent.rows
+    table.make_room(valid)
     layout = layout_for(table, extent)
     rows = current_rows(batch, entity, layout=layout)
     outcome = upsert(table, rows, guard=["batch_id"], at=at, extent=extent, dealt_as=layout)

@@ -44,6 +44,8 @@ BUCKET_BYTES = 32 * MB
 SMALL_BUCKET_BYTES = MB // 4
 # A table has outgrown its buckets when it should have this many times as many.
 MAX_GROWTH = 4
+# A task holds its bucket's share of a batch in memory. A table grows rather than exceed this share.
+MAX_BATCH_ROWS = 1_000_000
 # Up to this much of revised rows per bucket, a read hashes their keys and need not sort.
 MAX_HASHED_BYTES = 8 * MB
 
@@ -135,8 +137,7 @@ class KeyedTable:
 
     def wanted_layout(self) -> Layout:
         """The buckets of its sources or, if they are far too few, those its size calls for."""
-        cores = self.spark.sparkContext.defaultParallelism
-        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        cores, most = self.spark.sparkContext.defaultParallelism, self._most_buckets()
         buckets = bucket_count(self._expected_bytes(), cores, most, self.spec.bucket_bytes)
         shared = max((table.layout().tasks for table in self._sources if table.exists()), default=0)
         return Layout(self.spec.bucket_key, shared if buckets < MAX_GROWTH * shared else buckets)
@@ -192,12 +193,37 @@ class KeyedTable:
         Rows that are ``dealt_as`` an earlier ``wanted_layout`` keep it and are written where they
         are, even if bronze has grown since.
         """
-        layout, earlier = dealt_as or self.wanted_layout(), self._generations()
+        self._rewrite(rows, dealt_as or self.wanted_layout(), is_dealt=dealt_as is not None)
+
+    def compact(self) -> None:
+        """Drop the hidden versions and leave one file per bucket. No current row changes."""
+        if self.exists():
+            self.overwrite(self.read())
+
+    def is_outgrown(self) -> bool:
+        return self.exists() and self.wanted_layout().tasks >= MAX_GROWTH * self.versions.buckets
+
+    def make_room(self, rows: int) -> None:
+        """Compact the table into more buckets if a batch of ``rows`` is too large for its own.
+
+        Buckets are chosen by bytes, which say too little about rows that compress very well or
+        that come from outside the lake's bronze.
+        """
+        if self.exists() and rows > MAX_BATCH_ROWS * self.versions.buckets:
+            buckets = min(ceil(MAX_GROWTH * rows / MAX_BATCH_ROWS), self._most_buckets())
+            if buckets > self.versions.buckets:
+                self._rewrite(self.read(), Layout(self.spec.bucket_key, buckets), is_dealt=False)
+
+    def _most_buckets(self) -> int:
+        return int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+
+    def _rewrite(self, rows: DataFrame, layout: Layout, is_dealt: bool) -> None:
+        earlier = self._generations()
         number = earlier[-1][0] + 1 if earlier else 0
         staged = self._versions_in("staged", layout)
         partition = dict.fromkeys(staged.spec.partition_by, _COMPACTED)
         revision = F.lit(0)
-        if dealt_as is None:
+        if not is_dealt:
             rows, revision = rows.repartition(layout.tasks, *layout.columns), self.first_revision()
         added = {REVISION: revision, IS_DELETED: F.lit(False)}
         added |= dict.fromkeys(partition, F.lit(_COMPACTED))
@@ -211,14 +237,6 @@ class KeyedTable:
                 old.clear()
             old.unregister()
 
-    def compact(self) -> None:
-        """Drop the hidden versions and leave one file per bucket. No current row changes."""
-        if self.exists():
-            self.overwrite(self.read())
-
-    def is_outgrown(self) -> bool:
-        return self.exists() and self.wanted_layout().tasks >= MAX_GROWTH * self.versions.buckets
-
     def _open(self, number: int, layout: Layout) -> None:
         versions = self._generation(number, layout)
         versions.create()

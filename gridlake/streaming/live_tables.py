@@ -127,6 +127,7 @@ def _merge_piece(table: KeyedTable, piece: DataFrame) -> None:
     deciding = [_DELIVERED_NAME if name == "race_name" else name for name in precedence(RESULTS)]
     guard = [name for name in deciding if name in table.spec.columns]
     extent = piece.agg(extent_of(table.spec.key)).first()[0]
+    table.make_room(extent.rows)
     layout = layout_for(table, extent)
     winners = greatest_per_key(piece, table.spec.key, guard, layout)
     derived = {"race_name": F.col(_DELIVERED_NAME)} | result_flags()

@@ -7,6 +7,7 @@ from itertools import product
 from math import inf, nan
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -313,3 +314,26 @@ def test_a_later_piece_of_a_stream_is_not_shuffled_as_rows(loaded, inserts, larg
     live_tables.start_facts(loaded).awaitTermination()
     assert ["Exchange" in plan for plan in inserts(live_tables.LIVE_FACTS)] == [True, False]
     assert points(loaded[live_tables.LIVE_FACTS].read()) == [2.0, 8.0, 25.0]
+
+
+def test_a_later_batch_too_large_for_the_buckets_gets_more_of_them(loaded, monkeypatch):
+    monkeypatch.setattr("gridlake.sources.keyed_tables.MAX_BATCH_ROWS", 50)
+    first, second = map(datetime.fromisoformat, (JANUARY, MARCH))
+    silver.merge_batch(loaded, RESULTS, JANUARY, first)
+    cars = [result(driver, points=1.0) for driver in ("ada", *(f"driver {n}" for n in range(149)))]
+    rows, table = bronze_rows(loaded.spark, RESULTS, {MARCH: cars}), loaded[RESULTS.silver]
+    assert silver.merge_batch(loaded, RESULTS, MARCH, second, rows).outcome == MergeCounts(149, 1)
+    assert max(pq.read_metadata(path).num_rows for path in files(table)) <= 50
+    assert (table.versions.buckets, table.read().count()) == (12, 151)
+    known = table.read().filter("driver_id IN ('ada', 'bo')")
+    assert values(known, "points", *AUDIT) == [(1.0, first, second), (25.0, first, first)]
+
+
+def test_a_stream_gives_its_table_more_buckets_for_a_large_piece(loaded, monkeypatch):
+    monkeypatch.setattr("gridlake.sources.keyed_tables.MAX_BATCH_ROWS", 2)
+    live_tables.start_silver_results(loaded).awaitTermination()
+    cars = [result(driver, points=2.0) for driver in ("ada", "cy", "di", "ed", "flo")]
+    loaded[RESULTS.bronze].append(bronze_rows(loaded.spark, RESULTS, {MARCH: cars}))
+    live_tables.start_silver_results(loaded).awaitTermination()
+    table = loaded[live_tables.LIVE_RESULTS]
+    assert (table.versions.buckets, points(table.read())) == (10, [2.0] * 5 + [25.0])
